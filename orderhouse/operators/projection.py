@@ -1,0 +1,28 @@
+"""Filtering on columns that are costly to compute."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, but the columns in the condition are computed only once.
+
+    Spark pushes a plain filter below a projection by copying the projected expressions into it.
+    For parsed text that prunes nothing at the scan and doubles the parsing. A generator that
+    emits one row or none filters just the same, and stays where it is put.
+    """
+    keep = F.explode(F.when(condition, F.array(F.lit(True))))
+    return rows.withColumn("_keep", keep).drop("_keep")
+
+
+def complete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows in which all these computed columns have a value."""
+    return where_computed(rows, all_present(columns))
+
+
+def all_present(columns: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(name).isNotNull() for name in columns))
