@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from orderhouse.functions.money import BASE_CURRENCY, effective_rate, to_usd
 from orderhouse.functions.parsing import currency_code, exact_id, instant_day, positive_number
 from orderhouse.functions.rules import first_match
 from orderhouse.schemas import RAW_ORDERS, ROW_NO
-from orderhouse.scratch import Store, materialize
+from orderhouse.scratch import materialize
 from orderhouse.sources.raw import as_raw
 
 log = logging.getLogger(__name__)
@@ -51,34 +51,35 @@ class ClassifiedOrders:
     rows: DataFrame
     source_columns: list[str]
 
+    @property
+    def raw_columns(self) -> list[str]:
+        """The source's columns without ``row_no``, which is no part of an order."""
+        return [name for name in self.source_columns if name != ROW_NO]
+
+    def fact_values(self) -> dict[str, Column]:
+        """The columns of the fact, null where a value did not parse. Extra columns pass through."""
+        rate = effective_rate(F.col("_currency"), F.col("_rate"))
+        return {name: F.col(f"`{name}`") for name in self.raw_columns} | {
+            "order_id": F.col("_order_id"),
+            "customer_id": F.col("_customer_id"),
+            "order_date": F.col("_day"),
+            "total_amount": F.col("_amount"),
+            "currency": F.col("_currency"),
+            "exchange_rate_used": rate,
+            "usd_amount": to_usd(F.col("_amount"), rate),
+        }
+
     def labelled(self) -> DataFrame:
         """All rows as they came, with ``rejection_reason``, which is null for a valid row."""
-        return self.rows.select(*self.source_columns, REASON)
-
-    def identified(self, id_column: str) -> DataFrame:
-        """The labelled rows that have a readable order id, with that id as a further column."""
-        rows = self.rows.where(F.col("_order_id").isNotNull())
-        return rows.select(F.col("_order_id").alias(id_column), *self.source_columns, REASON)
+        return self.rows.select(*(f"`{name}`" for name in self.source_columns), REASON)
 
     def typed(self) -> DataFrame:
-        """All rows in the shape of the fact, with nulls for what did not parse, and the reason."""
-        rate = effective_rate(F.col("_currency"), F.col("_rate"))
-        typed = self.rows.withColumns(
-            {
-                "order_id": F.col("_order_id"),
-                "customer_id": F.col("_customer_id"),
-                "order_date": F.col("_day"),
-                "total_amount": F.col("_amount"),
-                "currency": F.col("_currency"),
-                "exchange_rate_used": rate,
-                "usd_amount": to_usd(F.col("_amount"), rate),
-            }
-        )
-        return typed.select(*self.source_columns, "exchange_rate_used", "usd_amount", REASON)
+        """All rows in the shape of the fact, with their reason."""
+        return self.rows.select(*(value.alias(n) for n, value in self.fact_values().items()), REASON)
 
     def valid(self) -> DataFrame:
-        """The rows that pass all rules, typed and converted. Extra columns pass through."""
-        return self.typed().where(F.col(REASON).isNull()).drop(REASON, ROW_NO)
+        """The rows that pass all rules, typed and converted."""
+        return self.typed().where(F.col(REASON).isNull()).drop(REASON)
 
     def rejected(self) -> DataFrame:
         """The other rows, with their raw values and their reason."""
@@ -88,10 +89,6 @@ class ClassifiedOrders:
         """The typed rows that only a missing exchange rate keeps out of the fact."""
         return self.typed().where(F.col(REASON) == MISSING_EXCHANGE_RATE)
 
-    def kept_by(self, store: Store) -> "ClassifiedOrders":
-        """The same rows, computed once for several uses."""
-        return replace(self, rows=store(self.rows))
-
 
 def classify_orders(
     raw_orders: DataFrame,

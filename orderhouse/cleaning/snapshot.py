@@ -1,7 +1,6 @@
 """A whole snapshot cleaned at once: its orders against its own customers and rates."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -9,17 +8,13 @@ from orderhouse.cleaning.customers import clean_customers, customer_ids
 from orderhouse.cleaning.orders import ClassifiedOrders, classify_orders, repeated_order_ids
 from orderhouse.cleaning.rates import clean_rates, latest_rates
 from orderhouse.concurrency import concurrently
-from orderhouse.scratch import Store, materialize
+from orderhouse.scratch import materialize
 from orderhouse.sources.raw import Sources
 
 
-def clean_snapshot(
-    sources: Sources, date_formats: Sequence[str] = (), store: Store = materialize
-) -> tuple[DataFrame, ClassifiedOrders]:
+def clean_snapshot(sources: Sources) -> tuple[DataFrame, ClassifiedOrders]:
     """The snapshot's clean customers and classified orders. Raises if a rate key repeats."""
-    customers = clean_customers(sources.customers, date_formats)
-    get_rates = partial(clean_rates, sources.rates, date_formats)
-    return _classify(sources.orders, customers, get_rates, date_formats, store)
+    return _classify(sources, clean_customers, clean_rates)
 
 
 def classify_snapshot(sources: Sources, *, allow_duplicate_rates: bool = False) -> ClassifiedOrders:
@@ -27,28 +22,24 @@ def classify_snapshot(sources: Sources, *, allow_duplicate_rates: bool = False)
 
     With ``allow_duplicate_rates`` a key's last rate counts, so a broken feed can be looked into.
     """
+    prepare_rates = _last_rates if allow_duplicate_rates else clean_rates
+    _, orders = _classify(sources, customer_ids, prepare_rates)
+    return orders
 
-    def get_rates() -> DataFrame:
-        if allow_duplicate_rates:
-            return materialize(latest_rates(sources.rates))
-        return clean_rates(sources.rates)
 
-    _, orders = _classify(sources.orders, customer_ids(sources.customers), get_rates)
-    return orders
+def _last_rates(raw_rates: DataFrame) -> DataFrame:
+    return materialize(latest_rates(raw_rates))
 
 
 def _classify(
-    raw_orders: DataFrame,
-    customers: DataFrame,
-    get_rates: Callable[[], DataFrame],
-    date_formats: Sequence[str] = (),
-    store: Store = materialize,
+    sources: Sources,
+    prepare_customers: Callable[[DataFrame], DataFrame],
+    prepare_rates: Callable[[DataFrame], DataFrame],
 ) -> tuple[DataFrame, ClassifiedOrders]:
     rates, customers, repeated_ids = concurrently(
-        raw_orders.sparkSession,
-        get_rates,
-        partial(store, customers),
-        partial(store, repeated_order_ids(raw_orders)),
+        sources.orders.sparkSession,
+        lambda: prepare_rates(sources.rates),
+        lambda: materialize(prepare_customers(sources.customers)),
+        lambda: materialize(repeated_order_ids(sources.orders)),
     )
-    orders = classify_orders(raw_orders, rates, customers, repeated_ids, date_formats=date_formats)
-    return customers, orders
+    return customers, classify_orders(sources.orders, rates, customers, repeated_ids)

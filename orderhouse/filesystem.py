@@ -54,6 +54,7 @@ class Location:
     def move_to(self, target: "Location") -> None:
         if target.exists():
             raise FileExistsError(target.uri)
+        self._fs.mkdirs(target._path.getParent())
         if not self._fs.rename(self._path, target._path):
             raise (FileExistsError if target.exists() else OSError)(target.uri)
 

@@ -20,8 +20,8 @@ from orderhouse.schemas import (
 )
 from orderhouse.sources.raw import Sources
 from orderhouse.warehouse.etl import run_etl
-from orderhouse.warehouse.loader import RunStopped, stop_run
 from orderhouse.warehouse.quarantine import append_rejects, quarantined_orders
+from orderhouse.warehouse.runs import RunStopped, stop_run
 from orderhouse.warehouse.store import Snapshot, Warehouse
 
 FIRST_RUN = "run-1"
@@ -85,14 +85,12 @@ def etl_late_rates_rerun(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def quarantine_append(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Append the snapshot's rejects to the quarantine; return them with their payload unpacked."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.writable_copy(QUARANTINE)
-    draft = warehouse.draft()
-    first_id = append_rejects(draft, classify_snapshot(inputs.sources()).rejected(), FIRST_RUN)
+    draft = inputs.writable_copy(QUARANTINE).draft()
+    appended = append_rejects(draft, classify_snapshot(inputs.sources()).rejected(), FIRST_RUN)
     draft.publish()
 
     fields = ("customer_id", "order_date", "total_amount", "currency", "status")
     raw_values = F.json_tuple("record_json", *fields).alias(*(f"raw_{name}" for name in fields))
-    appended = warehouse.read(QUARANTINE).where(F.col("quarantine_id") >= first_id)
     return appended.select("*", raw_values).drop("quarantine_id", "created_at")
 
 

@@ -58,7 +58,7 @@ class Inputs:
             if self._is_plain_parquet(origin, table) and _has_declared_types(rows, table):
                 draft.adopt(table, table_path(origin, table.name, "parquet"))
             else:
-                draft.upsert(table, rows.select(*(c for c in rows.columns if c in table.columns)))
+                draft.append(table, rows.select(*(c for c in rows.columns if c in table.columns)))
         draft.publish()
         return warehouse
 

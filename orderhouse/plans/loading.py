@@ -20,7 +20,7 @@ from orderhouse.schemas import (
     Table,
 )
 from orderhouse.warehouse import repairs, staged
-from orderhouse.warehouse.loader import RunStopped
+from orderhouse.warehouse.runs import RunStopped
 
 _STOPPED_BATCH = 3
 

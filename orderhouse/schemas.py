@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from orderhouse.errors import MissingColumnsError
+from orderhouse.errors import MissingColumnsError, UnknownColumnsError
 
 # A row's position in its extract or delivery. It settles ties wherever the later row wins.
 ROW_NO = "row_no"
@@ -37,15 +37,31 @@ class Table:
         """The table's string columns that ``rows`` has."""
         return [name for name in rows.columns if self.columns.get(name) == "string"]
 
-    def missing_from(self, names: list[str]) -> set[str]:
-        return self.columns.keys() - {*self.optional, *names}
+    def check_present(self, names: list[str]) -> None:
+        """Raise unless ``names`` has every column that is not optional. Case matters."""
+        if missing := self.columns.keys() - {*self.optional, *names}:
+            raise MissingColumnsError(self.name, missing)
+
+    def check_fit(self, names: list[str]) -> None:
+        """Like ``check_present``, but also raise for a column that the table does not have."""
+        self.check_present(names)
+        if unknown := set(names) - self.columns.keys():
+            raise UnknownColumnsError(self.name, unknown)
 
     def require_columns(self, rows: DataFrame) -> DataFrame:
-        """Return ``rows``, or raise if a column is absent. Names are case-sensitive."""
-        if missing := self.missing_from(rows.columns):
-            raise MissingColumnsError(self.name, missing)
+        self.check_present(rows.columns)
         return rows
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows with exactly the table's columns and types; absent optional ones are null."""
+        self.check_fit(rows.columns)
+        return rows.selectExpr(
+            *(
+                f"CAST({f'`{name}`' if name in rows.columns else 'NULL'} AS {sql_type}) `{name}`"
+                for name, sql_type in self.columns.items()
+            )
+        )
+
 
 def _raw(name: str, *text_columns: str, optional: tuple[str, ...] = ()) -> Table:
     columns = {ROW_NO: "bigint"} | dict.fromkeys(text_columns, "string")

@@ -9,7 +9,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.errors import MissingColumnsError
 from orderhouse.filesystem import Location
 from orderhouse.schemas import Table
 from orderhouse.sources.raw import COLUMN_ALIASES, aliases_in
@@ -83,8 +82,7 @@ def read_json(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 def _declared(table: Table, names: list[str]) -> str:
     """The schema for files with these columns: the table's types, and text for other columns."""
-    if missing := table.missing_from([*names, *aliases_in(names, table).values()]):
-        raise MissingColumnsError(table.name, missing)
+    table.check_present([*names, *aliases_in(names, table).values()])
     return Table(table.name, {name: table.columns.get(name, "string") for name in names}).ddl
 
 

@@ -8,30 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderhouse.cleaning.customers import customer_ids
-from orderhouse.cleaning.orders import (
-    DUPLICATE_ORDER_ID,
-    REASON,
-    ClassifiedOrders,
-    classify_orders,
-    repeated_order_ids,
-)
+from orderhouse.cleaning.orders import REASON, ClassifiedOrders, classify_orders
 from orderhouse.cleaning.rates import clean_rates
 from orderhouse.concurrency import concurrently
 from orderhouse.functions.parsing import exact_id
-from orderhouse.operators.keys import latest_per_key
-from orderhouse.operators.projection import complete_rows
+from orderhouse.operators.routing import Route
 from orderhouse.schemas import FCT_ORDERS, QUARANTINE, RAW_ORDERS, ROW_NO
 from orderhouse.scratch import Store, materialize
 from orderhouse.streaming.sink import warehouse_sink
-from orderhouse.warehouse.quarantine import quarantine_columns
-from orderhouse.warehouse.runs import now
-from orderhouse.warehouse.store import Draft, Warehouse
+from orderhouse.warehouse.quarantine import quarantine_values
+from orderhouse.warehouse.store import DELETED, Draft, Warehouse
 
 STREAMED_FACT = FCT_ORDERS.with_columns(row_no="bigint")
 # Keyed, because a row's reason changes when its order id turns up again.
 STREAMED_QUARANTINE = replace(QUARANTINE.with_columns(row_no="bigint"), key=(ROW_NO,))
-# One raw row for each order id seen so far, however many copies there were.
-CLAIMS = replace(RAW_ORDERS.with_columns(claimed_id="bigint"), name="order_id_claims")
+# Every raw row so far: an order that leaves the fact needs its raw text for the quarantine.
+RECEIVED_ORDERS = replace(RAW_ORDERS.with_columns(parsed_id="bigint"), name="received_orders")
 
 
 def keep_fact_and_quarantine(
@@ -39,8 +31,8 @@ def keep_fact_and_quarantine(
 ) -> DataStreamWriter:
     """Sort streamed raw orders into fact and quarantine, against static customers and rates.
 
-    Each increment is classified together with the earlier rows that claimed its ids. Those come
-    out as duplicates, and so leave the fact. Duplicate rates raise before anything starts.
+    An earlier row whose id comes again is classified anew with the increment. It comes out as a
+    duplicate, and so leaves the fact. Duplicate rates raise before anything starts.
     """
     rates, customers = concurrently(
         warehouse.spark,
@@ -49,43 +41,34 @@ def keep_fact_and_quarantine(
     )
 
     def step(draft: Draft, increment: DataFrame, store: Store) -> None:
-        rows = increment.withColumn("earlier", F.lit(False))
-        if draft.folders(CLAIMS):
-            rows = rows.unionByName(store(_earlier_claims(draft, increment)))
-        repeated_ids = store(repeated_order_ids(rows))
-        orders = classify_orders(rows, rates, customers, repeated_ids).kept_by(store)
-        concurrently(
-            draft.spark,
-            lambda: _update_fact(draft, orders),
-            lambda: _update_quarantine(draft, orders),
-            lambda: _add_claims(draft, orders),
-        )
+        earlier = draft.read(RECEIVED_ORDERS).withColumn("earlier", F.lit(True))
+        parsed = increment.withColumn("parsed_id", exact_id(F.col("order_id")))
+        arrived = draft.append(RECEIVED_ORDERS, parsed).withColumn("earlier", F.lit(False))
 
-    return warehouse_sink(raw_orders, warehouse, "raw_orders", step)
-
-
-def _earlier_claims(draft: Draft, increment: DataFrame) -> DataFrame:
-    ids = increment.select(exact_id(F.col("order_id")).alias("claimed_id"))
-    claims = draft.read(CLAIMS, matching=complete_rows(ids, ["claimed_id"]).distinct())
-    return claims.select(*increment.columns, F.lit(True).alias("earlier"))
+        clashes = store(_clashes(arrived, earlier))
+        # Rows of an id that had already come twice are duplicates, and need no second look.
+        revoked = earlier.join(clashes.where("earlier_rows = 1"), "parsed_id", "left_semi")
+        repeated_ids = clashes.select(F.col("parsed_id").alias("order_id"))
+        orders = classify_orders(arrived.unionByName(revoked), rates, customers, repeated_ids)
+        draft.distribute(orders.rows, _routes(orders))
 
-
-def _update_fact(draft: Draft, orders: ClassifiedOrders) -> None:
-    typed = orders.typed()
-    valid = typed.where(F.col(REASON).isNull()).drop(REASON, "earlier")
-    draft.upsert(STREAMED_FACT, valid, deleted=typed.where("earlier"))
+    return warehouse_sink(raw_orders, warehouse, "raw_orders", step)
 
 
-def _update_quarantine(draft: Draft, orders: ClassifiedOrders) -> None:
-    rejected = orders.labelled().where(F.col(REASON).isNotNull()).drop("earlier")
-    columns = quarantine_columns(rejected, f"stream-{uuid.uuid4()}", now())
-    rows = rejected.select(ROW_NO, F.col(ROW_NO).alias("quarantine_id"), *columns)
-    draft.upsert(STREAMED_QUARANTINE, rows)
+def _clashes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The increment's ids that have several rows by now, with the number of earlier ones."""
+    ids = arrived.unionByName(earlier).where(F.col("parsed_id").isNotNull())
+    counted = ids.groupBy("parsed_id").agg(
+        F.count("*").alias("all_rows"), F.count_if("earlier").alias("earlier_rows")
+    )
+    return counted.where("all_rows > 1 AND all_rows > earlier_rows")
 
 
-def _add_claims(draft: Draft, orders: ClassifiedOrders) -> None:
-    rows = orders.identified("claimed_id")
-    is_copy = F.col(REASON).eqNullSafe(DUPLICATE_ORDER_ID)
-    one_copy = latest_per_key(rows.where(is_copy), ["claimed_id"], ["earlier", ROW_NO])
-    claims = rows.where(~is_copy).unionByName(one_copy.where(~F.col("earlier")))
-    draft.append(CLAIMS, claims.drop(REASON, "earlier"))
+def _routes(orders: ClassifiedOrders) -> list[Route]:
+    is_valid, is_revoked, row_no = F.col(REASON).isNull(), F.col("earlier"), F.col(ROW_NO)
+    fact = {n: value for n, value in orders.fact_values().items() if n in FCT_ORDERS.columns}
+    reject = quarantine_values(RAW_ORDERS.text_columns(orders.rows), f"stream-{uuid.uuid4()}", row_no)
+    return [
+        Route(STREAMED_FACT, is_valid | is_revoked, fact | {ROW_NO: row_no, DELETED: is_revoked}),
+        Route(STREAMED_QUARANTINE, ~is_valid, reject | {ROW_NO: row_no}),
+    ]

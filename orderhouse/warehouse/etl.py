@@ -2,17 +2,28 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderhouse.cleaning.orders import report_rejections
-from orderhouse.cleaning.snapshot import clean_snapshot
+from orderhouse.cleaning.customers import clean_customers
+from orderhouse.cleaning.orders import (
+    REASON,
+    ClassifiedOrders,
+    classify_orders,
+    repeated_order_ids,
+    report_rejections,
+)
+from orderhouse.cleaning.rates import clean_rates
 from orderhouse.concurrency import concurrently
+from orderhouse.operators.routing import Route
+from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE
 from orderhouse.scratch import Scratch
 from orderhouse.sources.extract import extract
 from orderhouse.sources.raw import Sources
-from orderhouse.warehouse.loader import Batch, WriteListener, apply_batch
-from orderhouse.warehouse.runs import Run, logged_run
-from orderhouse.warehouse.store import Warehouse
+from orderhouse.warehouse.constraints import check_delivery
+from orderhouse.warehouse.quarantine import next_quarantine_ids, quarantine_values
+from orderhouse.warehouse.runs import Run, WriteListener, carry_on, logged_run
+from orderhouse.warehouse.store import Draft, Warehouse
 
 
 def run_etl(
@@ -23,25 +34,53 @@ def run_etl(
     run_id: str | None = None,
     date_formats: Sequence[str] = (),
     jdbc_options: Mapping[str, str] | None = None,
-    on_written: WriteListener | None = None,
+    on_written: WriteListener = carry_on,
 ) -> Run:
     """Load a source snapshot into the warehouse at a location, which may be new.
 
     Clean customers and valid orders are upserted by key, so a replay changes neither table.
-    Rejected orders are appended to the quarantine. These writes and the run's log row appear
-    together. A failure at any stage leaves only a ``failed`` log row, and is raised again.
+    Rejected orders are appended to the quarantine. What was written is then audited, and
+    published together with the run's log row. A failure at any stage leaves only a ``failed``
+    log row, and is raised again.
 
     ``source`` is a location that ``extract`` understands, or the three raw tables themselves.
     """
-    with logged_run(Warehouse(spark, warehouse), run_id) as (draft, run), Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, logged_run(Warehouse(spark, warehouse), run_id) as (draft, run):
         if not isinstance(source, Sources):
             source = extract(spark, str(source), jdbc_options=jdbc_options, store=scratch.store)
-        run.source_customers, run.source_orders = concurrently(
-            spark, source.customers.count, source.orders.count
+
+        def count_sources() -> None:
+            counts = concurrently(spark, source.customers.count, source.orders.count)
+            run.source_customers, run.source_orders = counts
+
+        rates, _ = concurrently(spark, lambda: clean_rates(source.rates, date_formats), count_sources)
+        customers, repeated_ids = concurrently(
+            spark,
+            lambda: draft.upsert(DIM_CUSTOMERS, clean_customers(source.customers, date_formats)),
+            lambda: scratch.store(repeated_order_ids(source.orders)),
+        )
+        on_written(DIM_CUSTOMERS)
+
+        orders = classify_orders(
+            source.orders, rates, customers, repeated_ids, date_formats=date_formats
         )
-        customers, orders = clean_snapshot(source, date_formats, scratch.store)
-        orders = orders.kept_by(scratch.store)
-        report_rejections(orders.labelled())
-        batch = Batch(customers, orders.valid(), orders.rejected(), unique_keys=True)
-        apply_batch(draft, run, batch, on_written)
+        facts, rejects = _write_orders(draft, orders, run.run_id)
+        on_written(FCT_ORDERS)
+
+        run.customers_upserted, run.orders_upserted, reasons, _ = concurrently(
+            spark,
+            customers.count,
+            facts.count,
+            lambda: report_rejections(rejects),
+            lambda: check_delivery(customers, facts),
+        )
+        run.rejected_orders = sum(reasons.values())
     return run
+
+
+def _write_orders(draft: Draft, orders: ClassifiedOrders, run_id: str) -> list[DataFrame]:
+    """Send each order to the fact or to the quarantine, in a single pass over the source."""
+    is_valid = F.col(REASON).isNull()
+    reject = quarantine_values(orders.raw_columns, run_id, next_quarantine_ids(draft))
+    routes = [Route(FCT_ORDERS, is_valid, orders.fact_values()), Route(QUARANTINE, ~is_valid, reject)]
+    return draft.distribute(orders.rows, routes)

@@ -1,34 +1,19 @@
-"""The checks and writes of one load. Parquet enforces no constraints, so the loader does."""
+"""The load of a prepared batch: check, write, publish."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.concurrency import concurrently
-from orderhouse.errors import MissingCustomersError, NullValueError, RepeatedKeyError
 from orderhouse.functions.parsing import exact_id
-from orderhouse.operators.keys import latest_per_key, repeated_keys, without_match
-from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE, Table
+from orderhouse.operators.keys import latest_per_key
+from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, Table
+from orderhouse.warehouse.constraints import check_delivery, check_unique_keys
 from orderhouse.warehouse.quarantine import append_rejects
-from orderhouse.warehouse.runs import Run, logged_run
-from orderhouse.warehouse.store import Draft, Warehouse
-
-# Called after each table is written. By raising, it stops the run before anything is visible.
-WriteListener = Callable[[Table], None]
-
-_KEYS_NAMED = 20
-
-
-class RunStopped(RuntimeError):
-    """A run was stopped on purpose between two of its writes."""
-
-
-def stop_run(written: Table) -> None:
-    """A ``WriteListener`` for recovery drills: it ends the run after its first write."""
-    raise RunStopped(f"Stopped after writing {written.name}")
+from orderhouse.warehouse.runs import Run, WriteListener, carry_on, logged_run
+from orderhouse.warehouse.store import Warehouse
 
 
 @dataclass(frozen=True)
@@ -36,102 +21,66 @@ class Batch:
     """Typed rows for the dimension and the fact, and raw rejects with their reason.
 
     ``sequence`` names extra columns that say which of a key's rows is the last, and so wins.
-    Without it a repeated key is refused; ``unique_keys`` vouches that there is none.
+    Without it a repeated key is refused.
     """
 
     customers: DataFrame
     orders: DataFrame
     rejected: DataFrame | None = None
     sequence: Sequence[str] = ()
-    unique_keys: bool = False
 
 
 def load(
     warehouse: Warehouse,
     batch: Batch,
     run_id: str | None = None,
-    on_written: WriteListener | None = None,
+    on_written: WriteListener = carry_on,
 ) -> Run:
-    """Load a prepared batch as one logged run, all or nothing."""
-    with logged_run(warehouse, run_id) as (draft, run):
-        try:
-            apply_batch(draft, run, batch, on_written)
-        finally:
-            run.source_customers = run.customers_upserted
-            run.source_orders = run.orders_upserted + run.rejected_orders
-    return run
-
+    """Upsert a batch and quarantine its rejects as one logged run, all or nothing.
 
-def apply_batch(
-    draft: Draft, run: Run, batch: Batch, on_written: WriteListener | None = None
-) -> None:
-    """Count and check a batch, then write it to the draft.
-
-    Every incoming row is checked, even one that a later row replaces. Stored rows are not, so old
-    faults never block a load.
+    Every incoming row is counted and checked, even one that a later row replaces.
     """
-    notify = on_written or (lambda table: None)
-    customers, orders = _typed(batch.customers, DIM_CUSTOMERS), _typed(batch.orders, FCT_ORDERS)
-    named = orders.select("customer_id").distinct()
-    unknown = unknown_customers(named, customers, draft.read(DIM_CUSTOMERS))
-
-    customer_counts, order_counts, missing, run.rejected_orders = concurrently(
-        draft.spark,
-        partial(_count_rows_and_nulls, customers, DIM_CUSTOMERS),
-        partial(_count_rows_and_nulls, orders, FCT_ORDERS),
-        unknown.orderBy("customer_id").limit(_KEYS_NAMED).collect,
-        lambda: 0 if batch.rejected is None else batch.rejected.count(),
-    )
-    run.customers_upserted, customer_nulls = customer_counts
-    run.orders_upserted, order_nulls = order_counts
-    if missing:
-        raise MissingCustomersError(row["customer_id"] for row in missing)
-    for table, nulls in ((DIM_CUSTOMERS, customer_nulls), (FCT_ORDERS, order_nulls)):
-        if nulls:
-            raise NullValueError(table.name, nulls)
-    customers = _one_per_key(customers, DIM_CUSTOMERS, batch)
-    orders = _one_per_key(orders, FCT_ORDERS, batch)
-
-    draft.upsert(DIM_CUSTOMERS, customers)
-    notify(DIM_CUSTOMERS)
-    draft.upsert(FCT_ORDERS, orders)
-    notify(FCT_ORDERS)
-    if run.rejected_orders:
-        append_rejects(draft, batch.rejected, run.run_id)
-        notify(QUARANTINE)
-
-
-def unknown_customers(named: DataFrame, incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of ``named`` with a ``customer_id`` that is neither incoming nor stored."""
-    key = ["customer_id"]
-    not_incoming = without_match(named.dropna(subset=key), incoming.select(key).distinct(), key)
-    return without_match(not_incoming, stored, key)
+    with logged_run(warehouse, run_id) as (draft, run):
+        customers, orders = _typed(batch.customers, DIM_CUSTOMERS), _typed(batch.orders, FCT_ORDERS)
+
+        def count() -> None:
+            rejects = (lambda: 0) if batch.rejected is None else batch.rejected.count
+            counts = concurrently(draft.spark, customers.count, orders.count, rejects)
+            run.customers_upserted, run.orders_upserted, run.rejected_orders = counts
+            run.source_customers, run.source_orders = counts[0], counts[1] + counts[2]
+
+        def write(table: Table, rows: DataFrame) -> None:
+            if batch.sequence:
+                rows = latest_per_key(rows, table.key, batch.sequence).drop(*batch.sequence)
+            else:
+                check_unique_keys(rows, table)
+            draft.upsert(table, rows)
+            on_written(table)
+
+        stored_customers = draft.read(DIM_CUSTOMERS)
+        concurrently(draft.spark, count, lambda: check_delivery(customers, orders, stored_customers))
+        concurrently(
+            draft.spark, lambda: write(DIM_CUSTOMERS, customers), lambda: write(FCT_ORDERS, orders)
+        )
+        if run.rejected_orders:
+            append_rejects(draft, batch.rejected, run.run_id)
+    return run
 
 
 def _typed(rows: DataFrame, table: Table) -> DataFrame:
-    """Cast to the table's types. A value that does not fit becomes null and is refused as such."""
+    """Cast to the table's types. What does not fit, NaN included, becomes null."""
 
-    def cast(name: str, sql_type: str) -> Column:
-        wanted = table.columns[name]
-        if wanted == "bigint" and sql_type != wanted:
+    def cast(name: str, wanted: str) -> Column:
+        if wanted == "bigint":
             return exact_id(F.col(name).cast("string"))
         value = F.col(name).try_cast(wanted)
         return F.nanvl(value, F.lit(None)) if wanted == "double" else value
 
-    present = table.require_columns(rows).dtypes
-    return rows.withColumns({n: cast(n, sql_type) for n, sql_type in present if n in table.columns})
-
-
-def _count_rows_and_nulls(rows: DataFrame, table: Table) -> tuple[int, dict[str, int]]:
-    total, *filled = rows.agg(F.count("*"), *map(F.count, table.not_null)).first()
-    return total, {name: total - n for name, n in zip(table.not_null, filled) if n < total}
-
-
-def _one_per_key(rows: DataFrame, table: Table, batch: Batch) -> DataFrame:
-    if batch.sequence:
-        return latest_per_key(rows, table.key, batch.sequence).drop(*batch.sequence)
-    if not batch.unique_keys:
-        repeated = repeated_keys(rows, table.key).orderBy(*table.key).take(_KEYS_NAMED)
-        if repeated:
-            raise RepeatedKeyError(table.name, (row[0] for row in repeated))
-    return rows
+    actual = dict(table.require_columns(rows).dtypes)
+    return rows.withColumns(
+        {
+            name: cast(name, wanted)
+            for name, wanted in table.columns.items()
+            if name in actual and (wanted != actual[name] or wanted == "double")
+        }
+    )

@@ -1,6 +1,6 @@
 """Rejected orders as quarantine rows, and their raw values back out of those rows."""
 
-from datetime import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from orderhouse.functions.parsing import exact_id
 from orderhouse.operators.projection import complete_rows
 from orderhouse.schemas import QUARANTINE, RAW_ORDERS, ROW_NO
 from orderhouse.warehouse.runs import now
-from orderhouse.warehouse.store import Draft
+from orderhouse.warehouse.store import Draft, Snapshot
 
 ORDER_RECORD = "order"
 
@@ -21,33 +21,35 @@ _UP_TO_NAN = rf'\G((?:[^"N]++|{_JSON_STRING})*+)NaN'
 _UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_JSON_STRING})*+)({_JSON_NUMBER}){_VALUE_END}'
 
 
-def quarantine_columns(rejected: DataFrame, run_id: str, created_at: datetime) -> list[Column]:
-    """The quarantine's columns but its id. The payload holds all values, nulls included."""
-    payload = F.struct(*(rejected[f"`{name}`"] for name in rejected.columns if name != ROW_NO))
-    return [
-        F.lit(run_id).alias("run_id"),
-        F.lit(ORDER_RECORD).alias("record_type"),
-        F.col("order_id").cast("string").alias("record_key"),
-        F.col(REASON),
-        F.to_json(payload, {"ignoreNullFields": "false"}).alias("record_json"),
-        F.lit(created_at).alias("created_at"),
-    ]
+def quarantine_values(
+    raw_columns: Sequence[str], run_id: str, quarantine_id: Column
+) -> dict[str, Column]:
+    """A rejected row's quarantine columns. The payload has its reason and all raw values."""
+    payload = F.struct(*(f"`{name}`" for name in raw_columns), REASON)
+    return {
+        "quarantine_id": quarantine_id,
+        "run_id": F.lit(run_id),
+        "record_type": F.lit(ORDER_RECORD),
+        "record_key": F.col("order_id").cast("string"),
+        REASON: F.col(REASON),
+        "record_json": F.to_json(payload, {"ignoreNullFields": "false"}),
+        "created_at": F.lit(now()),
+    }
 
 
-def append_rejects(draft: Draft, rejected: DataFrame, run_id: str) -> int:
-    """Add one quarantine row per rejected row, all with the same time; return the first new id.
-
-    Ids continue above the highest stored one. They have gaps, as tasks number their rows
-    independently.
-    """
+def next_quarantine_ids(snapshot: Snapshot) -> Column:
+    """Ids above the highest stored one. They have gaps, as each task numbers its own rows."""
     highest = None
-    if draft.folders(QUARANTINE):
-        highest = draft.read(QUARANTINE).agg(F.max("quarantine_id")).first()[0]
-    first_id = (highest or 0) + 1
-    new_id = F.monotonically_increasing_id() + first_id
-    columns = quarantine_columns(rejected, run_id, now())
-    draft.append(QUARANTINE, rejected.select(new_id.alias("quarantine_id"), *columns))
-    return first_id
+    if snapshot.folders(QUARANTINE):
+        highest = snapshot.read(QUARANTINE).agg(F.max("quarantine_id")).first()[0]
+    return F.monotonically_increasing_id() + ((highest or 0) + 1)
+
+
+def append_rejects(draft: Draft, rejected: DataFrame, run_id: str) -> DataFrame:
+    """Add one quarantine row for each rejected row, and return the new rows as written."""
+    raw_columns = [name for name in rejected.columns if name != REASON]
+    values = quarantine_values(raw_columns, run_id, next_quarantine_ids(draft))
+    return draft.append(QUARANTINE, rejected.withColumns(values).select(*values))
 
 
 def quarantined_orders(quarantine: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.errors import DataError
 from orderhouse.functions.parsing import empty_to_null
-from orderhouse.schemas import RUN_LOG, WAREHOUSE_TABLES
+from orderhouse.schemas import RUN_LOG, WAREHOUSE_TABLES, Table
 from orderhouse.warehouse.store import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,6 +21,22 @@ SUCCESS = "success"
 FAILED = "failed"
 MAX_ERROR_LENGTH = 2_000
 
+# Told of each table that a run has written. By raising, it ends the run before anything shows.
+WriteListener = Callable[[Table], None]
+
+
+class RunStopped(RuntimeError):
+    """A run was stopped on purpose between two of its writes."""
+
+
+def carry_on(written: Table) -> None:
+    log.info("Wrote %s", written.name)
+
+
+def stop_run(written: Table) -> None:
+    """A ``WriteListener`` for recovery drills: it ends the run after its first write."""
+    raise RunStopped(f"Stopped after writing {written.name}")
+
 
 def now() -> datetime:
     return datetime.now(UTC)
@@ -55,8 +71,6 @@ def logged_run(warehouse: Warehouse, run_id: str | None = None) -> Iterator[tupl
     run = Run(run_id or str(uuid.uuid4()))
     log.info("Run %s started", run.run_id)
     try:
-        for table in WAREHOUSE_TABLES:
-            draft.create(table)
         yield draft, run
         _publish(draft, run, SUCCESS)
     except Exception as error:
@@ -80,6 +94,9 @@ def _describe(error: Exception) -> str:
 
 
 def _publish(draft: Draft, run: Run, status: str) -> None:
+    for table in WAREHOUSE_TABLES:
+        if not draft.has(table):
+            draft.create(table)
     run.status, run.finished_at = status, now()
     values = [F.lit(value).alias(name) for name, value in asdict(run).items()]
     draft.append(RUN_LOG, draft.spark.range(1, numPartitions=1).select(values))

@@ -10,8 +10,9 @@ from orderhouse.errors import DataError
 from orderhouse.operators.keys import latest_per_key, upsert, without_match
 from orderhouse.operators.projection import all_present
 from orderhouse.schemas import DELIVERY_ORDER, ROW_NO, RUN_LOG, Table
-from orderhouse.warehouse.loader import Batch, load, stop_run, unknown_customers
-from orderhouse.warehouse.runs import SUCCESS, refusal_kind
+from orderhouse.warehouse.constraints import unknown_customers
+from orderhouse.warehouse.loader import Batch, load
+from orderhouse.warehouse.runs import SUCCESS, carry_on, refusal_kind, stop_run
 from orderhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,7 +40,7 @@ def load_batches(
         batch = Batch(
             staged_customers.where(in_batch), staged_orders.where(in_batch), sequence=DELIVERY_ORDER
         )
-        on_written = stop_run if batch_no == stop_in else None
+        on_written = stop_run if batch_no == stop_in else carry_on
         try:
             load(warehouse, batch, f"batch-{batch_no}-{uuid.uuid4().hex}", on_written)
         except DataError as error:
@@ -93,7 +94,7 @@ def orphan_customers(
     named = staged_orders.groupBy("customer_id").agg(
         F.count("*").alias("order_rows"), F.min("batch_no").alias("first_batch")
     )
-    return unknown_customers(named, staged_customers, dimension)
+    return named.join(unknown_customers(staged_orders, staged_customers, dimension), "customer_id")
 
 
 def required_nulls(staged: DataFrame, table: Table) -> DataFrame:

@@ -13,21 +13,23 @@ batch costs little however large the table is. Folders are merged once they pile
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.errors import ConcurrentWriteError, MissingColumnsError, UnknownColumnsError
+from orderhouse.errors import ConcurrentWriteError
 from orderhouse.filesystem import Location
-from orderhouse.operators.keys import latest_per_key, union_all, upsert
+from orderhouse.operators.keys import latest_per_key, union_all, upsert, without_match
+from orderhouse.operators.routing import ROUTE, Route, routed
 from orderhouse.schemas import Table
 from orderhouse.scratch import scratch_path
 
+# A written row in which this column is true removes its key from the table.
+DELETED = "_deleted"
 MAX_FOLDERS = 16
 # Changes that are this many times as large as the rows they apply to are merged at once.
 _MAX_CHANGE_RATIO = 2.5
-_DELETED = "_deleted"
 
 
 class Warehouse:
@@ -57,7 +59,7 @@ class Warehouse:
     def compact(self) -> None:
         """Rewrite each keyed table as one plain Parquet folder, which is the fastest to read."""
         draft = self.draft()
-        for table in draft.tables():
+        for table in draft.tables().values():
             if table.key and len(draft.folders(table)) > 1:
                 draft.overwrite(table, draft.read(table))
         draft.publish()
@@ -65,8 +67,8 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """What failed jobs and merges left behind. Safe to remove while no job or reader runs."""
         snapshot = self.snapshot()
-        used = {path for table in snapshot.tables() for path in snapshot.folders(table)}
-        tables = [self.root / name for name in self.root.names() if not name.startswith("_")]
+        used = {path for table in snapshot.tables().values() for path in snapshot.folders(table)}
+        tables = [self.root / name for name in snapshot.tables()]
         written = [f"{table.uri}/{name}" for table in tables for name in table.names()]
         return [path for path in written if path not in used]
 
@@ -90,8 +92,9 @@ class Snapshot:
         """The last micro-batch that each stream has applied."""
         return self._state["progress"]
 
-    def tables(self) -> list[Table]:
-        return [self._stored(name) for name in self._state["tables"]]
+    def tables(self) -> dict[str, Table]:
+        entries = list(self._state["tables"].items())
+        return {name: Table(name, entry["columns"], tuple(entry["key"])) for name, entry in entries}
 
     def has(self, table: Table) -> bool:
         return table.name in self._state["tables"]
@@ -99,7 +102,7 @@ class Snapshot:
     def folders(self, table: Table) -> list[str]:
         """The table's folders, oldest first."""
         listed = self._state["tables"][table.name]["folders"] if self.has(table) else []
-        return [path if ":/" in path else f"{self._warehouse.root.uri}/{path}" for path in listed]
+        return [self._uri(folder) for folder in listed]
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or only those that agree with a row of ``matching``.
@@ -109,39 +112,43 @@ class Snapshot:
         """
         return _live(self._combine(table, self.folders(table), matching)).select(*table.columns)
 
-    def _stored(self, name: str) -> Table:
-        entry = self._state["tables"][name]
-        return Table(name, entry["columns"], tuple(entry["key"]))
+    def _uri(self, folder: str) -> str:
+        return folder if ":/" in folder else f"{self._warehouse.root.uri}/{folder}"
 
     def _combine(self, table: Table, paths: list[str], matching: DataFrame | None) -> DataFrame:
         """The rows of some consecutive folders, still with their deletion marks."""
-        stored = self._stored(table.name) if self.has(table) else table
-        table = stored.with_columns(**table.columns, **{_DELETED: "boolean"})
+        stored = self.tables().get(table.name, table)
+        table = stored.with_columns(**table.columns, **{DELETED: "boolean"})
 
-        def scan(*folders: str) -> DataFrame:
-            rows = self.spark.read.schema(table.ddl).parquet(*folders)
+        def scan(folders: list[str]) -> DataFrame:
+            rows = self._scan(table, folders)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        if not paths:
-            return self.spark.range(0).select(_nulls(table.columns))
-        if len(paths) == 1 or not table.key:
-            return scan(*paths)
-
         def newest_of(folders: list[str]) -> DataFrame:
             if len(folders) == 1:
-                return scan(*folders)
-            aged = (scan(path).withColumn("_folder", F.lit(n)) for n, path in enumerate(folders))
+                return scan(folders)
+            aged = (scan([path]).withColumn("_folder", F.lit(n)) for n, path in enumerate(folders))
             return latest_per_key(union_all(aged), table.key, ["_folder"]).drop("_folder")
 
+        if len(paths) <= 1 or not table.key:
+            return scan(paths)
         if matching is not None:
             return newest_of(paths)
-        changed_keys = scan(*paths[1:]).select(*table.key)
-        unchanged = scan(paths[0]).join(changed_keys, list(table.key), "left_anti")
+        unchanged = without_match(scan(paths[:1]), scan(paths[1:]), table.key)
         return unchanged.unionByName(newest_of(paths[1:]))
 
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        if paths:
+            return self.spark.read.schema(table.ddl).parquet(*paths)
+        nulls = (f"CAST(NULL AS {sql_type}) `{name}`" for name, sql_type in table.columns.items())
+        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
 
 class Draft(Snapshot):
-    """Changes that only this object sees until ``publish``. Threads may share it, one per table."""
+    """Changes that only this object sees until ``publish``. Threads may share it, one per table.
+
+    Methods that add rows return them as written, so that a job can audit or reuse them cheaply.
+    """
 
     def create(self, table: Table) -> None:
         """Add the table, empty, unless it exists. New columns are null in the rows it has."""
@@ -158,23 +165,30 @@ class Draft(Snapshot):
         self._listed(table)[:] = [Location(self.spark, path).uri]
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        self._listed(table)[:] = [self._write(table, _conformed(rows, table))]
+        self._listed(table)[:] = [self._write(table, table.conform(rows))]
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self._add(table, _conformed(rows, table))
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        return self._add(table, self._write(table, table.conform(rows)))
 
-    def upsert(self, table: Table, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        """Insert or overwrite rows by key, and remove the keys in ``deleted``.
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Insert or overwrite rows by key, which must not repeat among them.
 
-        No key may occur twice. Optional columns that the rows lack keep their stored values.
+        Optional columns that the rows lack keep their stored values.
         """
+        table.check_fit(rows.columns)
         if set(table.optional) - set(rows.columns):
-            rows = upsert(self.read(table, rows.select(*table.key)), _known(rows, table), table.key)
-        rows = _conformed(rows, table)
-        if deleted is not None:
-            marks = deleted.select(*table.key, F.lit(True).alias(_DELETED))
-            rows = rows.unionByName(marks, allowMissingColumns=True)
-        self._add(table, rows)
+            rows = upsert(self.read(table, matching=rows.select(*table.key)), rows, table.key)
+        return self.append(table, rows)
+
+    def distribute(self, rows: DataFrame, routes: Sequence[Route]) -> list[DataFrame]:
+        """Upsert or append to several tables in one pass. The values must have their types."""
+        for route in routes:
+            route.table.check_fit([name for name in route.values if name != DELETED])
+        staging = self._warehouse.root / self._new_folder(routes[0].table)
+        routed(rows, routes).write.parquet(staging.uri, partitionBy=ROUTE)
+        added = [self._take(route, staging / f"{ROUTE}={n}") for n, route in enumerate(routes)]
+        staging.remove()
+        return added
 
     def publish(self) -> None:
         """Make all changes visible at once, unless another writer has published meanwhile."""
@@ -190,13 +204,28 @@ class Draft(Snapshot):
         self.create(table)
         return self._state["tables"][table.name]["folders"]
 
+    def _new_folder(self, table: Table) -> str:
+        return f"{table.name}/{self._state['version'] + 1:012d}-{uuid.uuid4().hex[:12]}"
+
     def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{table.name}/{self._state['version'] + 1:012d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self._warehouse.root.uri}/{folder}")
+        folder = self._new_folder(table)
+        rows.write.parquet(self._uri(folder))
         return folder
 
-    def _add(self, table: Table, rows: DataFrame) -> None:
-        self._listed(table).append(self._write(table, rows))
+    def _take(self, route: Route, written: Location) -> DataFrame:
+        """Add the files that a route has produced, if any, to its table."""
+        table = route.table
+        if not written.exists():
+            self.create(table)
+            return self._scan(table, [])
+        if set(table.optional) - route.values.keys():
+            return self.upsert(table, self._scan(table, [written.uri]).select(*route.values))
+        folder = self._new_folder(table)
+        written.move_to(self._warehouse.root / folder)
+        return self._add(table, folder)
+
+    def _add(self, table: Table, folder: str) -> DataFrame:
+        self._listed(table).append(folder)
         paths = self.folders(table)
         start = self._first_to_merge(table, paths)
         if start is not None:
@@ -204,6 +233,7 @@ class Draft(Snapshot):
             older_rows_remain = table.key and start > 0
             merged = merged if older_rows_remain else _live(merged)
             self._listed(table)[start:] = [self._write(table, merged)]
+        return self._scan(table, [self._uri(folder)])
 
     def _first_to_merge(self, table: Table, paths: list[str]) -> int | None:
         """Where a merge is due, if anywhere. It spares folders larger than all newer ones."""
@@ -218,20 +248,4 @@ class Draft(Snapshot):
 
 
 def _live(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(_DELETED).isNull()).drop(_DELETED)
-
-
-def _nulls(columns: Mapping[str, str]) -> list:
-    return [F.lit(None).cast(sql_type).alias(name) for name, sql_type in columns.items()]
-
-
-def _known(rows: DataFrame, table: Table) -> DataFrame:
-    if unknown := set(rows.columns) - table.columns.keys():
-        raise UnknownColumnsError(table.name, unknown)
-    return table.require_columns(rows)
-
-
-def _conformed(rows: DataFrame, table: Table) -> DataFrame:
-    if missing := table.columns.keys() - set(_known(rows, table).columns):
-        raise MissingColumnsError(table.name, missing)
-    return rows.select(*(F.col(name).cast(sql_type) for name, sql_type in table.columns.items()))
+    return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
