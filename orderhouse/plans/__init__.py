@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-``data_dir`` is a folder of tables or a warehouse, or a list of such locations. A query never
-changes them: those that write do so on a copy in the session's scratch space.
+``data_dir`` is a folder of tables, a warehouse or a SQLite file, or a list of them. A query
+never changes them: those that write do so on a copy in the session's scratch space.
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL for the tests.
 """

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderhouse.concurrency import concurrently
 from orderhouse.schemas import SOURCE_TABLES, Table
 from orderhouse.scratch import scratch_path
-from orderhouse.sources.files import find_format, read_table, table_path
+from orderhouse.sources import files, sqlite
+from orderhouse.sources.extract import SOURCE_VIEWS
 from orderhouse.sources.raw import Sources, as_raw
 from orderhouse.warehouse.store import Warehouse
 
@@ -19,24 +20,23 @@ DataDir = str | PathLike | Sequence[str]
 class Inputs:
     """The tables at some locations; the first location that has a table supplies it.
 
-    A warehouse is read at one version, however many of its tables are asked for.
+    A location is a folder of table files, a warehouse or a SQLite database. A warehouse is read
+    at one version, however many of its tables are asked for.
     """
 
     def __init__(self, spark: SparkSession, data_dir: DataDir):
         self.spark = spark
-        locations = [str(data_dir)] if isinstance(data_dir, str | PathLike) else data_dir
-        self._snapshots = {path: Warehouse(spark, path).snapshot() for path in locations}
+        self._names = [str(data_dir)] if isinstance(data_dir, str | PathLike) else list(data_dir)
+        self._places = [
+            _Database(spark, name) if sqlite.is_database(name) else _Folder(spark, name)
+            for name in self._names
+        ]
 
     def has(self, table: Table) -> bool:
-        return self._location_of(table) is not None
+        return any(place.has(table) for place in self._places)
 
     def read(self, table: Table) -> DataFrame:
-        location = self._location_of(table)
-        if location is None:
-            raise FileNotFoundError(f"No table {table.name} in {', '.join(self._snapshots)}")
-        if self._snapshots[location].has(table):
-            return self._snapshots[location].read(table)
-        return as_raw(read_table(self.spark, location, table), table)
+        return self._place_of(table).read(table)
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
         return concurrently(self.spark, *(partial(self.read, table) for table in tables))
@@ -54,24 +54,60 @@ class Inputs:
         if draft.tables():
             raise FileExistsError(f"{warehouse.root.uri} already holds a warehouse")
         for table, rows in zip(tables, self.read_all(*tables)):
-            origin = self._location_of(table)
-            if self._is_plain_parquet(origin, table) and _has_declared_types(rows, table):
-                draft.adopt(table, table_path(origin, table.name, "parquet"))
+            path = self._place_of(table).parquet_path(table)
+            if path and set(rows.dtypes) <= table.columns.items():
+                draft.adopt(table, path)
             else:
-                draft.append(table, rows.select(*(c for c in rows.columns if c in table.columns)))
+                draft.overwrite(table, rows.select(*(c for c in rows.columns if c in table.columns)))
         draft.publish()
         return warehouse
 
-    def _location_of(self, table: Table) -> str | None:
-        for location, snapshot in self._snapshots.items():
-            if snapshot.has(table) or find_format(self.spark, location, table.name):
-                return location
-        return None
+    def _place_of(self, table: Table) -> "_Folder | _Database":
+        for place in self._places:
+            if place.has(table):
+                return place
+        raise FileNotFoundError(f"No table {table.name} in {', '.join(self._names)}")
+
+
+class _Folder:
+    """A warehouse, a folder of table files, or both in one."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._published = Warehouse(spark, folder).snapshot()
+
+    def has(self, table: Table) -> bool:
+        return self._published.has(table) or self._format(table) is not None
+
+    def read(self, table: Table) -> DataFrame:
+        if self._published.has(table):
+            return self._published.read(table)
+        return as_raw(files.read_table(self._spark, self._folder, table), table)
 
-    def _is_plain_parquet(self, location: str, table: Table) -> bool:
-        published = self._snapshots[location].has(table)
-        return not published and find_format(self.spark, location, table.name) == "parquet"
+    def parquet_path(self, table: Table) -> str | None:
+        if self._published.has(table) or self._format(table) != "parquet":
+            return None
+        return files.table_path(self._folder, table.name, "parquet")
 
+    def _format(self, table: Table) -> str | None:
+        return files.find_format(self._spark, self._folder, table.name)
 
-def _has_declared_types(rows: DataFrame, table: Table) -> bool:
-    return all(table.columns.get(name, sql_type) == sql_type for name, sql_type in rows.dtypes)
+
+class _Database:
+    """SQLite files with the source views, or with warehouse tables under their own names."""
+
+    def __init__(self, spark: SparkSession, pattern: str):
+        self._spark, self._files = spark, sqlite.database_files(pattern)
+
+    def has(self, table: Table) -> bool:
+        return SOURCE_VIEWS.get(table.name, table.name) in sqlite.relation_names(self._files[0])
+
+    def read(self, table: Table) -> DataFrame:
+        view = SOURCE_VIEWS.get(table.name, table.name)
+        texts = as_raw(sqlite.read_sqlite_view(self._spark, self._files, view), table)
+        if table.name in SOURCE_VIEWS:
+            return texts
+        return table.conform(texts.select(*(c for c in texts.columns if c in table.columns)))
+
+    def parquet_path(self, table: Table) -> None:
+        return None

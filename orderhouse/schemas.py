@@ -155,3 +155,5 @@ WAREHOUSE_TABLES = (DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE, RUN_LOG)
 
 STAGED_CUSTOMERS = _staged("staged_customers", DIM_CUSTOMERS)
 STAGED_ORDERS = _staged("staged_orders", FCT_ORDERS)
+
+ALL_TABLES = (*SOURCE_TABLES, *WAREHOUSE_TABLES, LATE_RATES, STAGED_CUSTOMERS, STAGED_ORDERS)

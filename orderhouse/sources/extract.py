@@ -1,11 +1,9 @@
 """The source snapshot from a folder, SQLite files or a database server."""
 
-import glob
 import logging
 import time
 from collections.abc import Callable, Mapping
 from functools import partial
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +14,7 @@ from orderhouse.scratch import Store, materialize
 from orderhouse.sources.files import read_table
 from orderhouse.sources.jdbc import read_jdbc_view
 from orderhouse.sources.raw import Sources, as_raw
-from orderhouse.sources.sqlite import read_sqlite_view
+from orderhouse.sources.sqlite import database_files, is_database, read_sqlite_view
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +24,6 @@ SOURCE_VIEWS = {
     "raw_orders": "vw_raw_orders",
     "exchange_rates": "vw_exchange_rates",
 }
-SQLITE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
 RETRIES = 2
 RETRY_DELAY_SECONDS = 2.0
 
@@ -45,11 +42,8 @@ def extract(
     """
     if source.startswith("jdbc:"):
         read_view = partial(read_jdbc_view, spark, source, options=jdbc_options)
-    elif source.endswith(SQLITE_SUFFIXES):
-        files = sorted(map(Path, glob.glob(source)))
-        if not files:
-            raise FileNotFoundError(f"No database at {source}")
-        read_view = partial(read_sqlite_view, spark, files)
+    elif is_database(source):
+        read_view = partial(read_sqlite_view, spark, database_files(source))
     else:
         return Sources(*(as_raw(read_table(spark, source, t), t) for t in SOURCE_TABLES))
     return extract_views(spark, read_view, store=store)

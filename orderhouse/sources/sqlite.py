@@ -3,6 +3,7 @@
 The files must lie at the same path on every machine, and must not change during the read.
 """
 
+import glob
 import sqlite3
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse.schemas import ROW_NO, Table
 
+SUFFIXES = (".db", ".sqlite", ".sqlite3")
 BYTES_PER_SLICE = 32 * 2**20
 # A slice skips the rows before it, so many more slices of one file would cost more than they gain.
 _MAX_SLICES_PER_FILE = 32
@@ -20,6 +22,22 @@ _ROWS_PER_BATCH = 20_000
 _ROW_NUMBERS_PER_FILE = 2**40
 
 
+def is_database(location: str) -> bool:
+    return location.endswith(SUFFIXES) and not Path(location).is_dir() and "://" not in location
+
+
+def database_files(pattern: str) -> list[Path]:
+    """The files that a path or glob pattern names, such as one database for each shop."""
+    if files := sorted(map(Path, glob.glob(pattern))):
+        return files
+    raise FileNotFoundError(f"No database at {pattern}")
+
+
+def relation_names(file: Path) -> set[str]:
+    with closing(sqlite3.connect(_read_only_uri(file), uri=True)) as database:
+        return {name for (name,) in database.execute("SELECT tbl_name FROM sqlite_master")}
+
+
 def read_sqlite_view(
     spark: SparkSession, files: Sequence[Path], view: str, bytes_per_slice: int = BYTES_PER_SLICE
 ) -> DataFrame:
@@ -28,7 +46,7 @@ def read_sqlite_view(
     SQLite lets a column mix types, so all values come as text. A view without ``row_no`` gets
     one that follows the order of the files and of the rows in them.
     """
-    uris = [f"{file.resolve().as_uri()}?mode=ro" for file in files]
+    uris = [_read_only_uri(file) for file in files]
     with closing(sqlite3.connect(uris[0], uri=True)) as database:
         header = database.execute(f"SELECT * FROM {_quoted(view)} LIMIT 0").description
     names = [column[0] for column in header]
@@ -74,5 +92,9 @@ def _slice_reader(view: str, names: list[str], slices: list[tuple]) -> Callable:
     return read
 
 
+def _read_only_uri(file: Path) -> str:
+    return f"{file.resolve().as_uri()}?mode=ro"
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
