@@ -20,6 +20,8 @@ _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is the NUL character, which the parser would then drop from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -75,9 +77,9 @@ def read_json(spark: SparkSession, path: str, table: Table) -> DataFrame:
     first = keys.first()
     names = list(table.columns) if first is None else first["keys"] or []
     if table.columns.keys() - {*names, *aliases_in(names, table).values()}:
-        found = keys.select(F.explode("keys").alias("key")).agg(F.collect_set("key").alias("keys"))
-        names = found.select(F.array_intersect(known, "keys")).first()[0]
-    return _checked(spark.read.schema(_declared(table, names)).json(path, mode="FAILFAST"), table)
+        names = [name for (name,) in keys.select(F.explode("keys")).distinct().collect()]
+    rows = _checked(spark.read.schema(_declared(table, names)).json(path, mode="FAILFAST"), table)
+    return rows.select(*(name for name in table.columns if name in rows.columns))
 
 
 def _declared(table: Table, names: list[str]) -> str:
