@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderhouse.functions.contacts import normalize_email, normalize_phone
 from orderhouse.functions.parsing import instant, truncated_id, utc_day
 from orderhouse.functions.rules import first_match
-from orderhouse.operators.keys import latest_per_key
+from orderhouse.operators.keys import latest_per_key, lookup
 from orderhouse.operators.projection import complete_rows
 from orderhouse.schemas import RAW_CUSTOMERS, ROW_NO
 from orderhouse.scratch import materialize
@@ -49,12 +49,12 @@ def discarded_registrations(raw_customers: DataFrame) -> DataFrame:
     """The rows that cleaning drops, each with the reason and the row kept in its place."""
     rows = materialize(_parsed(raw_customers).select(ROW_NO, "customer_id", "signup_at"))
     kept = latest_per_key(rows.dropna(), ["customer_id"], ["signup_at", ROW_NO])
-    kept = materialize(kept.select("customer_id", F.col(ROW_NO).alias("kept_row_no")))
+    kept = kept.select("customer_id", F.col(ROW_NO).alias("kept_row_no"))
     reason = first_match(
         {"invalid_id": F.col("customer_id").isNull(), "invalid_signup": F.col("signup_at").isNull()}
     ).otherwise("superseded")
     return (
-        rows.join(kept, "customer_id", "left")
+        lookup(rows, kept, ["customer_id"])
         .where(~F.col(ROW_NO).eqNullSafe(F.col("kept_row_no")))
         .select(ROW_NO, "customer_id", reason.alias("reason"), "kept_row_no")
     )

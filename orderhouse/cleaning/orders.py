@@ -11,6 +11,7 @@ from orderhouse.cleaning.rates import join_rate
 from orderhouse.functions.money import BASE_CURRENCY, effective_rate, to_usd
 from orderhouse.functions.parsing import currency_code, exact_id, instant_day, positive_number
 from orderhouse.functions.rules import first_match
+from orderhouse.operators.keys import lookup
 from orderhouse.schemas import RAW_ORDERS, ROW_NO
 from orderhouse.scratch import materialize
 from orderhouse.sources.raw import as_raw
@@ -75,7 +76,8 @@ class ClassifiedOrders:
 
     def typed(self) -> DataFrame:
         """All rows in the shape of the fact, with their reason."""
-        return self.rows.select(*(value.alias(n) for n, value in self.fact_values().items()), REASON)
+        values = self.fact_values()
+        return self.rows.select(*(value.alias(name) for name, value in values.items()), REASON)
 
     def valid(self) -> DataFrame:
         """The rows that pass all rules, typed and converted."""
@@ -104,8 +106,8 @@ def classify_orders(
     every well-formed customer counts as known. ``repeated_ids`` defaults to the ids that repeat
     within ``raw_orders``.
 
-    The lookups are best passed as stored tables. Spark then knows their size: it broadcasts those
-    under its threshold without shuffling the orders, and splits hot keys when it joins the others.
+    The lookups are best passed as stored tables. Spark then knows their size in advance, and does
+    not shuffle the orders for a lookup that turns out to be small enough to broadcast.
     """
     raw = as_raw(raw_orders, RAW_ORDERS)
     if repeated_ids is None:
@@ -148,4 +150,4 @@ def _flag_members(rows: DataFrame, members: DataFrame, id_column: str, flag: str
     """Add ``flag``: true where the parsed id is among the members, else null."""
     parsed = f"_{id_column}"
     flags = members.select(F.col(id_column).alias(parsed), F.lit(True).alias(flag))
-    return rows.join(flags, parsed, "left")
+    return lookup(rows, flags, [parsed])

@@ -9,6 +9,7 @@ from orderhouse.cleaning.orders import ClassifiedOrders, classify_orders, repeat
 from orderhouse.cleaning.rates import clean_rates, latest_rates
 from orderhouse.concurrency import concurrently
 from orderhouse.scratch import materialize
+from orderhouse.sources.files import spread
 from orderhouse.sources.raw import Sources
 
 
@@ -22,15 +23,11 @@ def classify_snapshot(sources: Sources, *, allow_duplicate_rates: bool = False)
 
     With ``allow_duplicate_rates`` a key's last rate counts, so a broken feed can be looked into.
     """
-    prepare_rates = _last_rates if allow_duplicate_rates else clean_rates
+    prepare_rates = latest_rates if allow_duplicate_rates else clean_rates
     _, orders = _classify(sources, customer_ids, prepare_rates)
     return orders
 
 
-def _last_rates(raw_rates: DataFrame) -> DataFrame:
-    return materialize(latest_rates(raw_rates))
-
-
 def _classify(
     sources: Sources,
     prepare_customers: Callable[[DataFrame], DataFrame],
@@ -42,4 +39,4 @@ def _classify(
         lambda: materialize(prepare_customers(sources.customers)),
         lambda: materialize(repeated_order_ids(sources.orders)),
     )
-    return customers, classify_orders(sources.orders, rates, customers, repeated_ids)
+    return customers, classify_orders(spread(sources.orders), rates, customers, repeated_ids)

@@ -80,7 +80,8 @@ def adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a warehouse from existing warehouse tables."""
     inputs = Inputs(spark, args.data)
     history = filter(inputs.has, (schemas.QUARANTINE, schemas.RUN_LOG))
-    inputs.writable_copy(schemas.DIM_CUSTOMERS, schemas.FCT_ORDERS, *history, location=args.warehouse)
+    tables = (schemas.DIM_CUSTOMERS, schemas.FCT_ORDERS, *history)
+    inputs.writable_copy(*tables, location=args.warehouse)
 
 
 def load_batches(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -20,8 +20,6 @@ _PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
 _EXPONENT = r"(?:[eE][+-]?\d++)?+"
 _DECIMAL = rf"[+-]?+(?:\d++\.?+\d*+|\.\d++){_EXPONENT}"
 _ZERO = rf"[+-]?+(?:0++\.?+0*+|\.0++){_EXPONENT}"
-_PLAIN_INTEGER = r"\A\d{1,18}+\z"
-_PLAIN_DECIMAL = r"\A\d++\.?+\d*+\z"
 # The first 19 significant digits of a number: as many as a bigint can have.
 _BIGINT_DIGITS = r"\A[^1-9eE]*+(?:\d\.?+){19}"
 _EXACT_TYPE = "decimal(38,19)"
@@ -43,13 +41,13 @@ def empty_to_null(text: Column) -> Column:
 
 def currency_code(text: Column) -> Column:
     """The stripped, upper-cased currency, or null if nothing is left."""
-    return empty_to_null(F.upper(strip(text)))
+    return F.when(_is_made_of(text, "A-Z"), text).otherwise(empty_to_null(F.upper(strip(text))))
 
 
 def positive_number(text: Column) -> Column:
     """The text as a double if it is wholly a finite decimal number above zero."""
-    number = F.when(text.rlike(_PLAIN_DECIMAL), text).when(_is(text, _DECIMAL), strip(text))
-    positive = F.nullif(F.greatest(number.cast("double"), F.lit(0.0)), F.lit(0.0))
+    number = F.when(_is_made_of(text, r"\d."), text).when(_is(text, _DECIMAL), strip(text))
+    positive = F.nullif(F.greatest(number.try_cast("double"), F.lit(0.0)), F.lit(0.0))
     return F.nullif(positive, F.lit(float("inf")))
 
 
@@ -69,11 +67,11 @@ def exact_id(text: Column) -> Column:
     whole = (
         _is(text, _DECIMAL)
         & ~text.rlike(rf"{_BIGINT_DIGITS}[0.]*+[1-9]")
-        & (F.abs(strip(text).try_cast("double")) >= 1)
+        & F.abs(strip(text).try_cast("double")).between(1, 1e19)
         & (value % 1 == 0)
     )
     return (
-        F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint"))
+        F.when(_is_short_integer(text), text.try_cast("bigint"))
         .when(whole, value.try_cast("bigint"))
         .when(_is(text, _ZERO), 0)
     )
@@ -84,7 +82,7 @@ def truncated_id(text: Column) -> Column:
     # A zero as twentieth digit keeps a long run of nines from being rounded up to the next id.
     no_carry = F.regexp_replace(strip(text), rf"(?<head>{_BIGINT_DIGITS})\d", "${head}0")
     return (
-        F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint"))
+        F.when(_is_short_integer(text), text.try_cast("bigint"))
         .when(~_is(text, _DECIMAL), None)
         .when(F.abs(strip(text).try_cast("double")) < 0.5, 0)
         .otherwise(no_carry.try_cast(_EXACT_TYPE).try_cast("bigint"))
@@ -120,6 +118,15 @@ def instant_day(text: Column, formats: Sequence[str] = ()) -> Column:
     return F.when(in_utc, text.try_cast("date")).otherwise(utc_day(instant(text, formats)))
 
 
+def _is_short_integer(text: Column) -> Column:
+    return (F.octet_length(text) <= 18) & _is_made_of(text, r"\d")
+
+
+def _is_made_of(text: Column, characters: str) -> Column:
+    """Searching for one other character takes half the time of matching a whole pattern."""
+    return (text != "") & ~text.rlike(f"[^{characters}]")
+
+
 def _is(text: Column, pattern: str) -> Column:
     """Whether the text is the pattern, apart from white space at its ends."""
     return text.rlike(rf"\A{_PADDING}{pattern}{_PADDING}\z")

@@ -13,6 +13,7 @@ from orderhouse.reports.lifetime_value import is_completed
 from orderhouse.scratch import materialize
 
 HORIZON_DAYS = 180
+_RECENT_DAYS = 180
 # The logistic distribution with this slope is the closest to the standard normal one.
 _NORMAL_SLOPE = 1.702
 # The exponential of anything up to this is a finite double.
@@ -29,7 +30,7 @@ def buyer_histories(fact: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFr
         .groupBy("customer_id")
         .agg(
             F.count_if(known).alias("orders"),
-            F.count_if(known & (age < horizon_days)).alias("recent_orders"),
+            F.count_if(known & (age < _RECENT_DAYS)).alias("recent_orders"),
             F.min(F.when(known, age)).alias("days_idle"),
             F.max(F.when(known, age)).alias("days_known"),
             F.avg(F.when(known, F.log1p(F.greatest(usd, F.lit(0.0))))).alias("log_basket"),
@@ -51,22 +52,38 @@ def repeat_probabilities(fact: DataFrame, horizon_days: int = HORIZON_DAYS) -> D
 
 
 def spending_forecasts(fact: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Each buyer's median spending over the horizon, which has the least absolute error.
+    """Each buyer's predicted spending over the horizon, beside what they really spent."""
+    buyers = buyer_histories(fact, horizon_days)
+    training = buyers.where(~F.col("held_out"))
+    median = _median_spending(training, _repeat_chance(training))
+    return buyers.select("customer_id", "held_out", "actual_usd", median.alias("predicted_usd"))
+
+
+def buyer_outlook(fact: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Both predictions for the horizon that starts where the fact ends, learned from the last."""
+    training = buyer_histories(fact, horizon_days)
+    chance = _repeat_chance(training)
+    return buyer_histories(fact, horizon_days=0).select(
+        "customer_id",
+        chance.alias("repeat_probability"),
+        _median_spending(training, chance).alias("predicted_usd"),
+    )
+
+
+def _median_spending(training: DataFrame, repeat_chance: Column) -> Column:
+    """The median, because no other estimate has a smaller absolute error.
 
     Spending is modelled as nothing with chance 1 - p, and log-normal otherwise. Its median is 0
     unless p exceeds a half, and else the log-normal's quantile 1 - 1/(2p), whose odds are 2p - 1.
     """
-    buyers = buyer_histories(fact, horizon_days)
-    training = buyers.where(~F.col("held_out"))
-    odds = 2 * _repeat_chance(training) - 1
     log_spend, deviation = fit_mean(
         training.where(F.col("actual_usd") > 0),
         [*_pace_features(), F.col("log_basket")],
         F.log("actual_usd"),
     )
+    odds = 2 * repeat_chance - 1
     log_median = log_spend + F.log(odds) * (deviation / _NORMAL_SLOPE)
-    median = F.when(odds > 0, F.exp(F.least(log_median, F.lit(_MAX_LOG)))).otherwise(0.0)
-    return buyers.select("customer_id", "held_out", "actual_usd", median.alias("predicted_usd"))
+    return F.when(odds > 0, F.exp(F.least(log_median, F.lit(_MAX_LOG)))).otherwise(0.0)
 
 
 def _repeat_chance(training: DataFrame) -> Column:

@@ -27,7 +27,9 @@ def fit_probability(training: DataFrame, features: Sequence[Column], label: Colu
     return 1 / (1 + F.exp(-_score(learner.fit(_examples(training, features, label)), features)))
 
 
-def fit_mean(training: DataFrame, features: Sequence[Column], label: Column) -> tuple[Column, float]:
+def fit_mean(
+    training: DataFrame, features: Sequence[Column], label: Column
+) -> tuple[Column, float]:
     """The least-squares estimate of ``label``, and the deviation of its errors in training."""
     lowest, highest = training.agg(F.min(label), F.max(label)).first()
     if lowest == highest:

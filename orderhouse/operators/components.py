@@ -21,8 +21,9 @@ def connected_components(edges: DataFrame, store: Store = materialize) -> DataFr
     remaining = store(_simplified(edges))
     merges = []
     while not remaining.isEmpty():
-        merges.append(store(_merge_targets(remaining, seed=len(merges))))
-        remaining = store(_simplified(_follow(_follow(remaining, "a", merges[-1]), "b", merges[-1])))
+        merge = store(_merge_targets(remaining, seed=len(merges)))
+        remaining = store(_simplified(_follow(_follow(remaining, "a", merge), "b", merge)))
+        merges.append(merge)
 
     labels = remaining.select(F.col("a").alias("node"), F.col("b").alias("target"))
     for merge in reversed(merges):

@@ -40,3 +40,8 @@ def classify_orders(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def valid_orders(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The raw orders that break no rule, typed and converted to dollars at their day's rate."""
     return classify_snapshot(Inputs(spark, data_dir).sources()).valid()
+
+
+def rejected_orders(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The raw orders that break a rule, as they came and with the reason, to hand back."""
+    return classify_snapshot(Inputs(spark, data_dir).sources()).rejected()

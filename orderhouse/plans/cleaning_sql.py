@@ -65,15 +65,6 @@ def examined_orders(raw_rates: str = "exchange_rates") -> str:
     """
 
 
-def facts_of(examined: str) -> str:
-    return f"""
-    SELECT id AS order_id, buyer AS customer_id, order_day AS order_date, amount AS total_amount,
-           code AS currency, status, rate AS exchange_rate_used,
-           {t.usd("amount", "rate")} AS usd_amount
-    FROM ({examined}) WHERE reason IS NULL
-    """
-
-
 EXAMINED_ORDERS = examined_orders()
 
 CLASSIFY_ORDERS = f"""
@@ -82,4 +73,12 @@ SELECT row_no, order_id, customer_id, order_date, total_amount, currency, status
 FROM ({EXAMINED_ORDERS})
 """
 
-VALID_ORDERS = facts_of(EXAMINED_ORDERS)
+VALID_ORDERS = f"""
+SELECT id AS order_id, buyer AS customer_id, order_day AS order_date, amount AS total_amount,
+       code AS currency, status, rate AS exchange_rate_used, {t.usd("amount", "rate")} AS usd_amount
+FROM ({EXAMINED_ORDERS}) WHERE reason IS NULL
+"""
+
+REJECTED_ORDERS = f"""
+SELECT * EXCLUDE (row_no) FROM ({CLASSIFY_ORDERS}) WHERE rejection_reason IS NOT NULL
+"""

@@ -2,9 +2,9 @@
 
 from orderhouse.plans import terms_sql as t
 from orderhouse.plans.cleaning_sql import (
-    CLASSIFY_ORDERS,
     CLEAN_CUSTOMERS,
     EXAMINED_ORDERS,
+    REJECTED_ORDERS,
     VALID_ORDERS,
 )
 
@@ -65,5 +65,5 @@ SELECT 'run-1' AS run_id, 'order' AS record_type, order_id AS record_key, reject
                                 rejection_reason)) AS VARCHAR) AS record_json,
        customer_id AS raw_customer_id, order_date AS raw_order_date,
        total_amount AS raw_total_amount, currency AS raw_currency, status AS raw_status
-FROM ({CLASSIFY_ORDERS}) WHERE rejection_reason IS NOT NULL
+FROM ({REJECTED_ORDERS})
 """

@@ -58,7 +58,7 @@ class Inputs:
             if path and set(rows.dtypes) <= table.columns.items():
                 draft.adopt(table, path)
             else:
-                draft.overwrite(table, rows.select(*(c for c in rows.columns if c in table.columns)))
+                draft.overwrite(table, table.known_columns(rows))
         draft.publish()
         return warehouse
 
@@ -107,7 +107,7 @@ class _Database:
         texts = as_raw(sqlite.read_sqlite_view(self._spark, self._files, view), table)
         if table.name in SOURCE_VIEWS:
             return texts
-        return table.conform(texts.select(*(c for c in texts.columns if c in table.columns)))
+        return table.conform(table.known_columns(texts))
 
     def parquet_path(self, table: Table) -> None:
         return None

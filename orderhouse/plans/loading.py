@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.cleaning.rates import latest_rates
-from orderhouse.operators.keys import union_all
+from orderhouse.operators.keys import lookup, union_all
 from orderhouse.plans.inputs import DataDir, Inputs
 from orderhouse.schemas import (
     DIM_CUSTOMERS,
@@ -45,7 +45,7 @@ def warehouse_load_resume(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
     loaded = warehouse.snapshot()
     emails = loaded.read(DIM_CUSTOMERS).select("customer_id", "email")
-    joined = loaded.read(FCT_ORDERS).join(emails, "customer_id", "left")
+    joined = lookup(loaded.read(FCT_ORDERS), emails, ["customer_id"])
     return joined.select(*FCT_ORDERS.columns, "email")
 
 

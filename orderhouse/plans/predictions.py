@@ -1,8 +1,8 @@
-"""Queries that fit a model to the fact and return its scores beside the true outcomes."""
+"""Queries that fit a model to the fact and return its scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderhouse.models.buyers import repeat_probabilities, spending_forecasts
+from orderhouse.models import buyers
 from orderhouse.models.cancellation import cancellation_risks
 from orderhouse.models.segments import buyer_segments
 from orderhouse.plans.inputs import DataDir, Inputs
@@ -11,16 +11,21 @@ from orderhouse.schemas import FCT_ORDERS
 
 def predict_customer_value(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each buyer's spending over the fact's last 180 days, forecast from the time before."""
-    return spending_forecasts(Inputs(spark, data_dir).read(FCT_ORDERS))
+    return buyers.spending_forecasts(Inputs(spark, data_dir).read(FCT_ORDERS))
 
 
 def predict_repeat_purchase(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Each buyer's chance of returning in the fact's last 180 days, judged from the time before."""
-    return repeat_probabilities(Inputs(spark, data_dir).read(FCT_ORDERS))
+    """Each buyer's chance of returning in the fact's last 180 days, seen from the time before."""
+    return buyers.repeat_probabilities(Inputs(spark, data_dir).read(FCT_ORDERS))
+
+
+def buyer_outlook(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each buyer's chance of returning, and likely spending, in the 180 days still to come."""
+    return buyers.buyer_outlook(Inputs(spark, data_dir).read(FCT_ORDERS))
 
 
 def predict_order_cancellation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The risk of cancellation for pending orders, and for settled ones to judge it by."""
+    """The risk of cancellation for pending orders, and for settled ones to test it on."""
     return cancellation_risks(Inputs(spark, data_dir).read(FCT_ORDERS))
 
 

@@ -20,7 +20,7 @@ def summarize(findings: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def deliver(findings: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Write each check's findings to ``<folder>/<check>.parquet`` and summarize what was written."""
+    """Write each check's findings to ``<folder>/<check>.parquet`` and summarize those files."""
     spark = next(iter(findings.values())).sparkSession
 
     def write(name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.parsing import leading_number
-from orderhouse.operators.keys import repeated_keys, without_match
+from orderhouse.operators.keys import lookup, repeated_keys
 from orderhouse.schemas import Table
 from orderhouse.scratch import materialize
 from orderhouse.sources.raw import Sources
@@ -56,7 +56,7 @@ def incomplete_orders(raw_orders: DataFrame) -> DataFrame:
 def orphan_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Orders whose customer text no registration has. That includes a null customer."""
     registered = materialize(raw_customers.select("customer_id").distinct())
-    return without_match(raw_orders, registered, ["customer_id"])
+    return lookup(raw_orders, registered, ["customer_id"], "left_anti").select(raw_orders.columns)
 
 
 def duplicate_rates(raw_rates: DataFrame) -> DataFrame:

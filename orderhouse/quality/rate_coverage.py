@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderhouse.cleaning.rates import RATE_KEY
 from orderhouse.functions.money import BASE_CURRENCY, to_usd
 from orderhouse.functions.parsing import currency_code, instant_day
-from orderhouse.operators.keys import latest_per_key
+from orderhouse.operators.keys import latest_per_key, lookup
 from orderhouse.operators.projection import complete_rows
 from orderhouse.scratch import materialize
 
@@ -76,8 +76,8 @@ def with_fallback_rates(
         F.col("rate").alias("fallback_rate"),
     )
     key = ["order_date", "currency"]
-    fallbacks = materialize(latest_per_key(offers, key, ["rate_date"]))
+    fallbacks = latest_per_key(offers, key, ["rate_date"])
     usd_amount = to_usd(F.col("total_amount"), F.col("fallback_rate"))
-    return blocked_orders.join(fallbacks, key, "left").select(
+    return lookup(blocked_orders, fallbacks, key).select(
         "order_id", *key, "rate_date", "fallback_rate", usd_amount.alias("usd_amount")
     )

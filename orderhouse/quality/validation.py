@@ -7,10 +7,9 @@ from orderhouse.cleaning.rates import join_rate
 from orderhouse.functions.money import effective_rate
 from orderhouse.functions.parsing import currency_code
 from orderhouse.functions.rules import first_match
-from orderhouse.operators.keys import repeated_keys, union_all, without_match
+from orderhouse.operators.keys import lookup, repeated_keys, union_all
 from orderhouse.quality.audit import rejects_per_run
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS
-from orderhouse.scratch import materialize
 
 USD_TOLERANCE = 0.01
 RELATIVE_RATE_TOLERANCE = 1e-9
@@ -31,7 +30,7 @@ def warehouse_findings(
 
 
 def orphan_orders(fact: DataFrame, dimension: DataFrame) -> DataFrame:
-    return without_match(fact.select("order_id", "customer_id"), dimension, ["customer_id"])
+    return lookup(fact, dimension, ["customer_id"], "left_anti").select("order_id", "customer_id")
 
 
 def duplicate_keys(dimension: DataFrame, fact: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def unbacked_rates(fact: DataFrame, rates: DataFrame) -> DataFrame:
     differs = F.abs(F.col("exchange_rate_used") - expected) > expected * RELATIVE_RATE_TOLERANCE
     finding = first_match({"no_rate": expected.isNull(), "rate_differs": differs})
     return (
-        join_rate(coded, materialize(rates), "order_date", "_code", "_listed")
+        join_rate(coded, rates, "order_date", "_code", "_listed")
         .select(
             "order_id",
             "order_date",

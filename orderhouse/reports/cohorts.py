@@ -71,7 +71,8 @@ def retention_curve(dimension: DataFrame, fact: DataFrame) -> DataFrame:
         .where(F.col("age") >= 0)
         .withColumn("month_no", F.explode(F.sequence(F.lit(0), "age")))
     )
-    so_far = F.sum(cents(F.col("revenue_usd"))).over(Window.partitionBy("cohort").orderBy("month_no"))
+    since_signup = Window.partitionBy("cohort").orderBy("month_no")
+    so_far = F.sum(cents(F.col("revenue_usd"))).over(since_signup)
     return (
         months.join(activity, ["cohort", "month_no"], "left")
         .fillna(0, ["active", "revenue_usd"])

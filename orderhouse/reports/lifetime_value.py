@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.dates import month_label
 from orderhouse.functions.money import cents, dollars
-from orderhouse.operators.keys import without_match
+from orderhouse.operators.keys import lookup, without_match
 from orderhouse.operators.running import with_preceding
 from orderhouse.schemas import Table
 
@@ -86,7 +86,8 @@ def customer_orders(dimension: DataFrame, fact: DataFrame) -> DataFrame:
     customers = dimension.select("customer_id", "full_name", "signup_date")
     orders = fact.select("customer_id", "order_id", "order_date", "status", "usd_amount")
     idle = without_match(customers, fact.select("customer_id").distinct(), ["customer_id"])
-    return customers.join(orders, "customer_id").unionByName(idle, allowMissingColumns=True)
+    matched = lookup(orders, customers, ["customer_id"], "inner")
+    return idle.unionByName(matched, allowMissingColumns=True)
 
 
 def running_values(fact: DataFrame, orders_per_task: int = ORDERS_PER_TASK) -> DataFrame:

@@ -15,7 +15,7 @@ def linked_accounts(dimension: DataFrame, fact: DataFrame) -> DataFrame:
     with Scratch(dimension.sparkSession) as scratch:
         components = connected_components(contact_links(dimension, scratch.store), scratch.store)
         accounts = materialize(
-            dimension.join(components.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+            dimension.join(components, F.col("node") == F.col("customer_id"), "left")
             .join(buyer_totals(fact), "customer_id", "left")
             .withColumn("component", F.coalesce("component", "customer_id"))
             .select("customer_id", "component", "value_cents")

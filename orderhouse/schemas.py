@@ -37,6 +37,10 @@ class Table:
         """The table's string columns that ``rows`` has."""
         return [name for name in rows.columns if self.columns.get(name) == "string"]
 
+    def known_columns(self, rows: DataFrame) -> DataFrame:
+        """The rows without the columns that the table does not have."""
+        return rows.select(*(name for name in self.columns if name in rows.columns))
+
     def check_present(self, names: list[str]) -> None:
         """Raise unless ``names`` has every column that is not optional. Case matters."""
         if missing := self.columns.keys() - {*self.optional, *names}:

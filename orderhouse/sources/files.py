@@ -53,6 +53,16 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return read(spark, table_path(folder, table.name, file_format), table)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows to all cores if its files would keep under a quarter of them busy.
+
+    Parsing costs several times as much as reading, so this pays for a few small or unsplittable
+    files. A source with enough files or row groups is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return _checked(spark.read.parquet(path), table)
 
@@ -79,7 +89,7 @@ def read_json(spark: SparkSession, path: str, table: Table) -> DataFrame:
     if table.columns.keys() - {*names, *aliases_in(names, table).values()}:
         names = [name for (name,) in keys.select(F.explode("keys")).distinct().collect()]
     rows = _checked(spark.read.schema(_declared(table, names)).json(path, mode="FAILFAST"), table)
-    return rows.select(*(name for name in table.columns if name in rows.columns))
+    return table.known_columns(rows)
 
 
 def _declared(table: Table, names: list[str]) -> str:

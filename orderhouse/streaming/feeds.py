@@ -34,8 +34,8 @@ def replay(
         outbox, inbox = scratch.folder / "outbox", scratch.folder / "inbox"
 
         def deal(table: Table, rows: DataFrame) -> DataFrame:
-            turn = F.pmod(F.monotonically_increasing_id(), F.lit(increments))
-            rows.withColumn("turn", turn).write.parquet((outbox / table.name).uri, partitionBy="turn")
+            dealt = rows.withColumn("turn", F.monotonically_increasing_id() % increments)
+            dealt.write.parquet((outbox / table.name).uri, partitionBy="turn")
             (inbox / table.name).make_folder()
             return read_feed(spark, (inbox / table.name).uri, table)
 

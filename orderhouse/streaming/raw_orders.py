@@ -12,6 +12,7 @@ from orderhouse.cleaning.orders import REASON, ClassifiedOrders, classify_orders
 from orderhouse.cleaning.rates import clean_rates
 from orderhouse.concurrency import concurrently
 from orderhouse.functions.parsing import exact_id
+from orderhouse.operators.keys import lookup
 from orderhouse.operators.routing import Route
 from orderhouse.schemas import FCT_ORDERS, QUARANTINE, RAW_ORDERS, ROW_NO
 from orderhouse.scratch import Store, materialize
@@ -47,7 +48,7 @@ def keep_fact_and_quarantine(
 
         clashes = store(_clashes(arrived, earlier))
         # Rows of an id that had already come twice are duplicates, and need no second look.
-        revoked = earlier.join(clashes.where("earlier_rows = 1"), "parsed_id", "left_semi")
+        revoked = lookup(earlier, clashes.where("earlier_rows = 1"), ["parsed_id"], "left_semi")
         repeated_ids = clashes.select(F.col("parsed_id").alias("order_id"))
         orders = classify_orders(arrived.unionByName(revoked), rates, customers, repeated_ids)
         draft.distribute(orders.rows, _routes(orders))
@@ -57,17 +58,20 @@ def keep_fact_and_quarantine(
 
 def _clashes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """The increment's ids that have several rows by now, with the number of earlier ones."""
-    ids = arrived.unionByName(earlier).where(F.col("parsed_id").isNotNull())
-    counted = ids.groupBy("parsed_id").agg(
-        F.count("*").alias("all_rows"), F.count_if("earlier").alias("earlier_rows")
+    same_id = lookup(earlier, arrived.select("parsed_id").distinct(), ["parsed_id"], "left_semi")
+    return (
+        arrived.unionByName(same_id)
+        .groupBy("parsed_id")
+        .agg(F.count("parsed_id").alias("all_rows"), F.count_if("earlier").alias("earlier_rows"))
+        .where(F.col("all_rows") > 1)
     )
-    return counted.where("all_rows > 1 AND all_rows > earlier_rows")
 
 
 def _routes(orders: ClassifiedOrders) -> list[Route]:
     is_valid, is_revoked, row_no = F.col(REASON).isNull(), F.col("earlier"), F.col(ROW_NO)
     fact = {n: value for n, value in orders.fact_values().items() if n in FCT_ORDERS.columns}
-    reject = quarantine_values(RAW_ORDERS.text_columns(orders.rows), f"stream-{uuid.uuid4()}", row_no)
+    run_id = f"stream-{uuid.uuid4()}"
+    reject = quarantine_values(RAW_ORDERS.text_columns(orders.rows), run_id, row_no)
     return [
         Route(STREAMED_FACT, is_valid | is_revoked, fact | {ROW_NO: row_no, DELETED: is_revoked}),
         Route(STREAMED_QUARANTINE, ~is_valid, reject | {ROW_NO: row_no}),

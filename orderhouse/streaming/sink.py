@@ -14,7 +14,9 @@ from orderhouse.warehouse.store import Draft, Snapshot, Warehouse
 Step = Callable[[Draft, DataFrame, Store], None]
 
 
-def warehouse_sink(stream: DataFrame, warehouse: Warehouse, name: str, step: Step) -> DataStreamWriter:
+def warehouse_sink(
+    stream: DataFrame, warehouse: Warehouse, name: str, step: Step
+) -> DataStreamWriter:
     """Apply ``step`` to each micro-batch, and publish its changes with the batch's number.
 
     After a crash Spark offers the last micro-batch again, and the published number tells whether

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.cleaning.customers import clean_customers
@@ -19,11 +19,12 @@ from orderhouse.operators.routing import Route
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE
 from orderhouse.scratch import Scratch
 from orderhouse.sources.extract import extract
+from orderhouse.sources.files import spread
 from orderhouse.sources.raw import Sources
 from orderhouse.warehouse.constraints import check_delivery
 from orderhouse.warehouse.quarantine import next_quarantine_ids, quarantine_values
 from orderhouse.warehouse.runs import Run, WriteListener, carry_on, logged_run
-from orderhouse.warehouse.store import Draft, Warehouse
+from orderhouse.warehouse.store import Warehouse
 
 
 def run_etl(
@@ -53,7 +54,9 @@ def run_etl(
             counts = concurrently(spark, source.customers.count, source.orders.count)
             run.source_customers, run.source_orders = counts
 
-        rates, _ = concurrently(spark, lambda: clean_rates(source.rates, date_formats), count_sources)
+        rates, _ = concurrently(
+            spark, lambda: clean_rates(source.rates, date_formats), count_sources
+        )
         customers, repeated_ids = concurrently(
             spark,
             lambda: draft.upsert(DIM_CUSTOMERS, clean_customers(source.customers, date_formats)),
@@ -62,9 +65,10 @@ def run_etl(
         on_written(DIM_CUSTOMERS)
 
         orders = classify_orders(
-            source.orders, rates, customers, repeated_ids, date_formats=date_formats
+            spread(source.orders), rates, customers, repeated_ids, date_formats=date_formats
         )
-        facts, rejects = _write_orders(draft, orders, run.run_id)
+        routes = order_routes(orders, run.run_id, next_quarantine_ids(draft))
+        facts, rejects = draft.distribute(orders.rows, routes)
         on_written(FCT_ORDERS)
 
         run.customers_upserted, run.orders_upserted, reasons, _ = concurrently(
@@ -78,9 +82,10 @@ def run_etl(
     return run
 
 
-def _write_orders(draft: Draft, orders: ClassifiedOrders, run_id: str) -> list[DataFrame]:
-    """Send each order to the fact or to the quarantine, in a single pass over the source."""
+def order_routes(orders: ClassifiedOrders, run_id: str, quarantine_id: Column) -> list[Route]:
+    """Valid orders go to the fact and the others to the quarantine, in one pass over the source."""
     is_valid = F.col(REASON).isNull()
-    reject = quarantine_values(orders.raw_columns, run_id, next_quarantine_ids(draft))
-    routes = [Route(FCT_ORDERS, is_valid, orders.fact_values()), Route(QUARANTINE, ~is_valid, reject)]
-    return draft.distribute(orders.rows, routes)
+    return [
+        Route(FCT_ORDERS, is_valid, orders.fact_values()),
+        Route(QUARANTINE, ~is_valid, quarantine_values(orders.raw_columns, run_id, quarantine_id)),
+    ]

@@ -57,8 +57,8 @@ def load(
             draft.upsert(table, rows)
             on_written(table)
 
-        stored_customers = draft.read(DIM_CUSTOMERS)
-        concurrently(draft.spark, count, lambda: check_delivery(customers, orders, stored_customers))
+        stored = draft.read(DIM_CUSTOMERS)
+        concurrently(draft.spark, count, lambda: check_delivery(customers, orders, stored))
         concurrently(
             draft.spark, lambda: write(DIM_CUSTOMERS, customers), lambda: write(FCT_ORDERS, orders)
         )

@@ -43,7 +43,7 @@ def recoverable_orders(
     )
     raw = payloads.withColumn("order_id", F.col("_key")).drop("_key", "_end")
     no_repeats = fact.select("order_id").limit(0)
-    return classify_orders(raw, materialize(rates), dimension, no_repeats).valid()
+    return classify_orders(raw, rates, dimension, no_repeats).valid()
 
 
 def restate_amounts(warehouse: Warehouse, corrected_rates: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def restate_amounts(warehouse: Warehouse, corrected_rates: DataFrame) -> DataFra
 
 def restatements(fact: DataFrame, corrected_rates: DataFrame) -> DataFrame:
     """The facts whose day and currency have another rate now, with ``new_rate`` and ``new_usd``."""
-    foreign_rates = materialize(corrected_rates.where(F.col("currency_key") != BASE_CURRENCY))
+    foreign_rates = corrected_rates.where(F.col("currency_key") != BASE_CURRENCY)
     coded = fact.withColumn("_code", currency_code(F.col("currency")))
     return (
         join_rate(coded, foreign_rates, "order_date", "_code", "new_rate", "inner")

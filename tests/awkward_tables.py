@@ -11,7 +11,8 @@ from tests.builders import customer, order, raw_rate, write_parquet
 BIG_ID = 2**53 + 1
 NAMES = [None, "", " Ada ", 'B, "Bee"', "back\\slash\\", "two\nlines", "cr\r\nlf", "Zoë 🛒", "#x"]
 STATUSES = ["COMPLETED"] * 6 + ["CANCELLED", "PENDING", "completed", "COMPLETED ", "", None]
-CURRENCIES = ["USD", " usd\xa0", "EUR", "\teur\n", "GBP", "gbp", "JPY"] * 2 + ["XTS", "", "  ", None]
+CURRENCIES = ["USD", " usd\xa0", "EUR", "\teur\n", "GBP", "gbp", "JPY"] * 2
+CURRENCIES += ["XTS", "", "  ", None]
 DAYS = [date(2023, 12, 25) + timedelta(n) for n in range(16)]
 REASONS = ["missing_exchange_rate", "customer_not_found", "duplicate_order_id"]
 

@@ -48,7 +48,9 @@ def test_ties_without_row_numbers_do_not_depend_on_order(spark):
 
 
 def test_reasons_appear_in_order_as_a_row_is_repaired(spark):
-    row = raw_order(None, customer_id="1.5", order_date="2023-02-30", total_amount="0", currency=" ")
+    row = raw_order(
+        None, customer_id="1.5", order_date="2023-02-30", total_amount="0", currency=" "
+    )
     repairs = [
         {},
         {"order_id": ""},
@@ -106,14 +108,17 @@ def test_typed_sources_extra_columns_and_no_status(spark):
         "order_id double, customer_id int, order_date timestamp, total_amount double, "
         "currency string, `sales.channel` string",
     )
-    rates = spark.createDataFrame([(DAY, "EUR", 1.5)], "date date, currency string, rate_to_usd double")
+    rates = spark.createDataFrame(
+        [(DAY, "EUR", 1.5)], "date date, currency string, rate_to_usd double"
+    )
     orders = classify_orders(raw, clean_rates(rates))
     assert rows_of(orders.valid()) == [(1, 1, DAY, 1e7, "EUR", "web", 1.5, 1.5e7)]
     assert rows_of(orders.rejected(), "rejection_reason") == [("missing_order_id",)]
 
 
 def test_equal_duplicate_rates_fail_and_five_are_named(spark):
-    rates = [raw_rate(code, "1.1", f"2023-01-0{n}") for n in range(1, 8) for code in ("EUR", " eur ")]
+    days = [f"2023-01-0{n}" for n in range(1, 8)]
+    rates = [raw_rate(code, "1.1", day) for day in days for code in ("EUR", " eur ")]
     with pytest.raises(DuplicateRatesError, match="Duplicate exchange-rate keys") as refusal:
         classified(spark, [raw_order("1")], rates)
     assert refusal.value.conflicting_keys == 7

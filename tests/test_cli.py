@@ -36,8 +36,9 @@ def test_a_warehouse_from_start_to_report(spark, warehouse, tmp_path, capsys):
     assert rows_of(warehouse.read(FCT_ORDERS)) == facts
     assert all(line.startswith(target[1]) for line in capsys.readouterr().out.splitlines())
 
-    assert succeeds("query", "validate_warehouse", "--data", target[1], "--output", tmp_path / "out")
-    assert len(list((tmp_path / "out").glob("*.parquet"))) == 7
+    output = tmp_path / "findings"
+    assert succeeds("query", "validate_warehouse", "--data", target[1], "--output", output)
+    assert len(list(output.glob("*.parquet"))) == 7
     statement = "SELECT status FROM etl_run_log WHERE run_id = 'nightly'"
     assert succeeds("sql", statement, "--data", target[1], data)
     assert "success" in capsys.readouterr().out

@@ -27,7 +27,8 @@ COUNTS = list(RUN_LOG.columns)[4:9]
 
 
 def batch(spark, customers=(), orders=(), **options) -> Batch:
-    return Batch(frame(spark, DIM_CUSTOMERS, customers), frame(spark, FCT_ORDERS, orders), **options)
+    frames = frame(spark, DIM_CUSTOMERS, customers), frame(spark, FCT_ORDERS, orders)
+    return Batch(*frames, **options)
 
 
 def table_sizes(warehouse) -> tuple:
@@ -145,9 +146,9 @@ def test_a_failure_after_any_write_shows_nothing(spark, warehouse, snapshot, las
 def test_failures_before_the_load_are_logged_too(spark, warehouse, snapshot, tmp_path):
     with pytest.raises(FileNotFoundError, match="raw_customers"):
         run_etl(spark, str(tmp_path / "nowhere"), warehouse.root.uri)
-    conflicting = sources(spark, rates=[raw_rate("EUR", "1")] * 2).rates
+    conflicting = snapshot._replace(rates=sources(spark, rates=[raw_rate("EUR", "1")] * 2).rates)
     with pytest.raises(errors.DuplicateRatesError):
-        run_etl(spark, snapshot._replace(rates=conflicting), warehouse.root.uri, on_written=stop_run)
+        run_etl(spark, conflicting, warehouse.root.uri, on_written=stop_run)
     assert rows_of(warehouse.read(RUN_LOG), "status", "source_orders") == [
         ("failed", 0),
         ("failed", 3),

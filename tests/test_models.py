@@ -7,7 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from orderhouse.models.buyers import repeat_probabilities, spending_forecasts
+from orderhouse.models.buyers import (
+    buyer_histories,
+    buyer_outlook,
+    repeat_probabilities,
+    spending_forecasts,
+)
 from orderhouse.models.cancellation import cancellation_risks
 from orderhouse.models.segments import MEASURES, buyer_segments
 from orderhouse.plans.inputs import Inputs
@@ -61,10 +66,21 @@ def test_spending_beats_the_median(fact, folder):
     assert error < (unseen.actual_usd - median).abs().mean()
 
 
+def test_an_outlook_made_half_a_year_ago_came_true(fact):
+    cutoff = fact.agg(F.max("order_date")).first()[0] - timedelta(180)
+    outlook = buyer_outlook(fact.where(F.col("order_date") <= cutoff))
+    buyers = outlook.join(buyer_histories(fact), "customer_id", "full").toPandas()
+    assert not buyers.isna().any(axis=None)
+    assert area_under_curve(buyers.bought_again, buyers.repeat_probability) >= 0.75
+    error = (buyers.actual_usd - buyers.predicted_usd).abs().mean()
+    assert error < (buyers.actual_usd - buyers.actual_usd.median()).abs().mean()
+
+
 def test_cancellations(fact, folder):
     result = cancellation_risks(fact)
     subsets = """
-    SELECT order_id, if(status = 'PENDING', 'pending', if(order_id % 5 = 0, 'test', 'train')) subset,
+    SELECT order_id,
+           if(status = 'PENDING', 'pending', if(order_id % 5 = 0, 'test', 'train')) AS subset,
            nullif(status, 'PENDING') = 'CANCELLED' AS cancelled
     FROM fct_orders WHERE status IN ('COMPLETED', 'CANCELLED', 'PENDING')
     """

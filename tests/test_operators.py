@@ -35,7 +35,8 @@ def groups_of(links) -> dict:
 
 def test_preceding_totals_do_not_depend_on_the_blocks(spark):
     chance = random.Random(0)
-    rows = [(chance.choice(["a", "a", "b", None]), n, chance.randint(-9, 9)) for n in range(-99, 99)]
+    keys = ["a", "a", "b", None]
+    rows = [(chance.choice(keys), n, chance.randint(-9, 9)) for n in range(-99, 99)]
     expected = []
     for key, position, _ in rows:
         earlier = [v for k, p, v in rows if k == key and p < position]
@@ -44,7 +45,9 @@ def test_preceding_totals_do_not_depend_on_the_blocks(spark):
     table = spark.createDataFrame(rows, "key string, position bigint, value bigint")
     totals = {"total": (F.sum, F.col("value")), "peak": (F.max, F.col("value"))}
     for blocks in ([], [F.shiftright("position", 5), F.shiftright("position", 2)]):
-        result = with_preceding(table, totals, group=["key"], blocks=blocks, order=[F.col("position")])
+        result = with_preceding(
+            table, totals, group=["key"], blocks=blocks, order=[F.col("position")]
+        )
         assert rows_of(result, "position", "total", "peak") == expected
 
 
@@ -111,7 +114,8 @@ def clipped(amounts: list[float]) -> tuple:
         mean, reach = statistics.mean(logs), 3 * statistics.pstdev(logs)
         kept = [value for value in logs if abs(value - mean) <= reach]
         if len(kept) == len(logs):
-            return len(kept), len(amounts) - len(kept), math.exp(mean - reach), math.exp(mean + reach)
+            limits = math.exp(mean - reach), math.exp(mean + reach)
+            return len(kept), len(amounts) - len(kept), *limits
         logs = kept
 
 
@@ -124,7 +128,8 @@ def test_amount_limits(spark, data_root):
         "close": [1e9, 1e9 + 0.01, 1e9 + 0.02],
     }
     orders = [order(0, usd=usd, currency=name) for name, amounts in odd.items() for usd in amounts]
-    fact = Inputs(spark, data_root / "sf0.01").read(FCT_ORDERS).union(frame(spark, FCT_ORDERS, orders))
+    supplied = Inputs(spark, data_root / "sf0.01").read(FCT_ORDERS)
+    fact = supplied.union(frame(spark, FCT_ORDERS, orders))
     by_currency = defaultdict(list)
     for currency, amount in rows_of(fact.where("total_amount > 0"), "currency", "total_amount"):
         by_currency[currency].append(amount)

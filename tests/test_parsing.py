@@ -41,7 +41,8 @@ def random_numbers() -> list[str]:
     def number() -> str:
         whole = chance.choice([digits(), digits(), str(MAX_ID), str(MAX_ID + 1)])
         exponent = chance.choice(["", "", f"e{chance.randint(-48, 48)}", "E+2", "e-9999", "e9999"])
-        return chance.choice(["", "+", "-"]) + whole + chance.choice(["", f".{digits()}"]) + exponent
+        sign, fraction = chance.choice(["", "+", "-"]), chance.choice(["", f".{digits()}"])
+        return sign + whole + fraction + exponent
 
     noise = [""] * 12 + [" ", "\xa0", "\x1c", "\n", "\x00", "d", ".", "_", "٣"]
     return [chance.choice(noise) + number() + chance.choice(noise) for _ in range(20_000)]
@@ -130,10 +131,11 @@ def test_currency_code(spark):
 
 
 def test_contact_details(spark):
-    phones = {"+44 (20) 555-0100": "44205550100", "٩٩-１２": "٩٩１２", "²": None, "--": None, None: None}
-    assert_maps(spark, contacts.normalize_phone, phones)
+    phones = {"+44 (20) 555-0100": "44205550100", "٩٩-１２": "٩٩１２"}
+    assert_maps(spark, contacts.normalize_phone, phones | dict.fromkeys(["²", "--", None]))
     emails = dict.fromkeys([None, "", " \t"], "unknown@domain.com")
-    assert_maps(spark, contacts.normalize_email, emails | {" ÅSA@Example.TEST ": "åsa@example.test"})
+    emails[" ÅSA@Example.TEST "] = "åsa@example.test"
+    assert_maps(spark, contacts.normalize_email, emails)
 
 
 def test_conversion_uses_binary_arithmetic(spark):

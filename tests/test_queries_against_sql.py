@@ -19,6 +19,7 @@ WITHOUT_SQL = {
     "approx_frequent_keys",
     "approx_order_value_quantiles",
     "approx_source_cardinality",
+    "buyer_outlook",
     "customer_segments",
     "inspect_warehouse",
     "linked_customer_accounts",

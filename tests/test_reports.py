@@ -19,12 +19,13 @@ def test_an_export_in_many_files_is_ordered_by_their_names(spark, tmp_path):
     people = [customer(n, full_name=NAMES[n % len(NAMES)]) for n in range(200)]
     orders = [order(n, n, usd=float(n % 7)) for n in range(150)]
     path = tmp_path / "report"
-    export_report(frame(session, DIM_CUSTOMERS, people), frame(session, FCT_ORDERS, orders), str(path))
+    dimension, fact = frame(session, DIM_CUSTOMERS, people), frame(session, FCT_ORDERS, orders)
+    export_report(dimension, fact, str(path))
 
     files, records = sorted(path.glob("*.csv")), []
     for file in files:
         with file.open(newline="", encoding="utf-8") as lines:
-            records += [(int(row["customer_id"]), row["full_name"]) for row in csv.DictReader(lines)]
+            records += [(int(r["customer_id"]), r["full_name"]) for r in csv.DictReader(lines)]
     ranked = sorted(range(200), key=lambda n: (-(n % 7) if n < 150 else 0, n))
     assert len(files) > 1
     assert records == [(n, people[n]["full_name"] or "") for n in ranked]
@@ -51,7 +52,8 @@ def test_findings_are_written_beside_their_summary(spark, data_root, tmp_path):
 def test_validation_finds_repeated_keys(spark):
     dimension = frame(spark, DIM_CUSTOMERS, [customer(1)] * 3)
     fact = frame(spark, FCT_ORDERS, [order(1), order(1, 2), order(2), order(2, usd=0.0)])
-    assert dict(rows_of(summarize(warehouse_findings(dimension, fact, frame(spark, QUARANTINE))))) == {
+    findings = warehouse_findings(dimension, fact, frame(spark, QUARANTINE))
+    assert dict(rows_of(summarize(findings))) == {
         "orphan_orders": 1,
         "duplicate_customer_ids": 1,
         "duplicate_order_ids": 2,

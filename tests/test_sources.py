@@ -24,7 +24,8 @@ CREATE TABLE quotes (date, currency, rate_to_usd);
 CREATE VIEW vw_raw_customers AS SELECT * FROM people;
 CREATE VIEW vw_raw_orders AS SELECT * FROM sales;
 CREATE VIEW vw_exchange_rates AS SELECT * FROM quotes;
-INSERT INTO people VALUES (1, 'Zed', NULL, 5550100, '2023-01-01'), ('1', 'Abe', '', NULL, '2023-01-01');
+INSERT INTO people VALUES (1, 'Zed', NULL, 5550100, '2023-01-01');
+INSERT INTO people VALUES ('1', 'Abe', '', NULL, '2023-01-01');
 INSERT INTO sales VALUES (1, 1.0, '2023-01-01', 0.1 + 0.2, 'EUR'), ('x', 1, NULL, 'n/a', NULL);
 INSERT INTO quotes VALUES ('2023-01-01', 'EUR', 2);
 """

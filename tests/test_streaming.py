@@ -56,9 +56,10 @@ def test_a_repeated_id_takes_its_earlier_row_out_of_the_fact(spark, warehouse, f
     deliver([raw_order("7", row_no=4), raw_order("8.0", row_no=5)])
     deliver([raw_order("7", row_no=6)])
     assert rows_of(warehouse.read(FCT_ORDERS), "order_id") == [(9,)]
-    rejects = rows_of(warehouse.read(QUARANTINE), "quarantine_id", "rejection_reason", "record_json")
-    assert [reject[:2] for reject in rejects] == [(n, "duplicate_order_id") for n in (1, 2, 4, 5, 6)]
-    assert json.loads(rejects[0][2]) == raw_order(
+    rejects = warehouse.read(QUARANTINE).orderBy("quarantine_id").collect()
+    assert [reject.quarantine_id for reject in rejects] == [1, 2, 4, 5, 6]
+    assert {reject.rejection_reason for reject in rejects} == {"duplicate_order_id"}
+    assert json.loads(rejects[0].record_json) == raw_order(
         "07", total_amount=" 1.50", rejection_reason="duplicate_order_id"
     )
 
@@ -151,5 +152,6 @@ def test_a_crash_on_either_side_of_publishing_counts_each_row_once(
             patched.setattr(Draft, "publish", crash)
             deliver([first])
         deliver([second])
-    assert rows_of(warehouse.read(totals.DAILY_REVENUE), "order_count", "revenue_usd") == [(2, 20.0)]
+    days = warehouse.read(totals.DAILY_REVENUE)
+    assert rows_of(days, "order_count", "revenue_usd") == [(2, 20.0)]
     assert rows_of(warehouse.read(FCT_ORDERS), "order_id") == [(1,), (2,)]
