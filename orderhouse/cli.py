@@ -115,6 +115,8 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the Parquet files in INBOX/<table>/ that a streaming job has not seen yet."""
     job, streamed, static = STREAM_JOBS[args.job]
+    if job in (totals.keep_daily_revenue, totals.keep_rejects_per_period):
+        spark = totals.totals_session(spark)
     feeds = [read_feed(spark, f"{args.inbox}/{table.name}", table) for table in streamed]
     lookups = Inputs(spark, args.data).read_all(*static)
     writer = job(Warehouse(spark, args.warehouse), *feeds, *lookups)

@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system that the cluster can reach."""
 
 import uuid
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -58,11 +59,24 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise (FileExistsError if target.exists() else OSError)(target.uri)
 
-    def make_folder(self, *, remove_at_exit: bool = False) -> None:
+    def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
-        if remove_at_exit:
-            self._fs.deleteOnExit(self._path)
 
-    def remove(self) -> None:
+
+class TemporaryFolder(Location):
+    """A new folder with a random name: the only kind that the library ever removes.
+
+    That happens at the end of a ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/orderhouse-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)

@@ -34,8 +34,8 @@ def cancellation_risks(fact: DataFrame) -> DataFrame:
     base_rate = ((cancels or 0) + 1) / ((settled or 0) + 2)
 
     features = {
-        "customer_odds": _log_odds("customer_id", base_rate),
-        "currency_odds": _log_odds("currency", base_rate),
+        "customer_odds": _log_odds("customer_id", base_rate, leave_out=_is_training()),
+        "currency_odds": _log_odds("currency", base_rate, leave_out=F.lit(False)),
         "log_usd": F.log1p(F.abs("usd_amount")),
     }
     described = materialize(
@@ -60,10 +60,13 @@ def _records(orders: DataFrame, key: str) -> DataFrame:
     return materialize(orders.where(_is_training()).groupBy(key).agg(*counts))
 
 
-def _log_odds(key: str, base_rate: float) -> Column:
-    """The record as smoothed log-odds. A training order's own outcome is taken out of it."""
-    own_order = _is_training().cast("int")
-    own_cancel = (_is_training() & F.col("cancelled")).cast("int")
+def _log_odds(key: str, base_rate: float, leave_out: Column) -> Column:
+    """The record as smoothed log-odds, without the order itself where ``leave_out`` holds.
+
+    A customer's record is so short that it would otherwise give a training order's outcome away.
+    """
+    own_order = leave_out.cast("int")
+    own_cancel = (leave_out & F.col("cancelled")).cast("int")
     cancels = F.zeroifnull(f"{key}_cancels") - own_cancel + _PRIOR_ORDERS * base_rate
     orders = F.zeroifnull(f"{key}_orders") - own_order + _PRIOR_ORDERS
     return F.log(cancels / (orders - cancels))

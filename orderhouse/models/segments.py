@@ -27,8 +27,8 @@ def buyer_segments(fact: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     buyers = materialize(rfm_measures(paid, latest_order_date(fact)))
     logs = [F.log1p(measure) for measure in MEASURES]
     moments = [F.struct(F.avg(log), F.stddev_pop(log)) for log in logs]
-    population, *scales = buyers.agg(F.count("*"), *moments).first()
-    if not population:
+    scales = buyers.agg(*moments).first()
+    if not any(deviation for _, deviation in scales):
         return buyers.withColumn("segment", F.lit(0))
 
     standardised = [
@@ -36,8 +36,9 @@ def buyer_segments(fact: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         for log, (mean, deviation) in zip(logs, scales)
     ]
     points = buyers.withColumn("features", array_to_vector(F.array(*standardised)))
+    # The default block solver fails when there are fewer distinct points than segments.
     learners = [
-        KMeans(k=segments, seed=seed, maxIter=60, tol=0.01, predictionCol="segment")
+        KMeans(k=segments, seed=seed, maxIter=60, tol=0.01, solver="row", predictionCol="segment")
         for seed in range(_STARTS)
     ]
     models = concurrently(fact.sparkSession, *(partial(each.fit, points) for each in learners))

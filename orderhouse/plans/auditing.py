@@ -19,7 +19,7 @@ from orderhouse.scratch import scratch_path
 def warehouse_inventory(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The warehouse's tables with their columns, types and row counts, or that one is missing."""
     inputs = Inputs(spark, data_dir)
-    tables = {t.name: inputs.read(t) if inputs.has(t) else None for t in WAREHOUSE_TABLES}
+    tables = {t.name: inputs.read_as_stored(t) if inputs.has(t) else None for t in WAREHOUSE_TABLES}
     return inspection.inventory(spark, tables)
 
 

@@ -18,6 +18,7 @@ from orderhouse.schemas import (
     RUN_LOG,
     WAREHOUSE_TABLES,
 )
+from orderhouse.scratch import materialize
 from orderhouse.sources.raw import Sources
 from orderhouse.warehouse.etl import run_etl
 from orderhouse.warehouse.quarantine import append_rejects, quarantined_orders
@@ -66,7 +67,7 @@ def etl_late_rates_rerun(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Run before and after late rates fill the feed's gaps; return the orders that this rescues."""
     inputs = Inputs(spark, data_dir)
     warehouse, sources = Warehouse.temporary(spark), inputs.sources()
-    filled = fill_rate_gaps(sources.rates, inputs.read(LATE_RATES))
+    filled = materialize(fill_rate_gaps(sources.rates, inputs.read(LATE_RATES)))
     first = _run(warehouse, sources, FIRST_RUN)
     second = _run(warehouse, sources._replace(rates=filled), SECOND_RUN)
 

@@ -38,6 +38,11 @@ class Inputs:
     def read(self, table: Table) -> DataFrame:
         return self._place_of(table).read(table)
 
+    def read_as_stored(self, table: Table) -> DataFrame:
+        """Like ``read``, but Parquet files may have any columns and types."""
+        path = self._place_of(table).parquet_path(table)
+        return self.spark.read.parquet(path) if path else self.read(table)
+
     def read_all(self, *tables: Table) -> list[DataFrame]:
         return concurrently(self.spark, *(partial(self.read, table) for table in tables))
 

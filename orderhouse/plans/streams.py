@@ -65,6 +65,7 @@ def stream_lifetime_value(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def stream_daily_revenue(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Order counts and completed revenue per day and currency, from a stream of facts."""
+    spark = totals.totals_session(spark)
     facts, warehouse = Inputs(spark, data_dir).read(FCT_ORDERS), Warehouse.temporary(spark)
     replay(partial(totals.keep_daily_revenue, warehouse), (FCT_ORDERS, facts))
     return warehouse.read(totals.DAILY_REVENUE)
@@ -81,6 +82,7 @@ def stream_late_rate_match(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def stream_quarantine_monitor(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rejects per reason over sliding four-week periods, from a stream of quarantine rows."""
+    spark = totals.totals_session(spark)
     rejects, warehouse = Inputs(spark, data_dir).read(QUARANTINE), Warehouse.temporary(spark)
     replay(partial(totals.keep_rejects_per_period, warehouse), (QUARANTINE, rejects))
     return warehouse.read(totals.REJECTS_PER_PERIOD)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.cleaning.orders import REASON
+from orderhouse.functions.parsing import utc_day
 from orderhouse.functions.rules import first_match
 from orderhouse.operators.running import with_preceding
 from orderhouse.warehouse.quarantine import quarantined_orders
@@ -18,7 +19,7 @@ def run_history(run_log: DataFrame) -> DataFrame:
     numbered = with_preceding(
         run_log,
         {"_newer": (F.sum, F.lit(1).cast("bigint"))},
-        blocks=[-F.unix_date(F.to_date("started_at"))],
+        blocks=[-F.unix_date(utc_day(F.col("started_at")))],
         order=[F.desc("started_at"), F.col("run_id")],
     )
     run_no = F.zeroifnull("_newer") + 1

@@ -39,6 +39,7 @@ def value_deciles(dimension: DataFrame, fact: DataFrame) -> DataFrame:
     overlap = F.least(end, first_rank(decile + 1)) - F.greatest(ahead, first_rank(decile))
     deciles = (
         ranked.withColumn("decile", F.explode(F.sequence(decile_of(ahead), decile_of(end - 1))))
+        .where(overlap > 0)
         .groupBy("decile")
         .agg(
             F.sum(overlap).alias("customers"),

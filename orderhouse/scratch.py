@@ -6,30 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderhouse.filesystem import Location
+from orderhouse.filesystem import TemporaryFolder
 
 Store = Callable[[DataFrame], DataFrame]
 
 
-class Scratch:
-    """A new folder below ``spark.checkpoint.dir``.
-
-    It is removed at the end of a ``with`` block, or else when the application ends.
-    """
+class Scratch(TemporaryFolder):
+    """A temporary folder below ``spark.checkpoint.dir``."""
 
     def __init__(self, spark: SparkSession):
-        self.folder = Location(spark, f"{shared_folder(spark)}/orderhouse-{uuid.uuid4().hex}")
-        self.folder.make_folder(remove_at_exit=True)
-
-    def __enter__(self) -> "Scratch":
-        return self
-
-    def __exit__(self, *_error: object) -> None:
-        self.folder.remove()
+        super().__init__(spark, shared_folder(spark))
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as a table with a known size and no lineage."""
-        path = f"{self.folder.uri}/{uuid.uuid4().hex}"
+        path = f"{self.uri}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -41,7 +31,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def scratch_path(spark: SparkSession) -> str:
     """An empty shared folder that lasts until the application ends."""
-    return Scratch(spark).folder.uri
+    return Scratch(spark).uri
 
 
 def shared_folder(spark: SparkSession) -> str:

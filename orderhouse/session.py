@@ -23,3 +23,12 @@ def build_session(
     """Start or join a session. Without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("orderhouse").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster that differs only in these SQL settings."""
+    session = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in (changed_since_start | dict(settings)).items():
+        session.conf.set(key, value)
+    return session

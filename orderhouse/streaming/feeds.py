@@ -31,7 +31,7 @@ def replay(
     """
     spark = inputs[0][1].sparkSession
     with Scratch(spark) as scratch:
-        outbox, inbox = scratch.folder / "outbox", scratch.folder / "inbox"
+        outbox, inbox = scratch / "outbox", scratch / "inbox"
 
         def deal(table: Table, rows: DataFrame) -> DataFrame:
             dealt = rows.withColumn("turn", F.monotonically_increasing_id() % increments)

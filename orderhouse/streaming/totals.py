@@ -1,14 +1,17 @@
 """Running totals: streaming aggregations whose changed groups are upserted into a table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderhouse.quality.audit import rejects_per_period
 from orderhouse.reports.revenue import daily_revenue
 from orderhouse.schemas import Table
+from orderhouse.session import with_settings
 from orderhouse.streaming.sink import warehouse_sink
 from orderhouse.warehouse.store import Warehouse
 
+STATE_PARTITIONS = 8
+
 DAILY_REVENUE = Table(
     "daily_revenue",
     {
@@ -32,6 +35,15 @@ REJECTS_PER_PERIOD = Table(
 )
 
 
+def totals_session(spark: SparkSession) -> SparkSession:
+    """The session in which to read the streams for these jobs.
+
+    Spark keeps a state store, and writes a file, for every shuffle partition of a stream's session.
+    The totals have a few rows per day, so a setting made for the fact would be far too high.
+    """
+    return with_settings(spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
+
+
 def keep_daily_revenue(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
     """Keep ``daily_revenue`` from a stream in which each loaded order appears once."""
     return _keep(warehouse, DAILY_REVENUE, daily_revenue(orders))

@@ -1,7 +1,8 @@
-"""The load of a prepared batch: check, write, publish."""
+"""The load of a prepared batch: write, check, publish."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,15 +53,22 @@ def load(
         def write(table: Table, rows: DataFrame) -> None:
             if batch.sequence:
                 rows = latest_per_key(rows, table.key, batch.sequence).drop(*batch.sequence)
-            else:
-                check_unique_keys(rows, table)
             draft.upsert(table, rows)
             on_written(table)
 
-        stored = draft.read(DIM_CUSTOMERS)
-        concurrently(draft.spark, count, lambda: check_delivery(customers, orders, stored))
+        def check(stored_customers: DataFrame) -> None:
+            check_delivery(customers, orders, stored_customers)
+            if not batch.sequence:
+                check_unique_keys(customers, DIM_CUSTOMERS)
+                check_unique_keys(orders, FCT_ORDERS)
+
+        # Nothing shows before the run is published, so the writes need not wait for the checks.
         concurrently(
-            draft.spark, lambda: write(DIM_CUSTOMERS, customers), lambda: write(FCT_ORDERS, orders)
+            draft.spark,
+            count,
+            partial(write, DIM_CUSTOMERS, customers),
+            partial(write, FCT_ORDERS, orders),
+            partial(check, draft.read(DIM_CUSTOMERS)),
         )
         if run.rejected_orders:
             append_rejects(draft, batch.rejected, run.run_id)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.errors import ConcurrentWriteError
-from orderhouse.filesystem import Location
+from orderhouse.filesystem import Location, TemporaryFolder
 from orderhouse.operators.keys import latest_per_key, union_all, upsert, without_match
 from orderhouse.operators.routing import ROUTE, Route, routed
 from orderhouse.schemas import Table
@@ -60,7 +60,7 @@ class Warehouse:
         """Rewrite each keyed table as one plain Parquet folder, which is the fastest to read."""
         draft = self.draft()
         for table in draft.tables().values():
-            if table.key and len(draft.folders(table)) > 1:
+            if table.key and not draft.is_plain(table):
                 draft.overwrite(table, draft.read(table))
         draft.publish()
 
@@ -104,6 +104,11 @@ class Snapshot:
         listed = self._state["tables"][table.name]["folders"] if self.has(table) else []
         return [self._uri(folder) for folder in listed]
 
+    def is_plain(self, table: Table) -> bool:
+        """Whether the table is one folder with exactly its columns, which any tool can read."""
+        paths = self.folders(table)
+        return len(paths) == 1 and self.spark.read.parquet(*paths).columns == list(table.columns)
+
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or only those that agree with a row of ``matching``.
 
@@ -184,11 +189,9 @@ class Draft(Snapshot):
         """Upsert or append to several tables in one pass. The values must have their types."""
         for route in routes:
             route.table.check_fit([name for name in route.values if name != DELETED])
-        staging = self._warehouse.root / self._new_folder(routes[0].table)
-        routed(rows, routes).write.parquet(staging.uri, partitionBy=ROUTE)
-        added = [self._take(route, staging / f"{ROUTE}={n}") for n, route in enumerate(routes)]
-        staging.remove()
-        return added
+        with TemporaryFolder(self.spark, self._uri(routes[0].table.name)) as staging:
+            routed(rows, routes).write.parquet(staging.uri, mode="append", partitionBy=ROUTE)
+            return [self._take(route, staging / f"{ROUTE}={n}") for n, route in enumerate(routes)]
 
     def publish(self) -> None:
         """Make all changes visible at once, unless another writer has published meanwhile."""

@@ -17,7 +17,7 @@ DAYS = [date(2023, 12, 25) + timedelta(n) for n in range(16)]
 REASONS = ["missing_exchange_rate", "customer_not_found", "duplicate_order_id"]
 
 
-def write_awkward_tables(folder: Path, seed: int = 1) -> None:
+def write_awkward_tables(folder: Path, seed: int = 1, max_rows: int | None = None) -> None:
     maker = _Maker(seed)
     rows = {
         "raw_customers": [maker.registration() for _ in range(150)],
@@ -32,7 +32,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         "staged_orders": maker.resent(maker.staged_orders()),
     }
     for table in schemas.ALL_TABLES:
-        write_parquet(folder / f"{table.name}.parquet", table, rows[table.name])
+        write_parquet(folder / f"{table.name}.parquet", table, rows[table.name][:max_rows])
 
 
 class _Maker(random.Random):

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderhouse.functions import contacts, money, parsing
+from orderhouse.session import with_settings
 
 NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 MAX_ID = 2**63 - 1
@@ -55,8 +56,7 @@ def exact_value(text: str) -> Decimal | None:
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_numbers_and_ids_agree_with_exact_arithmetic(spark, ansi):
-    session = spark.newSession()
-    session.conf.set("spark.sql.ansi.enabled", ansi)
+    session = with_settings(spark, {"spark.sql.ansi.enabled": ansi})
     texts = random_numbers()
     values = [exact_value(text) for text in texts]
     cut = [int(v) if v is not None and -MAX_ID - 1 <= int(v) <= MAX_ID else None for v in values]

@@ -13,6 +13,7 @@ from orderhouse.plans.inputs import Inputs
 from orderhouse.quality.validation import orphan_orders
 from orderhouse.reports.lifetime_value import customer_orders
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, RAW_ORDERS
+from orderhouse.session import with_settings
 from orderhouse.warehouse.etl import order_routes
 from tests.builders import customer, frame, order, raw_order, registration, sources
 
@@ -26,13 +27,6 @@ AS_IF_LARGE = {
 }
 
 
-def session_with(spark, settings: dict):
-    session = spark.newSession()
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    return session
-
-
 @pytest.fixture
 def plan_of(capsys):
     def explain(result, mode="simple") -> str:
@@ -49,7 +43,7 @@ def hot(number: int) -> int:
 
 
 def test_a_filler_id_and_a_walk_in_account_are_split(spark, plan_of):
-    session = session_with(spark, AS_IF_LARGE)
+    session = with_settings(spark, AS_IF_LARGE)
     orders = [raw_order(str(hot(n)), customer_id=str(hot(n + 1))) for n in range(60_000)]
     small = sources(session, map(registration, "012"))
     raw = Sources(small.customers, frame(session, RAW_ORDERS, orders), small.rates)
@@ -61,7 +55,7 @@ def test_a_filler_id_and_a_walk_in_account_are_split(spark, plan_of):
 
 @pytest.mark.parametrize("query", [orphan_orders, lambda fact, dim: customer_orders(dim, fact)])
 def test_a_hot_customer_is_split_against_a_dimension_with_changes(spark, plan_of, query):
-    session = session_with(spark, AS_IF_LARGE)
+    session = with_settings(spark, AS_IF_LARGE)
     draft = Warehouse.temporary(session).draft()
     for ids in (range(5_000), [1], [2]):
         draft.upsert(DIM_CUSTOMERS, frame(session, DIM_CUSTOMERS, map(customer, ids)))
@@ -90,7 +84,7 @@ def test_small_lookups_leave_the_orders_unshuffled_and_in_the_jvm(spark, data_ro
 
 
 def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, data_root, plan_of):
-    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    session = with_settings(spark, {"spark.sql.adaptive.enabled": "false"})
     folder = data_root / "sf0.01"
     orders = classify_snapshot(Inputs(session, folder).sources())
     for result in (

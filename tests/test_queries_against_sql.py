@@ -1,4 +1,4 @@
-"""Every query that SQL can state is compared with DuckDB: on supplied, awkward and empty tables."""
+"""Every query on supplied, awkward, tiny and empty tables, against DuckDB where it has SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
@@ -7,9 +7,7 @@ from importlib.util import find_spec
 import pytest
 
 from orderhouse.plans.catalog import QUERIES
-from orderhouse.schemas import ALL_TABLES
 from tests.awkward_tables import write_awkward_tables
-from tests.builders import write_parquet
 from tests.support import assert_matches_sql
 
 # Estimates, models and iterations, which have tests of their own.
@@ -37,11 +35,11 @@ def sql_of(name: str) -> str | None:
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_root, tmp_path_factory):
     """Starts all selected comparisons, a few at a time: on small tables they mostly wait."""
-    folders = {name: tmp_path_factory.mktemp(name) for name in ("awkward", "empty")}
+    folders = {name: tmp_path_factory.mktemp(name) for name in ("awkward", "tiny", "empty")}
     folders["supplied"] = data_root / "sf0.001"
     write_awkward_tables(folders["awkward"])
-    for table in ALL_TABLES:
-        write_parquet(folders["empty"] / f"{table.name}.parquet", table)
+    write_awkward_tables(folders["tiny"], max_rows=4)
+    write_awkward_tables(folders["empty"], max_rows=0)
 
     def check(name: str, tables: str) -> None:
         result = QUERIES[name](spark, str(folders[tables]))
@@ -57,7 +55,7 @@ def outcomes(request, spark, data_root, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["supplied", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["supplied", "awkward", "tiny", "empty"])
 def test_query(request, outcomes, name, tables):
     outcomes[request.node.name].result()
 

@@ -7,15 +7,15 @@ from orderhouse.plans import auditing, profiling
 from orderhouse.quality.findings import summarize
 from orderhouse.quality.validation import warehouse_findings
 from orderhouse.reports.export import export_report, read_export
-from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE
+from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE, Table
+from orderhouse.session import with_settings
 from tests.awkward_tables import NAMES, write_awkward_tables
 from tests.builders import customer, frame, order, write_parquet
 from tests.support import duckdb_over, rows_of
 
 
 def test_an_export_in_many_files_is_ordered_by_their_names(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session = with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     people = [customer(n, full_name=NAMES[n % len(NAMES)]) for n in range(200)]
     orders = [order(n, n, usd=float(n % 7)) for n in range(150)]
     path = tmp_path / "report"
@@ -63,10 +63,11 @@ def test_validation_finds_repeated_keys(spark):
     }
 
 
-def test_the_inventory_reports_a_missing_table(spark, tmp_path):
-    write_parquet(tmp_path / "dim_customers.parquet", DIM_CUSTOMERS, [customer(1)])
+def test_the_inventory_shows_tables_as_they_are(spark, tmp_path):
+    drifted = Table("dim_customers", {"customer_id": "bigint", "phone": "double"})
+    write_parquet(tmp_path / "dim_customers.parquet", drifted, [customer(1)])
     listed = rows_of(auditing.warehouse_inventory(spark, tmp_path))
-    assert ("dim_customers", "signup_date", 5, "date", 1) in listed
+    assert ("dim_customers", "phone", 2, "double", 1) in listed
     assert ("fct_orders", None, None, "missing table", None) in listed
 
 

@@ -111,12 +111,14 @@ def test_a_warehouse_can_be_copied_elsewhere(spark, warehouse, tmp_path):
 def test_scratch_lies_in_the_checkpoint_folder_and_is_removed(spark):
     with Scratch(spark) as scratch:
         assert scratch.store(spark.range(3)).count() == 3
-        folder = Path(urlparse(scratch.folder.uri).path)
-        assert folder.parent == Path(spark.conf.get("spark.checkpoint.dir"))
+        folder = Path(urlparse(scratch.uri).path)
+        assert folder.parent == Path(urlparse(shared_folder(spark)).path)
     assert not folder.exists() and folder.parent.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
