@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,7 +89,10 @@ class ClassifiedOrders:
 
     def lacking_rate(self) -> DataFrame:
         """The typed rows that only a missing exchange rate keeps out of the fact."""
-        return self.typed().where(F.col(REASON) == MISSING_EXCHANGE_RATE)
+        # This much is known before the joins on ids, and spares them most of the rows.
+        unconverted = F.col("_rate").isNull() & (F.col("_currency") != BASE_CURRENCY)
+        candidates = replace(self, rows=self.rows.where(unconverted))
+        return candidates.typed().where(F.col(REASON) == MISSING_EXCHANGE_RATE)
 
 
 def classify_orders(
@@ -121,12 +124,12 @@ def classify_orders(
             "_currency": currency_code(F.col("currency")),
         }
     )
+    rows = join_rate(rows, rates, "_day", "_currency", "_rate")
     rows = _flag_members(rows, repeated_ids, "order_id", "_repeated")
     if customers is None:
         rows = rows.withColumn("_known", F.lit(True))
     else:
         rows = _flag_members(rows, customers, "customer_id", "_known")
-    rows = join_rate(rows, rates, "_day", "_currency", "_rate")
     return ClassifiedOrders(rows.withColumn(REASON, first_match(order_rules())), raw.columns)
 
 

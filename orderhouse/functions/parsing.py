@@ -97,14 +97,14 @@ def instant(text: Column, formats: Sequence[str] = ()) -> Column:
     """
     completion = (
         F.when(_is(text, _DATE), "T00:00:00Z")
-        .when(_is(text, _DATE + _TIME + _ZONE), "")
         .when(_is(text, _DATE + _TIME), "Z")
+        .when(_is(text, _DATE + _TIME + _ZONE), "")
     )
-    zoned = F.concat(strip(text), F.lit(" Z"))
-    return F.coalesce(
-        F.concat(strip(text), completion).try_cast("timestamp_ltz"),
-        *(F.try_to_timestamp(zoned, F.lit(f"{pattern} X")) for pattern in formats),
-    )
+    is_complete = text.rlike(rf"\A{_DATE}{_TIME}{_ZONE}\z")
+    iso = F.when(is_complete, text).otherwise(F.concat(strip(text), completion))
+    in_utc = F.concat(strip(text), F.lit(" Z"))
+    others = (F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")) for pattern in formats)
+    return F.coalesce(iso.try_cast("timestamp_ltz"), *others)
 
 
 def utc_day(timestamp: Column) -> Column:

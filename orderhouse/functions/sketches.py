@@ -8,8 +8,10 @@ _LOG_REGISTERS = 14
 
 
 def distinct_sketch(value: Column) -> Column:
-    """Aggregate: a HyperLogLog sketch of the non-null values.
+    """Aggregate: a HyperLogLog sketch of the non-null bigints. For text, pass its ``text_hash``."""
+    return F.hll_sketch_agg(value, _LOG_REGISTERS)
 
-    They are hashed first, because the sketch by itself would skip empty text.
-    """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _LOG_REGISTERS)
+
+def text_hash(text: Column) -> Column:
+    """A bigint for each text but null. A sketch of the texts themselves would skip empty ones."""
+    return F.when(text.isNotNull(), F.xxhash64(text))

@@ -1,21 +1,16 @@
 """Segments of buyers with similar recency, frequency and value, by k-means."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.concurrency import concurrently
 from orderhouse.reports.lifetime_value import latest_order_date
 from orderhouse.reports.rankings import rfm_measures
 from orderhouse.scratch import materialize
 
 SEGMENTS = 5
 MEASURES = ("recency_days", "completed_orders", "value_usd")
-# k-means can settle in a poor optimum, so the best of several starts is kept.
-_STARTS = 3
 
 
 def buyer_segments(fact: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -37,10 +32,7 @@ def buyer_segments(fact: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     ]
     points = buyers.withColumn("features", array_to_vector(F.array(*standardised)))
     # The default block solver fails when there are fewer distinct points than segments.
-    learners = [
-        KMeans(k=segments, seed=seed, maxIter=60, tol=0.01, solver="row", predictionCol="segment")
-        for seed in range(_STARTS)
-    ]
-    models = concurrently(fact.sparkSession, *(partial(each.fit, points) for each in learners))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    learner = KMeans(
+        k=segments, seed=0, maxIter=60, tol=0.01, solver="row", predictionCol="segment"
+    )
+    return learner.fit(points).transform(points).drop("features")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.functions.sketches import distinct_sketch
+from orderhouse.functions.sketches import distinct_sketch, text_hash
 
 FREQUENT_SHARE = 0.0015
 # A sketch that tracks this many texts miscounts by at most 0.022% of its rows.
@@ -24,7 +24,8 @@ def column_cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for name in columns
     ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    hashes = rows.select(*(text_hash(F.col(name)).alias(name) for name in columns))
+    return hashes.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def frequent_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

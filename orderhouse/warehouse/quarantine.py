@@ -17,6 +17,8 @@ ORDER_RECORD = "order"
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _VALUE_END = r"(?=\s*+[,}\]])"
+_BARE_VALUE = r'"\s*+:\s*+[-\dN]'
+# Each match goes on from the one before and steps over whole strings, so it never starts in one.
 _UP_TO_NAN = rf'\G((?:[^"N]++|{_JSON_STRING})*+)NaN'
 _UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_JSON_STRING})*+)({_JSON_NUMBER}){_VALUE_END}'
 
@@ -66,7 +68,8 @@ def parse_payload(record_json: Column) -> Column:
     trailing text, so the payload is parsed inside an array that must end as it was built.
     """
     without_nan = F.regexp_replace(record_json, _UP_TO_NAN, "$1null")
-    all_text = F.regexp_replace(without_nan, _UP_TO_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace(without_nan, _UP_TO_NUMBER, '$1"$2"')
+    all_text = F.when(record_json.rlike(_BARE_VALUE), quoted).otherwise(record_json)
     fields = ", ".join(f"{name} string" for name in RAW_ORDERS.columns if name != ROW_NO)
     items = F.from_json(
         F.concat(F.lit("["), all_text, F.lit(', {"_end": true}]')),

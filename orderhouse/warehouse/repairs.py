@@ -42,7 +42,7 @@ def recoverable_orders(
         F.inline(F.array(parse_payload(F.col("record_json")))),
     )
     raw = payloads.withColumn("order_id", F.col("_key")).drop("_key", "_end")
-    no_repeats = fact.select("order_id").limit(0)
+    no_repeats = fact.where(F.lit(False))
     return classify_orders(raw, rates, dimension, no_repeats).valid()
 
 
