@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from orderhouse.errors import DuplicateRatesError
 from orderhouse.functions.parsing import currency_code, instant_day, positive_number
 from orderhouse.operators.keys import latest_per_key, lookup, union_all, without_match
-from orderhouse.operators.projection import complete_rows
+from orderhouse.operators.nulls import complete_rows
 from orderhouse.schemas import EXCHANGE_RATES, ROW_NO
 from orderhouse.sources.raw import as_raw
 
 RATE_KEY = ("rate_date", "currency_key")
 RATE_COLUMNS = (*RATE_KEY, "rate")
+MAX_BROADCAST_BYTES = 32 * 2**20
+_FIXED_ROW_BYTES = 64
 _CONFLICTS_NAMED = 5
 
 
@@ -36,13 +38,27 @@ def clean_rates(raw_rates: DataFrame, date_formats: Sequence[str] = ()) -> DataF
     does so is broken, and picking a rate would hide that.
     """
     rates = usable_rates(raw_rates, date_formats).select(*RATE_COLUMNS)
-    conflicts = rate_conflicts(rates)
-    named = conflicts.orderBy(*RATE_KEY).limit(_CONFLICTS_NAMED)
-    if examples := named.select(F.concat_ws(" ", *RATE_KEY)).collect():
-        raise DuplicateRatesError(conflicts.count(), [row[0] for row in examples])
+    _check_and_measure(rates)
     return rates
 
 
+def rate_lookup(raw_rates: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """``clean_rates`` for a join: broadcast if its measured size allows, and shuffled if not."""
+    rates = usable_rates(raw_rates, date_formats).select(*RATE_COLUMNS)
+    return F.broadcast(rates) if _check_and_measure(rates) <= MAX_BROADCAST_BYTES else rates
+
+
+def _check_and_measure(rates: DataFrame) -> int:
+    """Raise if a key repeats; otherwise return the size of the rates in bytes."""
+    row_bytes = F.octet_length("currency_key") + _FIXED_ROW_BYTES
+    per_key = rates.groupBy(*RATE_KEY).count()
+    conflicts, size = per_key.agg(F.count_if(F.col("count") > 1), F.sum(row_bytes)).first()
+    if conflicts:
+        first_keys = rate_conflicts(rates).orderBy(*RATE_KEY).select(F.concat_ws(" ", *RATE_KEY))
+        raise DuplicateRatesError(conflicts, [key for (key,) in first_keys.take(_CONFLICTS_NAMED)])
+    return size or 0
+
+
 def rate_conflicts(rates: DataFrame) -> DataFrame:
     """The keys that several usable rates share, with the range of those rates."""
     per_key = rates.groupBy(*RATE_KEY).agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from orderhouse.cleaning.customers import clean_customers, customer_ids
 from orderhouse.cleaning.orders import ClassifiedOrders, classify_orders, repeated_order_ids
-from orderhouse.cleaning.rates import clean_rates, latest_rates
+from orderhouse.cleaning.rates import latest_rates, rate_lookup
 from orderhouse.concurrency import concurrently
 from orderhouse.scratch import materialize
 from orderhouse.sources.files import spread
@@ -15,7 +15,7 @@ from orderhouse.sources.raw import Sources
 
 def clean_snapshot(sources: Sources) -> tuple[DataFrame, ClassifiedOrders]:
     """The snapshot's clean customers and classified orders. Raises if a rate key repeats."""
-    return _classify(sources, clean_customers, clean_rates)
+    return _classify(sources, clean_customers, rate_lookup)
 
 
 def classify_snapshot(sources: Sources, *, allow_duplicate_rates: bool = False) -> ClassifiedOrders:
@@ -23,7 +23,7 @@ def classify_snapshot(sources: Sources, *, allow_duplicate_rates: bool = False)
 
     With ``allow_duplicate_rates`` a key's last rate counts, so a broken feed can be looked into.
     """
-    prepare_rates = latest_rates if allow_duplicate_rates else clean_rates
+    prepare_rates = latest_rates if allow_duplicate_rates else rate_lookup
     _, orders = _classify(sources, customer_ids, prepare_rates)
     return orders
 

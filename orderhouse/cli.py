@@ -8,6 +8,7 @@ from dataclasses import asdict
 from inspect import signature
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -56,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.command(build_session(args.master), args)
-    except (DataError, FileNotFoundError, FileExistsError) as error:
+    except (DataError, AnalysisException, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -134,7 +135,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run Spark SQL over the tables."""
     inputs = Inputs(spark, args.data)
-    for table in filter(inputs.has, schemas.ALL_TABLES):
+    for table in inputs.tables():
         inputs.read(table).createOrReplaceTempView(table.name)
     _deliver(spark.sql(args.statement), "result", args)
 

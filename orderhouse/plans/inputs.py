@@ -7,8 +7,8 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse.concurrency import concurrently
-from orderhouse.schemas import SOURCE_TABLES, Table
-from orderhouse.scratch import scratch_path
+from orderhouse.schemas import ALL_TABLES, SOURCE_TABLES, Table
+from orderhouse.scratch import materialize, scratch_path
 from orderhouse.sources import files, sqlite
 from orderhouse.sources.extract import SOURCE_VIEWS
 from orderhouse.sources.raw import Sources, as_raw
@@ -35,6 +35,11 @@ class Inputs:
     def has(self, table: Table) -> bool:
         return any(place.has(table) for place in self._places)
 
+    def tables(self) -> list[Table]:
+        """The standard tables that are present, and all that a warehouse has published."""
+        published = (table for place in self._places for table in place.published_tables())
+        return list({t.name: t for t in (*published, *filter(self.has, ALL_TABLES))}.values())
+
     def read(self, table: Table) -> DataFrame:
         return self._place_of(table).read(table)
 
@@ -94,6 +99,9 @@ class _Folder:
             return None
         return files.table_path(self._folder, table.name, "parquet")
 
+    def published_tables(self) -> list[Table]:
+        return list(self._published.tables().values())
+
     def _format(self, table: Table) -> str | None:
         return files.find_format(self._spark, self._folder, table.name)
 
@@ -109,10 +117,14 @@ class _Database:
 
     def read(self, table: Table) -> DataFrame:
         view = SOURCE_VIEWS.get(table.name, table.name)
-        texts = as_raw(sqlite.read_sqlite_view(self._spark, self._files, view), table)
+        # Spark cannot tell the size of a database read, and would take it for small.
+        texts = materialize(as_raw(sqlite.read_sqlite_view(self._spark, self._files, view), table))
         if table.name in SOURCE_VIEWS:
             return texts
         return table.conform(table.known_columns(texts))
 
     def parquet_path(self, table: Table) -> None:
         return None
+
+    def published_tables(self) -> list[Table]:
+        return []

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderhouse.cleaning.orders import REASON, ClassifiedOrders
 from orderhouse.functions.rules import all_matches, first_match
 from orderhouse.operators.keys import latest_per_key
-from orderhouse.operators.projection import complete_rows
+from orderhouse.operators.nulls import complete_rows
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS
 
 

@@ -7,7 +7,7 @@ from orderhouse.cleaning.rates import RATE_KEY
 from orderhouse.functions.money import BASE_CURRENCY, to_usd
 from orderhouse.functions.parsing import currency_code, instant_day
 from orderhouse.operators.keys import latest_per_key, lookup
-from orderhouse.operators.projection import complete_rows
+from orderhouse.operators.nulls import complete_rows
 from orderhouse.scratch import materialize
 
 MAX_FALLBACK_DAYS = 7

@@ -9,7 +9,7 @@ from orderhouse.cleaning.orders import CUSTOMER_NOT_FOUND, REASON, ClassifiedOrd
 from orderhouse.functions.parsing import instant_day
 from orderhouse.functions.rules import all_matches
 from orderhouse.functions.steps import step_value
-from orderhouse.operators.projection import complete_rows
+from orderhouse.operators.nulls import complete_rows
 from orderhouse.schemas import ROW_NO
 
 MAX_REJECT_SHARE = 0.2

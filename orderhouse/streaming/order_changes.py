@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from orderhouse.cleaning.orders import REASON
 from orderhouse.concurrency import concurrently
 from orderhouse.errors import NullValueError
-from orderhouse.operators.projection import all_present
+from orderhouse.operators.nulls import all_present
 from orderhouse.reports.refresh import STORED_VALUES, refreshed_values, store_report
 from orderhouse.schemas import DELIVERY_ORDER, FCT_ORDERS, ROW_NO, STAGED_ORDERS
 from orderhouse.scratch import Store

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orderhouse.cleaning.customers import customer_ids
 from orderhouse.cleaning.orders import REASON, ClassifiedOrders, classify_orders
-from orderhouse.cleaning.rates import clean_rates
+from orderhouse.cleaning.rates import rate_lookup
 from orderhouse.concurrency import concurrently
 from orderhouse.functions.parsing import exact_id
 from orderhouse.operators.keys import lookup
@@ -37,7 +37,7 @@ def keep_fact_and_quarantine(
     """
     rates, customers = concurrently(
         warehouse.spark,
-        lambda: materialize(clean_rates(raw_rates)),
+        lambda: rate_lookup(raw_rates),
         lambda: materialize(customer_ids(raw_customers)),
     )
 

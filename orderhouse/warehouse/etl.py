@@ -13,7 +13,7 @@ from orderhouse.cleaning.orders import (
     repeated_order_ids,
     report_rejections,
 )
-from orderhouse.cleaning.rates import clean_rates
+from orderhouse.cleaning.rates import rate_lookup
 from orderhouse.concurrency import concurrently
 from orderhouse.operators.routing import Route
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE
@@ -55,7 +55,7 @@ def run_etl(
             run.source_customers, run.source_orders = counts
 
         rates, _ = concurrently(
-            spark, lambda: clean_rates(source.rates, date_formats), count_sources
+            spark, lambda: rate_lookup(source.rates, date_formats), count_sources
         )
         customers, repeated_ids = concurrently(
             spark,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.cleaning.orders import REASON
 from orderhouse.functions.parsing import exact_id
-from orderhouse.operators.projection import complete_rows
+from orderhouse.operators.nulls import complete_rows
 from orderhouse.schemas import QUARANTINE, RAW_ORDERS, ROW_NO
 from orderhouse.warehouse.runs import now
 from orderhouse.warehouse.store import Draft, Snapshot

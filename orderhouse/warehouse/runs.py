@@ -101,4 +101,4 @@ def _publish(draft: Draft, run: Run, status: str) -> None:
     values = [F.lit(value).alias(name) for name, value in asdict(run).items()]
     draft.append(RUN_LOG, draft.spark.range(1, numPartitions=1).select(values))
     draft.publish()
-    log.info("Run ended: %s", run)
+    log.info("Run %s ended: %s", run.run_id, status)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.errors import DataError
 from orderhouse.operators.keys import latest_per_key, upsert, without_match
-from orderhouse.operators.projection import all_present
+from orderhouse.operators.nulls import all_present
 from orderhouse.schemas import DELIVERY_ORDER, ROW_NO, RUN_LOG, Table
 from orderhouse.warehouse.constraints import unknown_customers
 from orderhouse.warehouse.loader import Batch, load

@@ -176,7 +176,7 @@ class Draft(Snapshot):
         return self._add(table, self._write(table, table.conform(rows)))
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Insert or overwrite rows by key, which must not repeat among them.
+        """Insert or overwrite rows by key, which must be neither null nor repeated.
 
         Optional columns that the rows lack keep their stored values.
         """

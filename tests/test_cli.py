@@ -1,12 +1,15 @@
 """The command line, from a source to a report."""
 
 import json
+import shutil
+
+import pytest
 
 from orderhouse.cli import main
 from orderhouse.plans.catalog import QUERIES
-from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, RAW_CUSTOMERS, RUN_LOG
+from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, RUN_LOG
 from tests.awkward_tables import write_awkward_tables
-from tests.builders import DAY, registration, write_parquet
+from tests.builders import DAY
 from tests.support import rows_of
 from tests.test_sources import create_database
 
@@ -64,7 +67,24 @@ def test_a_sqlite_warehouse_can_be_adopted(spark, warehouse, tmp_path):
     assert rows_of(warehouse.read(RUN_LOG), "started_at")[0][0].timestamp() == 1672560000.5
 
 
-def test_a_stream_takes_what_its_inbox_holds(spark, warehouse, tmp_path):
-    write_parquet(tmp_path / "raw_customers" / "1.parquet", RAW_CUSTOMERS, [registration("7")])
-    assert succeeds("stream", "customers", "--inbox", tmp_path, "--warehouse", warehouse.root.uri)
-    assert rows_of(warehouse.read(DIM_CUSTOMERS), "customer_id") == [(7,)]
+@pytest.mark.parametrize(
+    ("job", "kept_table"),
+    [
+        ("customers", "dim_customers"),
+        ("orders", "fct_orders"),
+        ("order-changes", "staged_quarantine"),
+        ("lifetime-values", "fct_orders"),
+        ("late-rates", "waiting_orders"),
+        ("daily-revenue", "daily_revenue"),
+        ("rejects", "rejects_per_period"),
+    ],
+)
+def test_a_stream_takes_what_its_inbox_holds(spark, warehouse, tmp_path, capsys, job, kept_table):
+    data, inbox, location = tmp_path / "data", tmp_path / "inbox", warehouse.root.uri
+    write_awkward_tables(data)
+    for file in data.iterdir():
+        (inbox / file.stem).mkdir(parents=True)
+        shutil.copy(file, inbox / file.stem)
+    assert succeeds("stream", job, "--inbox", inbox, "--data", data, "--warehouse", location)
+    assert succeeds("sql", f"SELECT count(*) > 0 FROM {kept_table}", "--data", location)
+    assert "true" in capsys.readouterr().out

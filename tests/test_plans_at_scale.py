@@ -15,7 +15,7 @@ from orderhouse.reports.lifetime_value import customer_orders
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, RAW_ORDERS
 from orderhouse.session import with_settings
 from orderhouse.warehouse.etl import order_routes
-from tests.builders import customer, frame, order, raw_order, registration, sources
+from tests.builders import customer, frame, order, raw_order, raw_rate, registration, sources
 
 # No table is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_IF_LARGE = {
@@ -53,6 +53,18 @@ def test_a_filler_id_and_a_walk_in_account_are_split(spark, plan_of):
     assert {"_order_id", "_customer_id"} <= set(split_keys)
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(1_000, True), (100, False)])
+def test_rates_are_broadcast_only_while_they_are_small(
+    spark, plan_of, monkeypatch, limit, broadcast
+):
+    monkeypatch.setattr("orderhouse.cleaning.rates.MAX_BROADCAST_BYTES", limit)
+    rates = [raw_rate("EUR", "2"), raw_rate("GBP", "3")]
+    session, orders = with_settings(spark, AS_IF_LARGE), [raw_order("1", currency="GBP")]
+    result = classify_snapshot(sources(session, [registration("1")], orders, rates)).valid()
+    assert [row.usd_amount for row in result.collect()] == [30.0]
+    assert ("Broadcast" in plan_of(result)) == broadcast
+
+
 @pytest.mark.parametrize("query", [orphan_orders, lambda fact, dim: customer_orders(dim, fact)])
 def test_a_hot_customer_is_split_against_a_dimension_with_changes(spark, plan_of, query):
     session = with_settings(spark, AS_IF_LARGE)
