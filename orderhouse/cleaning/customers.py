@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from orderhouse.functions.contacts import normalize_email, normalize_phone
 from orderhouse.functions.parsing import instant, truncated_id, utc_day
 from orderhouse.functions.rules import first_match
-from orderhouse.operators.keys import latest_per_key, lookup
+from orderhouse.operators.joins import lookup
+from orderhouse.operators.keys import latest_per_key
 from orderhouse.operators.nulls import complete_rows
 from orderhouse.schemas import RAW_CUSTOMERS, ROW_NO
 from orderhouse.scratch import materialize

@@ -11,7 +11,7 @@ from orderhouse.cleaning.rates import join_rate
 from orderhouse.functions.money import BASE_CURRENCY, effective_rate, to_usd
 from orderhouse.functions.parsing import currency_code, exact_id, instant_day, positive_number
 from orderhouse.functions.rules import first_match
-from orderhouse.operators.keys import lookup
+from orderhouse.operators.joins import lookup
 from orderhouse.schemas import RAW_ORDERS, ROW_NO
 from orderhouse.scratch import materialize
 from orderhouse.sources.raw import as_raw

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from orderhouse.errors import DuplicateRatesError
 from orderhouse.functions.parsing import currency_code, instant_day, positive_number
-from orderhouse.operators.keys import latest_per_key, lookup, union_all, without_match
+from orderhouse.operators.joins import broadcast_if_small, lookup, union_all, without_match
+from orderhouse.operators.keys import latest_per_key
 from orderhouse.operators.nulls import complete_rows
 from orderhouse.schemas import EXCHANGE_RATES, ROW_NO
 from orderhouse.sources.raw import as_raw
 
 RATE_KEY = ("rate_date", "currency_key")
 RATE_COLUMNS = (*RATE_KEY, "rate")
-MAX_BROADCAST_BYTES = 32 * 2**20
 _FIXED_ROW_BYTES = 64
 _CONFLICTS_NAMED = 5
 
@@ -45,7 +45,7 @@ def clean_rates(raw_rates: DataFrame, date_formats: Sequence[str] = ()) -> DataF
 def rate_lookup(raw_rates: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """``clean_rates`` for a join: broadcast if its measured size allows, and shuffled if not."""
     rates = usable_rates(raw_rates, date_formats).select(*RATE_COLUMNS)
-    return F.broadcast(rates) if _check_and_measure(rates) <= MAX_BROADCAST_BYTES else rates
+    return broadcast_if_small(rates, _check_and_measure(rates))
 
 
 def _check_and_measure(rates: DataFrame) -> int:

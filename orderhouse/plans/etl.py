@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.cleaning.rates import fill_rate_gaps
 from orderhouse.cleaning.snapshot import classify_snapshot
-from orderhouse.operators.keys import lookup, union_all, without_match
+from orderhouse.operators.joins import lookup, union_all, without_match
 from orderhouse.plans.inputs import DataDir, Inputs
 from orderhouse.quality.inspection import warehouse_totals
 from orderhouse.schemas import (

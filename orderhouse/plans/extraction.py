@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.concurrency import concurrently
-from orderhouse.operators.keys import union_all
+from orderhouse.operators.joins import union_all
 from orderhouse.plans.inputs import DataDir, Inputs
 from orderhouse.quality.profiling import text_totals
 from orderhouse.schemas import SOURCE_TABLES, Table

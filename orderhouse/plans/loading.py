@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.cleaning.rates import latest_rates
-from orderhouse.operators.keys import lookup, union_all
+from orderhouse.operators.joins import lookup, union_all
 from orderhouse.plans.inputs import DataDir, Inputs
 from orderhouse.schemas import (
     DIM_CUSTOMERS,

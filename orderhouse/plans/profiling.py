@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.operators.keys import union_all
+from orderhouse.operators.joins import union_all
 from orderhouse.plans.inputs import DataDir, Inputs
 from orderhouse.quality import estimates, findings, profiling
 from orderhouse.schemas import EXCHANGE_RATES, RAW_CUSTOMERS, RAW_ORDERS, SOURCE_TABLES

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.concurrency import concurrently
-from orderhouse.operators.keys import union_all
+from orderhouse.operators.joins import union_all
 from orderhouse.sources.files import table_path
 
 

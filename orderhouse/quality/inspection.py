@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderhouse.functions.money import sum_usd
-from orderhouse.operators.keys import union_all
+from orderhouse.operators.joins import union_all
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE, RUN_LOG
 from orderhouse.warehouse.runs import SUCCESS
 from orderhouse.warehouse.store import Snapshot

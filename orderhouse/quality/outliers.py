@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderhouse.operators.joins import broadcast_if_small
 from orderhouse.scratch import Scratch, materialize
 
 DEVIATIONS = 3.0
 # A value exactly on a limit stays, even if floating-point error puts it a hair outside.
 _SLACK = 1 + 1e-12
+_FIXED_ROW_BYTES = 128
 
 
 def amount_limits(fact: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
@@ -18,22 +20,29 @@ def amount_limits(fact: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
     """
     positive = fact.where(F.col("total_amount") > 0)
     histogram = positive.groupBy("currency", F.col("total_amount").alias("amount")).count()
-    amount, log_amount = F.col("amount"), F.col("log_amount")
+    state_bytes = F.sum(F.octet_length("currency") + _FIXED_ROW_BYTES)
 
     with Scratch(fact.sparkSession) as scratch:
-        amounts = scratch.store(histogram.withColumn("log_amount", F.log(amount)))
-        state = amounts.groupBy("currency").agg(
-            F.sum("count").alias("orders"),
-            F.lit(None).cast("bigint").alias("kept"),
-            F.min(amount).alias("lowest"),
-            F.max(amount).alias("highest"),
-            (F.sum(log_amount * F.col("count")) / F.sum("count")).alias("mean"),
-            F.lit(float("inf")).alias("reach"),
-        )
+        amounts = scratch.store(histogram.withColumn("log_amount", F.log("amount")))
+        state = scratch.store(_unclipped(amounts))
         while True:
-            state = scratch.store(_clip(amounts, state, deviations))
-            if state.where("changed").isEmpty():
+            changed, size = state.agg(F.bool_or("changed"), state_bytes).first()
+            if not changed:
                 return materialize(_limits(state))
+            state = scratch.store(_clip(amounts, broadcast_if_small(state, size), deviations))
+
+
+def _unclipped(amounts: DataFrame) -> DataFrame:
+    """The state before the first pass, which keeps everything and so measures the deviation."""
+    return amounts.groupBy("currency").agg(
+        F.sum("count").alias("orders"),
+        F.lit(None).cast("bigint").alias("kept"),
+        F.min("amount").alias("lowest"),
+        F.max("amount").alias("highest"),
+        (F.sum(F.col("log_amount") * F.col("count")) / F.sum("count")).alias("mean"),
+        F.lit(float("inf")).alias("reach"),
+        F.lit(True).alias("changed"),
+    )
 
 
 def _clip(amounts: DataFrame, state: DataFrame, deviations: float) -> DataFrame:

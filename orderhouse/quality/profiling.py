@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.parsing import leading_number
-from orderhouse.operators.keys import lookup, repeated_keys
+from orderhouse.operators.joins import lookup
+from orderhouse.operators.keys import repeated_keys
 from orderhouse.schemas import Table
 from orderhouse.scratch import materialize
 from orderhouse.sources.raw import Sources

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from orderhouse.cleaning.rates import RATE_KEY
 from orderhouse.functions.money import BASE_CURRENCY, to_usd
 from orderhouse.functions.parsing import currency_code, instant_day
-from orderhouse.operators.keys import latest_per_key, lookup
+from orderhouse.operators.joins import lookup
+from orderhouse.operators.keys import latest_per_key
 from orderhouse.operators.nulls import complete_rows
 from orderhouse.scratch import materialize
 

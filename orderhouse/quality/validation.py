@@ -7,7 +7,8 @@ from orderhouse.cleaning.rates import join_rate
 from orderhouse.functions.money import effective_rate
 from orderhouse.functions.parsing import currency_code
 from orderhouse.functions.rules import first_match
-from orderhouse.operators.keys import lookup, repeated_keys, union_all
+from orderhouse.operators.joins import lookup, union_all
+from orderhouse.operators.keys import repeated_keys
 from orderhouse.quality.audit import rejects_per_run
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS
 

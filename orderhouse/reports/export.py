@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.parsing import empty_to_null
 from orderhouse.operators.running import with_preceding
-from orderhouse.reports.lifetime_value import LIFETIME_VALUE, lifetime_value_report
+from orderhouse.reports.lifetime_value import LIFETIME_VALUE, VALUE, lifetime_value_report
 from orderhouse.sources.files import read_csv, write_files
 
 
 def export_report(dimension: DataFrame, fact: DataFrame, path: str) -> None:
     """Write the report to a new folder. Tasks write ranges of it, so file names give the order.
 
-    An empty name is written like a missing one, since spreadsheets cannot tell them apart.
+    Values have two decimals. An empty name is written like a missing one, since spreadsheets
+    cannot tell them apart.
     """
     named = dimension.withColumn("full_name", empty_to_null(F.col("full_name")))
-    write_files(lifetime_value_report(named, fact), path, "csv")
+    fixed_point = F.col(VALUE).try_cast("decimal(38,2)").cast("string")
+    value_text = F.coalesce(fixed_point, F.col(VALUE).cast("string"))
+    write_files(lifetime_value_report(named, fact).withColumn(VALUE, value_text), path, "csv")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

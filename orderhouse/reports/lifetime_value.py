@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.dates import month_label
 from orderhouse.functions.money import cents, dollars
-from orderhouse.operators.keys import lookup, without_match
+from orderhouse.operators.joins import lookup, without_match
 from orderhouse.operators.running import with_preceding
 from orderhouse.schemas import Table
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderhouse.functions.contacts import PLACEHOLDER_EMAIL
 from orderhouse.functions.money import dollars
 from orderhouse.operators.components import connected_components
+from orderhouse.operators.joins import lookup
 from orderhouse.reports.lifetime_value import buyer_totals
 from orderhouse.scratch import Scratch, Store, materialize
 
@@ -25,7 +26,7 @@ def linked_accounts(dimension: DataFrame, fact: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         dollars(F.sum("value_cents")).alias("group_value_usd"),
     )
-    return accounts.join(materialize(groups), "component").drop("component", "value_cents")
+    return lookup(accounts, groups, ["component"]).drop("component", "value_cents")
 
 
 def contact_links(dimension: DataFrame, store: Store = materialize) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from orderhouse.cleaning.rates import RATE_COLUMNS, RATE_KEY, join_rate, usable_rates
 from orderhouse.functions.money import BASE_CURRENCY, to_usd
 from orderhouse.functions.parsing import currency_code, instant_day, positive_number
-from orderhouse.operators.keys import latest_per_key, without_match
+from orderhouse.operators.joins import without_match
+from orderhouse.operators.keys import latest_per_key
 from orderhouse.operators.nulls import complete_rows
 from orderhouse.schemas import ROW_NO, Table
 from orderhouse.scratch import Store, materialize

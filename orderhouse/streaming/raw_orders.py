@@ -12,7 +12,7 @@ from orderhouse.cleaning.orders import REASON, ClassifiedOrders, classify_orders
 from orderhouse.cleaning.rates import rate_lookup
 from orderhouse.concurrency import concurrently
 from orderhouse.functions.parsing import exact_id
-from orderhouse.operators.keys import lookup
+from orderhouse.operators.joins import lookup
 from orderhouse.operators.routing import Route
 from orderhouse.schemas import FCT_ORDERS, QUARANTINE, RAW_ORDERS, ROW_NO
 from orderhouse.scratch import Store, materialize

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from orderhouse.concurrency import concurrently
 from orderhouse.errors import MissingCustomersError, NullValueError, RepeatedKeyError
-from orderhouse.operators.keys import repeated_keys, union_all
+from orderhouse.operators.joins import union_all
+from orderhouse.operators.keys import repeated_keys
 from orderhouse.operators.nulls import all_present
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, Table
 

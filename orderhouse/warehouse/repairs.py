@@ -7,7 +7,8 @@ from orderhouse.cleaning.orders import DUPLICATE_ORDER_ID, REASON, classify_orde
 from orderhouse.cleaning.rates import join_rate
 from orderhouse.functions.money import BASE_CURRENCY, to_usd
 from orderhouse.functions.parsing import currency_code
-from orderhouse.operators.keys import latest_per_key, without_match
+from orderhouse.operators.joins import without_match
+from orderhouse.operators.keys import latest_per_key
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE
 from orderhouse.scratch import materialize
 from orderhouse.warehouse.quarantine import parse_payload, quarantined_orders

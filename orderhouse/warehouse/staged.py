@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.errors import DataError
-from orderhouse.operators.keys import latest_per_key, upsert, without_match
+from orderhouse.operators.joins import without_match
+from orderhouse.operators.keys import latest_per_key, upsert
 from orderhouse.operators.nulls import all_present
 from orderhouse.schemas import DELIVERY_ORDER, ROW_NO, RUN_LOG, Table
 from orderhouse.warehouse.constraints import unknown_customers

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from orderhouse.errors import ConcurrentWriteError
 from orderhouse.filesystem import Location, TemporaryFolder
-from orderhouse.operators.keys import latest_per_key, union_all, upsert, without_match
+from orderhouse.operators.joins import lookup, union_all, without_match
+from orderhouse.operators.keys import latest_per_key, upsert
 from orderhouse.operators.routing import ROUTE, Route, routed
 from orderhouse.schemas import Table
 from orderhouse.scratch import scratch_path
@@ -127,7 +128,9 @@ class Snapshot:
 
         def scan(folders: list[str]) -> DataFrame:
             rows = self._scan(table, folders)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+            if matching is None:
+                return rows
+            return lookup(rows, matching, matching.columns, "left_semi")
 
         def newest_of(folders: list[str]) -> DataFrame:
             if len(folders) == 1:

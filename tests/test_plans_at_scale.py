@@ -57,7 +57,7 @@ def test_a_filler_id_and_a_walk_in_account_are_split(spark, plan_of):
 def test_rates_are_broadcast_only_while_they_are_small(
     spark, plan_of, monkeypatch, limit, broadcast
 ):
-    monkeypatch.setattr("orderhouse.cleaning.rates.MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr("orderhouse.operators.joins.MAX_BROADCAST_BYTES", limit)
     rates = [raw_rate("EUR", "2"), raw_rate("GBP", "3")]
     session, orders = with_settings(spark, AS_IF_LARGE), [raw_order("1", currency="GBP")]
     result = classify_snapshot(sources(session, [registration("1")], orders, rates)).valid()
