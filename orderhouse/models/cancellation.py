@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderhouse.concurrency import concurrently
 from orderhouse.functions.rules import first_match
 from orderhouse.models.linear import fit_probability, is_held_out
+from orderhouse.operators.joins import lookup
 from orderhouse.reports.lifetime_value import COMPLETED
 from orderhouse.scratch import materialize
 
@@ -33,20 +34,13 @@ def cancellation_risks(fact: DataFrame) -> DataFrame:
     settled, cancels = by_currency.agg(F.sum("currency_orders"), F.sum("currency_cancels")).first()
     base_rate = ((cancels or 0) + 1) / ((settled or 0) + 2)
 
-    features = {
-        "customer_odds": _log_odds("customer_id", base_rate, leave_out=_is_training()),
-        "currency_odds": _log_odds("currency", base_rate, leave_out=F.lit(False)),
-        "log_usd": F.log1p(F.abs("usd_amount")),
-    }
-    described = materialize(
-        orders.join(by_customer, "customer_id", "left")
-        .join(by_currency, "currency", "left")
-        .withColumns(features)
-        .select("order_id", "subset", "cancelled", *features)
-    )
-    risk = fit_probability(
-        described.where(_is_training()), [F.col(name) for name in features], F.col("cancelled")
-    )
+    features = [
+        _log_odds("customer_id", base_rate, leave_out=_is_training()),
+        _log_odds("currency", base_rate, leave_out=F.lit(False)),
+        F.log1p(F.abs("usd_amount")),
+    ]
+    described = lookup(lookup(orders, by_currency, ["currency"]), by_customer, ["customer_id"])
+    risk = fit_probability(described.where(_is_training()), features, F.col("cancelled"))
     return described.select("order_id", "subset", "cancelled", risk.alias("cancel_probability"))
 
 

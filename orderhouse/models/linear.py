@@ -8,10 +8,13 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderhouse.scratch import Scratch
+
 # Every fifth id is kept out of training, to measure a model on rows that it has not seen.
 HOLD_OUT_EVERY = 5
 # Slight enough to leave a fit alone, but it keeps tiny or collinear samples solvable.
 _RIDGE = 1e-4
+_GRID_STEP = 0.05
 
 
 def is_held_out(identifier: Column) -> Column:
@@ -19,12 +22,20 @@ def is_held_out(identifier: Column) -> Column:
 
 
 def fit_probability(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """The chance that the boolean ``label`` holds. With one outcome or none, a smoothed share."""
-    rows, positives = training.agg(F.count("*"), F.count_if(label)).first()
-    if positives in (0, rows):
-        return F.lit((positives + 1) / (rows + 2))
-    learner = LogisticRegression(regParam=_RIDGE, maxIter=50, tol=1e-4)
-    return 1 / (1 + F.exp(-_score(learner.fit(_examples(training, features, label)), features)))
+    """The chance that the boolean ``label`` holds. With one outcome or none, a smoothed share.
+
+    The rows are first counted on a fine grid of the features, which must be on a logarithmic or
+    similar scale. The solver's many passes then read those counts instead of the rows.
+    """
+    on_grid = [F.rint(feature / _GRID_STEP) * _GRID_STEP for feature in features]
+    examples = _examples(training, on_grid, label)
+    with Scratch(training.sparkSession) as scratch:
+        cells = scratch.store(examples.groupBy(examples.columns).count())
+        outcomes = dict(cells.groupBy("label").sum("count").collect())
+        if len(outcomes) < 2:
+            return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
+        learner = LogisticRegression(weightCol="count", regParam=_RIDGE, maxIter=50, tol=1e-4)
+        return 1 / (1 + F.exp(-_score(learner.fit(_with_vector(cells)), features)))
 
 
 def fit_mean(
@@ -35,13 +46,18 @@ def fit_mean(
     if lowest == highest:
         return F.lit(lowest or 0.0), 0.0
     learner = LinearRegression(regParam=_RIDGE, solver="normal")
-    model = learner.fit(_examples(training, features, label))
+    model = learner.fit(_with_vector(_examples(training, features, label)))
     return _score(model, features), model.summary.rootMeanSquaredError
 
 
 def _examples(rows: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
-    vector = array_to_vector(F.array(*features))
-    return rows.select(vector.alias("features"), label.cast("double").alias("label"))
+    numbered = (feature.alias(f"x{n}") for n, feature in enumerate(features))
+    return rows.select(*numbered, label.cast("double").alias("label"))
+
+
+def _with_vector(examples: DataFrame) -> DataFrame:
+    inputs = [name for name in examples.columns if name.startswith("x")]
+    return examples.withColumn("features", array_to_vector(F.array(*inputs)))
 
 
 def _score(

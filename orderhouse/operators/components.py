@@ -6,11 +6,16 @@ ids are arranged. A chain takes a number of passes logarithmic in its length, an
 component takes no part in later passes.
 """
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.scratch import Store, materialize
 
+# Tracing back from the last pass keeps the tables small; several passes at once saves writes.
+_PASSES_TRACED_AT_ONCE = 4
+
 
 def connected_components(edges: DataFrame, store: Store = materialize) -> DataFrame:
     """Give ``(node, component)`` for each node that an edge ``(a, b)`` links to another node.
@@ -26,8 +31,11 @@ def connected_components(edges: DataFrame, store: Store = materialize) -> DataFr
         merges.append(merge)
 
     labels = remaining.select(F.col("a").alias("node"), F.col("b").alias("target"))
-    for merge in reversed(merges):
-        labels = store(_follow(merge, "target", labels))
+    for *later, earliest in batched(reversed(merges), _PASSES_TRACED_AT_ONCE):
+        traced = earliest
+        for merge in (*reversed(later), labels):
+            traced = _follow(traced, "target", merge)
+        labels = store(traced)
     return labels.withColumnRenamed("target", "component")
 
 
