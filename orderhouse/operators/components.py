@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame, store: Store = materialize) -> DataFr
     remaining = store(_simplified(edges))
     merges = []
     while not remaining.isEmpty():
-        merge = store(_merge_targets(remaining, seed=len(merges)))
+        # Each hash serves twice: a hub takes the lowest around it, and then draws in all others.
+        merge = store(_merge_targets(remaining, seed=len(merges) // 2))
         remaining = store(_simplified(_follow(_follow(remaining, "a", merge), "b", merge)))
         merges.append(merge)
 

@@ -74,9 +74,13 @@ def test_step_value(spark, size):
         assert value == max((v for start, v in steps if start <= position), default=None)
 
 
-def test_a_long_chain_and_a_hub_take_few_passes(spark):
-    chain, hub = list(pairwise(range(400))), [(1_000, n) for n in range(1_001, 1_200)]
-    links, stored = [*chain, *hub, (-5, 2**62), (2**62, -5)], []
+@pytest.mark.parametrize(
+    ("graph", "most_writes"),
+    [(list(pairwise(range(400))), 35), ([(1_000, n) for n in range(2_000, 4_000)], 6)],
+    ids=["chain", "hub"],
+)
+def test_components_take_few_passes(spark, graph, most_writes):
+    links, stored = [*graph, (-5, 2**62), (2**62, -5)], []
 
     def counting_store(rows):
         stored.append(rows)
@@ -84,7 +88,7 @@ def test_a_long_chain_and_a_hub_take_few_passes(spark):
 
     edges = spark.createDataFrame([*links, (7_000, 7_000)], "a bigint, b bigint")
     assert groups_of(connected_components(edges, counting_store).collect()) == groups_of(links)
-    assert len(stored) < 60
+    assert len(stored) <= most_writes
 
 
 @pytest.mark.parametrize("tables", ["awkward", "supplied"])
