@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -25,6 +25,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), list(key), how)
 
 
+def in_range_of(keys: DataFrame, column: str) -> Column:
+    """Whether the column lies between its lowest and highest value in ``keys``.
+
+    Unlike a join, this filter reaches Parquet's statistics. Where keys rise with time, a search
+    for recent ones so skips the old files.
+    """
+    return F.col(column).between(*map(F.lit, keys.agg(F.min(column), F.max(column)).first()))
+
+
 def without_match(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``others``. A null key matches nothing.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderhouse.cleaning import customers, orders, rates
 from orderhouse.cleaning.snapshot import classify_snapshot
 from orderhouse.plans.inputs import DataDir, Inputs
-from orderhouse.schemas import EXCHANGE_RATES, LATE_RATES, RAW_CUSTOMERS
+from orderhouse.schemas import EXCHANGE_RATES, FCT_ORDERS, LATE_RATES, RAW_CUSTOMERS, RAW_ORDERS
 from orderhouse.scratch import materialize
 
 
@@ -34,12 +34,12 @@ def classify_orders(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every raw order with the first rule it breaks. The counts per reason go to the log."""
     labelled = materialize(classify_snapshot(Inputs(spark, data_dir).sources()).labelled())
     orders.report_rejections(labelled)
-    return labelled
+    return RAW_ORDERS.with_columns(rejection_reason="string").project(labelled)
 
 
 def valid_orders(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The raw orders that break no rule, typed and converted to dollars at their day's rate."""
-    return classify_snapshot(Inputs(spark, data_dir).sources()).valid()
+    return FCT_ORDERS.project(classify_snapshot(Inputs(spark, data_dir).sources()).valid())
 
 
 def rejected_orders(spark: SparkSession, data_dir: DataDir) -> DataFrame:

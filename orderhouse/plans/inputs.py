@@ -121,7 +121,7 @@ class _Database:
         texts = materialize(as_raw(sqlite.read_sqlite_view(self._spark, self._files, view), table))
         if table.name in SOURCE_VIEWS:
             return texts
-        return table.conform(table.known_columns(texts))
+        return table.project(texts)
 
     def parquet_path(self, table: Table) -> None:
         return None

@@ -66,6 +66,10 @@ class Table:
             )
         )
 
+    def project(self, rows: DataFrame) -> DataFrame:
+        """Like ``conform``, but dropping other columns instead of refusing them."""
+        return self.conform(self.known_columns(rows))
+
 
 def _raw(name: str, *text_columns: str, optional: tuple[str, ...] = ()) -> Table:
     columns = {ROW_NO: "bigint"} | dict.fromkeys(text_columns, "string")

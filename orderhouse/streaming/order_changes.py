@@ -41,7 +41,11 @@ def keep_fact(warehouse: Warehouse, staged_orders: DataFrame) -> DataStreamWrite
 
 
 def keep_lifetime_values(warehouse: Warehouse, staged_orders: DataFrame) -> DataStreamWriter:
-    """Keep the fact and the stored report in step, rewriting only the customers that change."""
+    """Keep the fact and the stored report in step, rewriting only the customers that change.
+
+    It takes the place of ``keep_fact``, and ignores incomplete rows. If another job has changed
+    the dimension or the fact, call ``store_report`` before starting it again.
+    """
     if not warehouse.snapshot().has(STORED_VALUES):
         store_report(warehouse)
 

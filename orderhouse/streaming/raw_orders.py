@@ -12,7 +12,6 @@ from orderhouse.cleaning.orders import REASON, ClassifiedOrders, classify_orders
 from orderhouse.cleaning.rates import rate_lookup
 from orderhouse.concurrency import concurrently
 from orderhouse.functions.parsing import exact_id
-from orderhouse.operators.joins import lookup
 from orderhouse.operators.routing import Route
 from orderhouse.schemas import FCT_ORDERS, QUARANTINE, RAW_ORDERS, ROW_NO
 from orderhouse.scratch import Store, materialize
@@ -42,13 +41,19 @@ def keep_fact_and_quarantine(
     )
 
     def step(draft: Draft, increment: DataFrame, store: Store) -> None:
-        earlier = draft.read(RECEIVED_ORDERS).withColumn("earlier", F.lit(True))
+        published = warehouse.snapshot()
+
+        def earlier_rows(ids: DataFrame) -> DataFrame:
+            rows = published.read(RECEIVED_ORDERS, matching=ids.select("parsed_id"))
+            return rows.withColumn("earlier", F.lit(True))
+
         parsed = increment.withColumn("parsed_id", exact_id(F.col("order_id")))
         arrived = draft.append(RECEIVED_ORDERS, parsed).withColumn("earlier", F.lit(False))
-
-        clashes = store(_clashes(arrived, earlier))
+        same_ids = earlier_rows(arrived.select("parsed_id").distinct())
+        clashes = store(_clashes(arrived.unionByName(same_ids)))
         # Rows of an id that had already come twice are duplicates, and need no second look.
-        revoked = lookup(earlier, clashes.where("earlier_rows = 1"), ["parsed_id"], "left_semi")
+        revoked = earlier_rows(clashes.where("earlier_rows = 1"))
+
         repeated_ids = clashes.select(F.col("parsed_id").alias("order_id"))
         orders = classify_orders(arrived.unionByName(revoked), rates, customers, repeated_ids)
         draft.distribute(orders.rows, _routes(orders))
@@ -56,15 +61,12 @@ def keep_fact_and_quarantine(
     return warehouse_sink(raw_orders, warehouse, "raw_orders", step)
 
 
-def _clashes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The increment's ids that have several rows by now, with the number of earlier ones."""
-    same_id = lookup(earlier, arrived.select("parsed_id").distinct(), ["parsed_id"], "left_semi")
-    return (
-        arrived.unionByName(same_id)
-        .groupBy("parsed_id")
-        .agg(F.count("parsed_id").alias("all_rows"), F.count_if("earlier").alias("earlier_rows"))
-        .where(F.col("all_rows") > 1)
+def _clashes(received: DataFrame) -> DataFrame:
+    """The ids that have several rows, with the number of those from earlier increments."""
+    per_id = received.groupBy("parsed_id").agg(
+        F.count("parsed_id").alias("all_rows"), F.count_if("earlier").alias("earlier_rows")
     )
+    return per_id.where(F.col("all_rows") > 1)
 
 
 def _routes(orders: ClassifiedOrders) -> list[Route]:

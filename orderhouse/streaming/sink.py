@@ -20,12 +20,15 @@ def warehouse_sink(
     """Apply ``step`` to each micro-batch, and publish its changes with the batch's number.
 
     After a crash Spark offers the last micro-batch again, and the published number tells whether
-    it was applied. The checkpoint lies inside the warehouse, so the two cannot be parted.
+    it was applied. The checkpoint lies inside the warehouse, so that the two stay together.
     """
 
     def deliver(increment: DataFrame, batch_id: int) -> None:
         draft = warehouse.draft()
-        if batch_id == draft.progress.get(name):
+        applied = draft.progress.get(name, -1)
+        if batch_id not in (applied, applied + 1):
+            raise RuntimeError(f"Checkpoint {name} offers batch {batch_id} after batch {applied}")
+        if batch_id == applied:
             # A stateful query must still run the batch, or its state would not be committed.
             increment.write.format("noop").mode("append").save()
             return

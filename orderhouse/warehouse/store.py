@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.errors import ConcurrentWriteError
 from orderhouse.filesystem import Location, TemporaryFolder
-from orderhouse.operators.joins import lookup, union_all, without_match
+from orderhouse.operators.joins import in_range_of, lookup, union_all, without_match
 from orderhouse.operators.keys import latest_per_key, upsert
 from orderhouse.operators.routing import ROUTE, Route, routed
 from orderhouse.schemas import Table
@@ -29,6 +29,8 @@ from orderhouse.scratch import scratch_path
 # A written row in which this column is true removes its key from the table.
 DELETED = "_deleted"
 MAX_FOLDERS = 16
+# A smaller table is read sooner than the range of the wanted keys is found.
+MIN_BYTES_TO_PRUNE = 256 * 2**20
 # Changes that are this many times as large as the rows they apply to are merged at once.
 _MAX_CHANGE_RATIO = 2.5
 
@@ -113,10 +115,18 @@ class Snapshot:
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or only those that agree with a row of ``matching``.
 
-        ``matching`` may hold any of the key columns. It is applied to each folder before they are
-        combined, so looking up a few keys does not shuffle the table.
+        For a keyed table, ``matching`` may hold only key columns. It is applied to each folder
+        before they are combined, so looking up a few keys neither shuffles the table nor reads the
+        files that are out of their range.
         """
-        return _live(self._combine(table, self.folders(table), matching)).select(*table.columns)
+        paths = self.folders(table)
+        rows = _live(self._combine(table, paths, matching)).select(*table.columns)
+        if matching is not None and sum(self._sizes(paths)) > MIN_BYTES_TO_PRUNE:
+            return rows.where(in_range_of(matching, matching.columns[0]))
+        return rows
+
+    def _sizes(self, paths: list[str]) -> list[int]:
+        return [Location(self.spark, path).size() for path in paths]
 
     def _uri(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self._warehouse.root.uri}/{folder}"
@@ -246,7 +256,7 @@ class Draft(Snapshot):
         crowded = len(paths) > MAX_FOLDERS
         if not crowded and (len(paths) < 3 or not table.key):
             return None
-        sizes = [Location(self.spark, path).size() for path in paths]
+        sizes = self._sizes(paths)
         if not crowded:
             return 0 if sum(sizes[1:]) > _MAX_CHANGE_RATIO * sizes[0] else None
         outweighed = (n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :]))

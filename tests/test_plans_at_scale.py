@@ -16,6 +16,7 @@ from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, RAW_ORDERS
 from orderhouse.session import with_settings
 from orderhouse.warehouse.etl import order_routes
 from tests.builders import customer, frame, order, raw_order, raw_rate, registration, sources
+from tests.support import rows_of
 
 # No table is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_IF_LARGE = {
@@ -77,6 +78,17 @@ def test_a_hot_customer_is_split_against_a_dimension_with_changes(spark, plan_of
     assert "Join(skew=true)" in plan_of(result)
 
 
+def test_a_lookup_pushes_the_range_of_its_keys_into_every_scan(spark, plan_of, monkeypatch):
+    monkeypatch.setattr("orderhouse.warehouse.store.MIN_BYTES_TO_PRUNE", 0)
+    draft = Warehouse.temporary(spark).draft()
+    draft.upsert(FCT_ORDERS, frame(spark, FCT_ORDERS, map(order, range(100))))
+    draft.upsert(FCT_ORDERS, frame(spark, FCT_ORDERS, [order(42, usd=1.0)]))
+    found = draft.read(FCT_ORDERS, matching=spark.range(40, 43, 2).toDF("order_id"))
+    assert plan_of(found, "formatted").count("LessThanOrEqual(order_id,42)") == 2
+    assert rows_of(found, "order_id", "usd_amount") == [(40, 10.0), (42, 1.0)]
+    assert draft.read(FCT_ORDERS, matching=spark.range(0).toDF("order_id")).isEmpty()
+
+
 def test_the_report_filters_prunes_and_aggregates_before_it_joins(spark, data_root, plan_of):
     plan = plan_of(reporting.customer_lifetime_value(spark, data_root / "sf0.01"), "formatted")
     assert "EqualTo(status,COMPLETED)" in plan

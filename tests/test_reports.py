@@ -3,7 +3,9 @@
 import csv
 import json
 
-from orderhouse.plans import auditing, profiling
+import pyarrow.parquet as pq
+
+from orderhouse.plans import auditing, cleaning, profiling, reporting
 from orderhouse.quality.findings import summarize
 from orderhouse.quality.validation import warehouse_findings
 from orderhouse.reports.export import export_report, read_export
@@ -33,6 +35,16 @@ def test_an_export_in_many_files_is_ordered_by_their_names(spark, tmp_path):
     assert read_back == list(enumerate(ranked, 1))
 
 
+def test_queries_keep_their_columns_when_the_source_has_no_status(spark, tmp_path):
+    write_awkward_tables(tmp_path)
+    orders = tmp_path / "raw_orders.parquet"
+    pq.write_table(pq.read_table(orders).drop_columns("status"), orders)
+    for query in (cleaning.classify_orders, cleaning.valid_orders):
+        assert set(rows_of(query(spark, tmp_path), "status")) == {(None,)}
+    report = reporting.source_to_lifetime_value(spark, tmp_path)
+    assert set(rows_of(report, "completed_orders")) == {(0,)}
+
+
 def test_audit_reports_come_in_order(spark, data_root):
     runs = auditing.run_history(spark, data_root / "sf0.01").collect()
     assert [run.run_no for run in runs] == list(range(1, len(runs) + 1))

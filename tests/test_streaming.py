@@ -130,6 +130,14 @@ def test_a_reject_from_years_ago_still_counts(warehouse, feed):
     assert counts[3][0] == datetime(2020, 1, 2, tzinfo=UTC)
 
 
+def test_a_checkpoint_that_does_not_fit_the_tables_is_refused(warehouse, feed):
+    draft = warehouse.draft()
+    draft.progress["daily_revenue"] = 5
+    draft.publish()
+    with pytest.raises(StreamingQueryException, match="batch 0 after batch 5"):
+        feed(totals.keep_daily_revenue, FCT_ORDERS)([order(1)])
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_crash_on_either_side_of_publishing_counts_each_row_once(
     spark, warehouse, feed, monkeypatch, published
