@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from orderhouse.concurrency import concurrently
 from orderhouse.schemas import Table
 from orderhouse.scratch import Scratch
+from orderhouse.sources.files import spread
 
 INCREMENTS = 3
 
@@ -33,13 +34,16 @@ def replay(
     with Scratch(spark) as scratch:
         outbox, inbox = scratch / "outbox", scratch / "inbox"
 
-        def deal(table: Table, rows: DataFrame) -> DataFrame:
-            dealt = rows.withColumn("turn", F.monotonically_increasing_id() % increments)
+        def deal(table: Table, rows: DataFrame) -> None:
+            dealt = spread(rows).withColumn("turn", F.monotonically_increasing_id() % increments)
             dealt.write.parquet((outbox / table.name).uri, partitionBy="turn")
+
+        def open_feed(table: Table) -> DataFrame:
             (inbox / table.name).make_folder()
             return read_feed(spark, (inbox / table.name).uri, table)
 
-        writer = job(*concurrently(spark, *(partial(deal, *each) for each in inputs)))
+        set_up = partial(job, *(open_feed(table) for table, _ in inputs))
+        writer, *_ = concurrently(spark, set_up, *(partial(deal, *each) for each in inputs))
         for turn in range(increments):
             for table, _ in inputs:
                 delivery = outbox / f"{table.name}/turn={turn}"
