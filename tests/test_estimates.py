@@ -5,8 +5,10 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderhouse.plans import profiling, reporting
+from orderhouse.quality.estimates import frequent_texts
 from tests.awkward_tables import write_awkward_tables
 from tests.support import duckdb_over
 
@@ -49,6 +51,20 @@ def test_frequent_keys(spark, folder):
             assert abs(estimate - counts[text]) <= 0.0005 * total
 
 
+def test_frequent_texts_near_the_threshold_among_many_unique_ones(spark):
+    number = F.col("id")
+    text = (
+        F.when(number < 2_000, "early")
+        .when(number % 499 == 0, "spread out")
+        .when(number % 1_003 == 0, "too rare")
+        .when(number % 7 > 0, number.cast("string"))
+    )
+    rows = spark.range(1_000_000, numPartitions=12).select(text.alias("key"))
+    counts = dict(rows.groupBy("key").count().where("count >= 2000 AND key IS NOT NULL").collect())
+    reported = {text: estimate for _, text, estimate in frequent_texts(rows, ["key"]).collect()}
+    assert len(counts) == 2 and reported == pytest.approx(counts, abs=500)
+
+
 def test_order_value_quantiles(spark, folder):
     months = completed(folder, "strftime(order_date, '%Y-%m')", "usd_amount ORDER BY usd_amount")
     rows = reporting.approx_order_value_quantiles(spark, folder).collect()
