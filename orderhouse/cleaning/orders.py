@@ -11,7 +11,7 @@ from orderhouse.cleaning.rates import join_rate
 from orderhouse.functions.money import BASE_CURRENCY, effective_rate, to_usd
 from orderhouse.functions.parsing import currency_code, exact_id, instant_day, positive_number
 from orderhouse.functions.rules import first_match
-from orderhouse.operators.joins import lookup
+from orderhouse.operators.joins import ungrouped
 from orderhouse.schemas import RAW_ORDERS, ROW_NO
 from orderhouse.scratch import materialize
 from orderhouse.sources.raw import as_raw
@@ -76,8 +76,8 @@ class ClassifiedOrders:
 
     def typed(self) -> DataFrame:
         """All rows in the shape of the fact, with their reason."""
-        values = self.fact_values()
-        return self.rows.select(*(value.alias(name) for name, value in values.items()), REASON)
+        values = (value.alias(name) for name, value in self.fact_values().items())
+        return ungrouped(self.rows.select(*values, REASON))
 
     def valid(self) -> DataFrame:
         """The rows that pass all rules, typed and converted."""
@@ -153,4 +153,4 @@ def _flag_members(rows: DataFrame, members: DataFrame, id_column: str, flag: str
     """Add ``flag``: true where the parsed id is among the members, else null."""
     parsed = f"_{id_column}"
     flags = members.select(F.col(id_column).alias(parsed), F.lit(True).alias(flag))
-    return lookup(rows, flags, [parsed])
+    return rows.join(ungrouped(flags), parsed, "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.errors import DuplicateRatesError
 from orderhouse.functions.parsing import currency_code, instant_day, positive_number
-from orderhouse.operators.joins import broadcast_if_small, lookup, union_all, without_match
+from orderhouse.operators.joins import broadcast_if_small, ungrouped, union_all, without_match
 from orderhouse.operators.keys import latest_per_key
 from orderhouse.operators.nulls import complete_rows
 from orderhouse.schemas import EXCHANGE_RATES, ROW_NO
@@ -91,4 +91,5 @@ def join_rate(
     rows: DataFrame, rates: DataFrame, day: str, currency: str, rate: str, how: str = "left"
 ) -> DataFrame:
     """Add the column ``rate`` for exactly each row's day and currency, never for an earlier day."""
-    return lookup(rows, rates.select(*RATE_COLUMNS).toDF(day, currency, rate), [day, currency], how)
+    renamed = rates.select(*RATE_COLUMNS).toDF(day, currency, rate)
+    return rows.join(ungrouped(renamed), [day, currency], how)

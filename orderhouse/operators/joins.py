@@ -15,14 +15,21 @@ def broadcast_if_small(table: DataFrame, measured_bytes: int | None) -> DataFram
     return F.broadcast(table) if (measured_bytes or 0) <= MAX_BROADCAST_BYTES else table
 
 
+def ungrouped(rows: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, but Spark forgets by which key they are grouped.
+
+    Spark splits a hot join key only if it shuffles both sides for that join, and if no later step
+    counts on the join's grouping. So this goes around a join whose key may be hot.
+    """
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows among which a key may be hot to a table that has each key once.
 
-    Spark broadcasts the table if it is under its size threshold. Otherwise it splits the hot
-    partitions, but only if both sides are shuffled for the join, and a table that was just grouped
-    by the key would not be. The ``coalesce`` merges nothing; it makes Spark forget that grouping.
+    Spark broadcasts the table if it is under its size threshold, and splits hot keys otherwise.
     """
-    return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), list(key), how)
+    return ungrouped(rows.join(ungrouped(table), list(key), how))
 
 
 def in_range_of(keys: DataFrame, column: str) -> Column:

@@ -104,7 +104,7 @@ def running_values(fact: DataFrame, orders_per_task: int = ORDERS_PER_TASK) -> D
     largest = [row[0] for row in sizes.orderBy(F.desc("count")).take(_MAX_SPLIT_CUSTOMERS)]
     if largest:
         is_large = F.col("customer_id").isin(largest)
-        pieces = [F.col("order_date"), F.shiftright("order_id", 40), F.shiftright("order_id", 18)]
+        pieces = [F.col("order_date"), F.shiftright("order_id", 40), F.shiftright("order_id", 16)]
         running = _with_history(orders.where(~is_large), []).unionByName(
             _with_history(orders.where(is_large), pieces)
         )

@@ -44,5 +44,5 @@ def contact_links(dimension: DataFrame, store: Store = materialize) -> DataFrame
         .agg(F.min("customer_id").alias("b"), F.count("*").alias("accounts"))
         .where(F.col("accounts") > 1)
     )
-    linked = contacts.join(store(shared), ["kind", "value"])
+    linked = lookup(contacts, store(shared), ["kind", "value"], "inner")
     return linked.select(F.col("customer_id").alias("a"), "b")

@@ -6,16 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderhouse import Sources, Warehouse
+from orderhouse.cleaning.orders import ClassifiedOrders
 from orderhouse.cleaning.snapshot import classify_snapshot
 from orderhouse.operators.routing import routed
 from orderhouse.plans import cleaning, diagnostics, reporting
 from orderhouse.plans.inputs import Inputs
 from orderhouse.quality.validation import orphan_orders
-from orderhouse.reports.lifetime_value import customer_orders
+from orderhouse.reports.lifetime_value import buyer_totals, customer_orders
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, RAW_ORDERS
 from orderhouse.session import with_settings
+from orderhouse.streaming.late_rates import WAITING_ORDERS
 from orderhouse.warehouse.etl import order_routes
-from tests.builders import customer, frame, order, raw_order, raw_rate, registration, sources
+from tests.builders import DAY, customer, frame, order, raw_order, raw_rate, registration, sources
 from tests.support import rows_of
 
 # No table is small enough to broadcast, and a few kilobytes count as a large partition.
@@ -43,12 +45,17 @@ def hot(number: int) -> int:
     return number if number % 3 else 0
 
 
-def test_a_filler_id_and_a_walk_in_account_are_split(spark, plan_of):
+@pytest.mark.parametrize(
+    "view",
+    [ClassifiedOrders.labelled, lambda orders: buyer_totals(orders.valid())],
+    ids=["as they are", "grouped by the hot key"],
+)
+def test_a_filler_id_and_a_walk_in_account_are_split(spark, plan_of, view):
     session = with_settings(spark, AS_IF_LARGE)
     orders = [raw_order(str(hot(n)), customer_id=str(hot(n + 1))) for n in range(60_000)]
     small = sources(session, map(registration, "012"))
     raw = Sources(small.customers, frame(session, RAW_ORDERS, orders), small.rates)
-    result = classify_snapshot(raw).labelled()
+    result = view(classify_snapshot(raw))
     result.toArrow()
     split_keys = re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(result))
     assert {"_order_id", "_customer_id"} <= set(split_keys)
@@ -78,6 +85,17 @@ def test_a_hot_customer_is_split_against_a_dimension_with_changes(spark, plan_of
     assert "Join(skew=true)" in plan_of(result)
 
 
+def test_orders_that_all_wait_for_one_rate_are_split(spark, plan_of):
+    session = with_settings(spark, AS_IF_LARGE)
+    rows = [{"order_date": DAY, "currency": str(hot(n))} for n in range(60_000)]
+    draft, waiting = Warehouse.temporary(session).draft(), frame(session, WAITING_ORDERS, rows)
+    for _ in range(2):
+        draft.upsert(WAITING_ORDERS, waiting)
+    result = draft.read(WAITING_ORDERS, matching=waiting.select("currency").distinct())
+    assert result.toArrow().num_rows == len(rows)
+    assert "Join(skew=true)" in plan_of(result)
+
+
 def test_a_lookup_pushes_the_range_of_its_keys_into_every_scan(spark, plan_of, monkeypatch):
     monkeypatch.setattr("orderhouse.warehouse.store.MIN_BYTES_TO_PRUNE", 0)
     draft = Warehouse.temporary(spark).draft()
