@@ -13,9 +13,9 @@ def step_value(position: Column, steps: Sequence[tuple[int, int]]) -> Column:
     Starts must rise. This is a binary search in each row, so it needs neither a range join nor a
     shuffle. The steps become part of the plan, so the caller must bound their number.
     """
-    starts = _bigints([start for start, _ in steps])
-    values = _bigints([value for _, value in steps])
-    strides = _bigints([2**power for power in reversed(range(len(steps).bit_length()))])
+    starts = bigints([start for start, _ in steps])
+    values = bigints([value for _, value in steps])
+    strides = bigints([2**power for power in reversed(range(len(steps).bit_length()))])
 
     def advance(index: Column, stride: Column) -> Column:
         ahead = (index + stride).cast("int")
@@ -24,5 +24,6 @@ def step_value(position: Column, steps: Sequence[tuple[int, int]]) -> Column:
     return F.get(values, F.aggregate(strides, F.lit(-1), advance))
 
 
-def _bigints(numbers: Sequence[int]) -> Column:
+def bigints(numbers: Sequence[int]) -> Column:
+    """An array constant, sent to the JVM in one call however long it is."""
     return F.from_json(F.lit(json.dumps(numbers)), "array<bigint>")

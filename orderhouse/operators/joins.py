@@ -2,14 +2,24 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# Words of 64 bits in a Bloom filter: enough to tell ten million keys from most others.
+FILTER_WORDS = 2**20
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
+class Screened(NamedTuple):
+    """All rows whose key is sought and a few more, and the rest."""
+
+    hits: DataFrame
+    misses: DataFrame
+
+
 def broadcast_if_small(table: DataFrame, measured_bytes: int | None) -> DataFrame:
     """Ask for a broadcast if the size allows it. A larger table is joined by shuffle."""
     return F.broadcast(table) if (measured_bytes or 0) <= MAX_BROADCAST_BYTES else table
@@ -32,6 +42,26 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return ungrouped(rows.join(ungrouped(table), list(key), how))
 
 
+def screen(rows: DataFrame, sought: DataFrame, key: str) -> Screened:
+    """Split ``rows``, without a shuffle, by whether their key may occur in ``sought``.
+
+    Only the hits then need an exact join. What is broadcast is a Bloom filter of at most
+    ``FILTER_WORDS`` rows, however many keys are sought; too many only make for more hits. The key
+    must have one type on both sides, and null counts as a value.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    one = F.lit(1).cast("long")
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftrightunsigned(hashed, shift).cast("int"))
+        for shift in (46, 52, 58)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = F.broadcast(sought.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    found = (word == bloom["_word"]) & (bloom["_bits"].bitwiseAND(bits) == bits)
+    return Screened(rows.join(bloom, found, "left_semi"), rows.join(bloom, found, "left_anti"))
+
+
 def in_range_of(keys: DataFrame, column: str) -> Column:
     """Whether the column lies between its lowest and highest value in ``keys``.
 
