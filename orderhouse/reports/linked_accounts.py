@@ -1,6 +1,6 @@
 """Accounts that belong together because they share contact details."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.functions.contacts import PLACEHOLDER_EMAIL
@@ -10,6 +10,8 @@ from orderhouse.operators.joins import lookup
 from orderhouse.reports.lifetime_value import buyer_totals
 from orderhouse.scratch import Scratch, Store, materialize
 
+_SALTS_PER_PARTITION = 8
+
 
 def linked_accounts(dimension: DataFrame, fact: DataFrame) -> DataFrame:
     """Give each account its group under any chain of shared emails or phones, and its value."""
@@ -30,19 +32,21 @@ def linked_accounts(dimension: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def contact_links(dimension: DataFrame, store: Store = materialize) -> DataFrame:
-    """Edges from each account to the first account with the same email or phone.
+    """Edges that connect the accounts with the same email or phone.
 
-    A value that n accounts share gives n edges, where linking all pairs would give n squared.
+    A value that n accounts share gives n edges, where linking all pairs would give n squared. Its
+    accounts are salted over all tasks: each links to the first with its salt, and those to the
+    first of all. So no task gets more than its share, however common a value is.
     """
     contacts = (
         dimension.withColumn("email", F.nullif("email", F.lit(PLACEHOLDER_EMAIL)))
         .unpivot("customer_id", ["email", "phone"], "kind", "value")
         .where(F.col("value") != "")
     )
-    shared = (
-        contacts.groupBy("kind", "value")
-        .agg(F.min("customer_id").alias("b"), F.count("*").alias("accounts"))
-        .where(F.col("accounts") > 1)
-    )
-    linked = lookup(contacts, store(shared), ["kind", "value"], "inner")
-    return linked.select(F.col("customer_id").alias("a"), "b")
+    partitions = int(dimension.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64("a"), F.lit(partitions * _SALTS_PER_PARTITION))
+    first_with_salt = F.min("a").over(Window.partitionBy("kind", "value", salt))
+    local = store(contacts.withColumnRenamed("customer_id", "a").withColumn("b", first_with_salt))
+    first_of_all = F.min("a").over(Window.partitionBy("kind", "value"))
+    across = local.where("a = b").withColumn("b", first_of_all)
+    return local.union(across).where("a <> b").select("a", "b")
