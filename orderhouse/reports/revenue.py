@@ -18,17 +18,18 @@ _RECENT_DAYS = 30
 
 def revenue_cube(fact: DataFrame) -> DataFrame:
     """Orders, exact distinct buyers and revenue by month and currency, with all subtotals."""
-    orders = fact.where(is_completed()).select(
-        month_start(F.col("order_date")).alias("month"),
-        "currency",
-        "customer_id",
-        cents(F.col("usd_amount")).alias("cents"),
+    month = month_start(F.col("order_date")).alias("month")
+    # The cube copies each row four times, so a buyer's orders are summed before it.
+    purchases = (
+        fact.where(is_completed())
+        .groupBy(month, "currency", "customer_id")
+        .agg(F.count("*").alias("orders"), F.sum(cents(F.col("usd_amount"))).alias("cents"))
     )
     return (
-        orders.cube("month", "currency")
+        purchases.cube("month", "currency")
         .agg(
             F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain"),
-            F.count("*").alias("completed_orders"),
+            F.sum("orders").alias("completed_orders"),
             F.count_distinct("customer_id").alias("buyers"),
             dollars(F.sum("cents")).alias("revenue_usd"),
         )
