@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.contacts import normalize_email, normalize_phone
-from orderhouse.functions.parsing import instant, truncated_id, utc_day
+from orderhouse.functions.parsing import DateFormats, instant, truncated_id, utc_day
 from orderhouse.functions.rules import first_match
 from orderhouse.operators.joins import lookup
 from orderhouse.operators.keys import latest_per_key
@@ -24,15 +24,17 @@ def clean_customers(raw_customers: DataFrame, date_formats: Sequence[str] = ())
     return latest_registrations(raw_customers, date_formats).drop("signup_at", ROW_NO)
 
 
-def latest_registrations(raw_customers: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+def latest_registrations(
+    raw_customers: DataFrame, date_formats: DateFormats = (), within: Sequence[str] = ()
+) -> DataFrame:
     """``clean_customers`` with the columns that made each row win: ``signup_at`` and ``row_no``.
 
     Without ``row_no``, ties on the signup instant go by the other values, so that the outcome
-    never depends on partitioning.
+    never depends on partitioning. ``within`` names columns that tell separate sources apart.
     """
     usable = _usable(raw_customers, date_formats)
     ties = [ROW_NO] if ROW_NO in usable.columns else usable.columns
-    return latest_per_key(usable, ["customer_id"], ["signup_at", *ties]).withColumns(
+    return latest_per_key(usable, [*within, "customer_id"], ["signup_at", *ties]).withColumns(
         {
             "email": normalize_email(F.col("email")),
             "phone": normalize_phone(F.col("phone")),
@@ -46,9 +48,12 @@ def customer_ids(raw_customers: DataFrame, date_formats: Sequence[str] = ()) ->
     return _usable(raw_customers, date_formats).select("customer_id").distinct()
 
 
-def discarded_registrations(raw_customers: DataFrame) -> DataFrame:
+def discarded_registrations(
+    raw_customers: DataFrame, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The rows that cleaning drops, each with the reason and the row kept in its place."""
-    rows = materialize(_parsed(raw_customers).select(ROW_NO, "customer_id", "signup_at"))
+    parsed = _parsed(raw_customers, date_formats)
+    rows = materialize(parsed.select(ROW_NO, "customer_id", "signup_at"))
     kept = latest_per_key(rows.dropna(), ["customer_id"], ["signup_at", ROW_NO])
     kept = kept.select("customer_id", F.col(ROW_NO).alias("kept_row_no"))
     reason = first_match(
@@ -61,11 +66,11 @@ def discarded_registrations(raw_customers: DataFrame) -> DataFrame:
     )
 
 
-def _usable(raw_customers: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+def _usable(raw_customers: DataFrame, date_formats: DateFormats) -> DataFrame:
     return complete_rows(_parsed(raw_customers, date_formats), ["customer_id", "signup_at"])
 
 
-def _parsed(raw_customers: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+def _parsed(raw_customers: DataFrame, date_formats: DateFormats) -> DataFrame:
     return as_raw(raw_customers, RAW_CUSTOMERS).withColumns(
         {
             "customer_id": truncated_id(F.col("customer_id")),

@@ -1,19 +1,28 @@
 """The data-quality rules for orders, and the conversion of valid orders to dollars."""
 
 import logging
-from collections.abc import Sequence
+import threading
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderhouse.cleaning.rates import join_rate
 from orderhouse.functions.money import BASE_CURRENCY, effective_rate, to_usd
-from orderhouse.functions.parsing import currency_code, exact_id, instant_day, positive_number
+from orderhouse.functions.parsing import (
+    DateFormats,
+    currency_code,
+    exact_id,
+    instant_day,
+    positive_number,
+)
 from orderhouse.functions.rules import first_match
-from orderhouse.operators.joins import ungrouped
+from orderhouse.operators.joins import sparse_lookup, ungrouped
 from orderhouse.schemas import RAW_ORDERS, ROW_NO
-from orderhouse.scratch import materialize
+from orderhouse.scratch import Store, materialize
 from orderhouse.sources.raw import as_raw
 
 log = logging.getLogger(__name__)
@@ -57,6 +66,10 @@ class ClassifiedOrders:
         """The source's columns without ``row_no``, which is no part of an order."""
         return [name for name in self.source_columns if name != ROW_NO]
 
+    def stored(self, store: Store) -> "ClassifiedOrders":
+        """The same orders, classified once for any number of views."""
+        return replace(self, rows=store(self.rows))
+
     def fact_values(self) -> dict[str, Column]:
         """The columns of the fact, null where a value did not parse. Extra columns pass through."""
         rate = effective_rate(F.col("_currency"), F.col("_rate"))
@@ -101,20 +114,22 @@ def classify_orders(
     customers: DataFrame | None = None,
     repeated_ids: DataFrame | None = None,
     *,
-    date_formats: Sequence[str] = (),
+    date_formats: DateFormats = (),
+    within: Sequence[str] = (),
 ) -> ClassifiedOrders:
     """Give each raw order the first rule that it breaks.
 
     ``rates`` is a clean lookup. ``customers`` has one row per known ``customer_id``; without it
     every well-formed customer counts as known. ``repeated_ids`` defaults to the ids that repeat
-    within ``raw_orders``.
+    within ``raw_orders``. ``within`` names columns, of all four tables, that tell apart sources
+    which are to be judged separately.
 
     The lookups are best passed as stored tables. Spark then knows their size in advance, and does
     not shuffle the orders for a lookup that turns out to be small enough to broadcast.
     """
     raw = as_raw(raw_orders, RAW_ORDERS)
     if repeated_ids is None:
-        repeated_ids = materialize(repeated_order_ids(raw))
+        repeated_ids = materialize(repeated_order_ids(raw, within))
     rows = raw.withColumns(
         {
             "_order_id": exact_id(F.col("order_id")),
@@ -124,33 +139,51 @@ def classify_orders(
             "_currency": currency_code(F.col("currency")),
         }
     )
-    rows = join_rate(rows, rates, "_day", "_currency", "_rate")
-    rows = _flag_members(rows, repeated_ids, "order_id", "_repeated")
+    rows = join_rate(rows, rates, "_day", "_currency", "_rate", within=within)
+    repeats = _flags(repeated_ids, within, "order_id", "_repeated")
+    rows = sparse_lookup(rows, repeats, *within, "_order_id")
     if customers is None:
         rows = rows.withColumn("_known", F.lit(True))
     else:
-        rows = _flag_members(rows, customers, "customer_id", "_known")
+        known = ungrouped(_flags(customers, within, "customer_id", "_known"))
+        rows = rows.join(known, [*within, "_customer_id"], "left")
     return ClassifiedOrders(rows.withColumn(REASON, first_match(order_rules())), raw.columns)
 
 
-def repeated_order_ids(raw_orders: DataFrame) -> DataFrame:
+def repeated_order_ids(raw_orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The ids that several rows have, by value: ``7`` and ``007`` are one id."""
-    ids = as_raw(raw_orders, RAW_ORDERS).select(exact_id(F.col("order_id")).alias("order_id"))
-    counted = ids.groupBy("order_id").agg(F.count("order_id").alias("copies"))
-    return counted.where(F.col("copies") > 1).select("order_id")
+    order_id = exact_id(F.col("order_id")).alias("order_id")
+    ids = as_raw(raw_orders, RAW_ORDERS).select(*within, order_id)
+    counted = ids.groupBy(ids.columns).agg(F.count("order_id").alias("copies"))
+    return counted.where(F.col("copies") > 1).drop("copies")
 
 
 def report_rejections(labelled: DataFrame) -> dict[str, int]:
     """Log and return the number of rejected rows for each reason."""
-    per_reason = labelled.where(F.col(REASON).isNotNull()).groupBy(REASON).count()
-    counts = dict(sorted(per_reason.collect()))
-    if counts:
-        log.warning("%d order rows rejected: %s", sum(counts.values()), counts)
+    counts = dict(labelled.dropna(subset=REASON).groupBy(REASON).count().collect())
+    _log_rejections(counts)
     return counts
 
 
-def _flag_members(rows: DataFrame, members: DataFrame, id_column: str, flag: str) -> DataFrame:
-    """Add ``flag``: true where the parsed id is among the members, else null."""
-    parsed = f"_{id_column}"
-    flags = members.select(F.col(id_column).alias(parsed), F.lit(True).alias(flag))
-    return rows.join(ungrouped(flags), parsed, "left")
+def reporting_rejections(labelled: DataFrame) -> DataFrame:
+    """The same rows. The first job to compute them also counts the reasons, which are logged."""
+    counts = Observation()
+    per_reason = (F.count_if(F.col(REASON) == reason).alias(reason) for reason in order_rules())
+    observed = labelled.observe(counts, *per_reason)
+
+    def wait_and_log() -> None:
+        # The session may end without the rows ever being computed.
+        with suppress(Py4JError):
+            _log_rejections({reason: n for reason, n in counts.get.items() if n})
+
+    threading.Thread(target=wait_and_log, daemon=True).start()
+    return observed
+
+
+def _log_rejections(counts: Mapping[str, int]) -> None:
+    if counts:
+        log.warning("%d order rows rejected: %s", sum(counts.values()), sorted(counts.items()))
+
+
+def _flags(members: DataFrame, within: Sequence[str], id_column: str, flag: str) -> DataFrame:
+    return members.select(*within, F.col(id_column).alias(f"_{id_column}"), F.lit(True).alias(flag))

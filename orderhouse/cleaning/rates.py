@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.errors import DuplicateRatesError
-from orderhouse.functions.parsing import currency_code, instant_day, positive_number
+from orderhouse.functions.parsing import DateFormats, currency_code, instant_day, positive_number
 from orderhouse.operators.joins import broadcast_if_small, ungrouped, union_all, without_match
 from orderhouse.operators.keys import latest_per_key
 from orderhouse.operators.nulls import complete_rows
@@ -19,7 +19,7 @@ _FIXED_ROW_BYTES = 64
 _CONFLICTS_NAMED = 5
 
 
-def usable_rates(raw_rates: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+def usable_rates(raw_rates: DataFrame, date_formats: DateFormats = ()) -> DataFrame:
     """The rows with a day, a currency and a positive rate, typed. Keys may still repeat."""
     typed = as_raw(raw_rates, EXCHANGE_RATES).withColumns(
         {
@@ -69,18 +69,21 @@ def rate_conflicts(rates: DataFrame) -> DataFrame:
     return per_key.where(F.col("row_count") > 1)
 
 
-def latest_rates(*raw_feeds: DataFrame) -> DataFrame:
+def latest_rates(*raw_feeds: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """One rate per key where corrections are expected: of the last feed, then the last row."""
     feeds = union_all(
-        usable_rates(feed).select(*RATE_COLUMNS, ROW_NO, F.lit(position).alias("feed"))
-        for position, feed in enumerate(raw_feeds)
+        usable_rates(feed, date_formats).select(*RATE_COLUMNS, ROW_NO, F.lit(n).alias("feed"))
+        for n, feed in enumerate(raw_feeds)
     )
     return latest_per_key(feeds, RATE_KEY, ["feed", ROW_NO]).drop("feed")
 
 
-def fill_rate_gaps(raw_rates: DataFrame, late_rates: DataFrame) -> DataFrame:
+def fill_rate_gaps(
+    raw_rates: DataFrame, late_rates: DataFrame, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The raw rates plus one late rate for each key that they lack. No rate is corrected."""
-    fills = without_match(latest_rates(late_rates), usable_rates(raw_rates), RATE_KEY)
+    late = latest_rates(late_rates, date_formats=date_formats)
+    fills = without_match(late, usable_rates(raw_rates, date_formats), RATE_KEY)
     fills = fills.withColumnsRenamed({"currency_key": "currency", "rate": "rate_to_usd"})
     return as_raw(raw_rates, EXCHANGE_RATES).unionByName(
         as_raw(fills, EXCHANGE_RATES), allowMissingColumns=True
@@ -88,8 +91,14 @@ def fill_rate_gaps(raw_rates: DataFrame, late_rates: DataFrame) -> DataFrame:
 
 
 def join_rate(
-    rows: DataFrame, rates: DataFrame, day: str, currency: str, rate: str, how: str = "left"
+    rows: DataFrame,
+    rates: DataFrame,
+    day: str,
+    currency: str,
+    rate: str,
+    how: str = "left",
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add the column ``rate`` for exactly each row's day and currency, never for an earlier day."""
-    renamed = rates.select(*RATE_COLUMNS).toDF(day, currency, rate)
-    return rows.join(ungrouped(renamed), [day, currency], how)
+    renamed = rates.select(*within, *RATE_COLUMNS).toDF(*within, day, currency, rate)
+    return rows.join(ungrouped(renamed), [*within, day, currency], how)

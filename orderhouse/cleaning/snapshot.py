@@ -1,6 +1,6 @@
 """A whole snapshot cleaned at once: its orders against its own customers and rates."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,30 +13,37 @@ from orderhouse.sources.files import spread
 from orderhouse.sources.raw import Sources
 
 
-def clean_snapshot(sources: Sources) -> tuple[DataFrame, ClassifiedOrders]:
+def clean_snapshot(
+    sources: Sources, date_formats: Sequence[str] = ()
+) -> tuple[DataFrame, ClassifiedOrders]:
     """The snapshot's clean customers and classified orders. Raises if a rate key repeats."""
-    return _classify(sources, clean_customers, rate_lookup)
+    return _classify(sources, date_formats, clean_customers, rate_lookup)
 
 
-def classify_snapshot(sources: Sources, *, allow_duplicate_rates: bool = False) -> ClassifiedOrders:
+def classify_snapshot(
+    sources: Sources, date_formats: Sequence[str] = (), *, allow_duplicate_rates: bool = False
+) -> ClassifiedOrders:
     """Only the classified orders, for which the customers' ids are enough.
 
     With ``allow_duplicate_rates`` a key's last rate counts, so a broken feed can be looked into.
     """
     prepare_rates = latest_rates if allow_duplicate_rates else rate_lookup
-    _, orders = _classify(sources, customer_ids, prepare_rates)
+    _, orders = _classify(sources, date_formats, customer_ids, prepare_rates)
     return orders
 
 
 def _classify(
     sources: Sources,
-    prepare_customers: Callable[[DataFrame], DataFrame],
-    prepare_rates: Callable[[DataFrame], DataFrame],
+    date_formats: Sequence[str],
+    prepare_customers: Callable[..., DataFrame],
+    prepare_rates: Callable[..., DataFrame],
 ) -> tuple[DataFrame, ClassifiedOrders]:
     rates, customers, repeated_ids = concurrently(
         sources.orders.sparkSession,
-        lambda: prepare_rates(sources.rates),
-        lambda: materialize(prepare_customers(sources.customers)),
+        lambda: prepare_rates(sources.rates, date_formats=date_formats),
+        lambda: materialize(prepare_customers(sources.customers, date_formats)),
         lambda: materialize(repeated_order_ids(sources.orders)),
     )
-    return customers, classify_orders(spread(sources.orders), rates, customers, repeated_ids)
+    return customers, classify_orders(
+        spread(sources.orders), rates, customers, repeated_ids, date_formats=date_formats
+    )

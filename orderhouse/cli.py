@@ -5,6 +5,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date
 from inspect import signature
 from pathlib import Path
 
@@ -13,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderhouse import schemas
-from orderhouse.cleaning.rates import latest_rates
 from orderhouse.errors import DataError
 from orderhouse.plans.catalog import QUERIES
-from orderhouse.plans.inputs import Inputs
+from orderhouse.plans.inputs import Inputs, Locations
 from orderhouse.session import build_session
 from orderhouse.sources.files import FILE_FORMATS, table_path, write_files
 from orderhouse.streaming import customers, late_rates, order_changes, raw_orders, totals
 from orderhouse.streaming.feeds import read_feed
-from orderhouse.warehouse import repairs, staged
+from orderhouse.warehouse import consolidation, repairs, staged
 from orderhouse.warehouse.etl import run_etl
+from orderhouse.warehouse.partitioning import Partitioning
 from orderhouse.warehouse.store import Warehouse
 
 log = logging.getLogger("orderhouse")
@@ -63,6 +64,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def init(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start an empty warehouse with other partitions than the default ones."""
+    warehouse = Warehouse(spark, args.warehouse, Partitioning(args.partitions, args.ids_per_range))
+    if warehouse.pointers.exists():
+        raise FileExistsError(f"{args.warehouse} already holds a warehouse")
+    warehouse.draft().publish()
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the source snapshot into the warehouse."""
     jdbc_options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else None
@@ -77,9 +86,15 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(asdict(outcome) | {"warehouse": args.warehouse}, default=str))
 
 
+def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the shop databases in the table source_databases, each as a run of its own."""
+    databases = Inputs(spark, _locations(args)).read(schemas.SOURCE_DATABASES)
+    consolidation.consolidate(Warehouse(spark, args.warehouse), databases)
+
+
 def adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a warehouse from existing warehouse tables."""
-    inputs = Inputs(spark, args.data)
+    inputs = Inputs(spark, _locations(args))
     history = filter(inputs.has, (schemas.QUARANTINE, schemas.RUN_LOG))
     tables = (schemas.DIM_CUSTOMERS, schemas.FCT_ORDERS, *history)
     inputs.writable_copy(*tables, location=args.warehouse)
@@ -87,29 +102,27 @@ def adopt(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_batches(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the staged batches that have no verdict yet."""
-    warehouse = Warehouse(spark, args.warehouse)
-    deliveries = Inputs(spark, args.data).read_all(schemas.STAGED_CUSTOMERS, schemas.STAGED_ORDERS)
-    staged.load_batches(warehouse, *deliveries)
+    inputs = Inputs(spark, _locations(args))
+    deliveries = inputs.read_all(schemas.STAGED_CUSTOMERS, schemas.STAGED_ORDERS)
+    staged.load_batches(Warehouse(spark, args.warehouse), *deliveries)
 
 
 def replay_quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the quarantined orders that have become valid."""
-    inputs = Inputs(spark, args.data)
-    feeds = inputs.read_all(schemas.EXCHANGE_RATES, *filter(inputs.has, [schemas.LATE_RATES]))
-    repairs.replay_quarantine(Warehouse(spark, args.warehouse), latest_rates(*feeds))
+    inputs = Inputs(spark, _locations(args))
+    rates = inputs.latest_rates(schemas.EXCHANGE_RATES, *filter(inputs.has, [schemas.LATE_RATES]))
+    repairs.replay_quarantine(Warehouse(spark, args.warehouse), rates, args.date_format)
 
 
 def restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert stored orders again at the late rates."""
-    corrected = latest_rates(Inputs(spark, args.data).read(schemas.LATE_RATES))
+    corrected = Inputs(spark, _locations(args)).latest_rates(schemas.LATE_RATES)
     repairs.restate_amounts(Warehouse(spark, args.warehouse), corrected)
 
 
-def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge each keyed table into one folder, and print the folders that are no longer used."""
-    warehouse = Warehouse(spark, args.warehouse)
-    warehouse.compact()
-    for folder in warehouse.unused_folders():
+def unused_folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders that the published tables no longer use."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders():
         print(folder)
 
 
@@ -119,8 +132,9 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if job in (totals.keep_daily_revenue, totals.keep_rejects_per_period):
         spark = totals.totals_session(spark)
     feeds = [read_feed(spark, f"{args.inbox}/{table.name}", table) for table in streamed]
-    lookups = Inputs(spark, args.data).read_all(*static)
-    writer = job(Warehouse(spark, args.warehouse), *feeds, *lookups)
+    lookups = Inputs(spark, _locations(args)).read_all(*static)
+    options = _accepted_by(job, date_formats=args.date_format)
+    writer = job(Warehouse(spark, args.warehouse), *feeds, *lookups, **options)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
 
@@ -128,18 +142,27 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query."""
     plan = QUERIES[args.name]
-    extras = {"output_dir": args.output} if "output_dir" in signature(plan).parameters else {}
-    _deliver(plan(spark, args.data, **extras), args.name, args)
+    options = _accepted_by(plan, output_dir=args.output, check_day=args.check_day)
+    _deliver(plan(spark, _locations(args), **options), args.name, args)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run Spark SQL over the tables."""
-    inputs = Inputs(spark, args.data)
+    inputs = Inputs(spark, _locations(args))
     for table in inputs.tables():
         inputs.read(table).createOrReplaceTempView(table.name)
     _deliver(spark.sql(args.statement), "result", args)
 
 
+def _locations(args: argparse.Namespace) -> Locations:
+    return Locations(args.data, args.date_format)
+
+
+def _accepted_by(function: Callable, **options: object) -> dict[str, object]:
+    parameters = signature(function).parameters
+    return {name: value for name, value in options.items() if name in parameters}
+
+
 def _deliver(result: DataFrame, name: str, args: argparse.Namespace) -> None:
     if args.output:
         write_files(result, table_path(args.output, name, args.format), args.format)
@@ -148,8 +171,10 @@ def _deliver(result: DataFrame, name: str, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, data, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    warehouse, dates, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
+    dates.add_argument("--date-format", action="append", default=[], help="a non-ISO pattern")
+    data = argparse.ArgumentParser(add_help=False, parents=[dates])
     data_help = "folders of tables, warehouses or SQLite files"
     data.add_argument("--data", required=True, nargs="+", help=data_help)
     output.add_argument("--output", help="write the whole result below this folder")
@@ -167,19 +192,23 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    options = add(run, warehouse)
+    options, usual = add(init, warehouse), Partitioning()
+    options.add_argument("--partitions", type=int, default=usual.partitions)
+    options.add_argument("--ids-per-range", type=int, default=usual.ids_per_range)
+    options = add(run, warehouse, dates)
     options.add_argument("--source", required=True, help="a folder, SQLite file or JDBC URL")
     options.add_argument("--run-id", help="default: a random UUID")
-    options.add_argument("--date-format", action="append", default=[], help="a non-ISO pattern")
     options.add_argument("--jdbc-options", type=Path, help="a JSON file of Spark JDBC options")
-    for command in (adopt, load_batches, replay_quarantine, restate):
+    for command in (consolidate, adopt, load_batches, replay_quarantine, restate):
         add(command, warehouse, data)
-    add(compact, warehouse)
-    options = add(stream, warehouse)
+    add(unused_folders, warehouse)
+    options = add(stream, warehouse, dates)
     options.add_argument("job", choices=STREAM_JOBS)
     options.add_argument("--inbox", required=True)
     options.add_argument("--data", nargs="+", default=[], help=f"static inputs: {data_help}")
     options.add_argument("--every", help="keep running, for example every '5 minutes'")
-    add(query, data, output).add_argument("name", choices=QUERIES, metavar="NAME")
+    options = add(query, data, output)
+    options.add_argument("name", choices=QUERIES, metavar="NAME")
+    options.add_argument("--check-day", type=date.fromisoformat, default=date.today())
     add(sql, data, output).add_argument("statement")
     return parser

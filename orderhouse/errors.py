@@ -16,6 +16,16 @@ class MissingColumnsError(DataError):
         super().__init__(f"{table} is missing columns: {sorted(columns)}")
 
 
+class MissingSplitColumnError(DataError):
+    kind = "missing_columns"
+
+    def __init__(self, view: str, column: str):
+        super().__init__(
+            f"{view} has no values of {column} to be read in ranges of. Name another "
+            "partitionColumn, or set numPartitions to 1 to read it over one connection"
+        )
+
+
 class UnknownColumnsError(DataError):
     kind = "unknown_columns"
 
@@ -54,5 +64,6 @@ class RepeatedKeyError(DataError):
         super().__init__(f"Rows for {table} repeat keys and have no sequence: {list(examples)}")
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer published first. Nothing of this attempt is visible, so it can be retried."""
+class NotConvergedError(RuntimeError):
+    def __init__(self, model: str, max_iterations: int):
+        super().__init__(f"{model} has not converged in {max_iterations} iterations")

@@ -8,6 +8,7 @@ The expressions are kept short on purpose. Order classification runs five of the
 method, and the JVM does not compile methods above 8,000 bytes.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -29,6 +30,18 @@ _TIME = r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?+"
 _ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
 _SECONDS_PER_DAY = 86_400
 
+# The formats that a source may declare row by row. Each letter stands for one digit.
+DECLARABLE_FORMATS = (
+    "dd/MM/yyyy",
+    "MM/dd/yyyy",
+    "yyyy/MM/dd",
+    "yyyyMMdd",
+    "MM/dd/yyyy HH:mm:ss",
+    "dd.MM.yyyy HH:mm:ss",
+)
+# Patterns for all rows, or a column with an array of declarable formats for each.
+DateFormats = Sequence[str] | Column
+
 
 def strip(text: Column) -> Column:
     """Remove white space of any script from both ends; ``trim`` removes only spaces."""
@@ -89,11 +102,11 @@ def truncated_id(text: Column) -> Column:
     )
 
 
-def instant(text: Column, formats: Sequence[str] = ()) -> Column:
+def instant(text: Column, formats: DateFormats = ()) -> Column:
     """An ISO date with optional time and zone as a timestamp; no zone means UTC.
 
     ``formats`` are further Spark datetime patterns without a zone, such as ``dd/MM/yyyy``. They
-    are tried in order on text that is not ISO.
+    are tried in order on text that is not ISO. In a column of formats, unknown ones are ignored.
     """
     completion = (
         F.when(_is(text, _DATE), "T00:00:00Z")
@@ -102,6 +115,8 @@ def instant(text: Column, formats: Sequence[str] = ()) -> Column:
     )
     is_complete = text.rlike(rf"\A{_DATE}{_TIME}{_ZONE}\z")
     iso = F.when(is_complete, text).otherwise(F.concat(strip(text), completion))
+    if isinstance(formats, Column):
+        return F.coalesce(iso.try_cast("timestamp_ltz"), _declared_instant(text, formats))
     in_utc = F.concat(strip(text), F.lit(" Z"))
     others = (F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")) for pattern in formats)
     return F.coalesce(iso.try_cast("timestamp_ltz"), *others)
@@ -112,12 +127,27 @@ def utc_day(timestamp: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
 
 
-def instant_day(text: Column, formats: Sequence[str] = ()) -> Column:
+def instant_day(text: Column, formats: DateFormats = ()) -> Column:
     """The UTC day of ``instant``. Text without an offset skips the time-zone arithmetic."""
     in_utc = text.rlike(rf"\A{_DATE}(?:{_TIME}Z?+)?+\z")
     return F.when(in_utc, text.try_cast("date")).otherwise(utc_day(instant(text, formats)))
 
 
+def _declared_instant(text: Column, formats: Column) -> Column:
+    def as_iso(declared: Column) -> Column:
+        return F.coalesce(*(F.when(declared == f, _as_iso(text, f)) for f in DECLARABLE_FORMATS))
+
+    instants = F.transform(F.transform(formats, as_iso), lambda iso: instant(iso))
+    return F.get(F.array_compact(instants), 0)
+
+
+def _as_iso(text: Column, pattern: str) -> Column:
+    """Text that wholly has the pattern with its fields in ISO order; other text as it is."""
+    fields = re.sub(r"(\w)\1+", lambda m: rf"(?<{m[0]}>\d{{{len(m[0])}}})", re.escape(pattern))
+    iso = "${yyyy}-${MM}-${dd}T" + ("${HH}:${mm}:${ss}Z" if "HH" in pattern else "00:00:00Z")
+    return F.regexp_replace(text, rf"\A{_PADDING}{fields}{_PADDING}\z", iso)
+
+
 def _is_short_integer(text: Column) -> Column:
     return (F.octet_length(text) <= 18) & _is_made_of(text, r"\d")
 

@@ -42,14 +42,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return ungrouped(rows.join(ungrouped(table), list(key), how))
 
 
-def screen(rows: DataFrame, sought: DataFrame, key: str) -> Screened:
+def screen(rows: DataFrame, sought: DataFrame, *key: str) -> Screened:
     """Split ``rows``, without a shuffle, by whether their key may occur in ``sought``.
 
     Only the hits then need an exact join. What is broadcast is a Bloom filter of at most
     ``FILTER_WORDS`` rows, however many keys are sought; too many only make for more hits. The key
     must have one type on both sides, and null counts as a value.
     """
-    hashed = F.xxhash64(key)
+    hashed = F.xxhash64(*key)
     word = F.pmod(hashed, F.lit(FILTER_WORDS))
     one = F.lit(1).cast("long")
     first, second, third = (
@@ -62,13 +62,17 @@ def screen(rows: DataFrame, sought: DataFrame, key: str) -> Screened:
     return Screened(rows.join(bloom, found, "left_semi"), rows.join(bloom, found, "left_anti"))
 
 
-def in_range_of(keys: DataFrame, column: str) -> Column:
-    """Whether the column lies between its lowest and highest value in ``keys``.
+def sparse_lookup(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
+    """A left join to a stored table that has the keys of only a few of the rows, each once.
 
-    Unlike a join, this filter reaches Parquet's statistics. Where keys rise with time, a search
-    for recent ones so skips the old files.
+    If the table is too large for Spark to broadcast, only the rows that pass ``screen`` are
+    shuffled, at the price of reading all rows twice.
     """
-    return F.col(column).between(*map(F.lit, keys.agg(F.min(column), F.max(column)).first()))
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return rows.join(table, list(key), "left")
+    hits, misses = screen(rows, table, *key)
+    return union_all([hits.join(ungrouped(table), list(key), "left"), misses], pad=True)
 
 
 def without_match(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,36 +1,50 @@
 """Several tables out of one pass over a DataFrame."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.schemas import Table
-
 ROUTE = "route"
 
 
 class Route(NamedTuple):
-    """The rows for which ``condition`` holds go to ``table``, with these values."""
+    """The rows for which ``condition`` holds, with these values."""
 
-    table: Table
     condition: Column
     values: Mapping[str, Column]
 
+    def taken(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.condition).select([v.alias(n) for n, v in self.values.items()])
+
+
+def as_they_are(*names: str) -> dict[str, Column]:
+    return {name: F.col(f"`{name}`") for name in names}
+
 
-def routed(rows: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    """Each row once for every route that it takes, with the route's position as ``route``.
+def routed(rows: DataFrame, routes: Mapping[str, Route]) -> DataFrame:
+    """Each row once for every route that it takes, with the route's name as ``route``.
 
-    The result has the columns of all routes, null where they are another route's. Written with
-    ``partitionBy(ROUTE)``, it gives each table a folder without computing or caching rows twice.
+    The result has the columns of all routes, null where they are another route's.
     """
-    taken = F.array(*(F.when(route.condition, n) for n, route in enumerate(routes)))
+    taken = F.array(*(F.when(route.condition, n) for n, route in enumerate(routes.values())))
     copies = rows.withColumn("_route", F.explode(taken)).where(F.col("_route").isNotNull())
     choices: dict[str, list[Column]] = {}
-    for n, route in enumerate(routes):
+    for n, route in enumerate(routes.values()):
         on_route = F.col("_route") == n
         for name, value in route.values.items():
             choices.setdefault(name, []).append(F.when(on_route, value))
     columns = (F.coalesce(*values).alias(name) for name, values in choices.items())
-    return copies.select(*columns, F.col("_route").alias(ROUTE))
+    return copies.select(*columns, F.get(F.lit(list(routes)), F.col("_route")).alias(ROUTE))
+
+
+def write_routes(rows: DataFrame, routes: Mapping[str, Route], path: str) -> dict[str, DataFrame]:
+    """Write each route's rows to ``<path>/route=<name>`` in one pass, and return them as stored."""
+    combined = routed(rows, routes)
+    combined.write.parquet(path, partitionBy=ROUTE)
+    stored = rows.sparkSession.read.schema(combined.schema).parquet(path)
+    return {
+        name: Route(F.col(ROUTE) == name, as_they_are(*route.values)).taken(stored)
+        for name, route in routes.items()
+    }

@@ -1,10 +1,13 @@
 """Running aggregates over sequences that are too long for one task."""
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderhouse.functions.steps import step_value
+
 Aggregate = Callable[[Column], Column]
 
 _BLOCKS_PER_E_FOLD = 256
@@ -32,11 +35,11 @@ def with_preceding(
     inputs = {name: value for name, (_, value) in totals.items()}
     aggregates = {name: aggregate(F.col(name)) for name, (aggregate, _) in totals.items()}
 
-    def accumulate(items: DataFrame, path: list[str], item_order: Sequence[Column]) -> DataFrame:
+    def carry(items: DataFrame, path: list[str], item_order: Sequence[Column]) -> DataFrame:
         items = items.withColumn("_own", F.lit(True))
         if path:
             pieces = items.groupBy(*group, *path).agg(*(a.alias(n) for n, a in aggregates.items()))
-            carried = accumulate(pieces, path[:-1], [F.col(path[-1])])
+            carried = carry(pieces, path[:-1], [F.col(path[-1])])
             items = items.unionByName(
                 carried.withColumn("_own", F.lit(False)), allowMissingColumns=True
             )
@@ -48,7 +51,7 @@ def with_preceding(
         running = {name: aggregate.over(earlier) for name, aggregate in aggregates.items()}
         return items.withColumns(running).where("_own").drop("_own")
 
-    return accumulate(rows.withColumns(levels | inputs), list(levels), order).drop(*levels)
+    return carry(rows.withColumns(levels | inputs), list(levels), order).drop(*levels)
 
 
 def with_rank(
@@ -64,3 +67,16 @@ def with_rank(
         histogram, {name: (F.sum, weight)}, group=group, blocks=[block], order=[value]
     )
     return ranked.fillna(0, name)
+
+
+def numbered(stored: DataFrame, name: str, first: int) -> tuple[DataFrame, int]:
+    """The rows of whole Parquet files, numbered from ``first`` without gaps, and their count.
+
+    A row's number is its place in its file plus the rows of the files before, so nothing is
+    shuffled and a task that is run again gives the same numbers.
+    """
+    file = F.xxhash64("_metadata.file_path")
+    sizes = dict(sorted(stored.select(file.alias("file")).groupBy("file").count().collect()))
+    starts = list(zip(sizes, accumulate(sizes.values(), initial=first)))
+    number = step_value(file, starts) + F.col("_metadata.row_index")
+    return stored.select(number.alias(name), *stored.columns), sum(sizes.values())

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderhouse.cleaning.rates import latest_rates
 from orderhouse.plans.inputs import DataDir, Inputs
 from orderhouse.quality import audit, findings, inspection, outliers, validation
 from orderhouse.schemas import (
@@ -64,7 +63,7 @@ def validate_warehouse(
     """Run all six checks, write their findings to ``output_dir``, and count them."""
     tables = Inputs(spark, data_dir).read_all(DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE)
     found = validation.warehouse_findings(*tables)
-    return findings.deliver(found, output_dir or scratch_path(spark))
+    return findings.deliver(spark, found, output_dir or scratch_path(spark))
 
 
 def check_orphan_orders(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -84,8 +83,8 @@ def check_usd_conversion(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def fact_rate_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stored orders converted at a rate that the feed does not have."""
-    fact, raw_rates = Inputs(spark, data_dir).read_all(FCT_ORDERS, EXCHANGE_RATES)
-    return validation.unbacked_rates(fact, latest_rates(raw_rates))
+    inputs = Inputs(spark, data_dir)
+    return validation.unbacked_rates(inputs.read(FCT_ORDERS), inputs.latest_rates(EXCHANGE_RATES))
 
 
 def amount_outlier_limits(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -15,6 +15,7 @@ from orderhouse.plans import (
     predictions,
     profiling,
     reporting,
+    shops,
     streams,
 )
 
@@ -24,6 +25,7 @@ MODULES = (
     cleaning,
     diagnostics,
     etl,
+    shops,
     loading,
     streams,
     auditing,

@@ -3,45 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse.cleaning import customers, orders, rates
-from orderhouse.cleaning.snapshot import classify_snapshot
 from orderhouse.plans.inputs import DataDir, Inputs
 from orderhouse.schemas import EXCHANGE_RATES, FCT_ORDERS, LATE_RATES, RAW_CUSTOMERS, RAW_ORDERS
-from orderhouse.scratch import materialize
 
 
 def clean_customers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The customer dimension that the raw registrations give: the latest row of each id."""
-    return customers.clean_customers(Inputs(spark, data_dir).read(RAW_CUSTOMERS))
+    inputs = Inputs(spark, data_dir)
+    return customers.clean_customers(inputs.read(RAW_CUSTOMERS), inputs.date_formats)
 
 
 def discarded_customer_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The registrations that cleaning drops, and why. No quarantine records them."""
-    return customers.discarded_registrations(Inputs(spark, data_dir).read(RAW_CUSTOMERS))
+    inputs = Inputs(spark, data_dir)
+    return customers.discarded_registrations(inputs.read(RAW_CUSTOMERS), inputs.date_formats)
 
 
 def clean_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The usable exchange rates by day and currency. Fails if a key has two."""
-    return rates.clean_rates(Inputs(spark, data_dir).read(EXCHANGE_RATES))
+    inputs = Inputs(spark, data_dir)
+    return rates.clean_rates(inputs.read(EXCHANGE_RATES), inputs.date_formats)
 
 
 def duplicate_rate_guard(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The rate keys that would stop a run if the late rates were appended to the feed."""
-    feed, late = Inputs(spark, data_dir).read_all(EXCHANGE_RATES, LATE_RATES)
-    return rates.rate_conflicts(rates.usable_rates(feed.unionByName(late)))
+    return rates.rate_conflicts(Inputs(spark, data_dir).usable_rates(EXCHANGE_RATES, LATE_RATES))
 
 
 def classify_orders(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every raw order with the first rule it breaks. The counts per reason go to the log."""
-    labelled = materialize(classify_snapshot(Inputs(spark, data_dir).sources()).labelled())
-    orders.report_rejections(labelled)
+    labelled = orders.reporting_rejections(Inputs(spark, data_dir).classified_orders().labelled())
     return RAW_ORDERS.with_columns(rejection_reason="string").project(labelled)
 
 
 def valid_orders(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The raw orders that break no rule, typed and converted to dollars at their day's rate."""
-    return FCT_ORDERS.project(classify_snapshot(Inputs(spark, data_dir).sources()).valid())
+    return FCT_ORDERS.project(Inputs(spark, data_dir).classified_orders().valid())
 
 
 def rejected_orders(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The raw orders that break a rule, as they came and with the reason, to hand back."""
-    return classify_snapshot(Inputs(spark, data_dir).sources()).rejected()
+    return Inputs(spark, data_dir).classified_orders().rejected()

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse.cleaning.customers import clean_customers
-from orderhouse.cleaning.rates import usable_rates
-from orderhouse.cleaning.snapshot import classify_snapshot
 from orderhouse.plans.inputs import DataDir, Inputs
 from orderhouse.quality import previews, rate_coverage, rejections
 from orderhouse.schemas import (
@@ -19,52 +17,55 @@ from orderhouse.schemas import (
 
 def batch_rejection_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The snapshot's rejects per reason, with and without the rule that customers must exist."""
-    return rejections.rejection_summary(classify_snapshot(Inputs(spark, data_dir).sources()))
+    return rejections.rejection_summary(Inputs(spark, data_dir).classified_orders())
 
 
 def order_fault_combinations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Which rules raw orders break together. It works even if the rate feed has duplicates."""
-    orders = classify_snapshot(Inputs(spark, data_dir).sources(), allow_duplicate_rates=True)
+    orders = Inputs(spark, data_dir).classified_orders(allow_duplicate_rates=True)
     return rejections.fault_combinations(orders)
 
 
 def daily_quality_gate(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each order day's share of rejects, flagged if it exceeds a fifth."""
-    return rejections.daily_gate(classify_snapshot(Inputs(spark, data_dir).sources()))
+    return rejections.daily_gate(Inputs(spark, data_dir).classified_orders())
 
 
 def late_order_arrivals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How late orders arrive, and so how far back an incremental extract would have to look."""
-    return rejections.arrival_delays(Inputs(spark, data_dir).read(RAW_ORDERS))
+    inputs = Inputs(spark, data_dir)
+    return rejections.arrival_delays(inputs.read(RAW_ORDERS), inputs.date_formats)
 
 
 def order_change_preview(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether the next run would insert, update, keep or reject each order."""
     inputs = Inputs(spark, data_dir)
-    return previews.order_changes(classify_snapshot(inputs.sources()), inputs.read(FCT_ORDERS))
+    return previews.order_changes(inputs.classified_orders(), inputs.read(FCT_ORDERS))
 
 
 def customer_change_preview(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Which customer details the next run would overwrite; the dimension keeps no history."""
-    raw_customers, dimension = Inputs(spark, data_dir).read_all(RAW_CUSTOMERS, DIM_CUSTOMERS)
-    return previews.customer_changes(clean_customers(raw_customers), dimension)
+    inputs = Inputs(spark, data_dir)
+    raw_customers, dimension = inputs.read_all(RAW_CUSTOMERS, DIM_CUSTOMERS)
+    return previews.customer_changes(clean_customers(raw_customers, inputs.date_formats), dimension)
 
 
 def missing_rate_impact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The missing daily rates, each with the orders and the amount that it holds up."""
     inputs = Inputs(spark, data_dir)
-    blocked = classify_snapshot(inputs.sources()).lacking_rate()
-    return rate_coverage.blocked_volume(blocked, usable_rates(inputs.read(LATE_RATES)))
+    blocked = inputs.classified_orders().lacking_rate()
+    return rate_coverage.blocked_volume(blocked, inputs.usable_rates(LATE_RATES))
 
 
 def rate_gap_spans(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The outages of the rate feed, open ones included, with the raw orders in each."""
-    raw_rates, raw_orders = Inputs(spark, data_dir).read_all(EXCHANGE_RATES, RAW_ORDERS)
-    return rate_coverage.gaps_with_orders(usable_rates(raw_rates), raw_orders)
+    inputs = Inputs(spark, data_dir)
+    rates = inputs.usable_rates(EXCHANGE_RATES)
+    return rate_coverage.gaps_with_orders(rates, inputs.read(RAW_ORDERS), inputs.date_formats)
 
 
 def fallback_rate_preview(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What carrying a rate forward for a week would recover. No job applies that rule."""
-    sources = Inputs(spark, data_dir).sources()
-    blocked = classify_snapshot(sources).lacking_rate()
-    return rate_coverage.with_fallback_rates(blocked, usable_rates(sources.rates))
+    inputs = Inputs(spark, data_dir)
+    blocked = inputs.classified_orders().lacking_rate()
+    return rate_coverage.with_fallback_rates(blocked, inputs.usable_rates(EXCHANGE_RATES))

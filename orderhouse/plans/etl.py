@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.cleaning.rates import fill_rate_gaps
-from orderhouse.cleaning.snapshot import classify_snapshot
 from orderhouse.operators.joins import lookup, union_all, without_match
 from orderhouse.plans.inputs import DataDir, Inputs
 from orderhouse.quality.inspection import warehouse_totals
 from orderhouse.schemas import (
     DIM_CUSTOMERS,
+    EXCHANGE_RATES,
     FCT_ORDERS,
     LATE_RATES,
     QUARANTINE,
@@ -19,10 +19,9 @@ from orderhouse.schemas import (
     WAREHOUSE_TABLES,
 )
 from orderhouse.scratch import materialize
-from orderhouse.sources.raw import Sources
 from orderhouse.warehouse.etl import run_etl
-from orderhouse.warehouse.quarantine import append_rejects, quarantined_orders
-from orderhouse.warehouse.runs import RunStopped, stop_run
+from orderhouse.warehouse.quarantine import append_rejects, last_quarantine_id, quarantined_orders
+from orderhouse.warehouse.runs import RunStopped, WriteListener, carry_on, stop_run
 from orderhouse.warehouse.store import Snapshot, Warehouse
 
 FIRST_RUN = "run-1"
@@ -31,14 +30,14 @@ SECOND_RUN = "run-2"
 
 def etl_first_run(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Load the snapshot into a new warehouse and return the run's log row."""
-    loaded = _run(Warehouse.temporary(spark), Inputs(spark, data_dir).sources(), FIRST_RUN)
+    loaded = _run(Warehouse.temporary(spark), Inputs(spark, data_dir), FIRST_RUN)
     return loaded.read(RUN_LOG).drop("started_at", "finished_at", "error_message")
 
 
 def etl_incremental_run(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Load the snapshot over the stored warehouse; return each fact with its customer's details."""
     inputs = Inputs(spark, data_dir)
-    loaded = _run(inputs.writable_copy(*WAREHOUSE_TABLES), inputs.sources())
+    loaded = _run(inputs.writable_copy(*WAREHOUSE_TABLES), inputs)
     details = loaded.read(DIM_CUSTOMERS).select("customer_id", "email", "signup_date")
     joined = lookup(loaded.read(FCT_ORDERS), details, ["customer_id"])
     return joined.select(*FCT_ORDERS.columns, "email", "signup_date")
@@ -46,30 +45,29 @@ def etl_incremental_run(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def etl_replay(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Load the snapshot twice and give the totals after each run: only the audit trail grows."""
-    warehouse, sources = Warehouse.temporary(spark), Inputs(spark, data_dir).sources()
-    after = {run_id: _run(warehouse, sources, run_id) for run_id in (FIRST_RUN, SECOND_RUN)}
+    warehouse, inputs = Warehouse.temporary(spark), Inputs(spark, data_dir)
+    after = {run_id: _run(warehouse, inputs, run_id) for run_id in (FIRST_RUN, SECOND_RUN)}
     return _totals_by("run_id", after)
 
 
 def etl_restart_after_stop(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stop a run after its first write and run again; give the totals a reader sees throughout."""
     inputs = Inputs(spark, data_dir)
-    warehouse, sources = inputs.writable_copy(*WAREHOUSE_TABLES), inputs.sources()
+    warehouse = inputs.writable_copy(*WAREHOUSE_TABLES)
     stages = {"before": warehouse.snapshot()}
     with suppress(RunStopped):
-        run_etl(spark, sources, warehouse.root.uri, on_written=stop_run)
+        _run(warehouse, inputs, on_written=stop_run)
     stages["stopped"] = warehouse.snapshot()
-    stages["restarted"] = _run(warehouse, sources)
+    stages["restarted"] = _run(warehouse, inputs)
     return _totals_by("stage", stages)
 
 
 def etl_late_rates_rerun(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Run before and after late rates fill the feed's gaps; return the orders that this rescues."""
-    inputs = Inputs(spark, data_dir)
-    warehouse, sources = Warehouse.temporary(spark), inputs.sources()
-    filled = materialize(fill_rate_gaps(sources.rates, inputs.read(LATE_RATES)))
-    first = _run(warehouse, sources, FIRST_RUN)
-    second = _run(warehouse, sources._replace(rates=filled), SECOND_RUN)
+    warehouse, inputs = Warehouse.temporary(spark), Inputs(spark, data_dir)
+    filled = fill_rate_gaps(*inputs.read_all(EXCHANGE_RATES, LATE_RATES), inputs.date_formats)
+    first = _run(warehouse, inputs, FIRST_RUN)
+    second = _run(warehouse, inputs, SECOND_RUN, rates=materialize(filled))
 
     rescued = without_match(second.read(FCT_ORDERS), first.read(FCT_ORDERS), FCT_ORDERS.key)
     rejections = quarantined_orders(second.read(QUARANTINE)).groupBy("order_id").count()
@@ -87,16 +85,31 @@ def quarantine_append(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Append the snapshot's rejects to the quarantine; return them with their payload unpacked."""
     inputs = Inputs(spark, data_dir)
     draft = inputs.writable_copy(QUARANTINE).draft()
-    appended = append_rejects(draft, classify_snapshot(inputs.sources()).rejected(), FIRST_RUN)
+    is_new = F.col("quarantine_id") > last_quarantine_id(draft)
+    append_rejects(draft, inputs.classified_orders().rejected(), FIRST_RUN)
     draft.publish()
 
     fields = ("customer_id", "order_date", "total_amount", "currency", "status")
     raw_values = F.json_tuple("record_json", *fields).alias(*(f"raw_{name}" for name in fields))
+    appended = draft.read(QUARANTINE).where(is_new)
     return appended.select("*", raw_values).drop("quarantine_id", "created_at")
 
 
-def _run(warehouse: Warehouse, sources: Sources, run_id: str | None = None) -> Snapshot:
-    run_etl(warehouse.spark, sources, warehouse.root.uri, run_id=run_id)
+def _run(
+    warehouse: Warehouse,
+    inputs: Inputs,
+    run_id: str | None = None,
+    on_written: WriteListener = carry_on,
+    **replaced_sources: DataFrame,
+) -> Snapshot:
+    run_etl(
+        warehouse.spark,
+        inputs.sources()._replace(**replaced_sources),
+        warehouse.root.uri,
+        run_id=run_id,
+        date_formats=inputs.date_formats,
+        on_written=on_written,
+    )
     return warehouse.snapshot()
 
 

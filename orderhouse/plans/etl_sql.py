@@ -12,7 +12,7 @@ _REJECTS = f"(SELECT count(reason) FROM ({EXAMINED_ORDERS}))"
 _STORED_REJECTS = "(SELECT count(*) FROM etl_quarantine)"
 _STORED_SUCCESSES = "(SELECT count(*) FROM etl_run_log WHERE status = 'success')"
 _NEXT_DIMENSION = t.upserted("dim_customers", CLEAN_CUSTOMERS, "customer_id")
-_NEXT_FACT = t.upserted("fct_orders", VALID_ORDERS, "order_id")
+NEXT_FACT = t.upserted("fct_orders", VALID_ORDERS, "order_id")
 
 
 def _totals(dimension: str, fact: str, rejects: str, successes: str) -> str:
@@ -40,7 +40,7 @@ FROM (SELECT unnest([1, 2]) AS n, * FROM ({_totals(CLEAN_CUSTOMERS, VALID_ORDERS
 
 ETL_INCREMENTAL_RUN = f"""
 SELECT f.*, email, signup_date
-FROM ({_NEXT_FACT}) f LEFT JOIN ({_NEXT_DIMENSION}) USING (customer_id)
+FROM ({NEXT_FACT}) f LEFT JOIN ({_NEXT_DIMENSION}) USING (customer_id)
 """
 
 ETL_RESTART_AFTER_STOP = f"""
@@ -48,7 +48,7 @@ SELECT unnest(['before', 'stopped']) AS stage, *
 FROM ({_totals("FROM dim_customers", "FROM fct_orders", _STORED_REJECTS, _STORED_SUCCESSES)})
 UNION ALL
 SELECT 'restarted', * REPLACE (quarantine_rows + {_REJECTS} AS quarantine_rows)
-FROM ({_totals(_NEXT_DIMENSION, _NEXT_FACT, _STORED_REJECTS, f"{_STORED_SUCCESSES} + 1")})
+FROM ({_totals(_NEXT_DIMENSION, NEXT_FACT, _STORED_REJECTS, f"{_STORED_SUCCESSES} + 1")})
 """
 
 ETL_LATE_RATES_RERUN = f"""

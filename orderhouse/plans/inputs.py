@@ -1,20 +1,34 @@
 """Where queries find their tables."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderhouse.cleaning.orders import ClassifiedOrders
+from orderhouse.cleaning.rates import latest_rates, usable_rates
+from orderhouse.cleaning.snapshot import classify_snapshot
 from orderhouse.concurrency import concurrently
+from orderhouse.operators.joins import union_all
 from orderhouse.schemas import ALL_TABLES, SOURCE_TABLES, Table
 from orderhouse.scratch import materialize, scratch_path
 from orderhouse.sources import files, sqlite
-from orderhouse.sources.extract import SOURCE_VIEWS
+from orderhouse.sources.extract import SOURCE_VIEWS, with_retries
 from orderhouse.sources.raw import Sources, as_raw
 from orderhouse.warehouse.store import Warehouse
 
-DataDir = str | PathLike | Sequence[str]
+
+@dataclass(frozen=True)
+class Locations:
+    """Where the tables are, and the patterns of the raw dates in them that are not ISO."""
+
+    names: Sequence[str]
+    date_formats: Sequence[str] = ()
+
+
+DataDir = str | PathLike | Sequence[str] | Locations
 
 
 class Inputs:
@@ -25,8 +39,10 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, data_dir: DataDir):
-        self.spark = spark
-        self._names = [str(data_dir)] if isinstance(data_dir, str | PathLike) else list(data_dir)
+        if not isinstance(data_dir, Locations):
+            data_dir = Locations([data_dir] if isinstance(data_dir, str | PathLike) else data_dir)
+        self.spark, self.date_formats = spark, data_dir.date_formats
+        self._names = [str(name) for name in data_dir.names]
         self._places = [
             _Database(spark, name) if sqlite.is_database(name) else _Folder(spark, name)
             for name in self._names
@@ -54,6 +70,17 @@ class Inputs:
     def sources(self) -> Sources:
         return Sources(*self.read_all(*SOURCE_TABLES))
 
+    def classified_orders(self, *, allow_duplicate_rates: bool = False) -> ClassifiedOrders:
+        return classify_snapshot(
+            self.sources(), self.date_formats, allow_duplicate_rates=allow_duplicate_rates
+        )
+
+    def usable_rates(self, *feeds: Table) -> DataFrame:
+        return usable_rates(union_all(self.read_all(*feeds), pad=True), self.date_formats)
+
+    def latest_rates(self, *feeds: Table) -> DataFrame:
+        return latest_rates(*self.read_all(*feeds), date_formats=self.date_formats)
+
     def writable_copy(self, *tables: Table, location: str | None = None) -> Warehouse:
         """A new warehouse that starts with these tables, by default in scratch space.
 
@@ -110,17 +137,19 @@ class _Database:
     """SQLite files with the source views, or with warehouse tables under their own names."""
 
     def __init__(self, spark: SparkSession, pattern: str):
-        self._spark, self._files = spark, sqlite.database_files(pattern)
+        self._files = with_retries(partial(sqlite.database_files, spark, pattern))
 
     def has(self, table: Table) -> bool:
-        return SOURCE_VIEWS.get(table.name, table.name) in sqlite.relation_names(self._files[0])
+        """Whether any file has the table. Reading it then fails, naming a file that lacks it."""
+        view = SOURCE_VIEWS.get(table.name, table.name)
+        return any(with_retries(partial(sqlite.view_headers, self._files, view)).values())
 
     def read(self, table: Table) -> DataFrame:
         view = SOURCE_VIEWS.get(table.name, table.name)
         # Spark cannot tell the size of a database read, and would take it for small.
-        texts = materialize(as_raw(sqlite.read_sqlite_view(self._spark, self._files, view), table))
+        texts = with_retries(lambda: materialize(sqlite.read_view(self._files, view, table)))
         if table.name in SOURCE_VIEWS:
-            return texts
+            return as_raw(texts, table)
         return table.project(texts)
 
     def parquet_path(self, table: Table) -> None:

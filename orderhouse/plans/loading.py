@@ -5,7 +5,6 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.cleaning.rates import latest_rates
 from orderhouse.operators.joins import lookup, union_all
 from orderhouse.plans.inputs import DataDir, Inputs
 from orderhouse.schemas import (
@@ -80,14 +79,14 @@ def quarantine_replay(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Load and return the quarantined orders whose customer or rate has turned up since."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.writable_copy(DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE)
-    rates = latest_rates(*inputs.read_all(EXCHANGE_RATES, LATE_RATES))
-    return repairs.replay_quarantine(warehouse, rates)
+    rates = inputs.latest_rates(EXCHANGE_RATES, LATE_RATES)
+    return repairs.replay_quarantine(warehouse, rates, inputs.date_formats)
 
 
 def restate_usd_amounts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Convert stored orders again at corrected rates, and return each old and new amount."""
     inputs = Inputs(spark, data_dir)
-    corrected = latest_rates(inputs.read(LATE_RATES))
+    corrected = inputs.latest_rates(LATE_RATES)
     return repairs.restate_amounts(inputs.writable_copy(FCT_ORDERS), corrected)
 
 

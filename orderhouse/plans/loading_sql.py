@@ -22,6 +22,8 @@ UPSERT_CUSTOMERS = t.upserted(
     "customer_id",
 )
 
+LAST_STAGED_ORDERS = _last_rows("staged_orders", "order_id", _IS_COMPLETE)
+
 UPSERT_ORDERS_WITH_BATCH = t.upserted(
     "fct_orders", _last_rows("staged_orders", "order_id", _IS_COMPLETE, "row_no"), "order_id"
 )

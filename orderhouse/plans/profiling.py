@@ -15,7 +15,7 @@ def profile_sources(
 ) -> DataFrame:
     """Run all seven probes, write their findings to ``output_dir``, and count them."""
     found = profiling.source_findings(Inputs(spark, data_dir).sources())
-    return findings.deliver(found, output_dir or scratch_path(spark))
+    return findings.deliver(spark, found, output_dir or scratch_path(spark))
 
 
 def profile_duplicate_customers(spark: SparkSession, data_dir: DataDir) -> DataFrame:

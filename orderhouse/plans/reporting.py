@@ -18,7 +18,8 @@ def customer_lifetime_value(spark: SparkSession, data_dir: DataDir) -> DataFrame
 
 def source_to_lifetime_value(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The lifetime value report straight from the raw sources, without a warehouse."""
-    customers, orders = clean_snapshot(Inputs(spark, data_dir).sources())
+    inputs = Inputs(spark, data_dir)
+    customers, orders = clean_snapshot(inputs.sources(), inputs.date_formats)
     return lifetime_value.lifetime_value_report(customers, FCT_ORDERS.project(orders.valid()))
 
 

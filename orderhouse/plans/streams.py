@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderhouse.cleaning.orders import REASON
 from orderhouse.plans.inputs import DataDir, Inputs
@@ -17,33 +18,39 @@ from orderhouse.schemas import (
     RAW_ORDERS,
     ROW_NO,
     STAGED_ORDERS,
+    WAREHOUSE_TABLES,
 )
+from orderhouse.scratch import scratch_path
 from orderhouse.streaming import customers, late_rates, order_changes, raw_orders, totals
 from orderhouse.streaming.feeds import replay
+from orderhouse.warehouse.etl import run_etl
+from orderhouse.warehouse.repairs import restate_amounts
 from orderhouse.warehouse.store import Warehouse
 
 
 def stream_order_etl(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Classify and load raw orders as a stream; return where each row ended up."""
-    sources, warehouse = Inputs(spark, data_dir).sources(), Warehouse.temporary(spark)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    sources = inputs.sources()
     job = partial(
         raw_orders.keep_fact_and_quarantine,
         warehouse,
         raw_customers=sources.customers,
         raw_rates=sources.rates,
+        date_formats=inputs.date_formats,
     )
     replay(job, (RAW_ORDERS, sources.orders))
     loaded = warehouse.snapshot()
-    rejects = loaded.read(raw_orders.STREAMED_QUARANTINE).select(ROW_NO, REASON)
-    facts = loaded.read(raw_orders.STREAMED_FACT).select(ROW_NO, "order_id", "usd_amount")
+    rejects = raw_orders.streamed_rejects(loaded.read(QUARANTINE)).select(ROW_NO, REASON)
+    facts = raw_orders.streamed_facts(loaded).select(ROW_NO, "order_id", "usd_amount")
     return rejects.unionByName(facts, allowMissingColumns=True)
 
 
 def stream_customer_dimension(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The cleaned customer dimension, built from a stream of registrations."""
-    registrations = Inputs(spark, data_dir).read(RAW_CUSTOMERS)
-    warehouse = Warehouse.temporary(spark)
-    replay(partial(customers.keep_dimension, warehouse), (RAW_CUSTOMERS, registrations))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    job = partial(customers.keep_dimension, warehouse, date_formats=inputs.date_formats)
+    replay(job, (RAW_CUSTOMERS, inputs.read(RAW_CUSTOMERS)))
     return warehouse.read(DIM_CUSTOMERS)
 
 
@@ -52,7 +59,23 @@ def stream_fact_upsert(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse, changes = inputs.writable_copy(FCT_ORDERS), inputs.read(STAGED_ORDERS)
     replay(partial(order_changes.keep_fact, warehouse), (STAGED_ORDERS, changes))
-    return warehouse.read(order_changes.VERSIONED_ORDERS).drop(ROW_NO)
+    versions = warehouse.read(order_changes.ORDER_VERSIONS).drop(ROW_NO)
+    return warehouse.read(FCT_ORDERS).join(versions, "order_id", "left")
+
+
+def shared_warehouse_cycle(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The fact after a run, a stream of changes, a restatement, and all those changes resent."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, changes = inputs.writable_copy(*WAREHOUSE_TABLES), inputs.read(STAGED_ORDERS)
+    job, inbox = partial(order_changes.keep_fact, warehouse), scratch_path(spark)
+
+    run_etl(spark, inputs.sources(), warehouse.root.uri, date_formats=inputs.date_formats)
+    replay(job, (STAGED_ORDERS, changes), inbox=inbox)
+    restated = restate_amounts(warehouse, inputs.latest_rates(LATE_RATES))
+    replay(job, (STAGED_ORDERS, changes), inbox=inbox)
+
+    facts = warehouse.read(FCT_ORDERS).join(restated, "order_id", "left")
+    return facts.select(*FCT_ORDERS.columns, F.isnotnull("new_rate").alias("restated"))
 
 
 def stream_lifetime_value(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -73,9 +96,11 @@ def stream_daily_revenue(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def stream_late_rate_match(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Streamed orders that lack a rate, converted where a second stream has brought one."""
-    orders, late, rates = Inputs(spark, data_dir).read_all(RAW_ORDERS, LATE_RATES, EXCHANGE_RATES)
-    warehouse = Warehouse.temporary(spark)
-    job = partial(late_rates.keep_waiting_orders, warehouse, raw_rates=rates)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    orders, late, rates = inputs.read_all(RAW_ORDERS, LATE_RATES, EXCHANGE_RATES)
+    job = partial(
+        late_rates.keep_waiting_orders, warehouse, raw_rates=rates, date_formats=inputs.date_formats
+    )
     replay(job, (RAW_ORDERS, orders), (LATE_RATES, late))
     return warehouse.read(late_rates.WAITING_ORDERS).drop("total_amount")
 

@@ -2,7 +2,8 @@
 
 from orderhouse.plans import terms_sql as t
 from orderhouse.plans.cleaning_sql import CLEAN_CUSTOMERS, EXAMINED_ORDERS
-from orderhouse.plans.loading_sql import UPSERT_ORDERS_WITH_BATCH
+from orderhouse.plans.etl_sql import NEXT_FACT
+from orderhouse.plans.loading_sql import LAST_STAGED_ORDERS, UPSERT_ORDERS_WITH_BATCH
 from orderhouse.plans.reporting_sql import LIFETIME_VALUE_AFTER_UPSERT
 
 STREAM_ORDER_ETL = f"""
@@ -15,6 +16,16 @@ STREAM_CUSTOMER_DIMENSION = CLEAN_CUSTOMERS
 
 STREAM_FACT_UPSERT = UPSERT_ORDERS_WITH_BATCH
 
+SHARED_WAREHOUSE_CYCLE = f"""
+SELECT f.* REPLACE (coalesce(rate, exchange_rate_used) AS exchange_rate_used,
+                    coalesce({t.usd("total_amount", "rate")}, usd_amount) AS usd_amount),
+       rate IS NOT NULL AS restated
+FROM ({t.upserted(f"({NEXT_FACT})", LAST_STAGED_ORDERS, "order_id")}) f
+LEFT JOIN ({t.last_rates("late_rates")})
+    ON rate_date = order_date AND currency_key = {t.code("currency")}
+   AND currency_key <> 'USD' AND rate <> exchange_rate_used
+"""
+
 STREAM_LIFETIME_VALUE = f"""
 SELECT * EXCLUDE (full_name, customer_cohort) FROM ({LIFETIME_VALUE_AFTER_UPSERT})
 """

@@ -2,15 +2,24 @@
 
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.concurrency import concurrently
 from orderhouse.operators.joins import union_all
+from orderhouse.operators.routing import Route, write_routes
 from orderhouse.sources.files import table_path
 
 
+class RowChecks(NamedTuple):
+    """Checks that judge each row of a table by itself, and so can share one pass over it."""
+
+    rows: DataFrame
+    checks: Mapping[str, Route]
+
+
 def summarize(findings: Mapping[str, DataFrame]) -> DataFrame:
     """One row for each check, also for those that found nothing."""
     return union_all(
@@ -19,14 +28,20 @@ def summarize(findings: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def deliver(findings: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Write each check's findings to ``<folder>/<check>.parquet`` and summarize those files."""
-    spark = next(iter(findings.values())).sparkSession
+def deliver(
+    spark: SparkSession, findings: Mapping[str, DataFrame | RowChecks], folder: str
+) -> DataFrame:
+    """Write each entry's findings to ``<folder>/<name>.parquet`` and summarize those files.
+
+    There, each of several row checks has a partition ``route=<check>``.
+    """
 
-    def write(name: str) -> DataFrame:
+    def write(name: str, found: DataFrame | RowChecks) -> dict[str, DataFrame]:
         path = table_path(folder, name, "parquet")
-        findings[name].write.parquet(path)
-        return spark.read.schema(findings[name].schema).parquet(path)
+        if isinstance(found, RowChecks):
+            return write_routes(found.rows, found.checks, path)
+        found.write.parquet(path)
+        return {name: spark.read.schema(found.schema).parquet(path)}
 
-    written = concurrently(spark, *(partial(write, name) for name in findings))
-    return summarize(dict(zip(findings, written)))
+    written = concurrently(spark, *(partial(write, *entry) for entry in findings.items()))
+    return summarize({name: rows for tables in written for name, rows in tables.items()})

@@ -12,19 +12,27 @@ from pyspark.sql import functions as F
 from orderhouse.functions.parsing import leading_number
 from orderhouse.operators.joins import lookup
 from orderhouse.operators.keys import repeated_keys
+from orderhouse.operators.routing import Route, as_they_are
+from orderhouse.quality.findings import RowChecks
 from orderhouse.schemas import Table
 from orderhouse.scratch import materialize
 from orderhouse.sources.raw import Sources
 
 
-def source_findings(sources: Sources) -> dict[str, DataFrame]:
-    """All probes, by name."""
+def source_findings(sources: Sources) -> dict[str, DataFrame | RowChecks]:
+    """All probes, by name. The three that concern the orders share one pass over them."""
+    faults = {
+        "bad_amounts": _has_bad_amount(),
+        "incomplete_orders": _is_incomplete_order(),
+        "orphan_orders": F.isnull("_registered"),
+    }
+    whole = as_they_are(*sources.orders.columns)
+    order_checks = {name: Route(fault, whole) for name, fault in faults.items()}
+    orders = lookup(sources.orders, _registered(sources.customers), ["customer_id"])
     return {
         "duplicate_customers": duplicate_customers(sources.customers),
         "incomplete_customers": incomplete_customers(sources.customers),
-        "bad_amounts": bad_amounts(sources.orders),
-        "incomplete_orders": incomplete_orders(sources.orders),
-        "orphan_orders": orphan_orders(sources.orders, sources.customers),
+        "faulty_orders": RowChecks(orders, order_checks),
         "duplicate_rates": duplicate_rates(sources.rates),
         "bad_rates": bad_rates(sources.rates),
     }
@@ -46,17 +54,16 @@ def incomplete_customers(raw_customers: DataFrame) -> DataFrame:
 
 
 def bad_amounts(raw_orders: DataFrame) -> DataFrame:
-    return raw_orders.where(leading_number(F.col("total_amount")) <= 0)
+    return raw_orders.where(_has_bad_amount())
 
 
 def incomplete_orders(raw_orders: DataFrame) -> DataFrame:
-    lacks_value = F.isnull("order_id") | F.isnull("customer_id") | F.isnull("order_date")
-    return raw_orders.where(lacks_value | _is_blank("currency"))
+    return raw_orders.where(_is_incomplete_order())
 
 
 def orphan_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Orders whose customer text no registration has. That includes a null customer."""
-    registered = materialize(raw_customers.select("customer_id").distinct())
+    registered = _registered(raw_customers)
     return lookup(raw_orders, registered, ["customer_id"], "left_anti").select(raw_orders.columns)
 
 
@@ -87,5 +94,19 @@ def text_totals(rows: DataFrame, table: Table) -> DataFrame:
     return summed.select(F.lit(table.name).alias("source_table"), F.inline("totals"))
 
 
+def _registered(raw_customers: DataFrame) -> DataFrame:
+    ids = materialize(raw_customers.select("customer_id").distinct())
+    return ids.withColumn("_registered", F.lit(True))
+
+
+def _has_bad_amount() -> Column:
+    return leading_number(F.col("total_amount")) <= 0
+
+
+def _is_incomplete_order() -> Column:
+    lacks_value = F.isnull("order_id") | F.isnull("customer_id") | F.isnull("order_date")
+    return lacks_value | _is_blank("currency")
+
+
 def _is_blank(column: str) -> Column:
     return F.isnull(column) | (F.trim(column) == "")

@@ -1,5 +1,7 @@
 """Holes in the rate feed: where they are, what they hold up, and what a fallback would do."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,10 +51,13 @@ def rate_gaps(rates: DataFrame) -> DataFrame:
     )
 
 
-def gaps_with_orders(rates: DataFrame, raw_orders: DataFrame) -> DataFrame:
+def gaps_with_orders(
+    rates: DataFrame, raw_orders: DataFrame, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """``rate_gaps`` with the number of raw order rows, faulty or not, that fall into each."""
     gaps = rate_gaps(rates)
-    keys = raw_orders.select(instant_day(F.col("order_date")), currency_code(F.col("currency")))
+    day = instant_day(F.col("order_date"), date_formats)
+    keys = raw_orders.select(day, currency_code(F.col("currency")))
     per_day = complete_rows(keys.toDF(*RATE_KEY), RATE_KEY).groupBy(*RATE_KEY).count()
     return (
         gaps.withColumn("rate_date", F.explode(F.sequence("gap_start", "gap_end")))

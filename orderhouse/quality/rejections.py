@@ -1,6 +1,6 @@
 """Why, when and how late the orders of a snapshot go wrong."""
 
-from itertools import accumulate
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,11 +10,14 @@ from orderhouse.functions.parsing import instant_day
 from orderhouse.functions.rules import all_matches
 from orderhouse.functions.steps import step_value
 from orderhouse.operators.nulls import complete_rows
+from orderhouse.operators.running import with_preceding
 from orderhouse.schemas import ROW_NO
+from orderhouse.scratch import materialize
 
 MAX_REJECT_SHARE = 0.2
 TRAILING_DAYS = 7
 NO_FAULT = "none"
+_DAYS_PER_BLOCK = 2_048
 
 
 def fault_combinations(orders: ClassifiedOrders) -> DataFrame:
@@ -70,17 +73,22 @@ def daily_gate(orders: ClassifiedOrders, max_share: float = MAX_REJECT_SHARE) ->
     )
 
 
-def arrival_delays(raw_orders: DataFrame) -> DataFrame:
+def arrival_delays(raw_orders: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """How many days rows lag behind the latest order day seen before them.
 
-    That running maximum can only rise at the first row of a day. So one number per calendar day
-    describes it, and the rows are measured against it where they lie, without a sort or shuffle.
+    That running maximum rises only at the first row of a day that comes before all later days.
+    Just those rows are collected, and all are measured against them where they lie, without a sort.
     """
-    day_no = F.unix_date(instant_day(F.col("order_date")))
+    day_no = F.unix_date(instant_day(F.col("order_date"), date_formats))
     rows = complete_rows(raw_orders.select(ROW_NO, day_no.alias("day_no")), ["day_no"])
-    firsts = sorted(rows.groupBy("day_no").agg(F.min(ROW_NO)).collect(), key=lambda row: row[1])
-    latest_days = accumulate((day for day, _ in firsts), max)
-    steps = [(row_no, latest) for (_, row_no), latest in zip(firsts, latest_days)]
+    days = with_preceding(
+        materialize(rows.groupBy("day_no").agg(F.min(ROW_NO).alias(ROW_NO))),
+        {"first_later_row": (F.min, F.col(ROW_NO))},
+        blocks=[F.floor(-F.col("day_no") / _DAYS_PER_BLOCK)],
+        order=[-F.col("day_no")],
+    )
+    rises = days.where(F.isnull("first_later_row") | (F.col(ROW_NO) < F.col("first_later_row")))
+    steps = sorted(rises.select(ROW_NO, "day_no").collect())
 
     days_late = (step_value(F.col(ROW_NO), steps) - F.col("day_no")).cast("int")
     delays = rows.groupBy(days_late.alias("days_late")).agg(F.count("*").alias("order_rows"))

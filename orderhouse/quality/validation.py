@@ -9,7 +9,9 @@ from orderhouse.functions.parsing import currency_code
 from orderhouse.functions.rules import first_match
 from orderhouse.operators.joins import lookup, union_all
 from orderhouse.operators.keys import repeated_keys
+from orderhouse.operators.routing import Route, as_they_are
 from orderhouse.quality.audit import rejects_per_run
+from orderhouse.quality.findings import RowChecks
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS
 
 USD_TOLERANCE = 0.01
@@ -18,14 +20,20 @@ RELATIVE_RATE_TOLERANCE = 1e-9
 
 def warehouse_findings(
     dimension: DataFrame, fact: DataFrame, quarantine: DataFrame
-) -> dict[str, DataFrame]:
-    """All checks, by name. ``quarantine_runs`` is for information and shows no fault."""
+) -> dict[str, DataFrame | RowChecks]:
+    """All checks, by name. ``quarantine_runs`` is for information and shows no fault.
+
+    Of the fact, one pass reads the amounts, and the checks that shuffle read only their keys.
+    """
+    amount_checks = {
+        "invalid_order_amounts": _nonpositive_amounts(),
+        "invalid_usd_calculations": _wrong_conversions(),
+    }
     return {
         "orphan_orders": orphan_orders(fact, dimension),
         "duplicate_customer_ids": repeated_keys(dimension, DIM_CUSTOMERS.key),
         "duplicate_order_ids": repeated_keys(fact, FCT_ORDERS.key),
-        "invalid_order_amounts": nonpositive_amounts(fact),
-        "invalid_usd_calculations": wrong_conversions(fact),
+        "faulty_amounts": RowChecks(fact, amount_checks),
         "quarantine_runs": rejects_per_run(quarantine),
     }
 
@@ -45,14 +53,11 @@ def duplicate_keys(dimension: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def nonpositive_amounts(fact: DataFrame) -> DataFrame:
-    amounts = fact.select("order_id", "total_amount", "usd_amount")
-    return amounts.where((F.col("total_amount") <= 0) | (F.col("usd_amount") <= 0))
+    return _nonpositive_amounts().taken(fact)
 
 
 def wrong_conversions(fact: DataFrame) -> DataFrame:
-    error = F.col("total_amount") * F.col("exchange_rate_used") - F.col("usd_amount")
-    amounts = fact.select("order_id", "total_amount", "exchange_rate_used", "usd_amount")
-    return amounts.where(F.abs(error) > USD_TOLERANCE)
+    return _wrong_conversions().taken(fact)
 
 
 def unbacked_rates(fact: DataFrame, rates: DataFrame) -> DataFrame:
@@ -73,3 +78,14 @@ def unbacked_rates(fact: DataFrame, rates: DataFrame) -> DataFrame:
         )
         .where(F.col("finding").isNotNull())
     )
+
+
+def _nonpositive_amounts() -> Route:
+    faulty = (F.col("total_amount") <= 0) | (F.col("usd_amount") <= 0)
+    return Route(faulty, as_they_are("order_id", "total_amount", "usd_amount"))
+
+
+def _wrong_conversions() -> Route:
+    error = F.col("total_amount") * F.col("exchange_rate_used") - F.col("usd_amount")
+    amounts = as_they_are("order_id", "total_amount", "exchange_rate_used", "usd_amount")
+    return Route(F.abs(error) > USD_TOLERANCE, amounts)

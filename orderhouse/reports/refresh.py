@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderhouse.functions.money import cents, dollars
 from orderhouse.reports.lifetime_value import VALUE, customer_totals, is_completed
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, Table
-from orderhouse.scratch import materialize
+from orderhouse.scratch import Store, materialize
 from orderhouse.warehouse.store import Snapshot, Warehouse
 
 # value_cents is unrounded, so that many small refreshes do not drift from a full recount.
@@ -34,7 +34,7 @@ def upsert_and_refresh(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     """Upsert orders and update the stored report with them; return whose figures changed."""
     draft = warehouse.draft()
     orders = materialize(orders)
-    refreshed = materialize(refreshed_values(draft, orders))
+    refreshed = refreshed_values(draft, orders, materialize)
     draft.upsert(FCT_ORDERS, orders)
     draft.upsert(STORED_VALUES, refreshed.select(*STORED_VALUES.columns))
     draft.publish()
@@ -47,13 +47,13 @@ def upsert_and_refresh(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     ).where("old_orders <> new_orders OR old_value_usd <> new_value_usd")
 
 
-def refreshed_values(before: Snapshot, orders: DataFrame) -> DataFrame:
-    """The report rows that upserting these orders alters, with new and old figures.
+def refreshed_values(before: Snapshot, orders: DataFrame, store: Store) -> DataFrame:
+    """The report rows that upserting these stored orders alters, with new and old figures.
 
     Each order adds its new version and takes back the stored one, which may be another customer's.
     """
     replaced = before.read(FCT_ORDERS, matching=orders.select("order_id"))
-    differences = (
+    differences = store(
         _contributions(orders, 1)
         .unionByName(_contributions(replaced, -1))
         .groupBy("customer_id")
@@ -61,7 +61,7 @@ def refreshed_values(before: Snapshot, orders: DataFrame) -> DataFrame:
         .where("more_orders <> 0 OR more_cents <> 0")
     )
     new_cents = F.col("value_cents") + F.col("more_cents")
-    return (
+    return store(
         before.read(STORED_VALUES, matching=differences.select("customer_id"))
         .join(differences, "customer_id")
         .select(

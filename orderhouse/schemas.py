@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse.errors import MissingColumnsError, UnknownColumnsError
 
@@ -17,7 +17,8 @@ class Table:
     """A table's name and its columns with their SQL types.
 
     ``key`` identifies a row; a table without one is append-only. ``not_null`` lists the columns
-    that need a value. ``optional`` lists the columns that an input may lack altogether.
+    that need a value. ``optional`` lists the columns that an input may lack altogether. Stored
+    files are sorted by ``order``, so that a filter on it skips most of each.
     """
 
     name: str
@@ -25,6 +26,7 @@ class Table:
     key: tuple[str, ...] = ()
     not_null: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -33,6 +35,10 @@ class Table:
     def with_columns(self, **columns: str) -> "Table":
         return replace(self, columns=self.columns | columns)
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        nulls = (f"CAST(NULL AS {sql_type}) `{name}`" for name, sql_type in self.columns.items())
+        return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
     def text_columns(self, rows: DataFrame) -> list[str]:
         """The table's string columns that ``rows`` has."""
         return [name for name in rows.columns if self.columns.get(name) == "string"]
@@ -41,10 +47,10 @@ class Table:
         """The rows without the columns that the table does not have."""
         return rows.select(*(name for name in self.columns if name in rows.columns))
 
-    def check_present(self, names: list[str]) -> None:
+    def check_present(self, names: list[str], source: str | None = None) -> None:
         """Raise unless ``names`` has every column that is not optional. Case matters."""
         if missing := self.columns.keys() - {*self.optional, *names}:
-            raise MissingColumnsError(self.name, missing)
+            raise MissingColumnsError(source or self.name, missing)
 
     def check_fit(self, names: list[str]) -> None:
         """Like ``check_present``, but also raise for a column that the table does not have."""
@@ -131,6 +137,7 @@ FCT_ORDERS = Table(
         "usd_amount",
     ),
     optional=("status",),
+    order=("order_date",),
 )
 QUARANTINE = Table(
     "etl_quarantine",
@@ -143,6 +150,8 @@ QUARANTINE = Table(
         "record_json": "string",
         "created_at": "timestamp",
     },
+    # The id is unique by itself. The run comes first because the table is partitioned by it.
+    key=("run_id", "quarantine_id"),
 )
 RUN_LOG = Table(
     "etl_run_log",
@@ -165,3 +174,8 @@ STAGED_CUSTOMERS = _staged("staged_customers", DIM_CUSTOMERS)
 STAGED_ORDERS = _staged("staged_orders", FCT_ORDERS)
 
 ALL_TABLES = (*SOURCE_TABLES, *WAREHOUSE_TABLES, LATE_RATES, STAGED_CUSTOMERS, STAGED_ORDERS)
+
+# The operational databases of separate shops: each a SQLite file, with the date formats it uses.
+SOURCE_DATABASES = Table(
+    "source_databases", {"db_id": "bigint", "date_formats": "array<string>", "content": "binary"}
+)

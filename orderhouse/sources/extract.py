@@ -1,4 +1,4 @@
-"""The source snapshot from a folder, SQLite files or a database server."""
+"""The source snapshot from a folder, SQLite databases or a database server."""
 
 import logging
 import time
@@ -11,10 +11,9 @@ from orderhouse.concurrency import concurrently
 from orderhouse.errors import DataError
 from orderhouse.schemas import SOURCE_TABLES, Table
 from orderhouse.scratch import Store, materialize
-from orderhouse.sources.files import read_table
+from orderhouse.sources import files, sqlite
 from orderhouse.sources.jdbc import read_jdbc_view
 from orderhouse.sources.raw import Sources, as_raw
-from orderhouse.sources.sqlite import database_files, is_database, read_sqlite_view
 
 log = logging.getLogger(__name__)
 
@@ -30,51 +29,44 @@ RETRY_DELAY_SECONDS = 2.0
 
 def extract(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     *,
-    jdbc_options: Mapping[str, str] | None = None,
+    jdbc_options: Mapping | None = None,
     store: Store = materialize,
 ) -> Sources:
-    """Read customers, orders and rates without changing them.
+    """Read customers, orders and rates without changing them, trying again if that fails.
 
-    ``source`` is a JDBC URL, a SQLite file, a glob pattern for several SQLite files, or a folder
-    that holds the three tables as Parquet, CSV or JSON lines.
-    """
-    if source.startswith("jdbc:"):
-        read_view = partial(read_jdbc_view, spark, source, options=jdbc_options)
-    elif is_database(source):
-        read_view = partial(read_sqlite_view, spark, database_files(source))
-    else:
-        return Sources(*(as_raw(read_table(spark, source, t), t) for t in SOURCE_TABLES))
-    return extract_views(spark, read_view, store=store)
-
-
-def extract_views(
-    spark: SparkSession,
-    read_view: Callable[[str], DataFrame],
-    *,
-    store: Store = materialize,
-    retries: int = RETRIES,
-    delay_seconds: float = RETRY_DELAY_SECONDS,
-) -> Sources:
-    """Copy the three views to shared storage, trying each again if the database fails.
+    ``source`` is a JDBC URL, a SQLite file, a glob pattern for several SQLite files, a DataFrame of
+    such databases, or a folder that holds the three tables as Parquet, CSV or JSON lines.
 
-    Jobs read a source several times. The copy spares the database, and ensures that every pass
-    and every retried task sees the same rows.
+    Jobs read a source several times, so a database's views are copied to shared storage. That
+    spares the database, and ensures that every pass and every retried task sees the same rows.
     """
 
-    def land(table: Table) -> DataFrame:
-        return store(as_raw(read_view(SOURCE_VIEWS[table.name]), table))
+    def read(table: Table) -> DataFrame:
+        view = SOURCE_VIEWS[table.name]
+        if isinstance(source, DataFrame):
+            rows = sqlite.read_view(source, view, table)
+        elif source.startswith("jdbc:"):
+            rows = read_jdbc_view(spark, source, view, jdbc_options)
+        elif sqlite.is_database(source):
+            rows = sqlite.read_view(sqlite.database_files(spark, source), view, table)
+        else:
+            return as_raw(files.read_table(spark, source, table), table)
+        return store(as_raw(rows, table))
+
+    attempts = (partial(with_retries, partial(read, table)) for table in SOURCE_TABLES)
+    return Sources(*concurrently(spark, *attempts))
 
-    def land_with_retries(table: Table) -> DataFrame:
-        for _ in range(retries):
-            try:
-                return land(table)
-            except DataError:
-                raise
-            except Exception as error:
-                log.warning("Reading %s failed and will be tried again: %s", table.name, error)
-                time.sleep(delay_seconds)
-        return land(table)
 
-    return Sources(*concurrently(spark, *(partial(land_with_retries, t) for t in SOURCE_TABLES)))
+def with_retries[T](attempt: Callable[[], T]) -> T:
+    """Try again, after a pause, whatever fails for another reason than faulty data."""
+    for _ in range(RETRIES):
+        try:
+            return attempt()
+        except DataError:
+            raise
+        except Exception as error:
+            log.warning("Reading a source failed and will be tried again: %s", error)
+            time.sleep(RETRY_DELAY_SECONDS)
+    return attempt()

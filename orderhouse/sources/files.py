@@ -6,14 +6,19 @@ text, and leading zeros, white space, quotes, backslashes and line breaks surviv
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderhouse.errors import DataError
 from orderhouse.filesystem import Location
-from orderhouse.schemas import Table
-from orderhouse.sources.raw import COLUMN_ALIASES, aliases_in
+from orderhouse.functions.steps import step_value
+from orderhouse.schemas import ROW_NO, Table
+from orderhouse.sources.raw import aliases_in, without_aliases
 
 FILE_FORMATS = ("parquet", "csv", "json")
+MAX_JSON_FIELDS = 1_000
+_ROW_NUMBERS_PER_FILE = 2**40
+_ROW_IDS_PER_TASK = 2**33
 
 # Quotes are doubled as in RFC 4180. Nothing stands for null, and "" for empty text.
 _CSV_DIALECT = {
@@ -45,12 +50,19 @@ def find_format(spark: SparkSession, folder: str, name: str) -> str | None:
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table from a folder, raising if it or one of its columns is missing."""
+    """Read a table from a folder, raising if it or one of its columns is missing.
+
+    A source without ``row_no`` gets one that follows its files' names and the rows in each.
+    """
     file_format = find_format(spark, folder, table.name)
     if file_format is None:
         raise FileNotFoundError(f"No table {table.name} in {folder}")
     read = {"parquet": read_parquet, "csv": read_csv, "json": read_json}[file_format]
-    return read(spark, table_path(folder, table.name, file_format), table)
+    path = table_path(folder, table.name, file_format)
+    rows = read(spark, path, table)
+    if ROW_NO in table.optional and ROW_NO not in rows.columns:
+        rows = rows.select(_position(spark, path, file_format).alias(ROW_NO), "*")
+    return table.require_columns(without_aliases(rows, table))
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -64,7 +76,8 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    return _checked(spark.read.parquet(path), table)
+    """A column that only some of the files have is null in the others."""
+    return spark.read.parquet(path, mergeSchema=bool(table.optional))
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -76,20 +89,18 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     options = _CSV_DIALECT | {"multiLine": True, "nullValue": uuid.uuid4().hex}
     header = spark.read.options(**options).csv(path).columns
     reader = spark.read.options(**options, enforceSchema=False, mode="FAILFAST")
-    return _checked(reader.schema(_declared(table, header)).csv(path), table)
+    return reader.schema(_declared(table, header)).csv(path)
 
 
 def read_json(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """A column is missing only if no record has it, since writers may leave out nulls."""
-    lines = spark.read.text(path)
-    known = F.lit([*table.columns, *COLUMN_ALIASES])
-    keys = lines.select(F.array_intersect(known, F.json_object_keys("value")).alias("keys"))
-    first = keys.first()
-    names = list(table.columns) if first is None else first["keys"] or []
-    if table.columns.keys() - {*names, *aliases_in(names, table).values()}:
-        names = [name for (name,) in keys.select(F.explode("keys")).distinct().collect()]
-    rows = _checked(spark.read.schema(_declared(table, names)).json(path, mode="FAILFAST"), table)
-    return table.known_columns(rows)
+    """The columns are the fields of all records, since writers may leave out nulls."""
+    keys = spark.read.text(path).select(F.json_object_keys("value").alias("keys")).distinct()
+    fields = keys.select(F.explode("keys")).distinct().limit(MAX_JSON_FIELDS + 1)
+    found = {name for (name,) in fields.collect()} or set(table.columns)
+    if len(found) > MAX_JSON_FIELDS:
+        raise DataError(f"The records of {table.name} have over {MAX_JSON_FIELDS} different fields")
+    names = [name for name in table.columns if name in found] + sorted(found - set(table.columns))
+    return spark.read.schema(_declared(table, names)).json(path, mode="FAILFAST")
 
 
 def _declared(table: Table, names: list[str]) -> str:
@@ -98,6 +109,14 @@ def _declared(table: Table, names: list[str]) -> str:
     return Table(table.name, {name: table.columns.get(name, "string") for name in names}).ddl
 
 
-def _checked(rows: DataFrame, table: Table) -> DataFrame:
-    renames = aliases_in(rows.columns, table)
-    return table.require_columns(rows.withColumnsRenamed(renames) if renames else rows)
+def _position(spark: SparkSession, path: str, file_format: str) -> Column:
+    """A number that rises from row to row and from file to file, with gaps."""
+    file = F.xxhash64("_metadata.file_path")
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    by_name = sorted(listing.select("_metadata.file_path", file).collect())
+    starts = sorted((key, n * _ROW_NUMBERS_PER_FILE) for n, (_, key) in enumerate(by_name))
+    if file_format == "parquet":
+        return step_value(file, starts) + F.col("_metadata.row_index")
+    # A block has fewer rows than bytes, so its numbers stay below those of the next.
+    in_task = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK
+    return step_value(file, starts) + F.col("_metadata.file_block_start") + in_task

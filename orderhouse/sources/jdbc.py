@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderhouse.errors import MissingSplitColumnError
 from orderhouse.schemas import ROW_NO
 
 DEFAULT_CONNECTIONS = 8
@@ -11,27 +12,38 @@ _ROWS_PER_FETCH = 10_000
 
 
 def read_jdbc_view(
-    spark: SparkSession, url: str, view: str, options: Mapping[str, str] | None = None
+    spark: SparkSession, url: str, view: str, options: Mapping | None = None
 ) -> DataFrame:
-    """Read a view, split by ranges of ``row_no`` if it has that column.
+    """Read a view over several connections, each of which takes a range of one column.
 
     ``options`` go to Spark's JDBC source: credentials, ``numPartitions`` to limit the load on the
-    server, or another ``partitionColumn``. Column names are lower-cased, as databases differ in
-    how they fold them.
+    server, a ``partitionColumn`` other than ``row_no``, and its bounds if they are known. Options
+    nested under a view's name apply to it alone. A view that lacks the column is refused, unless
+    ``numPartitions`` is 1 and no column is named. Column names are lower-cased, as databases differ
+    in how they fold them.
     """
-    settings = {"url": url, "fetchsize": _ROWS_PER_FETCH, "numPartitions": DEFAULT_CONNECTIONS}
-    settings |= options or {}
-    split_column = settings.pop("partitionColumn", ROW_NO)
+    given = {name: v for name, v in (options or {}).items() if not isinstance(v, Mapping)}
+    given |= (options or {}).get(view, {})
+    settings = {"url": url, "fetchsize": _ROWS_PER_FETCH, "numpartitions": DEFAULT_CONNECTIONS}
+    settings |= {name.lower(): value for name, value in given.items()}
+    ranges = ("partitioncolumn", "lowerbound", "upperbound")
+    named, low, high = (settings.pop(name, None) for name in ranges)
 
     def load(**query: object) -> DataFrame:
         rows = spark.read.format("jdbc").options(**settings, **query).load()
         return rows.toDF(*(name.lower() for name in rows.columns))
 
-    whole = load(dbtable=view)
-    if split_column.lower() not in whole.columns:
+    whole, column = load(dbtable=view), named or ROW_NO
+    if named is None and int(settings["numpartitions"]) == 1:
         return whole
-    bounds = f"SELECT MIN({split_column}) AS low, MAX({split_column}) AS high FROM {view}"
-    low, high = load(query=bounds).first()
-    if low is None:
-        return whole
-    return load(dbtable=view, partitionColumn=split_column, lowerBound=low, upperBound=high)
+    if column.lower() not in whole.columns:
+        raise MissingSplitColumnError(view, column)
+    if low is None or high is None:
+        extremes = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {view}"
+        found = load(query=extremes).first()
+        low, high = (found.low if low is None else low), (found.high if high is None else high)
+    if low is None or high is None:
+        if whole.isEmpty():
+            return whole
+        raise MissingSplitColumnError(view, column)
+    return load(dbtable=view, **dict(zip(ranges, (column, low, high))))

@@ -21,8 +21,7 @@ class Sources(NamedTuple):
 
 def as_raw(rows: DataFrame, table: Table) -> DataFrame:
     """Check that a source has the table's columns, and turn those that are typed into text."""
-    if renames := aliases_in(rows.columns, table):
-        rows = rows.withColumnsRenamed(renames)
+    rows = without_aliases(rows, table)
     typed = {
         name: _as_text(F.col(name), sql_type)
         for name, sql_type in table.require_columns(rows).dtypes
@@ -31,13 +30,22 @@ def as_raw(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns(typed) if typed else rows
 
 
+def without_aliases(rows: DataFrame, table: Table) -> DataFrame:
+    """Give columns their names here. Where a source uses both names, the alias fills the gaps."""
+    for alias, name in aliases_in(rows.columns, table).items():
+        if name in rows.columns:
+            types = dict(rows.dtypes)
+            value = F.coalesce(*(_as_text(F.col(n), types[n]) for n in (name, alias)))
+            rows = rows.withColumn(name, value).drop(alias)
+        else:
+            rows = rows.withColumnRenamed(alias, name)
+    return rows
+
+
 def aliases_in(names: list[str], table: Table) -> dict[str, str]:
-    """The aliases among ``names`` that stand in for a column of the table."""
-    return {
-        alias: name
-        for alias, name in COLUMN_ALIASES.items()
-        if alias in names and name in table.columns and name not in names
-    }
+    """The aliases among ``names`` that stand for a column of the table."""
+    aliases = COLUMN_ALIASES.items()
+    return {alias: name for alias, name in aliases if alias in names and name in table.columns}
 
 
 def _as_text(value: Column, sql_type: str) -> Column:

@@ -1,100 +1,143 @@
-"""Views of SQLite files, read by the executors in parallel slices.
+"""Views of SQLite databases, each read once, by one task and without changing it.
 
-The files must lie at the same path on every machine, and must not change during the read.
+Databases are the rows of a DataFrame with a ``db_id`` and either the ``path`` of a file that every
+machine can reach, or the bytes of one as ``content``.
 """
 
 import glob
+import math
 import sqlite3
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing
+import sys
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderhouse.schemas import ROW_NO, Table
+from orderhouse.sources.raw import aliases_in
+
+# Task functions travel with their job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SUFFIXES = (".db", ".sqlite", ".sqlite3")
-BYTES_PER_SLICE = 32 * 2**20
-# A slice skips the rows before it, so many more slices of one file would cost more than they gain.
-_MAX_SLICES_PER_FILE = 32
 _ROWS_PER_BATCH = 20_000
-_ROW_NUMBERS_PER_FILE = 2**40
+_ROW_NUMBERS_PER_DATABASE = 2**36
+# The two bytes of a file's header that tell a rollback journal from a write-ahead log.
+_JOURNAL_MODE, _ROLLBACK, _WRITE_AHEAD = slice(18, 20), b"\x01\x01", b"\x02\x02"
 
 
 def is_database(location: str) -> bool:
     return location.endswith(SUFFIXES) and not Path(location).is_dir() and "://" not in location
 
 
-def database_files(pattern: str) -> list[Path]:
-    """The files that a path or glob pattern names, such as one database for each shop."""
-    if files := sorted(map(Path, glob.glob(pattern))):
-        return files
-    raise FileNotFoundError(f"No database at {pattern}")
+def database_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The files that a path or glob pattern names, numbered by name, one in each partition."""
+    if not (paths := sorted(str(Path(path).resolve()) for path in glob.glob(pattern))):
+        raise FileNotFoundError(f"No database at {pattern}")
+    path = F.split(F.lit("\0".join(paths)), "\0")[F.col("db_id")]
+    return spark.range(len(paths), numPartitions=len(paths)).toDF("db_id").withColumn("path", path)
+
+
+def view_headers(databases: DataFrame, view: str) -> dict[str, list[str] | None]:
+    """The view's different lists of columns, each by a database that has it; ``None`` if absent."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for db_id, source in each_database(batches):
+            with connect(source) as database:
+                columns = pa.array([column_names(database, view)], pa.list_(pa.string()))
+            name = source if isinstance(source, str) else f"database {db_id}"
+            yield pa.record_batch({"name": [name], "columns": columns})
 
-def relation_names(file: Path) -> set[str]:
-    with closing(sqlite3.connect(_read_only_uri(file), uri=True)) as database:
-        return {name for (name,) in database.execute("SELECT tbl_name FROM sqlite_master")}
+    headers = databases.mapInArrow(read, "name string, columns array<string>")
+    distinct = headers.groupBy("columns").agg(F.min("name").alias("name"))
+    return dict(sorted(distinct.select("name", "columns").collect()))
 
 
-def read_sqlite_view(
-    spark: SparkSession, files: Sequence[Path], view: str, bytes_per_slice: int = BYTES_PER_SLICE
-) -> DataFrame:
-    """Read a view from each of the files, read-only.
+def read_view(databases: DataFrame, view: str, table: Table) -> DataFrame:
+    """Read a view from all databases as one table. Raises, naming one, if it lacks a column.
 
-    SQLite lets a column mix types, so all values come as text. A view without ``row_no`` gets
-    one that follows the order of the files and of the rows in them.
+    SQLite lets a column mix types, so all values come as text. An optional or extra column is null
+    for the databases without it. A view without ``row_no`` gets one that follows ``db_id`` and then
+    the order of the rows.
     """
-    uris = [_read_only_uri(file) for file in files]
-    with closing(sqlite3.connect(uris[0], uri=True)) as database:
-        header = database.execute(f"SELECT * FROM {_quoted(view)} LIMIT 0").description
-    names = [column[0] for column in header]
-    table = Table(view, {ROW_NO: "bigint"} | {name: "string" for name in names if name != ROW_NO})
-
-    slices = []
-    for file_no, file in enumerate(files):
-        parts = min(file.stat().st_size // bytes_per_slice + 1, _MAX_SLICES_PER_FILE)
-        first_row_no = file_no * _ROW_NUMBERS_PER_FILE + 1
-        slices += [(uris[file_no], first_row_no, part, parts) for part in range(parts)]
-    tasks = spark.range(len(slices), numPartitions=len(slices))
-    return tasks.mapInArrow(_slice_reader(view, names, slices), table.ddl)
-
-
-def _slice_reader(view: str, names: list[str], slices: list[tuple]) -> Callable:
-    """The task function. It is self-contained, so executors need not have this package."""
-    count_sql = f"SELECT count(*) FROM {_quoted(view)}"
-    slice_sql = f"SELECT {', '.join(map(_quoted, names))} FROM {_quoted(view)} LIMIT ? OFFSET ?"
-
-    def to_batch(rows: list[tuple], position: int) -> pa.RecordBatch:
-        columns = dict(zip(names, zip(*rows)))
-        row_numbers = columns.pop(ROW_NO, range(position, position + len(rows)))
-        texts = {
-            name: pa.array([str(v) if type(v) in (int, float) else v for v in values], pa.string())
-            for name, values in columns.items()
-        }
-        return pa.record_batch({ROW_NO: pa.array(row_numbers, pa.int64())} | texts)
-
-    def read_slice(uri: str, first_row_no: int, part: int, parts: int) -> Iterator[pa.RecordBatch]:
-        with closing(sqlite3.connect(uri, uri=True)) as database:
-            (total,) = database.execute(count_sql).fetchone()
-            start, end = total * part // parts, total * (part + 1) // parts
-            cursor = database.execute(slice_sql, (end - start, start))
-            while rows := cursor.fetchmany(_ROWS_PER_BATCH):
-                yield to_batch(rows, first_row_no + start)
-                start += len(rows)
-
-    def read(tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task in tasks:
-            for number in task["id"].to_pylist():
-                yield from read_slice(*slices[number])
-
-    return read
-
-
-def _read_only_uri(file: Path) -> str:
-    return f"{file.resolve().as_uri()}?mode=ro"
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    columns = {ROW_NO: "bigint"}
+    for name, header in view_headers(databases, view).items():
+        if header is None:
+            raise FileNotFoundError(f"No view {view} in {name}")
+        table.check_present([*header, *aliases_in(header, table).values()], f"{view} in {name}")
+        columns = dict.fromkeys([*columns, *header], "string") | columns
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for db_id, source in each_database(batches):
+            with connect(source) as database:
+                numbered = ROW_NO in column_names(database, view)
+                for positions, texts in view_batches(database, view, list(columns)):
+                    row_no = pa.array(positions + db_id * _ROW_NUMBERS_PER_DATABASE)
+                    texts[ROW_NO] = texts[ROW_NO].cast(pa.int64()) if numbered else row_no
+                    yield pa.record_batch(texts)
+
+    return databases.mapInArrow(read, Table(view, columns).ddl)
+
+
+def each_database(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str | bytes | None]]:
+    """In a task, each database's id and its path or content."""
+    for batch in batches:
+        sources = batch["content" if "content" in batch.schema.names else "path"]
+        yield from zip(batch["db_id"].to_pylist(), (source.as_py() for source in sources))
+
+
+@contextmanager
+def connect(source: str | bytes | None) -> Iterator[sqlite3.Connection]:
+    """Open a path read-only, or a private copy of a file's bytes, which must be complete."""
+    if isinstance(source, str):
+        with closing(sqlite3.connect(f"{Path(source).as_uri()}?mode=ro", uri=True)) as database:
+            yield database
+        return
+    if not source:
+        raise sqlite3.DatabaseError("the file is missing or empty")
+    content = bytearray(source)
+    if content[_JOURNAL_MODE] == _WRITE_AHEAD:
+        content[_JOURNAL_MODE] = _ROLLBACK
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.deserialize(content)
+        (size,) = database.execute(
+            "SELECT page_count * page_size FROM pragma_page_count, pragma_page_size"
+        ).fetchone()
+        if len(content) < size:
+            raise sqlite3.DatabaseError("the file is cut off")
+        yield database
+
+
+def column_names(database: sqlite3.Connection, view: str) -> list[str] | None:
+    names = database.execute("SELECT name FROM pragma_table_xinfo(?)", [view])
+    return [name for (name,) in names] or None
+
+
+def view_batches(
+    database: sqlite3.Connection, view: str, columns: Sequence[str]
+) -> Iterator[tuple[np.ndarray, dict[str, pa.Array]]]:
+    """The view's rows in its own order: their positions, from 1, and these columns as text."""
+    cursor, position = database.execute(f"SELECT * FROM `{view.replace('`', '``')}`"), 1
+    while rows := cursor.fetchmany(_ROWS_PER_BATCH):
+        values = dict(zip((name for name, *_ in cursor.description), zip(*rows)))
+        texts = {name: _as_texts(values.get(name, [None] * len(rows))) for name in columns}
+        yield np.arange(position, position + len(rows)), texts
+        position += len(rows)
+
+
+def _as_texts(values: Sequence) -> pa.Array:
+    if set(map(type, values)) - {type(None)} in (set(), {str}, {int}):
+        return pa.array(values).cast(pa.string())
+    return pa.array([v if type(v) is str else _number_as_text(v) for v in values], pa.string())
+
+
+def _number_as_text(value: object) -> str | None:
+    """A real is its shortest exact decimal without an exponent. Blobs and infinities are null."""
+    if isinstance(value, float) and math.isfinite(value):
+        return np.format_float_positional(value, trim="0")
+    return str(value) if isinstance(value, int) else None

@@ -3,5 +3,6 @@
 Each job takes streaming DataFrames and a warehouse, and returns a writer for the caller to trigger
 and start. The tables end up the same however the input is split or ordered, and no row is ever
 too late, so there are no watermarks. Small aggregates live in Spark's state store. What grows with
-the number of orders or customers lives in the tables themselves.
+the number of orders or customers lives in keyed tables, of which a micro-batch reads and writes
+only the partitions that its keys fall into. Batch jobs may use the same warehouse between triggers.
 """

@@ -1,24 +1,37 @@
 """The customer dimension from a stream of raw registrations."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderhouse.cleaning.customers import latest_registrations
-from orderhouse.schemas import DIM_CUSTOMERS, ROW_NO
+from orderhouse.concurrency import concurrently
+from orderhouse.schemas import DIM_CUSTOMERS, ROW_NO, Table
 from orderhouse.scratch import Store
 from orderhouse.streaming.sink import newer_than_stored, warehouse_sink
 from orderhouse.warehouse.store import Draft, Warehouse
 
-# Each row remembers what it won with, so that an older registration cannot replace it later.
-VERSIONED_CUSTOMERS = DIM_CUSTOMERS.with_columns(signup_at="timestamp", row_no="bigint")
+# What each customer's streamed row won with, so that an older one cannot replace it later.
+CUSTOMER_VERSIONS = Table(
+    "customer_versions",
+    {"customer_id": "bigint", "signup_at": "timestamp", ROW_NO: "bigint"},
+    key=DIM_CUSTOMERS.key,
+)
 
 
-def keep_dimension(warehouse: Warehouse, registrations: DataFrame) -> DataStreamWriter:
+def keep_dimension(
+    warehouse: Warehouse, registrations: DataFrame, *, date_formats: Sequence[str] = ()
+) -> DataStreamWriter:
     """Keep each customer's latest registration, cleaned, whichever increment brings it."""
 
     def step(draft: Draft, increment: DataFrame, store: Store) -> None:
-        latest = store(latest_registrations(increment))
-        winners = newer_than_stored(draft, VERSIONED_CUSTOMERS, latest, ["signup_at", ROW_NO])
-        draft.upsert(VERSIONED_CUSTOMERS, winners)
+        latest = store(latest_registrations(increment, date_formats))
+        winners = store(newer_than_stored(draft, CUSTOMER_VERSIONS, latest, "signup_at", ROW_NO))
+        concurrently(
+            draft.spark,
+            lambda: draft.upsert(DIM_CUSTOMERS, DIM_CUSTOMERS.known_columns(winners)),
+            lambda: draft.upsert(CUSTOMER_VERSIONS, CUSTOMER_VERSIONS.known_columns(winners)),
+        )
 
     return warehouse_sink(registrations, warehouse, "registrations", step)

@@ -1,5 +1,6 @@
 """Streams of Parquet files, and the replay of a stored table as such a stream."""
 
+import uuid
 from collections.abc import Callable
 from functools import partial
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderhouse.concurrency import concurrently
+from orderhouse.filesystem import Location
 from orderhouse.schemas import Table
 from orderhouse.scratch import Scratch
 from orderhouse.sources.files import spread
@@ -24,23 +26,25 @@ def replay(
     job: Callable[..., DataStreamWriter],
     *inputs: tuple[Table, DataFrame],
     increments: int = INCREMENTS,
+    inbox: str | None = None,
 ) -> None:
     """Backfill: pass whole tables through a streaming job, which gets one stream for each.
 
     Rows are dealt to the increments in turn, so they arrive out of order. The job is stopped after
-    each increment, and resumes from its checkpoint for the next.
+    each increment, and resumes from its checkpoint for the next. A checkpoint is tied to its
+    ``inbox``, so name one to deliver to the same job again later.
     """
     spark = inputs[0][1].sparkSession
     with Scratch(spark) as scratch:
-        outbox, inbox = scratch / "outbox", scratch / "inbox"
+        outbox, feeds = scratch / "outbox", Location(spark, inbox) if inbox else scratch / "inbox"
 
         def deal(table: Table, rows: DataFrame) -> None:
             dealt = spread(rows).withColumn("turn", F.monotonically_increasing_id() % increments)
             dealt.write.parquet((outbox / table.name).uri, partitionBy="turn")
 
         def open_feed(table: Table) -> DataFrame:
-            (inbox / table.name).make_folder()
-            return read_feed(spark, (inbox / table.name).uri, table)
+            (feeds / table.name).make_folder()
+            return read_feed(spark, (feeds / table.name).uri, table)
 
         set_up = partial(job, *(open_feed(table) for table, _ in inputs))
         writer, *_ = concurrently(spark, set_up, *(partial(deal, *each) for each in inputs))
@@ -48,5 +52,5 @@ def replay(
             for table, _ in inputs:
                 delivery = outbox / f"{table.name}/turn={turn}"
                 if delivery.exists():
-                    delivery.move_to(inbox / f"{table.name}/{turn}")
+                    delivery.move_to(feeds / f"{table.name}/{uuid.uuid4().hex}")
             writer.trigger(availableNow=True).start().awaitTermination()

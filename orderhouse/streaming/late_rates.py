@@ -4,6 +4,8 @@ A stream-stream join cannot do this: it needs a time limit on waiting, and canno
 conversion when its rate is corrected.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -41,38 +43,45 @@ WAITING_ORDERS = Table(
 
 
 def keep_waiting_orders(
-    warehouse: Warehouse, raw_orders: DataFrame, late_rates: DataFrame, raw_rates: DataFrame
+    warehouse: Warehouse,
+    raw_orders: DataFrame,
+    late_rates: DataFrame,
+    raw_rates: DataFrame,
+    *,
+    date_formats: Sequence[str] = (),
 ) -> DataStreamWriter:
     """Hold orders that the static rates cannot convert, and convert them at the newest late rate.
 
     Both streams feed one query, so that a single checkpoint covers orders and rates.
     """
-    waiting = _lacking_rate(raw_orders, raw_rates)
-    rates = usable_rates(late_rates).select(*RATE_COLUMNS, ROW_NO)
+    waiting = _lacking_rate(raw_orders, raw_rates, date_formats)
+    rates = usable_rates(late_rates, date_formats).select(*RATE_COLUMNS, ROW_NO)
     events = waiting.unionByName(rates, allowMissingColumns=True)
 
     def step(draft: Draft, increment: DataFrame, store: Store) -> None:
         increment, is_rate = store(increment), F.col("rate").isNotNull()
         latest = latest_per_key(increment.where(is_rate).select(rates.columns), RATE_KEY, [ROW_NO])
-        draft.upsert(RECEIVED_RATES, newer_than_stored(draft, RECEIVED_RATES, latest, [ROW_NO]))
+        newer = store(newer_than_stored(draft, RECEIVED_RATES, latest, ROW_NO))
+        draft.upsert(RECEIVED_RATES, newer)
 
-        affected = draft.read(WAITING_ORDERS, matching=latest.select(*RATE_KEY).toDF(*_NEEDED_RATE))
+        affected = draft.read(WAITING_ORDERS, matching=newer.select(*RATE_KEY).toDF(*_NEEDED_RATE))
         arrived = increment.where(~is_rate).select(waiting.columns)
-        orders = arrived.unionByName(affected.select(waiting.columns)).distinct()
-        matched = join_rate(orders, draft.read(RECEIVED_RATES), *_NEEDED_RATE, "late_rate")
+        orders = store(arrived.unionByName(affected.select(waiting.columns)).distinct())
+        days = orders.select("order_date").distinct().toDF("rate_date")
+        matched = join_rate(orders, draft.read(RECEIVED_RATES, days), *_NEEDED_RATE, "late_rate")
         usd_amount = to_usd(F.col("total_amount"), F.col("late_rate"))
-        draft.upsert(WAITING_ORDERS, matched.withColumn("usd_amount", usd_amount))
+        draft.upsert(WAITING_ORDERS, store(matched.withColumn("usd_amount", usd_amount)))
 
     return warehouse_sink(events, warehouse, "late_rates", step)
 
 
-def _lacking_rate(raw_orders: DataFrame, raw_rates: DataFrame) -> DataFrame:
+def _lacking_rate(raw_orders: DataFrame, raw_rates: DataFrame, formats: Sequence[str]) -> DataFrame:
     typed = raw_orders.select(
         ROW_NO,
-        instant_day(F.col("order_date")).alias("order_date"),
+        instant_day(F.col("order_date"), formats).alias("order_date"),
         currency_code(F.col("currency")).alias("currency"),
         positive_number(F.col("total_amount")).alias("total_amount"),
     )
     foreign = complete_rows(typed.where(F.col("currency") != BASE_CURRENCY), typed.columns)
-    listed = usable_rates(raw_rates).select(*RATE_KEY).distinct().toDF(*_NEEDED_RATE)
+    listed = usable_rates(raw_rates, formats).select(*RATE_KEY).distinct().toDF(*_NEEDED_RATE)
     return without_match(foreign, materialize(listed), _NEEDED_RATE)

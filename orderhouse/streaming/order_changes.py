@@ -1,7 +1,5 @@
 """The fact, and the lifetime values that follow from it, from a stream of staged orders."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,32 +7,35 @@ from pyspark.sql.streaming import DataStreamWriter
 from orderhouse.cleaning.orders import REASON
 from orderhouse.concurrency import concurrently
 from orderhouse.errors import NullValueError
+from orderhouse.operators.joins import without_match
 from orderhouse.operators.nulls import all_present
 from orderhouse.reports.refresh import STORED_VALUES, refreshed_values, store_report
-from orderhouse.schemas import DELIVERY_ORDER, FCT_ORDERS, ROW_NO, STAGED_ORDERS
+from orderhouse.schemas import DELIVERY_ORDER, FCT_ORDERS, ROW_NO, Table
 from orderhouse.scratch import Store
-from orderhouse.streaming.sink import newer_than_stored, warehouse_sink
+from orderhouse.streaming.sink import micro_batch_run_id, newer_than_stored, warehouse_sink
+from orderhouse.warehouse.quarantine import append_rejects
 from orderhouse.warehouse.staged import final_versions
 from orderhouse.warehouse.store import Draft, Warehouse
 
-# Both are null for an order that no streamed row has touched.
-VERSIONED_ORDERS = FCT_ORDERS.with_columns(batch_no="int", row_no="bigint")
-# Keyed by row, so that a row sent twice is set aside once.
-STAGED_QUARANTINE = replace(
-    STAGED_ORDERS.with_columns(rejection_reason="string"), name="staged_quarantine", key=(ROW_NO,)
+STAGED_ORDER_RECORD = "staged_order"
+# The last delivery applied to each order. It lies apart from the fact, so that whatever another job
+# writes there, a resent row is still known for what it is.
+ORDER_VERSIONS = Table(
+    "order_versions",
+    {"order_id": "bigint", "batch_no": "int", ROW_NO: "bigint"},
+    key=FCT_ORDERS.key,
 )
+SET_ASIDE_ROWS = Table("set_aside_rows", {ROW_NO: "bigint"}, key=(ROW_NO,))
 
 
 def keep_fact(warehouse: Warehouse, staged_orders: DataFrame) -> DataStreamWriter:
-    """Upsert each order's last delivered version. Incomplete rows go to ``staged_quarantine``."""
+    """Upsert each order's last delivered version. An incomplete row is quarantined, once."""
 
     def step(draft: Draft, increment: DataFrame, store: Store) -> None:
-        incomplete = increment.where(~all_present(FCT_ORDERS.not_null)).distinct()
-        set_aside = incomplete.withColumn(REASON, F.lit(NullValueError.kind))
         concurrently(
             draft.spark,
-            lambda: draft.upsert(VERSIONED_ORDERS, _winners(draft, increment, store)),
-            lambda: draft.upsert(STAGED_QUARANTINE, set_aside),
+            lambda: _apply(draft, _winners(draft, increment, store)),
+            lambda: _set_aside(draft, increment, store),
         )
 
     return warehouse_sink(staged_orders, warehouse, "order_changes", step)
@@ -50,17 +51,33 @@ def keep_lifetime_values(warehouse: Warehouse, staged_orders: DataFrame) -> Data
         store_report(warehouse)
 
     def step(draft: Draft, increment: DataFrame, store: Store) -> None:
-        winners = store(_winners(draft, increment, store))
-        values = refreshed_values(draft, winners).select(*STORED_VALUES.columns)
-        concurrently(
-            draft.spark,
-            lambda: draft.upsert(STORED_VALUES, values),
-            lambda: draft.upsert(VERSIONED_ORDERS, winners),
-        )
+        winners, before = _winners(draft, increment, store), warehouse.snapshot()
+
+        def refresh() -> None:
+            values = refreshed_values(before, winners, store)
+            draft.upsert(STORED_VALUES, STORED_VALUES.known_columns(values))
+
+        concurrently(draft.spark, refresh, lambda: _apply(draft, winners))
 
     return warehouse_sink(staged_orders, warehouse, "lifetime_values", step)
 
 
 def _winners(draft: Draft, increment: DataFrame, store: Store) -> DataFrame:
     latest = store(final_versions(increment, FCT_ORDERS))
-    return newer_than_stored(draft, VERSIONED_ORDERS, latest, DELIVERY_ORDER)
+    return store(newer_than_stored(draft, ORDER_VERSIONS, latest, *DELIVERY_ORDER))
+
+
+def _apply(draft: Draft, winners: DataFrame) -> None:
+    concurrently(
+        draft.spark,
+        lambda: draft.upsert(FCT_ORDERS, FCT_ORDERS.known_columns(winners)),
+        lambda: draft.upsert(ORDER_VERSIONS, ORDER_VERSIONS.known_columns(winners)),
+    )
+
+
+def _set_aside(draft: Draft, increment: DataFrame, store: Store) -> None:
+    incomplete = store(increment.where(~all_present(FCT_ORDERS.not_null)).distinct())
+    known = draft.read(SET_ASIDE_ROWS, matching=incomplete.select(ROW_NO))
+    new = without_match(incomplete, known, [ROW_NO]).withColumn(REASON, F.lit(NullValueError.kind))
+    if append_rejects(draft, new, micro_batch_run_id(), STAGED_ORDER_RECORD):
+        draft.upsert(SET_ASIDE_ROWS, incomplete.select(ROW_NO))

@@ -1,80 +1,109 @@
 """The order rules on a stream, with the same outcome as one run over all of its rows."""
 
-import uuid
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderhouse.cleaning.customers import customer_ids
-from orderhouse.cleaning.orders import REASON, ClassifiedOrders, classify_orders
+from orderhouse.cleaning.orders import DUPLICATE_ORDER_ID, REASON, classify_orders
 from orderhouse.cleaning.rates import rate_lookup
 from orderhouse.concurrency import concurrently
 from orderhouse.functions.parsing import exact_id
-from orderhouse.operators.routing import Route
-from orderhouse.schemas import FCT_ORDERS, QUARANTINE, RAW_ORDERS, ROW_NO
+from orderhouse.operators.keys import repeated_keys
+from orderhouse.schemas import FCT_ORDERS, QUARANTINE, RAW_ORDERS, ROW_NO, Table
 from orderhouse.scratch import Store, materialize
-from orderhouse.streaming.sink import warehouse_sink
-from orderhouse.warehouse.quarantine import quarantine_values
-from orderhouse.warehouse.store import DELETED, Draft, Warehouse
+from orderhouse.streaming.sink import micro_batch_run_id, warehouse_sink
+from orderhouse.warehouse.quarantine import ORDER_RECORD, append_rejects, entry_values
+from orderhouse.warehouse.store import Draft, Snapshot, Warehouse
 
-STREAMED_FACT = FCT_ORDERS.with_columns(row_no="bigint")
-# Keyed, because a row's reason changes when its order id turns up again.
-STREAMED_QUARANTINE = replace(QUARANTINE.with_columns(row_no="bigint"), key=(ROW_NO,))
-# Every raw row so far: an order that leaves the fact needs its raw text for the quarantine.
-RECEIVED_ORDERS = replace(RAW_ORDERS.with_columns(parsed_id="bigint"), name="received_orders")
+_ID = "parsed_id"
+# One row for each order id that the stream has seen. Until the id is ``repeated`` it also holds the
+# id's only row, which would then need quarantining, and the run that has quarantined it, if any.
+RECEIVED_ORDERS = Table(
+    "received_orders",
+    {_ID: "bigint", "repeated": "boolean", "run_id": "string"} | RAW_ORDERS.columns,
+    key=(_ID,),
+)
 
 
 def keep_fact_and_quarantine(
-    warehouse: Warehouse, raw_orders: DataFrame, raw_customers: DataFrame, raw_rates: DataFrame
+    warehouse: Warehouse,
+    raw_orders: DataFrame,
+    raw_customers: DataFrame,
+    raw_rates: DataFrame,
+    *,
+    date_formats: Sequence[str] = (),
 ) -> DataStreamWriter:
     """Sort streamed raw orders into fact and quarantine, against static customers and rates.
 
-    An earlier row whose id comes again is classified anew with the increment. It comes out as a
-    duplicate, and so leaves the fact. Duplicate rates raise before anything starts.
+    When an id comes again, its earlier row becomes a duplicate too: it leaves the fact, or its
+    reason in the quarantine changes. Payloads include ``row_no``. Duplicate rates raise before
+    anything starts.
     """
     rates, customers = concurrently(
         warehouse.spark,
-        lambda: rate_lookup(raw_rates),
-        lambda: materialize(customer_ids(raw_customers)),
+        lambda: rate_lookup(raw_rates, date_formats),
+        lambda: materialize(customer_ids(raw_customers, date_formats)),
     )
 
     def step(draft: Draft, increment: DataFrame, store: Store) -> None:
-        published = warehouse.snapshot()
+        run_id = micro_batch_run_id()
+        arrived = increment.withColumn(_ID, exact_id(F.col("order_id")))
+        ids = store(arrived.select(_ID)).dropna()
+        earlier = store(draft.read(RECEIVED_ORDERS, matching=ids.distinct()))
+        repeated = store(repeated_keys(ids.union(earlier.select(_ID)), [_ID]).select(_ID))
+        orders = classify_orders(
+            arrived, rates, customers, repeated.toDF("order_id"), date_formats=date_formats
+        ).stored(store)
+
+        revoked = earlier.where("NOT repeated").withColumn(REASON, F.lit(DUPLICATE_ORDER_ID))
+        unloaded = revoked.where(F.col("run_id").isNull())
+        is_rejected = F.col(REASON).isNotNull()
+
+        def keep_fact() -> None:
+            removed = unloaded.select(F.col(_ID).alias("order_id"))
+            draft.upsert(FCT_ORDERS, FCT_ORDERS.known_columns(orders.valid()), removed)
+
+        def keep_quarantine() -> None:
+            _change_reasons(draft, revoked.where(F.col("run_id").isNotNull()), store)
+            rejected = orders.labelled().where(is_rejected).drop(_ID)
+            append_rejects(draft, rejected.union(unloaded.select(rejected.columns)), run_id)
+
+        def remember() -> None:
+            singles = orders.labelled().where(~F.col(REASON).eqNullSafe(DUPLICATE_ORDER_ID))
+            state = {"repeated": F.lit(False), "run_id": F.when(is_rejected, run_id)}
+            seen = singles.dropna(subset=_ID).withColumns(state).drop(REASON)
+            repeats = repeated.withColumn("repeated", F.lit(True))
+            draft.upsert(RECEIVED_ORDERS, seen.unionByName(repeats, allowMissingColumns=True))
+
+        concurrently(draft.spark, keep_fact, keep_quarantine, remember)
 
-        def earlier_rows(ids: DataFrame) -> DataFrame:
-            rows = published.read(RECEIVED_ORDERS, matching=ids.select("parsed_id"))
-            return rows.withColumn("earlier", F.lit(True))
+    return warehouse_sink(raw_orders, warehouse, "raw_orders", step)
 
-        parsed = increment.withColumn("parsed_id", exact_id(F.col("order_id")))
-        arrived = draft.append(RECEIVED_ORDERS, parsed).withColumn("earlier", F.lit(False))
-        same_ids = earlier_rows(arrived.select("parsed_id").distinct())
-        clashes = store(_clashes(arrived.unionByName(same_ids)))
-        # Rows of an id that had already come twice are duplicates, and need no second look.
-        revoked = earlier_rows(clashes.where("earlier_rows = 1"))
 
-        repeated_ids = clashes.select(F.col("parsed_id").alias("order_id"))
-        orders = classify_orders(arrived.unionByName(revoked), rates, customers, repeated_ids)
-        draft.distribute(orders.rows, _routes(orders))
+def streamed_facts(snapshot: Snapshot) -> DataFrame:
+    """The facts that the stream has loaded, each with the ``row_no`` that it came from."""
+    loaded = snapshot.read(RECEIVED_ORDERS).where("NOT repeated AND run_id IS NULL")
+    positions = loaded.select(F.col(_ID).alias("order_id"), ROW_NO)
+    return snapshot.read(FCT_ORDERS).join(positions, "order_id")
 
-    return warehouse_sink(raw_orders, warehouse, "raw_orders", step)
 
+def streamed_rejects(quarantine: DataFrame) -> DataFrame:
+    """The quarantine rows that the stream has written, each with the ``row_no`` of its payload."""
+    row_no = F.get_json_object("record_json", f"$.{ROW_NO}").try_cast("bigint")
+    orders = quarantine.where(F.col("record_type") == ORDER_RECORD)
+    return orders.withColumn(ROW_NO, row_no).dropna(subset=ROW_NO)
 
-def _clashes(received: DataFrame) -> DataFrame:
-    """The ids that have several rows, with the number of those from earlier increments."""
-    per_id = received.groupBy("parsed_id").agg(
-        F.count("parsed_id").alias("all_rows"), F.count_if("earlier").alias("earlier_rows")
-    )
-    return per_id.where(F.col("all_rows") > 1)
-
-
-def _routes(orders: ClassifiedOrders) -> list[Route]:
-    is_valid, is_revoked, row_no = F.col(REASON).isNull(), F.col("earlier"), F.col(ROW_NO)
-    fact = {n: value for n, value in orders.fact_values().items() if n in FCT_ORDERS.columns}
-    run_id = f"stream-{uuid.uuid4()}"
-    reject = quarantine_values(RAW_ORDERS.text_columns(orders.rows), run_id, row_no)
-    return [
-        Route(STREAMED_FACT, is_valid | is_revoked, fact | {ROW_NO: row_no, DELETED: is_revoked}),
-        Route(STREAMED_QUARANTINE, ~is_valid, reject | {ROW_NO: row_no}),
-    ]
+
+def _change_reasons(draft: Draft, revoked: DataFrame, store: Store) -> None:
+    """Give rows that earlier micro-batches quarantined their new reason, under the same ids."""
+    if revoked.isEmpty():
+        return
+    entries = streamed_rejects(draft.read(QUARANTINE, matching=revoked.select("run_id").distinct()))
+    kept = entries.select("run_id", ROW_NO, "quarantine_id", "created_at")
+    values = entry_values(list(RAW_ORDERS.columns), F.col("run_id"))
+    del values["created_at"]
+    changed = revoked.join(kept, ["run_id", ROW_NO]).withColumns(values)
+    draft.upsert(QUARANTINE, store(QUARANTINE.known_columns(changed)))

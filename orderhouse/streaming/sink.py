@@ -1,6 +1,7 @@
 """Exactly-once delivery of micro-batches to a warehouse."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,12 +42,15 @@ def warehouse_sink(
     return stream.writeStream.option("checkpointLocation", checkpoint.uri).foreachBatch(deliver)
 
 
+def micro_batch_run_id() -> str:
+    """The run under which a micro-batch quarantines its rejects."""
+    return f"stream-{uuid.uuid4()}"
+
+
 def newer_than_stored(
-    snapshot: Snapshot, table: Table, incoming: DataFrame, version: Sequence[str]
+    snapshot: Snapshot, table: Table, incoming: DataFrame, *version: str
 ) -> DataFrame:
-    """The incoming rows, one per key, that outrank their stored row on the version columns."""
-    if not snapshot.folders(table):
-        return incoming
+    """The stored incoming rows, one per key, that outrank the table's on the version columns."""
     stored = snapshot.read(table, matching=incoming.select(*table.key))
     versions = stored.select(*table.key, F.struct(*version).alias("_stored"))
     return (

@@ -23,11 +23,19 @@ def check_delivery(customers: DataFrame, orders: DataFrame, *stored_customers: D
     concurrently(
         orders.sparkSession,
         partial(_check_customers_exist, orders, customers, *stored_customers),
-        partial(_check_not_null, customers, DIM_CUSTOMERS),
-        partial(_check_not_null, orders, FCT_ORDERS),
+        partial(check_not_null, customers, DIM_CUSTOMERS),
+        partial(check_not_null, orders, FCT_ORDERS),
     )
 
 
+def check_not_null(rows: DataFrame, table: Table) -> None:
+    """The filter reaches Parquet's statistics, so sound files are passed without being read."""
+    counts = (F.count_if(F.isnull(name)).alias(name) for name in table.not_null)
+    per_column = rows.where(~all_present(table.not_null)).agg(*counts).first().asDict()
+    if nulls := {name: count for name, count in per_column.items() if count}:
+        raise NullValueError(table.name, nulls)
+
+
 def check_unique_keys(rows: DataFrame, table: Table) -> None:
     if repeated := repeated_keys(rows, table.key).orderBy(*table.key).take(_KEYS_NAMED):
         raise RepeatedKeyError(table.name, (row[0] for row in repeated))
@@ -49,11 +57,3 @@ def unknown_customers(orders: DataFrame, *known: DataFrame) -> DataFrame:
 def _check_customers_exist(orders: DataFrame, *known: DataFrame) -> None:
     if missing := unknown_customers(orders, *known).orderBy("customer_id").take(_KEYS_NAMED):
         raise MissingCustomersError(row["customer_id"] for row in missing)
-
-
-def _check_not_null(rows: DataFrame, table: Table) -> None:
-    """The filter reaches Parquet's statistics, so sound files are passed without being read."""
-    counts = (F.count_if(F.isnull(name)).alias(name) for name in table.not_null)
-    per_column = rows.where(~all_present(table.not_null)).agg(*counts).first().asDict()
-    if nulls := {name: count for name, count in per_column.items() if count}:
-        raise NullValueError(table.name, nulls)

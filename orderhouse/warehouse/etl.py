@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.cleaning.customers import clean_customers
@@ -15,14 +15,14 @@ from orderhouse.cleaning.orders import (
 )
 from orderhouse.cleaning.rates import rate_lookup
 from orderhouse.concurrency import concurrently
-from orderhouse.operators.routing import Route
-from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE
+from orderhouse.operators.routing import Route, write_routes
+from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, Table
 from orderhouse.scratch import Scratch
 from orderhouse.sources.extract import extract
 from orderhouse.sources.files import spread
 from orderhouse.sources.raw import Sources
-from orderhouse.warehouse.constraints import check_delivery
-from orderhouse.warehouse.quarantine import next_quarantine_ids, quarantine_values
+from orderhouse.warehouse.constraints import check_not_null
+from orderhouse.warehouse.quarantine import append_entries, entry_values
 from orderhouse.warehouse.runs import Run, WriteListener, carry_on, logged_run
 from orderhouse.warehouse.store import Warehouse
 
@@ -34,15 +34,15 @@ def run_etl(
     *,
     run_id: str | None = None,
     date_formats: Sequence[str] = (),
-    jdbc_options: Mapping[str, str] | None = None,
+    jdbc_options: Mapping | None = None,
     on_written: WriteListener = carry_on,
 ) -> Run:
     """Load a source snapshot into the warehouse at a location, which may be new.
 
-    Clean customers and valid orders are upserted by key, so a replay changes neither table.
-    Rejected orders are appended to the quarantine. What was written is then audited, and
-    published together with the run's log row. A failure at any stage leaves only a ``failed``
-    log row, and is raised again.
+    Clean customers and valid orders are upserted by key, so a replay rewrites neither table.
+    Rejected orders, among them all that lack a customer, are appended to the quarantine. The
+    tables are published together with the run's log row. A failure at any stage leaves only a
+    ``failed`` log row, and is raised again.
 
     ``source`` is a location that ``extract`` understands, or the three raw tables themselves.
     """
@@ -54,38 +54,48 @@ def run_etl(
             counts = concurrently(spark, source.customers.count, source.orders.count)
             run.source_customers, run.source_orders = counts
 
-        rates, _ = concurrently(
-            spark, lambda: rate_lookup(source.rates, date_formats), count_sources
-        )
-        customers, repeated_ids = concurrently(
+        rates, customers, repeated_ids, _ = concurrently(
             spark,
-            lambda: draft.upsert(DIM_CUSTOMERS, clean_customers(source.customers, date_formats)),
+            lambda: rate_lookup(source.rates, date_formats),
+            lambda: scratch.store(clean_customers(source.customers, date_formats)),
             lambda: scratch.store(repeated_order_ids(source.orders)),
+            count_sources,
         )
-        on_written(DIM_CUSTOMERS)
 
-        orders = classify_orders(
-            spread(source.orders), rates, customers, repeated_ids, date_formats=date_formats
-        )
-        routes = order_routes(orders, run.run_id, next_quarantine_ids(draft))
-        facts, rejects = draft.distribute(orders.rows, routes)
-        on_written(FCT_ORDERS)
+        def write(table: Table, rows: DataFrame) -> int:
+            *_, count = concurrently(
+                spark,
+                lambda: check_not_null(rows, table),
+                lambda: draft.upsert(table, rows),
+                rows.count,
+            )
+            on_written(table)
+            return count
 
-        run.customers_upserted, run.orders_upserted, reasons, _ = concurrently(
-            spark,
-            customers.count,
-            facts.count,
-            lambda: report_rejections(rejects),
-            lambda: check_delivery(customers, facts),
+        def load_orders() -> list:
+            orders = classify_orders(
+                spread(source.orders), rates, customers, repeated_ids, date_formats=date_formats
+            )
+            routes = order_routes(orders, run.run_id)
+            facts, rejects = write_routes(orders.rows, routes, (scratch / "orders").uri).values()
+            return concurrently(
+                spark,
+                lambda: write(FCT_ORDERS, facts),
+                lambda: append_entries(draft, rejects),
+                lambda: report_rejections(rejects),
+            )
+
+        run.customers_upserted, (run.orders_upserted, run.rejected_orders, _) = concurrently(
+            spark, lambda: write(DIM_CUSTOMERS, customers), load_orders
         )
-        run.rejected_orders = sum(reasons.values())
     return run
 
 
-def order_routes(orders: ClassifiedOrders, run_id: str, quarantine_id: Column) -> list[Route]:
-    """Valid orders go to the fact and the others to the quarantine, in one pass over the source."""
+def order_routes(orders: ClassifiedOrders, run_id: str) -> dict[str, Route]:
+    """Valid orders become facts and the others quarantine entries, in one pass over the source."""
     is_valid = F.col(REASON).isNull()
-    return [
-        Route(FCT_ORDERS, is_valid, orders.fact_values()),
-        Route(QUARANTINE, ~is_valid, quarantine_values(orders.raw_columns, run_id, quarantine_id)),
-    ]
+    FCT_ORDERS.check_fit(list(orders.fact_values()))
+    return {
+        "facts": Route(is_valid, orders.fact_values()),
+        "rejects": Route(~is_valid, entry_values(orders.raw_columns, run_id)),
+    }

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from orderhouse.concurrency import concurrently
 from orderhouse.functions.parsing import exact_id
 from orderhouse.operators.keys import latest_per_key
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, Table
+from orderhouse.scratch import Scratch
 from orderhouse.warehouse.constraints import check_delivery, check_unique_keys
 from orderhouse.warehouse.quarantine import append_rejects
 from orderhouse.warehouse.runs import Run, WriteListener, carry_on, logged_run
@@ -22,13 +24,15 @@ class Batch:
     """Typed rows for the dimension and the fact, and raw rejects with their reason.
 
     ``sequence`` names extra columns that say which of a key's rows is the last, and so wins.
-    Without it a repeated key is refused.
+    Without it a repeated key is refused. ``source_counts`` are the raw customers and orders that
+    the batch was prepared from; by default the log shows the batch's own rows in their place.
     """
 
     customers: DataFrame
     orders: DataFrame
     rejected: DataFrame | None = None
     sequence: Sequence[str] = ()
+    source_counts: tuple[int, int] | None = None
 
 
 def load(
@@ -36,39 +40,39 @@ def load(
     batch: Batch,
     run_id: str | None = None,
     on_written: WriteListener = carry_on,
+    started_at: datetime | None = None,
 ) -> Run:
     """Upsert a batch and quarantine its rejects as one logged run, all or nothing.
 
-    Every incoming row is counted and checked, even one that a later row replaces.
+    Every incoming row is counted and checked, even one that a later row replaces. ``started_at``
+    lets the log include the time that it took to prepare the batch.
     """
-    with logged_run(warehouse, run_id) as (draft, run):
+    spark = warehouse.spark
+    with Scratch(spark) as scratch, logged_run(warehouse, run_id, started_at) as (draft, run):
         customers, orders = _typed(batch.customers, DIM_CUSTOMERS), _typed(batch.orders, FCT_ORDERS)
 
         def count() -> None:
             rejects = (lambda: 0) if batch.rejected is None else batch.rejected.count
-            counts = concurrently(draft.spark, customers.count, orders.count, rejects)
+            counts = concurrently(spark, customers.count, orders.count, rejects)
             run.customers_upserted, run.orders_upserted, run.rejected_orders = counts
-            run.source_customers, run.source_orders = counts[0], counts[1] + counts[2]
+            own_counts = counts[0], counts[1] + counts[2]
+            run.source_customers, run.source_orders = batch.source_counts or own_counts
+
+        def check() -> None:
+            check_delivery(customers, orders, draft.read(DIM_CUSTOMERS))
+            if not batch.sequence:
+                check_unique_keys(customers, DIM_CUSTOMERS)
+                check_unique_keys(orders, FCT_ORDERS)
 
         def write(table: Table, rows: DataFrame) -> None:
             if batch.sequence:
                 rows = latest_per_key(rows, table.key, batch.sequence).drop(*batch.sequence)
-            draft.upsert(table, rows)
+            draft.upsert(table, scratch.store(rows))
             on_written(table)
 
-        def check(stored_customers: DataFrame) -> None:
-            check_delivery(customers, orders, stored_customers)
-            if not batch.sequence:
-                check_unique_keys(customers, DIM_CUSTOMERS)
-                check_unique_keys(orders, FCT_ORDERS)
-
-        # Nothing shows before the run is published, so the writes need not wait for the checks.
+        concurrently(spark, count, check)
         concurrently(
-            draft.spark,
-            count,
-            partial(write, DIM_CUSTOMERS, customers),
-            partial(write, FCT_ORDERS, orders),
-            partial(check, draft.read(DIM_CUSTOMERS)),
+            spark, partial(write, DIM_CUSTOMERS, customers), partial(write, FCT_ORDERS, orders)
         )
         if run.rejected_orders:
             append_rejects(draft, batch.rejected, run.run_id)

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from orderhouse.cleaning.orders import REASON
 from orderhouse.functions.parsing import exact_id
 from orderhouse.operators.nulls import complete_rows
+from orderhouse.operators.running import numbered
 from orderhouse.schemas import QUARANTINE, RAW_ORDERS, ROW_NO
+from orderhouse.scratch import Scratch
 from orderhouse.warehouse.runs import now
-from orderhouse.warehouse.store import Draft, Snapshot
+from orderhouse.warehouse.store import Draft
 
 ORDER_RECORD = "order"
+_ID = "quarantine_id"
 
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
@@ -23,15 +26,14 @@ _UP_TO_NAN = rf'\G((?:[^"N]++|{_JSON_STRING})*+)NaN'
 _UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_JSON_STRING})*+)({_JSON_NUMBER}){_VALUE_END}'
 
 
-def quarantine_values(
-    raw_columns: Sequence[str], run_id: str, quarantine_id: Column
+def entry_values(
+    raw_columns: Sequence[str], run_id: str | Column, record_type: str = ORDER_RECORD
 ) -> dict[str, Column]:
-    """A rejected row's quarantine columns. The payload has its reason and all raw values."""
+    """A rejected row's quarantine columns but the id. The payload has its reason and raw values."""
     payload = F.struct(*(f"`{name}`" for name in raw_columns), REASON)
     return {
-        "quarantine_id": quarantine_id,
         "run_id": F.lit(run_id),
-        "record_type": F.lit(ORDER_RECORD),
+        "record_type": F.lit(record_type),
         "record_key": F.col("order_id").cast("string"),
         REASON: F.col(REASON),
         "record_json": F.to_json(payload, {"ignoreNullFields": "false"}),
@@ -39,19 +41,30 @@ def quarantine_values(
     }
 
 
-def next_quarantine_ids(snapshot: Snapshot) -> Column:
-    """Ids above the highest stored one. They have gaps, as each task numbers its own rows."""
-    highest = None
-    if snapshot.folders(QUARANTINE):
-        highest = snapshot.read(QUARANTINE).agg(F.max("quarantine_id")).first()[0]
-    return F.monotonically_increasing_id() + ((highest or 0) + 1)
+def append_rejects(
+    draft: Draft, rejected: DataFrame, run_id: str, record_type: str = ORDER_RECORD
+) -> int:
+    """Add one quarantine row for each rejected row, and return their number."""
+    raw_columns = [name for name in rejected.columns if name != REASON]
+    values = entry_values(raw_columns, run_id, record_type)
+    with Scratch(draft.spark) as scratch:
+        return append_entries(draft, scratch.store(rejected.withColumns(values).select(*values)))
 
 
-def append_rejects(draft: Draft, rejected: DataFrame, run_id: str) -> DataFrame:
-    """Add one quarantine row for each rejected row, and return the new rows as written."""
-    raw_columns = [name for name in rejected.columns if name != REASON]
-    values = quarantine_values(raw_columns, run_id, next_quarantine_ids(draft))
-    return draft.append(QUARANTINE, rejected.withColumns(values).select(*values))
+def append_entries(draft: Draft, entries: DataFrame) -> int:
+    """Add stored rows of ``entry_values`` under the next unused ids, and return their number."""
+    rows, count = numbered(entries, _ID, first=last_quarantine_id(draft) + 1)
+    if count:
+        draft.append(QUARANTINE, rows)
+        draft.progress[_ID] += count
+    return count
+
+
+def last_quarantine_id(draft: Draft) -> int:
+    """The highest id given out so far. Only an adopted quarantine has to be read for it, once."""
+    if _ID not in draft.progress and draft.folders(QUARANTINE):
+        draft.progress[_ID] = draft.read(QUARANTINE).agg(F.max(_ID)).first()[0] or 0
+    return draft.progress.setdefault(_ID, 0)
 
 
 def quarantined_orders(quarantine: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Corrections to the stored fact once late rates or customers have arrived."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,21 +18,28 @@ from orderhouse.warehouse.runs import logged_run
 from orderhouse.warehouse.store import Warehouse
 
 
-def replay_quarantine(warehouse: Warehouse, rates: DataFrame) -> DataFrame:
+def replay_quarantine(
+    warehouse: Warehouse, rates: DataFrame, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Load the quarantined orders that now pass the rules, as a logged run, and return them.
 
-    The quarantine stays as it is: it is a history.
+    The quarantine stays as it is: it is a history. Its payloads are raw, so ``date_formats`` must
+    be those of the runs that wrote them.
     """
     with logged_run(warehouse) as (draft, run):
         tables = map(draft.read, (QUARANTINE, FCT_ORDERS, DIM_CUSTOMERS))
-        recovered = materialize(recoverable_orders(*tables, rates))
+        recovered = materialize(recoverable_orders(*tables, rates, date_formats))
         draft.upsert(FCT_ORDERS, recovered)
         run.source_orders = run.orders_upserted = recovered.count()
     return recovered
 
 
 def recoverable_orders(
-    quarantine: DataFrame, fact: DataFrame, dimension: DataFrame, rates: DataFrame
+    quarantine: DataFrame,
+    fact: DataFrame,
+    dimension: DataFrame,
+    rates: DataFrame,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Never-loaded orders whose newest payload is valid with today's customers and rates.
 
@@ -44,7 +53,7 @@ def recoverable_orders(
     )
     raw = payloads.withColumn("order_id", F.col("_key")).drop("_key", "_end")
     no_repeats = fact.where(F.lit(False))
-    return classify_orders(raw, rates, dimension, no_repeats).valid()
+    return classify_orders(raw, rates, dimension, no_repeats, date_formats=date_formats).valid()
 
 
 def restate_amounts(warehouse: Warehouse, corrected_rates: DataFrame) -> DataFrame:

@@ -59,7 +59,9 @@ class Run:
 
 
 @contextmanager
-def logged_run(warehouse: Warehouse, run_id: str | None = None) -> Iterator[tuple[Draft, Run]]:
+def logged_run(
+    warehouse: Warehouse, run_id: str | None = None, started_at: datetime | None = None
+) -> Iterator[tuple[Draft, Run]]:
     """Publish the block's changes together with a ``success`` row.
 
     If the block raises, only a ``failed`` row is published and the error is passed on. A run id
@@ -68,7 +70,7 @@ def logged_run(warehouse: Warehouse, run_id: str | None = None) -> Iterator[tupl
     draft = warehouse.draft()
     if run_id and not draft.read(RUN_LOG).where(F.col("run_id") == run_id).isEmpty():
         raise ValueError(f"Run id {run_id!r} has been used before")
-    run = Run(run_id or str(uuid.uuid4()))
+    run = Run(run_id or str(uuid.uuid4()), started_at or now())
     log.info("Run %s started", run.run_id)
     try:
         yield draft, run
@@ -95,8 +97,7 @@ def _describe(error: Exception) -> str:
 
 def _publish(draft: Draft, run: Run, status: str) -> None:
     for table in WAREHOUSE_TABLES:
-        if not draft.has(table):
-            draft.create(table)
+        draft.create(table)
     run.status, run.finished_at = status, now()
     values = [F.lit(value).alias(name) for name, value in asdict(run).items()]
     draft.append(RUN_LOG, draft.spark.range(1, numPartitions=1).select(values))

@@ -78,7 +78,7 @@ def final_versions(staged: DataFrame, table: Table) -> DataFrame:
 
 
 def merge_delivery(warehouse: Warehouse, table: Table, staged: DataFrame) -> None:
-    """Upsert all batches at once, skipping incomplete rows, and store the table as one folder.
+    """Upsert all batches at once, skipping incomplete rows, and write the whole table anew.
 
     This suits a delivery that is a fair share of the table. Customers are not checked.
     """

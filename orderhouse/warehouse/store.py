@@ -1,47 +1,43 @@
 """A folder of Parquet tables that change together or not at all.
 
-Files are never changed. A job writes its rows to new folders, and then publishes one small JSON
-file that lists the folders of every table. Readers go by the newest such file, so they see all of
-a job's output or none of it::
+A job writes the partitions that it changes to new folders, and then publishes one small pointer
+file that names the current folders of every table. Readers go by the newest pointer, so they see
+all of a job's output or none of it. Each table is a plain scan of its folders::
 
-    <warehouse>/fct_orders/<version>-<random>/part-*.parquet
-    <warehouse>/_versions/<version>.json
-
-An upsert writes only the incoming rows, and for each key the newest folder counts. So a small
-batch costs little however large the table is. Folders are merged once they pile up.
+    <warehouse>/fct_orders/<write>/key_partition=<n>/part-*.parquet
+    <warehouse>/_published/<number>.json
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.errors import ConcurrentWriteError
-from orderhouse.filesystem import Location, TemporaryFolder
-from orderhouse.operators.joins import in_range_of, lookup, union_all, without_match
-from orderhouse.operators.keys import latest_per_key, upsert
-from orderhouse.operators.routing import ROUTE, Route, routed
+from orderhouse.filesystem import Location
+from orderhouse.operators.joins import lookup, without_match
+from orderhouse.operators.keys import upsert
 from orderhouse.schemas import Table
 from orderhouse.scratch import scratch_path
+from orderhouse.warehouse.partitioning import Partitioning
 
-# A written row in which this column is true removes its key from the table.
-DELETED = "_deleted"
-MAX_FOLDERS = 16
-# A smaller table is read sooner than the range of the wanted keys is found.
-MIN_BYTES_TO_PRUNE = 256 * 2**20
-# Changes that are this many times as large as the rows they apply to are merged at once.
-_MAX_CHANGE_RATIO = 2.5
+PARTITION = "key_partition"
 
 
 class Warehouse:
-    """The tables at one location. It takes one writer at a time and any number of readers."""
+    """The tables at one location. It takes one writer at a time and any number of readers.
+
+    ``partitioning`` applies to a new warehouse; an existing one keeps its own.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(
+        self, spark: SparkSession, location: str, partitioning: Partitioning = Partitioning()
+    ):
         self.spark = spark
         self.root = Location(spark, location)
-        self.versions = self.root / "_versions"
+        self.pointers = self.root / "_published"
+        self._partitioning = partitioning
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -50,218 +46,149 @@ class Warehouse:
 
     def snapshot(self) -> "Snapshot":
         """The tables as last published. Later writes do not affect it."""
-        return Snapshot(self, self._newest_state())
+        return Snapshot(self, self._newest_pointer())
 
     def draft(self) -> "Draft":
         """A private view of the tables that can be changed and then published."""
-        return Draft(self, self._newest_state())
+        return Draft(self, self._newest_pointer())
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
-    def compact(self) -> None:
-        """Rewrite each keyed table as one plain Parquet folder, which is the fastest to read."""
-        draft = self.draft()
-        for table in draft.tables().values():
-            if table.key and not draft.is_plain(table):
-                draft.overwrite(table, draft.read(table))
-        draft.publish()
-
     def unused_folders(self) -> list[str]:
-        """What failed jobs and merges left behind. Safe to remove while no job or reader runs."""
-        snapshot = self.snapshot()
-        used = {path for table in snapshot.tables().values() for path in snapshot.folders(table)}
-        tables = [self.root / name for name in snapshot.tables()]
-        written = [f"{table.uri}/{name}" for table in tables for name in table.names()]
-        return [path for path in written if path not in used]
+        """What failed jobs and rewrites left behind. Safe to remove while no job or reader runs."""
+        snapshot, unused = self.snapshot(), []
+        for table in snapshot.tables().values():
+            used, home = set(snapshot.folders(table)), self.root / table.name
+            for write in (home / name for name in home.names()):
+                folders = [f"{write.uri}/{name}" for name in _partition_names(write)]
+                unused += [folder for folder in folders or [write.uri] if folder not in used]
+        return unused
 
-    def _newest_state(self) -> dict:
-        newest = self.versions.last_name("*.json")
-        if newest is None:
-            return {"version": 0, "tables": {}, "progress": {}}
-        return json.loads((self.versions / newest).read_text())
+    def _newest_pointer(self) -> dict:
+        if newest := self.pointers.last_name("*.json"):
+            return json.loads((self.pointers / newest).read_text())
+        return {"number": 0, "partitioning": self._partitioning, "tables": {}, "progress": {}}
 
 
 class Snapshot:
-    """All tables at one version. A table that was never written reads as empty."""
+    """All tables as of one pointer. A table that was never written reads as empty."""
 
-    def __init__(self, warehouse: Warehouse, state: dict):
+    def __init__(self, warehouse: Warehouse, pointer: dict):
         self.spark = warehouse.spark
         self._warehouse = warehouse
-        self._state = state
+        self._pointer = pointer
+        self._partitioning = Partitioning(*pointer["partitioning"])
 
     @property
     def progress(self) -> dict[str, int]:
-        """The last micro-batch that each stream has applied."""
-        return self._state["progress"]
+        """Counters that are published with the tables, such as each stream's last micro-batch."""
+        return self._pointer["progress"]
 
     def tables(self) -> dict[str, Table]:
-        entries = list(self._state["tables"].items())
-        return {name: Table(name, entry["columns"], tuple(entry["key"])) for name, entry in entries}
+        entries = list(self._pointer["tables"].items())
+        return {name: Table(name, entry["columns"]) for name, entry in entries}
 
     def has(self, table: Table) -> bool:
-        return table.name in self._state["tables"]
-
-    def folders(self, table: Table) -> list[str]:
-        """The table's folders, oldest first."""
-        listed = self._state["tables"][table.name]["folders"] if self.has(table) else []
-        return [self._uri(folder) for folder in listed]
+        return table.name in self._pointer["tables"]
 
-    def is_plain(self, table: Table) -> bool:
-        """Whether the table is one folder with exactly its columns, which any tool can read."""
-        paths = self.folders(table)
-        return len(paths) == 1 and self.spark.read.parquet(*paths).columns == list(table.columns)
+    def folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
+        """The table's folders, or those that may hold rows of the given partitions."""
+        return [self._uri(folder) for folder in self._listed(table, partitions)]
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that agree with a row of ``matching``.
+        """The table's rows, or only those that agree with a row of the stored table ``matching``.
 
-        For a keyed table, ``matching`` may hold only key columns. It is applied to each folder
-        before they are combined, so looking up a few keys neither shuffles the table nor reads the
-        files that are out of their range.
+        That must have the first key column, and only the partitions of its values are read.
         """
-        paths = self.folders(table)
-        rows = _live(self._combine(table, paths, matching)).select(*table.columns)
-        if matching is not None and sum(self._sizes(paths)) > MIN_BYTES_TO_PRUNE:
-            return rows.where(in_range_of(matching, matching.columns[0]))
-        return rows
-
-    def _sizes(self, paths: list[str]) -> list[int]:
-        return [Location(self.spark, path).size() for path in paths]
+        if matching is None or not self._listed(table):
+            return self._scan(table)
+        rows = self._scan(table, self._partitions_of(table, matching))
+        return lookup(rows, matching, matching.columns, "left_semi").select(*table.columns)
+
+    def _listed(self, table: Table, partitions: Collection[str] | None = None) -> dict:
+        """Folders with their partition, which is ``None`` for one that may hold any key."""
+        listed = self._pointer["tables"][table.name]["folders"] if self.has(table) else {}
+        if partitions is None:
+            return dict(listed)
+        return {folder: n for folder, n in listed.items() if n is None or n in partitions}
+
+    def _partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
+        return {str(n) for (n,) in rows.select(self._partitioning.of(table)).distinct().collect()}
+
+    def _scan(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        if folders := self.folders(table, partitions):
+            return self.spark.read.schema(table.ddl).parquet(*folders)
+        return table.empty(self.spark)
 
     def _uri(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self._warehouse.root.uri}/{folder}"
 
-    def _combine(self, table: Table, paths: list[str], matching: DataFrame | None) -> DataFrame:
-        """The rows of some consecutive folders, still with their deletion marks."""
-        stored = self.tables().get(table.name, table)
-        table = stored.with_columns(**table.columns, **{DELETED: "boolean"})
-
-        def scan(folders: list[str]) -> DataFrame:
-            rows = self._scan(table, folders)
-            if matching is None:
-                return rows
-            return lookup(rows, matching, matching.columns, "left_semi")
-
-        def newest_of(folders: list[str]) -> DataFrame:
-            if len(folders) == 1:
-                return scan(folders)
-            aged = (scan([path]).withColumn("_folder", F.lit(n)) for n, path in enumerate(folders))
-            return latest_per_key(union_all(aged), table.key, ["_folder"]).drop("_folder")
-
-        if len(paths) <= 1 or not table.key:
-            return scan(paths)
-        if matching is not None:
-            return newest_of(paths)
-        unchanged = without_match(scan(paths[:1]), scan(paths[1:]), table.key)
-        return unchanged.unionByName(newest_of(paths[1:]))
-
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(table.ddl).parquet(*paths)
-        nulls = (f"CAST(NULL AS {sql_type}) `{name}`" for name, sql_type in table.columns.items())
-        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-
 
 class Draft(Snapshot):
-    """Changes that only this object sees until ``publish``. Threads may share it, one per table.
-
-    Methods that add rows return them as written, so that a job can audit or reuse them cheaply.
-    """
+    """Changes that only this object sees until ``publish``. Threads may share it, one per table."""
 
     def create(self, table: Table) -> None:
-        """Add the table, empty, unless it exists. New columns are null in the rows it has."""
-        entry = self._state["tables"].setdefault(
-            table.name, {"columns": {}, "key": list(table.key), "folders": []}
-        )
-        columns = entry["columns"] | table.columns
-        if tuple(entry["key"]) != table.key or not entry["columns"].items() <= columns.items():
-            raise ValueError(f"{table.name} is stored with another key or other types")
-        entry["columns"] = columns
+        """Add the table, empty, unless it exists."""
+        empty = {"columns": table.columns, "folders": {}}
+        if self._pointer["tables"].setdefault(table.name, empty)["columns"] != table.columns:
+            raise ValueError(f"{table.name} is stored with other columns")
 
     def adopt(self, table: Table, path: str) -> None:
-        """Start the table from existing Parquet files, which are neither copied nor changed."""
-        self._listed(table)[:] = [Location(self.spark, path).uri]
+        """Start the table from existing Parquet files. The first upsert partitions a copy."""
+        self._swap(table, self._listed(table), {Location(self.spark, path).uri: None})
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        self._listed(table)[:] = [self._write(table, table.conform(rows))]
+        self._swap(table, self._listed(table), self._write(table, rows))
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self._add(table, self._write(table, table.conform(rows)))
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows whose keys, if the table has any, are known to be new."""
+        self._swap(table, {}, self._write(table, rows))
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Insert or overwrite rows by key, which must be neither null nor repeated.
+    def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Insert or overwrite rows by key, and delete the ``removed`` keys.
 
-        Optional columns that the rows lack keep their stored values.
+        Only partitions in which that changes a row are written again. Keys must be neither null
+        nor repeated. Optional columns that the rows lack keep their stored values. Both arguments
+        are read several times, so they should come from stored tables.
         """
-        table.check_fit(rows.columns)
-        if set(table.optional) - set(rows.columns):
-            rows = upsert(self.read(table, matching=rows.select(*table.key)), rows, table.key)
-        return self.append(table, rows)
-
-    def distribute(self, rows: DataFrame, routes: Sequence[Route]) -> list[DataFrame]:
-        """Upsert or append to several tables in one pass. The values must have their types."""
-        for route in routes:
-            route.table.check_fit([name for name in route.values if name != DELETED])
-        with TemporaryFolder(self.spark, self._uri(routes[0].table.name)) as staging:
-            routed(rows, routes).write.parquet(staging.uri, mode="append", partitionBy=ROUTE)
-            return [self._take(route, staging / f"{ROUTE}={n}") for n, route in enumerate(routes)]
+        rows, key = table.conform(rows).select(rows.columns), list(table.key)
+        if not self._listed(table):
+            self.append(table, rows)
+            return
+        removed = rows.select(key).limit(0) if removed is None else removed.select(key)
+        touched = self._partitions_of(table, rows.select(key).union(removed))
+        if touched and None not in self._listed(table).values():
+            same = [rows[name].eqNullSafe(F.col(f"stored.{name}")) for name in rows.columns]
+            changed = rows.join(self._scan(table, touched).alias("stored"), same, "left_anti")
+            touched = self._partitions_of(table, changed.select(key).union(removed))
+        if touched:
+            merged = upsert(without_match(self._scan(table, touched), removed, key), rows, key)
+            self._swap(table, self._listed(table, touched), self._write(table, merged))
 
     def publish(self) -> None:
-        """Make all changes visible at once, unless another writer has published meanwhile."""
-        state = self._state | {"version": self._state["version"] + 1}
-        target = self._warehouse.versions / f"{state['version']:012d}.json"
-        try:
-            target.create_text(json.dumps(state, indent=2))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"Another job has published {target.uri}") from error
-        self._state = state
-
-    def _listed(self, table: Table) -> list[str]:
+        """Make all changes visible at once. A pointer is never replaced, so a rival job fails."""
+        self._pointer["number"] += 1
+        pointer = self._warehouse.pointers / f"{self._pointer['number']:012d}.json"
+        pointer.create_text(json.dumps(self._pointer, indent=2))
+
+    def _swap(self, table: Table, old: dict, new: dict) -> None:
         self.create(table)
-        return self._state["tables"][table.name]["folders"]
-
-    def _new_folder(self, table: Table) -> str:
-        return f"{table.name}/{self._state['version'] + 1:012d}-{uuid.uuid4().hex[:12]}"
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = self._new_folder(table)
-        rows.write.parquet(self._uri(folder))
-        return folder
-
-    def _take(self, route: Route, written: Location) -> DataFrame:
-        """Add the files that a route has produced, if any, to its table."""
-        table = route.table
-        if not written.exists():
-            self.create(table)
-            return self._scan(table, [])
-        if set(table.optional) - route.values.keys():
-            return self.upsert(table, self._scan(table, [written.uri]).select(*route.values))
-        folder = self._new_folder(table)
-        written.move_to(self._warehouse.root / folder)
-        return self._add(table, folder)
-
-    def _add(self, table: Table, folder: str) -> DataFrame:
-        self._listed(table).append(folder)
-        paths = self.folders(table)
-        start = self._first_to_merge(table, paths)
-        if start is not None:
-            merged = self._combine(table, paths[start:], None)
-            older_rows_remain = table.key and start > 0
-            merged = merged if older_rows_remain else _live(merged)
-            self._listed(table)[start:] = [self._write(table, merged)]
-        return self._scan(table, [self._uri(folder)])
-
-    def _first_to_merge(self, table: Table, paths: list[str]) -> int | None:
-        """Where a merge is due, if anywhere. It spares folders larger than all newer ones."""
-        crowded = len(paths) > MAX_FOLDERS
-        if not crowded and (len(paths) < 3 or not table.key):
-            return None
-        sizes = self._sizes(paths)
-        if not crowded:
-            return 0 if sum(sizes[1:]) > _MAX_CHANGE_RATIO * sizes[0] else None
-        outweighed = (n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :]))
-        return next(outweighed, len(paths) - 2)
-
-
-def _live(rows: DataFrame) -> DataFrame:
-    return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+        kept = {folder: n for folder, n in self._listed(table).items() if folder not in old}
+        self._pointer["tables"][table.name]["folders"] = kept | new
+
+    def _write(self, table: Table, rows: DataFrame) -> dict:
+        folder = f"{table.name}/{self._pointer['number'] + 1:012d}-{uuid.uuid4().hex[:12]}"
+        rows, target = table.conform(rows), self._warehouse.root / folder
+        if not table.key:
+            rows.write.parquet(target.uri)
+            return {folder: None}
+        # A rebalance gives each partition few files, and splits one that is too large for a task.
+        placed = rows.withColumn(PARTITION, self._partitioning.of(table))
+        ordered = placed.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *table.order)
+        ordered.write.parquet(target.uri, partitionBy=PARTITION)
+        return {f"{folder}/{name}": name.partition("=")[2] for name in _partition_names(target)}
+
+
+def _partition_names(write: Location) -> list[str]:
+    return [name for name in write.names() if name.startswith(f"{PARTITION}=")]

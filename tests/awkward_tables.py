@@ -1,4 +1,4 @@
-"""A small set of all ten tables, made up for the tests and crowded with faults, ties and nulls."""
+"""A small set of all tables, made up for the tests and crowded with faults, ties and nulls."""
 
 import json
 import random
@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from orderhouse import schemas
-from tests.builders import customer, order, raw_rate, write_parquet
+from tests.builders import customer, order, raw_rate, shop_database, write_parquet
 
 BIG_ID = 2**53 + 1
 NAMES = [None, "", " Ada ", 'B, "Bee"', "back\\slash\\", "two\nlines", "cr\r\nlf", "Zoë 🛒", "#x"]
@@ -31,7 +31,9 @@ def write_awkward_tables(folder: Path, seed: int = 1, max_rows: int | None = Non
         "staged_customers": maker.resent(maker.staged_customers()),
         "staged_orders": maker.resent(maker.staged_orders()),
     }
-    for table in schemas.ALL_TABLES:
+    shops = ([rows[table.name][n::3] for table in schemas.SOURCE_TABLES] for n in range(3))
+    rows["source_databases"] = [{"db_id": -1}, *(shop_database(n, *s) for n, s in enumerate(shops))]
+    for table in (*schemas.ALL_TABLES, schemas.SOURCE_DATABASES):
         write_parquet(folder / f"{table.name}.parquet", table, rows[table.name][:max_rows])
 
 

@@ -1,5 +1,7 @@
 """Small tables for tests. All names, addresses and numbers in the tests are made up."""
 
+import sqlite3
+from contextlib import closing
 from datetime import date
 from pathlib import Path
 
@@ -17,6 +19,8 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "double": pa.float64(),
     "string": pa.string(),
+    "binary": pa.binary(),
+    "array<string>": pa.list_(pa.string()),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
@@ -52,6 +56,24 @@ def order(order_id, customer_id=1, usd=10.0, **values) -> dict:
     } | values
 
 
+def shop_database(db_id, customers=(), orders=(), rates=(), formats=None, then="") -> dict:
+    """A row of ``source_databases``. ``then`` is SQL that alters the finished database."""
+    views = {
+        "vw_raw_customers": (RAW_CUSTOMERS, customers),
+        "vw_raw_orders": (RAW_ORDERS, orders),
+        "vw_exchange_rates": (EXCHANGE_RATES, rates),
+    }
+    with closing(sqlite3.connect(":memory:")) as database:
+        for view, (table, rows) in views.items():
+            _, *names = table.columns
+            database.execute(f"CREATE TABLE {table.name} ({', '.join(names)})")
+            insert = f"INSERT INTO {table.name} VALUES ({', '.join('?' * len(names))})"
+            database.executemany(insert, [[row.get(name) for name in names] for row in rows])
+            database.execute(f"CREATE VIEW {view} AS SELECT * FROM {table.name}")
+        database.executescript(f"ALTER TABLE exchange_rates RENAME rate_date TO date; {then}")
+        return {"db_id": db_id, "date_formats": formats, "content": database.serialize()}
+
+
 def arrow_table(table: Table, rows: list[dict]) -> pa.Table:
     """Absent values are null, except that ``row_no`` counts from 1."""
     schema = pa.schema({name: _ARROW_TYPES[sql_type] for name, sql_type in table.columns.items()})

@@ -7,9 +7,9 @@ import pytest
 
 from orderhouse.cli import main
 from orderhouse.plans.catalog import QUERIES
-from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, RUN_LOG
+from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, RUN_LOG, SOURCE_TABLES
 from tests.awkward_tables import write_awkward_tables
-from tests.builders import DAY
+from tests.builders import DAY, raw_order, registration, write_parquet
 from tests.support import rows_of
 from tests.test_sources import create_database
 
@@ -31,22 +31,39 @@ def test_a_warehouse_from_start_to_report(spark, warehouse, tmp_path, capsys):
     assert not succeeds("adopt", "--data", data, *target)
     assert succeeds("run", "--source", data, "--run-id", "nightly", *target)
     assert json.loads(capsys.readouterr().out)["source_orders"] == 500
-    for command in ("load-batches", "replay-quarantine", "restate"):
+    for command in ("consolidate", "load-batches", "replay-quarantine", "restate"):
         assert succeeds(command, "--data", data, *target)
 
-    facts = rows_of(warehouse.read(FCT_ORDERS))
-    assert succeeds("compact", *target)
-    assert rows_of(warehouse.read(FCT_ORDERS)) == facts
-    assert all(line.startswith(target[1]) for line in capsys.readouterr().out.splitlines())
+    assert succeeds("unused-folders", *target)
+    unused = capsys.readouterr().out.splitlines()
+    assert unused and all(folder.startswith(target[1]) for folder in unused)
+    assert not set(unused) & set(warehouse.snapshot().folders(FCT_ORDERS))
 
     output = tmp_path / "findings"
     assert succeeds("query", "validate_warehouse", "--data", target[1], "--output", output)
-    assert len(list(output.glob("*.parquet"))) == 7
+    assert len(list(output.glob("*.parquet"))) == 6
+    assert len(list(output.glob("faulty_amounts.parquet/route=*"))) == 2
     statement = "SELECT status FROM etl_run_log WHERE run_id = 'nightly'"
     assert succeeds("sql", statement, "--data", target[1], data)
     assert "success" in capsys.readouterr().out
 
 
+def test_date_formats_and_partitions_are_options(spark, warehouse, tmp_path):
+    orders = [raw_order(key, order_date="01/01/2023") for key in ("1", "2")]
+    registrations = [registration("1", signup_date="31/12/2022")]
+    for table, rows in zip(SOURCE_TABLES, (registrations, orders, [])):
+        write_parquet(tmp_path / f"{table.name}.parquet", table, rows)
+    target, dates = ("--warehouse", warehouse.root.uri), ("--date-format", "dd/MM/yyyy")
+    assert succeeds("init", "--ids-per-range", 1, *target) and not succeeds("init", *target)
+    assert succeeds("run", "--source", tmp_path, *dates, *target)
+    assert len(warehouse.snapshot().folders(FCT_ORDERS)) == 2
+
+    data, output = ("--data", tmp_path, target[1]), ("--output", tmp_path / "out")
+    assert succeeds("query", "order_change_preview", *data, *dates, *output)
+    preview = spark.read.parquet(str(tmp_path / "out/order_change_preview.parquet"))
+    assert rows_of(preview, "action") == [("unchanged",)] * 2
+
+
 def test_a_missing_source_is_an_error(spark, warehouse, tmp_path):
     assert not succeeds("run", "--source", tmp_path / "shop.db", "--warehouse", warehouse.root.uri)
 
@@ -72,7 +89,7 @@ def test_a_sqlite_warehouse_can_be_adopted(spark, warehouse, tmp_path):
     [
         ("customers", "dim_customers"),
         ("orders", "fct_orders"),
-        ("order-changes", "staged_quarantine"),
+        ("order-changes", "etl_quarantine"),
         ("lifetime-values", "fct_orders"),
         ("late-rates", "waiting_orders"),
         ("daily-revenue", "daily_revenue"),

@@ -1,7 +1,8 @@
 """Loads and whole runs: what they publish, what they refuse and what they log."""
 
 import json
-from datetime import date
+from dataclasses import replace
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from orderhouse import Batch, errors, lifetime_value_report, load, run_etl
 from orderhouse.plans.reporting import customer_lifetime_value, source_to_lifetime_value
 from orderhouse.quality.inspection import warehouse_totals
+from orderhouse.quality.validation import duplicate_keys
 from orderhouse.schemas import (
     DIM_CUSTOMERS,
     FCT_ORDERS,
@@ -18,8 +20,14 @@ from orderhouse.schemas import (
     STAGED_ORDERS,
     WAREHOUSE_TABLES,
 )
+from orderhouse.warehouse.quarantine import append_rejects
 from orderhouse.warehouse.runs import RunStopped, stop_run
-from orderhouse.warehouse.staged import batch_verdicts, load_batches, pending_batches
+from orderhouse.warehouse.staged import (
+    batch_verdicts,
+    load_batches,
+    merge_delivery,
+    pending_batches,
+)
 from tests.builders import customer, frame, order, raw_order, raw_rate, registration, sources
 from tests.support import rows_of
 
@@ -92,6 +100,41 @@ def test_a_null_status_overwrites_but_an_absent_one_does_not(spark, warehouse):
     ]
 
 
+def test_a_delivery_without_statuses_keeps_the_stored_ones(spark, warehouse):
+    load(warehouse, batch(spark, [customer(1)], [order(1), order(2)]))
+    staged = frame(spark, STAGED_ORDERS, [order(key, usd=5.0, batch_no=1) for key in (2, 3)])
+    merge_delivery(warehouse, FCT_ORDERS, staged.drop("status"))
+    facts = rows_of(warehouse.read(FCT_ORDERS), "order_id", "status", "usd_amount")
+    assert facts == [(1, "COMPLETED", 10.0), (2, "COMPLETED", 5.0), (3, None, 5.0)]
+
+
+def test_repeated_and_null_keys_are_found_in_both_tables(spark):
+    tables = batch(spark, map(customer, [1, 1, 1, 2]), map(order, [1, 7, 7, None, None]))
+    assert rows_of(duplicate_keys(tables.customers, tables.orders)) == [
+        ("dim_customers", 1, 3),
+        ("fct_orders", None, 2),
+        ("fct_orders", 7, 2),
+    ]
+
+
+def test_a_load_logs_the_start_and_the_source_counts_that_it_is_given(spark, warehouse):
+    prepared = replace(batch(spark, [customer(1)], [order(1)]), source_counts=(4, 9))
+    start = datetime(2024, 5, 6, 7, 8, tzinfo=UTC)
+    load(warehouse, prepared, started_at=start)
+    assert rows_of(warehouse.read(RUN_LOG), "started_at", *COUNTS) == [(start, 4, 9, 1, 1, 0)]
+
+
+def test_quarantine_ids_rise_by_exactly_the_number_of_rejects(spark, warehouse):
+    uneven = spark.range(3_000, numPartitions=40).where("id % 7 < id / 500")
+    rejected = uneven.selectExpr("id AS order_id", "'r' AS rejection_reason")
+    draft = warehouse.draft()
+    first, second = (append_rejects(draft, rejected, run_id) for run_id in ("a", "b"))
+    assert first == second == rejected.count()
+    numbered = list(enumerate(["a"] * first + ["b"] * second, 1))
+    assert rows_of(draft.read(QUARANTINE), "quarantine_id", "run_id") == numbered
+    assert len(draft.folders(QUARANTINE)) == 2
+
+
 def test_a_used_run_id_is_refused_and_its_row_kept(spark, warehouse):
     load(warehouse, batch(spark), "once")
     with pytest.raises(ValueError, match="used before"):

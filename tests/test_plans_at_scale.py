@@ -5,15 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from orderhouse import Sources, Warehouse
+from orderhouse import Sources, Warehouse, run_etl
 from orderhouse.cleaning.orders import ClassifiedOrders
 from orderhouse.cleaning.snapshot import classify_snapshot
 from orderhouse.operators.routing import routed
 from orderhouse.plans import cleaning, diagnostics, reporting
 from orderhouse.plans.inputs import Inputs
-from orderhouse.quality.validation import orphan_orders
+from orderhouse.quality.findings import RowChecks
+from orderhouse.quality.profiling import source_findings
+from orderhouse.quality.validation import orphan_orders, warehouse_findings
 from orderhouse.reports.lifetime_value import buyer_totals, customer_orders
-from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, RAW_ORDERS
+from orderhouse.reports.linked_accounts import contact_links
+from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE, RAW_ORDERS
 from orderhouse.session import with_settings
 from orderhouse.streaming.late_rates import WAITING_ORDERS
 from orderhouse.warehouse.etl import order_routes
@@ -70,7 +73,7 @@ def test_rates_are_broadcast_only_while_they_are_small(
     session, orders = with_settings(spark, AS_IF_LARGE), [raw_order("1", currency="GBP")]
     result = classify_snapshot(sources(session, [registration("1")], orders, rates)).valid()
     assert [row.usd_amount for row in result.collect()] == [30.0]
-    assert ("Broadcast" in plan_of(result)) == broadcast
+    assert ("BroadcastHashJoin [_day" in plan_of(result)) == broadcast
 
 
 @pytest.mark.parametrize("query", [orphan_orders, lambda fact, dim: customer_orders(dim, fact)])
@@ -89,22 +92,60 @@ def test_orders_that_all_wait_for_one_rate_are_split(spark, plan_of):
     session = with_settings(spark, AS_IF_LARGE)
     rows = [{"order_date": DAY, "currency": str(hot(n))} for n in range(60_000)]
     draft, waiting = Warehouse.temporary(session).draft(), frame(session, WAITING_ORDERS, rows)
-    for _ in range(2):
-        draft.upsert(WAITING_ORDERS, waiting)
-    result = draft.read(WAITING_ORDERS, matching=waiting.select("currency").distinct())
+    draft.upsert(WAITING_ORDERS, waiting)
+    rate_keys = waiting.select("order_date", "currency").distinct()
+    result = draft.read(WAITING_ORDERS, matching=rate_keys)
     assert result.toArrow().num_rows == len(rows)
     assert "Join(skew=true)" in plan_of(result)
 
 
-def test_a_lookup_pushes_the_range_of_its_keys_into_every_scan(spark, plan_of, monkeypatch):
-    monkeypatch.setattr("orderhouse.warehouse.store.MIN_BYTES_TO_PRUNE", 0)
-    draft = Warehouse.temporary(spark).draft()
-    draft.upsert(FCT_ORDERS, frame(spark, FCT_ORDERS, map(order, range(100))))
-    draft.upsert(FCT_ORDERS, frame(spark, FCT_ORDERS, [order(42, usd=1.0)]))
-    found = draft.read(FCT_ORDERS, matching=spark.range(40, 43, 2).toDF("order_id"))
-    assert plan_of(found, "formatted").count("LessThanOrEqual(order_id,42)") == 2
-    assert rows_of(found, "order_id", "usd_amount") == [(40, 10.0), (42, 1.0)]
-    assert draft.read(FCT_ORDERS, matching=spark.range(0).toDF("order_id")).isEmpty()
+def test_only_orders_that_may_repeat_are_shuffled_by_their_id(spark, plan_of):
+    session = with_settings(spark, AS_IF_LARGE)
+    result = classify_snapshot(sources(session, [registration("1")], map(raw_order, "1223")))
+    assert rows_of(result.valid(), "order_id") == [(1,), (3,)]
+    shuffled = plan_of(result.labelled()).partition("hashpartitioning(_order_id")[2]
+    assert re.search("BroadcastHashJoin .* LeftSemi", shuffled.partition("Exchange")[0])
+
+
+def test_a_filler_phone_is_spread_over_all_tasks(spark):
+    settings = AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    accounts = [customer(n, phone=str(hot(n))) for n in range(30_000)]
+    dimension = frame(with_settings(spark, settings), DIM_CUSTOMERS, accounts)
+    links = contact_links(dimension, store=lambda rows: rows)
+    per_task = links.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 9_999 and max(sizes) < 1_000
+
+
+def test_after_three_runs_the_report_scans_the_fact_once(spark, warehouse, plan_of):
+    for amount in "123":
+        orders = [raw_order(key, total_amount=amount) for key in ("1", f"{amount}000000000")]
+        run_etl(spark, sources(spark, [registration("1")], orders), warehouse.root.uri)
+    session = with_settings(spark, AS_IF_LARGE)
+    report = reporting.customer_lifetime_value(session, warehouse.root.uri)
+    plan = plan_of(report)
+    assert plan.count("FileScan") == 2 and "order_id" not in plan
+    assert "EqualTo(status,COMPLETED)" in plan
+    assert rows_of(report, "historical_lifetime_value_usd") == [(9.0,)]
+
+
+def test_checks_of_single_rows_share_one_scan(spark, data_root, plan_of):
+    inputs = Inputs(spark, data_root / "sf0.01")
+
+    def columns_read(findings: dict, table: str) -> list[int]:
+        results = (routed(*f) if isinstance(f, RowChecks) else f for f in findings.values())
+        plans = "".join(plan_of(result, "formatted") for result in results)
+        schemas = re.findall(rf"{table}\.parquet\]\n(?:Pushed.*\n)?ReadSchema: (.*)", plans)
+        return sorted(schema.count(":") for schema in schemas)
+
+    assert columns_read(source_findings(inputs.sources()), "raw_orders") == [7]
+    stored = inputs.read_all(DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE)
+    assert columns_read(warehouse_findings(*stored), "fct_orders") == [1, 2, 4]
+
+
+def test_the_cube_expands_sums_and_not_orders(spark, data_root, plan_of):
+    plan = plan_of(reporting.revenue_by_month_and_currency(spark, data_root / "sf0.01"))
+    assert "HashAggregate" in plan.partition("Expand")[2]
 
 
 def test_the_report_filters_prunes_and_aggregates_before_it_joins(spark, data_root, plan_of):
@@ -130,7 +171,7 @@ def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, data_root,
     folder = data_root / "sf0.01"
     orders = classify_snapshot(Inputs(session, folder).sources())
     for result in (
-        routed(orders.rows, order_routes(orders, "run", F.monotonically_increasing_id())),
+        routed(orders.rows, order_routes(orders, "run")),
         reporting.source_to_lifetime_value(session, folder),
         diagnostics.order_change_preview(session, folder),
         diagnostics.missing_rate_impact(session, folder),

@@ -10,7 +10,7 @@ from orderhouse.plans.catalog import QUERIES
 from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_matches_sql
 
-# Estimates, models and iterations, which have tests of their own.
+# Estimates, models, iterations and readers of SQLite files, which have tests of their own.
 WITHOUT_SQL = {
     "amount_outlier_limits",
     "approx_active_customers",
@@ -19,11 +19,13 @@ WITHOUT_SQL = {
     "approx_source_cardinality",
     "buyer_outlook",
     "customer_segments",
+    "etl_from_databases",
     "inspect_warehouse",
     "linked_customer_accounts",
     "predict_customer_value",
     "predict_order_cancellation",
     "predict_repeat_purchase",
+    "source_freshness",
 }
 
 

@@ -2,18 +2,30 @@
 
 import sqlite3
 import uuid
-from contextlib import closing
+from contextlib import closing, suppress
 from itertools import product
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderhouse import clean_customers, extract, run_etl
-from orderhouse.errors import MissingColumnsError
-from orderhouse.schemas import EXCHANGE_RATES, FCT_ORDERS, RAW_CUSTOMERS, SOURCE_TABLES
-from orderhouse.sources.extract import SOURCE_VIEWS, extract_views
+from orderhouse.errors import MissingColumnsError, MissingSplitColumnError
+from orderhouse.plans.inputs import Inputs
+from orderhouse.schemas import (
+    EXCHANGE_RATES,
+    FCT_ORDERS,
+    RAW_CUSTOMERS,
+    RAW_ORDERS,
+    SOURCE_TABLES,
+    Table,
+)
+from orderhouse.session import with_settings
+from orderhouse.sources.extract import SOURCE_VIEWS, with_retries
 from orderhouse.sources.files import read_table, table_path, write_files
 from orderhouse.sources.jdbc import read_jdbc_view
-from orderhouse.sources.sqlite import read_sqlite_view
+from orderhouse.sources.sqlite import database_files, read_view
 from tests.builders import frame, raw_order, raw_rate, registration, sources
 from tests.support import rows_of
 
@@ -58,7 +70,37 @@ def test_json_records_may_leave_out_their_nulls(spark, tmp_path):
     lines = '\n{"currency": "EUR"}\n{"date": "2023-01-01", "rate_to_usd": 1.10}\n'
     (tmp_path / "exchange_rates.json").write_text(lines)
     rates = read_table(spark, tmp_path, EXCHANGE_RATES)
-    assert rows_of(rates) == [(None, "EUR", None), ("2023-01-01", None, "1.10")]
+    values = rows_of(rates, "rate_date", "currency", "rate_to_usd")
+    assert values == [(None, "EUR", None), ("2023-01-01", None, "1.10")]
+
+
+def test_json_records_may_differ_in_their_field_names(spark, tmp_path):
+    (tmp_path / "exchange_rates.json").write_text(
+        '{"date": "2023-01-01", "currency": "EUR", "rate_to_usd": "1"}\n'
+        '{"rate_date": "2023-01-02", "currency": "EUR", "rate_to_usd": "2", "provider": "bank"}\n'
+    )
+    rates = read_table(spark, tmp_path, EXCHANGE_RATES)
+    assert rows_of(rates, "rate_date", "provider") == [("2023-01-01", None), ("2023-01-02", "bank")]
+
+
+def test_parquet_files_may_differ_in_their_optional_columns(spark, tmp_path):
+    orders = frame(spark, RAW_ORDERS, [raw_order("1")])
+    for rows in (orders.drop("status"), orders, orders.drop("status")):
+        rows.write.parquet(str(tmp_path / "raw_orders.parquet"), mode="append")
+    assert rows_of(read_table(spark, tmp_path, RAW_ORDERS), "status")[-1] == ("COMPLETED",)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
+def test_without_row_numbers_the_last_row_of_the_last_file_wins(spark, tmp_path, file_format):
+    names = [f"{n:04d}" for n in reversed(range(1_000))]
+    rows = frame(spark, RAW_CUSTOMERS, [registration("1", full_name=name) for name in names])
+    in_files = rows.repartitionByRange(3, "row_no").sortWithinPartitions("row_no").drop("row_no")
+    write_files(in_files, table_path(tmp_path / "a b", "raw_customers", file_format), file_format)
+
+    in_blocks = with_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"})
+    read = read_table(in_blocks, tmp_path / "a b", RAW_CUSTOMERS)
+    assert [name for _, name in rows_of(read, "row_no", "full_name")] == names
+    assert rows_of(clean_customers(read), "full_name") == [(names[-1],)]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
@@ -86,15 +128,30 @@ def test_a_run_from_sqlite_leaves_the_file_unchanged(spark, warehouse, tmp_path)
     assert path.read_bytes() == content
 
 
-def test_sqlite_slices_cover_each_row_once_and_in_order(spark, tmp_path):
+def test_sqlite_files_may_differ_in_their_optional_columns(spark, tmp_path):
+    create_database(tmp_path / "a.db")
+    create_database(tmp_path / "b.db", f"{SHOP} ALTER TABLE sales ADD status DEFAULT 'COMPLETED';")
+    pattern = str(tmp_path / "*.db")
+    for orders in (extract(spark, pattern).orders, Inputs(spark, pattern).read(RAW_ORDERS)):
+        assert rows_of(orders, "status") == [(None,)] * 2 + [("COMPLETED",)] * 2
+
+
+def test_the_sqlite_file_that_lacks_a_column_is_named(spark, tmp_path):
+    create_database(tmp_path / "a.db")
+    create_database(tmp_path / "b.db", f"{SHOP} ALTER TABLE sales DROP currency;")
+    with pytest.raises(MissingColumnsError, match=r"b\.db is missing columns: \['currency'\]"):
+        extract(spark, str(tmp_path / "*.db"))
+
+
+def test_sqlite_files_are_read_side_by_side_and_in_order(spark, tmp_path):
     filled = """
     CREATE TABLE t AS
-    WITH RECURSIVE c(n) AS (SELECT {0} UNION ALL SELECT n + 1 FROM c LIMIT 1001) SELECT n FROM c
+    WITH RECURSIVE c(n) AS (SELECT {0} UNION ALL SELECT n + 1 FROM c LIMIT 25001) SELECT n FROM c
     """
-    files = [create_database(tmp_path / f"{n}.db", filled.format(n * 1001)) for n in range(2)]
-    rows = read_sqlite_view(spark, files, "t", bytes_per_slice=8_000)
-    assert rows.rdd.getNumPartitions() > len(files)
-    assert [text for _, text in rows_of(rows)] == [str(n) for n in range(2002)]
+    files = [create_database(tmp_path / f"{n}.db", filled.format(n * 25001)) for n in range(2)]
+    rows = read_view(database_files(spark, str(tmp_path / "*.db")), "t", Table("t", {}))
+    assert rows.rdd.getNumPartitions() == len(files)
+    assert [text for _, text in rows_of(rows)] == [str(n) for n in range(50002)]
 
 
 def test_the_last_sqlite_row_wins_a_tie(spark, tmp_path):
@@ -102,33 +159,62 @@ def test_the_last_sqlite_row_wins_a_tie(spark, tmp_path):
     assert rows_of(clean_customers(customers), "full_name") == [("Abe",)]
 
 
-def test_jdbc_views_are_read_in_ranges(spark, tmp_path):
+@pytest.fixture
+def database_url(spark, tmp_path):
     # Derby comes with Spark. In memory it runs inside the test's JVM and opens no port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+def write_view(rows, url: str, name: str) -> None:
+    rows.toDF(*map(str.upper, rows.columns)).coalesce(1).write.jdbc(url, name)
+
+
+def test_jdbc_views_are_read_in_ranges(spark, database_url):
     original = sources(spark, [registration("1")], [raw_order(f"0{n}") for n in range(40)])
     for table, rows in zip(SOURCE_TABLES, original):
-        folded = rows.toDF(*map(str.upper, rows.columns)).coalesce(1)
-        folded.write.jdbc(f"{url};create=true", SOURCE_VIEWS[table.name])
+        write_view(rows, database_url, SOURCE_VIEWS[table.name])
 
-    ranges = read_jdbc_view(spark, url, "vw_raw_orders", {"numPartitions": "4"})
+    ranges = read_jdbc_view(spark, database_url, "vw_raw_orders", {"numPartitions": "4"})
     assert ranges.rdd.getNumPartitions() == 4
-    assert list(map(rows_of, extract(spark, url))) == list(map(rows_of, original))
+    assert list(map(rows_of, extract(spark, database_url))) == list(map(rows_of, original))
+
+
+def test_a_jdbc_view_is_read_by_one_task_only_on_request(spark, database_url):
+    write_view(spark.range(40).toDF("ticket"), database_url, "tickets")
+
+    def task_sizes(**options) -> list[int]:
+        rows = read_jdbc_view(spark, database_url, "tickets", options)
+        return [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+
+    for options in ({}, {"partitionColumn": "tikcet"}):
+        with pytest.raises(MissingSplitColumnError):
+            task_sizes(**options)
+    assert task_sizes(numPartitions=1) == [40]
+    bounded = {"partitionColumn": "ticket", "lowerBound": 0, "upperBound": 20}
+    assert task_sizes(numPartitions=2, tickets=bounded, other={"numPartitions": 9}) == [10, 30]
+
+
+def test_a_file_that_appears_on_the_second_try_is_read(spark, tmp_path, monkeypatch):
+    ready, path = create_database(tmp_path / "ready.db"), tmp_path / "shop.db"
 
+    def appear(_seconds):
+        with suppress(FileExistsError):
+            path.hardlink_to(ready)
 
-@pytest.mark.parametrize(("failures", "succeeds"), [(2, True), (3, False)])
-def test_a_failing_view_is_tried_three_times(spark, failures, succeeds):
-    views, attempts = dict(zip(SOURCE_VIEWS.values(), sources(spark))), []
+    monkeypatch.setattr("orderhouse.sources.extract.time", SimpleNamespace(sleep=appear))
+    assert extract(spark, str(path)).orders.count() == 2
 
-    def read_view(name):
-        attempts.append(name)
-        if name == "vw_raw_orders" and attempts.count(name) <= failures:
-            raise ConnectionError("database is locked")
-        return views[name]
 
-    if succeeds:
-        extract_views(spark, read_view, delay_seconds=0)
+@pytest.mark.parametrize(
+    ("error", "failures", "attempts"),
+    [(OSError(), 2, 3), (OSError(), 3, 3), (MissingColumnsError("t", "c"), 1, 1)],
+)
+def test_failures_are_tried_three_times_unless_the_data_is_at_fault(error, failures, attempts):
+    read = Mock(side_effect=[error] * failures + ["rows"])
+    if attempts > failures:
+        assert with_retries(read) == "rows"
     else:
-        with pytest.raises(ConnectionError):
-            extract_views(spark, read_view, delay_seconds=0)
-    assert (attempts.count("vw_raw_orders"), attempts.count("vw_raw_customers")) == (3, 1)
+        with pytest.raises(type(error)):
+            with_retries(read)
+    assert read.call_count == attempts

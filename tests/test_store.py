@@ -1,4 +1,4 @@
-"""The warehouse's folders and versions."""
+"""The warehouse's partitions and pointers."""
 
 import random
 import shutil
@@ -8,15 +8,12 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderhouse import Warehouse
-from orderhouse.errors import ConcurrentWriteError
-from orderhouse.operators.routing import Route
 from orderhouse.schemas import Table
 from orderhouse.scratch import Scratch, shared_folder
-from orderhouse.warehouse import store
-from tests.builders import frame
+from orderhouse.warehouse.partitioning import Partitioning
+from tests.builders import frame, write_parquet
 from tests.support import rows_of
 
 ITEMS = Table("items", {"id": "bigint", "label": "string"}, key=("id",))
@@ -47,58 +44,73 @@ def test_the_second_of_two_writers_is_refused(spark, warehouse):
     late = warehouse.draft()
     late.upsert(ITEMS, items(spark, {1: "late"}))
     publish(warehouse, {1: "first"})
-    with pytest.raises(ConcurrentWriteError):
+    with pytest.raises(FileExistsError):
         late.publish()
     assert rows_of(warehouse.read(ITEMS)) == [(1, "first")]
     assert warehouse.unused_folders() == late.folders(ITEMS)
 
 
-def test_upserts_deletes_and_merges_behave_like_a_dictionary(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(store, "MAX_FOLDERS", 3)
+@pytest.fixture
+def by_tens(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "by tens"), Partitioning(5, ids_per_range=10))
+
+
+def test_upserts_and_deletes_behave_like_a_dictionary(spark, by_tens):
     chance, history = random.Random(0), []
     expected = {key: f"start {chance.random()}" for key in range(2_000)}
-    publish(warehouse, expected)
-    first_folder = warehouse.snapshot().folders(ITEMS)[0]
-    values = {"id": F.col("id"), "label": F.col("label")}
-    routes = [
-        Route(ITEMS, F.lit(True), values | {store.DELETED: F.col("label") == "gone"}),
-        Route(EVENTS, F.lit(True), values),
-    ]
+    publish(by_tens, expected)
     for step in range(7):
-        changes = {chance.randint(-5, 9): chance.choice(["gone", str(step)]) for _ in range(6)}
-        draft = warehouse.draft()
-        draft.distribute(items(spark, changes), routes)
+        changes = {chance.randint(-15, 19): chance.choice(["gone", str(step)]) for _ in range(6)}
+        draft, rows = by_tens.draft(), items(spark, changes)
+        draft.upsert(ITEMS, rows.where("label <> 'gone'"), removed=rows.where("label = 'gone'"))
+        draft.append(EVENTS, rows)
         draft.publish()
         expected = {key: label for key, label in (expected | changes).items() if label != "gone"}
         history += changes.items()
 
-    snapshot = warehouse.snapshot()
+    snapshot = by_tens.snapshot()
     assert rows_of(snapshot.read(ITEMS)) == sorted(expected.items())
     assert rows_of(snapshot.read(EVENTS)) == sorted(history)
-    looked_up = rows_of(snapshot.read(ITEMS, matching=spark.range(-5, 12)))
+    looked_up = rows_of(snapshot.read(ITEMS, matching=spark.range(-15, 12)))
     assert looked_up == sorted(item for item in expected.items() if item[0] < 12)
-    assert len(snapshot.folders(ITEMS)) <= 3 and len(snapshot.folders(EVENTS)) <= 3
-    assert snapshot.folders(ITEMS)[0] == first_folder
+    assert len(snapshot.folders(ITEMS)) == 5
+    assert rows_of(spark.read.parquet(*snapshot.folders(ITEMS))) == sorted(expected.items())
+
 
-    warehouse.compact()
-    (only_folder,) = warehouse.snapshot().folders(ITEMS)
-    assert rows_of(spark.read.parquet(only_folder)) == sorted(expected.items())
+def test_only_partitions_with_a_changed_row_are_written_again(by_tens):
+    labels = dict.fromkeys(range(50), "same") | {7: None}
+    publish(by_tens, labels)
+    before = by_tens.snapshot().folders(ITEMS)
+    publish(by_tens, labels)
+    assert by_tens.snapshot().folders(ITEMS) == before
+    publish(by_tens, labels | {42: None})
+    replaced = sorted(set(before) - set(by_tens.snapshot().folders(ITEMS)))
+    assert by_tens.unused_folders() == replaced == [before[4]]
 
 
-def test_repeated_full_loads_do_not_pile_up(warehouse):
-    for load_no in range(4):
-        publish(warehouse, {key: f"{load_no} {key}" for key in range(1_000)})
-    assert len(warehouse.snapshot().folders(ITEMS)) == 1
+def test_a_warehouse_keeps_its_partitioning(spark, by_tens):
+    publish(by_tens, {1: "a"})
+    reopened = Warehouse(spark, by_tens.root.uri)
+    publish(reopened, {1: "b", 11: "c"})
+    assert len(reopened.snapshot().folders(ITEMS)) == 2
+
+
+def test_adopted_files_are_partitioned_by_the_first_upsert(by_tens, tmp_path):
+    given = tmp_path / "given.parquet"
+    write_parquet(given, ITEMS, [{"id": 1}, {"id": 25}])
+    content, draft = given.read_bytes(), by_tens.draft()
+    draft.adopt(ITEMS, str(given))
+    draft.publish()
+    publish(by_tens, {25: "new"})
+    assert rows_of(by_tens.read(ITEMS)) == [(1, None), (25, "new")]
+    assert len(by_tens.snapshot().folders(ITEMS)) == 2 and given.read_bytes() == content
 
 
-def test_columns_can_be_added_but_not_retyped(spark, warehouse):
+def test_a_table_keeps_its_columns(warehouse):
     publish(warehouse, {1: "a"})
-    wider, draft = ITEMS.with_columns(size="int"), warehouse.draft()
-    draft.upsert(wider, frame(spark, wider, [{"id": 2, "size": 5}]))
-    assert rows_of(draft.read(wider)) == [(1, "a", None), (2, None, 5)]
-    for other in (ITEMS.with_columns(label="int"), replace(ITEMS, key=())):
-        with pytest.raises(ValueError, match="another key or other types"):
-            draft.create(other)
+    for other in (ITEMS.with_columns(label="int"), ITEMS.with_columns(size="int")):
+        with pytest.raises(ValueError, match="other columns"):
+            warehouse.draft().create(other)
 
 
 def test_a_warehouse_can_be_copied_elsewhere(spark, warehouse, tmp_path):

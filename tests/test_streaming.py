@@ -1,18 +1,22 @@
 """Streaming jobs, increment by increment, across restarts and crashes."""
 
 import json
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from orderhouse import Batch, load, schemas
+from orderhouse import Batch, Warehouse, load, run_etl, schemas
+from orderhouse.cleaning.rates import clean_rates
 from orderhouse.errors import DuplicateRatesError
 from orderhouse.reports.refresh import STORED_VALUES
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, LATE_RATES, QUARANTINE, RAW_ORDERS
 from orderhouse.streaming import customers, late_rates, order_changes, raw_orders, totals
 from orderhouse.streaming.feeds import read_feed
+from orderhouse.warehouse.repairs import restate_amounts
 from orderhouse.warehouse.store import Draft
 from tests.builders import (
     customer,
@@ -44,24 +48,88 @@ def feed(spark, warehouse, tmp_path):
     return connect
 
 
-def test_a_repeated_id_takes_its_earlier_row_out_of_the_fact(spark, warehouse, feed):
+@pytest.fixture
+def deliver_orders(spark, feed):
     static = sources(spark, [registration("1")])
     job = partial(
         raw_orders.keep_fact_and_quarantine, raw_customers=static.customers, raw_rates=static.rates
     )
-    deliver = feed(job, RAW_ORDERS)
+    return feed(job, RAW_ORDERS)
+
+
+def damage_all_files(warehouse: Warehouse) -> None:
+    """Corrupt the files written so far, so that a job fails if it reads any of them."""
+    for file in Path(urlparse(warehouse.root.uri).path).rglob("part-*.parquet"):
+        file.write_bytes(b"made up, and no Parquet")
+
+
+def test_a_repeated_id_takes_its_earlier_row_out_of_the_fact(warehouse, deliver_orders):
+    deliver = deliver_orders
     deliver([raw_order("07", total_amount=" 1.50"), raw_order("8", currency=""), raw_order("9")])
     assert rows_of(warehouse.read(FCT_ORDERS), "order_id") == [(7,), (9,)]
 
     deliver([raw_order("7", row_no=4), raw_order("8.0", row_no=5)])
     deliver([raw_order("7", row_no=6)])
     assert rows_of(warehouse.read(FCT_ORDERS), "order_id") == [(9,)]
-    rejects = warehouse.read(QUARANTINE).orderBy("quarantine_id").collect()
-    assert [reject.quarantine_id for reject in rejects] == [1, 2, 4, 5, 6]
+    rejects = raw_orders.streamed_rejects(warehouse.read(QUARANTINE)).orderBy("row_no").collect()
+    assert [reject.row_no for reject in rejects] == [1, 2, 4, 5, 6]
+    assert sorted(reject.quarantine_id for reject in rejects) == [1, 2, 3, 4, 5]
     assert {reject.rejection_reason for reject in rejects} == {"duplicate_order_id"}
     assert json.loads(rejects[0].record_json) == raw_order(
-        "07", total_amount=" 1.50", rejection_reason="duplicate_order_id"
+        "07", total_amount=" 1.50", rejection_reason="duplicate_order_id", row_no=1
     )
+    assert warehouse.read(raw_orders.RECEIVED_ORDERS).count() == 3
+
+
+def test_runs_and_the_order_stream_share_a_quarantine(spark, warehouse, deliver_orders):
+    snapshot = sources(spark, [registration("1")], map(raw_order, ["1", None, "x"]))
+    run_etl(spark, snapshot, warehouse.root.uri)
+    deliver_orders([raw_order("2"), raw_order("3", currency=None)])
+    deliver_orders([raw_order("3", row_no=3)])
+    run_etl(spark, snapshot, warehouse.root.uri)
+    assert rows_of(warehouse.read(QUARANTINE), "quarantine_id") == [(n,) for n in range(1, 7)]
+    assert rows_of(warehouse.read(FCT_ORDERS), "order_id") == [(1,), (2,)]
+
+
+def test_a_resent_order_does_not_undo_a_restatement(spark, warehouse, feed):
+    deliver = feed(order_changes.keep_fact, schemas.STAGED_ORDERS)
+    row = order(1, currency="EUR", batch_no=1)
+    deliver([row])
+    restate_amounts(warehouse, clean_rates(sources(spark, rates=[raw_rate("EUR", "2")]).rates))
+    deliver([row])
+    assert rows_of(warehouse.read(FCT_ORDERS), "usd_amount") == [(20.0,)]
+
+
+def test_micro_batches_leave_the_partitions_between_their_keys_unread(
+    spark, warehouse, feed, deliver_orders
+):
+    between, ends = [n * 2**20 for n in (1, 2, 3)], [0, 2**53]
+    stored = frame(spark, DIM_CUSTOMERS, map(customer, between)), frame(spark, FCT_ORDERS)
+    load(warehouse, Batch(*stored))
+    deliver_changes = feed(order_changes.keep_lifetime_values, schemas.STAGED_ORDERS)
+    deliver_registrations = feed(customers.keep_dimension, schemas.RAW_CUSTOMERS)
+    for ids in (between, ends):
+        deliver_orders([raw_order(str(key)) for key in ids])
+        deliver_changes([order(key, key, batch_no=1) for key in ids])
+        deliver_registrations([registration(str(key)) for key in ids])
+        keys = spark.createDataFrame([(key,) for key in ids], "order_id long")
+        assert rows_of(warehouse.snapshot().read(FCT_ORDERS, keys), "customer_id") == rows_of(keys)
+        damage_all_files(warehouse)
+
+
+def test_late_rates_leave_the_months_between_their_days_unread(spark, warehouse, feed):
+    job = partial(
+        late_rates.keep_waiting_orders, raw_rates=sources(spark).rates, date_formats=["dd/MM/yyyy"]
+    )
+    deliver = feed(job, RAW_ORDERS, LATE_RATES)
+    for days in ([date(2023, 6, 15)], [date(2023, 1, 2), date(2023, 12, 3)]):
+        texts = [day.strftime("%d/%m/%Y") for day in days]
+        orders = [raw_order("1", currency="EUR", order_date=text) for text in texts]
+        deliver(orders, [raw_rate("EUR", "2", text) for text in texts])
+        keys = spark.createDataFrame([(day,) for day in days], "order_date date")
+        waiting = warehouse.snapshot().read(late_rates.WAITING_ORDERS, keys)
+        assert rows_of(waiting, "order_date", "usd_amount") == [(day, 20.0) for day in days]
+        damage_all_files(warehouse)
 
 
 def test_duplicate_rates_keep_the_order_stream_from_starting(spark, warehouse, tmp_path):
@@ -87,8 +155,9 @@ def test_resent_and_overtaken_orders_change_nothing(warehouse, feed):
     deliver([newest, incomplete])
     deliver([order(1, batch_no=1, row_no=5), newest, incomplete, incomplete])
     assert rows_of(warehouse.read(FCT_ORDERS), "order_id", "status") == [(1, None)]
-    set_aside = warehouse.read(order_changes.STAGED_QUARANTINE)
-    assert rows_of(set_aside, "row_no", "rejection_reason") == [(9, "null_value")]
+    (set_aside,) = warehouse.read(QUARANTINE).collect()
+    assert (set_aside.record_type, set_aside.rejection_reason) == ("staged_order", "null_value")
+    assert json.loads(set_aside.record_json)["row_no"] == 9
 
 
 def test_values_follow_moved_and_refunded_orders(spark, warehouse, feed):
