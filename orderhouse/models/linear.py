@@ -8,34 +8,36 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderhouse.errors import NotConvergedError
 from orderhouse.scratch import Scratch
 
 # Every fifth id is kept out of training, to measure a model on rows that it has not seen.
 HOLD_OUT_EVERY = 5
 # Slight enough to leave a fit alone, but it keeps tiny or collinear samples solvable.
 _RIDGE = 1e-4
-_GRID_STEP = 0.05
 
 
 def is_held_out(identifier: Column) -> Column:
     return identifier % HOLD_OUT_EVERY == 0
 
 
-def fit_probability(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
+def fit_probability(
+    training: DataFrame, features: Sequence[Column], label: Column, max_iterations: int = 200
+) -> Column:
     """The chance that the boolean ``label`` holds. With one outcome or none, a smoothed share.
 
-    The rows are first counted on a fine grid of the features, which must be on a logarithmic or
-    similar scale. The solver's many passes then read those counts instead of the rows.
+    It is fitted on the exact features of all rows, and raises if it has not converged in time.
     """
-    on_grid = [F.rint(feature / _GRID_STEP) * _GRID_STEP for feature in features]
-    examples = _examples(training, on_grid, label)
     with Scratch(training.sparkSession) as scratch:
-        cells = scratch.store(examples.groupBy(examples.columns).count())
-        outcomes = dict(cells.groupBy("label").sum("count").collect())
+        examples = scratch.store(_examples(training, features, label))
+        outcomes = dict(examples.groupBy("label").count().collect())
         if len(outcomes) < 2:
             return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
-        learner = LogisticRegression(weightCol="count", regParam=_RIDGE, maxIter=50, tol=1e-4)
-        return 1 / (1 + F.exp(-_score(learner.fit(_with_vector(cells)), features)))
+        learner = LogisticRegression(regParam=_RIDGE, maxIter=max_iterations, tol=1e-4)
+        model = learner.fit(_with_vector(examples))
+    if model.summary.totalIterations >= max_iterations:
+        raise NotConvergedError("Logistic regression", max_iterations)
+    return 1 / (1 + F.exp(-_score(model, features)))
 
 
 def fit_mean(

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderhouse.errors import NotConvergedError
 from orderhouse.reports.lifetime_value import latest_order_date
 from orderhouse.reports.rankings import rfm_measures
 from orderhouse.scratch import materialize
@@ -13,10 +14,13 @@ SEGMENTS = 5
 MEASURES = ("recency_days", "completed_orders", "value_usd")
 
 
-def buyer_segments(fact: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+def buyer_segments(
+    fact: DataFrame, segments: int = SEGMENTS, max_iterations: int = 300
+) -> DataFrame:
     """Each paying buyer's three measures and segment.
 
-    The measures are heavy-tailed, so they are clustered as standardised logarithms.
+    The measures are heavy-tailed, so they are clustered as standardised logarithms. Raises if the
+    centres still move after ``max_iterations``.
     """
     paid = fact.where(F.col("usd_amount") > 0)
     buyers = materialize(rfm_measures(paid, latest_order_date(fact)))
@@ -33,6 +37,9 @@ def buyer_segments(fact: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     points = buyers.withColumn("features", array_to_vector(F.array(*standardised)))
     # The default block solver fails when there are fewer distinct points than segments.
     learner = KMeans(
-        k=segments, seed=0, maxIter=60, tol=0.01, solver="row", predictionCol="segment"
+        k=segments, seed=0, maxIter=max_iterations, tol=0.01, solver="row", predictionCol="segment"
     )
-    return learner.fit(points).transform(points).drop("features")
+    model = learner.fit(points)
+    if model.summary.numIter >= max_iterations:
+        raise NotConvergedError("K-means", max_iterations)
+    return model.transform(points).drop("features")
