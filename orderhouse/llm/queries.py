@@ -100,3 +100,20 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _held_out(folds: int) -> Column:
     fold = F.crc32(F.col("doc_id").cast("string")) % folds
     return fold.eqNullSafe(2).alias("held_out")
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        deduplicated_lines,
+        document_languages,
+        near_duplicate_documents,
+        packed_pieces,
+        deduplicated_passages,
+        shard_manifest,
+        benchmark_contamination,
+        document_likelihoods,
+        document_token_counts,
+        near_duplicate_embeddings,
+    )
+}

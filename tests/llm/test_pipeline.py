@@ -1,23 +1,16 @@
 """The pipeline stage by stage, and every query on empty tables."""
 
-from inspect import getmembers, isfunction, signature
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from orderhouse.llm import queries
+from orderhouse.llm.__main__ import main
+from orderhouse.llm.queries import QUERIES
 from orderhouse.scratch import materialize
 from tests.llm.corpora import Writer, corpus, odd_rows
 from tests.support import rows_of
 
-QUERIES = [
-    query
-    for _, query in getmembers(queries, isfunction)
-    if list(signature(query).parameters) == ["spark", "data_dir"]
-]
-
 
 def test_each_stage_drops_its_own_cases_and_keeps_the_rest(spark, folder):
     writer = Writer(1)
@@ -44,8 +37,13 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_rest(spark, folder):
     assert docs.where(F.length("ids") != 4 * F.col("length")).isEmpty()
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, folder, tmp_path, query):
     for name in ("documents.parquet", "benchmark.parquet", "embeddings.parquet"):
         pq.write_table(pq.read_schema(f"{folder}/{name}").empty_table(), tmp_path / name)
     assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_writes_a_result(spark, folder, supplied, tmp_path):
+    main(["document_token_counts", "--data", folder, "--output", str(tmp_path / "counts")])
+    assert pq.read_table(tmp_path / "counts").num_rows == len(supplied)
