@@ -195,7 +195,8 @@ def _balanced_sample(labelled: DataFrame, max_rows: int, max_languages: int) ->
         raise ValueError(f"More languages than the {max_languages} landmarks can stand for")
     size = F.create_map(*(F.lit(value) for row in sizes for value in row)).cast("map<string,long>")
     chance = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
-    rows = rows.withColumn("turn", chance * size[F.col("lang")])
+    # A language has about one row for each unit of turn, so later rows need not even be ranked.
+    rows = rows.withColumn("turn", chance * size[F.col("lang")]).where(F.col("turn") < max_rows)
     (last,) = rows.select("turn").orderBy("turn").limit(max_rows).agg(F.max("turn")).first()
     taken = rows.where((F.col("turn") <= F.lit(last)) & _has_letter())
     return taken.select("turn", "lang", documents.text())

@@ -87,9 +87,10 @@ def hamming_pairs(
     up to about ``shard_rows`` fingerprints, or more once there are ``MAX_SHARDS``. The sample that
     lays them out decides only their balance, never the result.
     """
-    shards = min(fingerprints.count() // shard_rows + 1, MAX_SHARDS)
     fingerprints = fingerprints.select("fingerprint")
-    sample = fingerprints.orderBy(F.xxhash64("fingerprint")).limit(shards * SAMPLE_PER_SHARD)
+    shard_rows = max(shard_rows, fingerprints.count() // MAX_SHARDS)
+    drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(shard_rows)) < SAMPLE_PER_SHARD
+    sample = fingerprints.where(drawn).limit(MAX_SHARDS * SAMPLE_PER_SHARD)
     top = build_tree(_unsigned(sample.toArrow()), SAMPLE_PER_SHARD)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
