@@ -4,7 +4,7 @@ Each run of k words is an edge from the node of its first k - 1 words to that of
 document is a walk. Inside a path that does not branch, all walks come and go together, so nothing
 needs to be said about it. As in Minkin, Pham and Medvedev's TwoPaCo (2017), only the junctions are
 reported: the nodes where a walk starts or stops following an earlier one. A join of each start with
-its stop then gives the compacted paths in one round, however long they are.
+its stop then gives the compacted paths in one step, however long they are.
 """
 
 from collections.abc import Callable, Iterator

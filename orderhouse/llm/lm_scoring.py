@@ -33,14 +33,14 @@ def score_documents(
     piece_scores: Mapping[str, float],
     training: Column,
     *,
-    rounds: int = 2,
+    iterations: int = 2,
     broadcast_words: int = 300_000,
 ) -> DataFrame:
     """Give ``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for each row.
 
     A text's tokens are its words, with A to Z lower-cased, and one end. ``score`` is their log10
     probability, summed over all ways to spell them with the pieces. The pieces' weights start from
-    ``piece_scores`` and are adapted, in ``rounds`` of expectation maximisation, to all rows for
+    ``piece_scores`` and are adapted, in ``iterations`` of expectation maximisation, to all rows for
     which ``training`` is true. ``base_score`` is the log10 probability under add-one word counts
     of those rows, which hold ``train_tokens`` tokens and know ``n_known`` of the text's.
 
@@ -58,7 +58,7 @@ def score_documents(
         ends = texts.where("training").count()
 
         probabilities = trie.probabilities
-        for _ in range(rounds):
+        for _ in range(iterations):
             probabilities = _adapted(seen, ends, trie, probabilities)
         terms = store(_word_terms(counts, trie, probabilities))
         sums = _sums_by_document(texts, terms, broadcast_words, store)
@@ -95,7 +95,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _adapted(seen: DataFrame, ends: int, trie: PieceTrie, probabilities: np.ndarray) -> np.ndarray:
-    """One round of expectation maximisation, with the vocabulary's own scores as the prior."""
+    """One step of expectation maximisation, with the vocabulary's own scores as the prior."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(probabilities))

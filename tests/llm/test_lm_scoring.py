@@ -70,8 +70,8 @@ def test_without_training_rows_the_given_scores_stand(spark):
 
 
 def test_odd_rows_with_most_words_joined(spark):
-    docs = corpus(spark, odd_rows())
-    result = score_documents(docs, PIECES, F.col("doc_id") != 9002, rounds=1, broadcast_words=500)
+    docs, training = corpus(spark, odd_rows()), F.col("doc_id") != 9002
+    result = score_documents(docs, PIECES, training, iterations=1, broadcast_words=500)
     assert_base_scores(result, odd_rows(), lambda doc_id: doc_id not in (None, 9002))
     assert all(-math.inf < score < 0 for (score,) in rows_of(result, "score"))
 
@@ -81,7 +81,8 @@ def test_supplied_documents_grow_likelier_by_learning_from_the_others(spark, fol
     assert_base_scores(result, supplied, lambda n: zlib.crc32(str(n).encode()) % 7 != 2)
 
     pieces = read_piece_scores(tokenizer_file(queries.SUBWORD_VOCABULARY))
-    unadapted = score_documents(queries.read_table(spark, folder), pieces, F.lit(True), rounds=0)
+    docs = queries.read_table(spark, folder)
+    unadapted = score_documents(docs, pieces, F.lit(True), iterations=0)
     both = result.where("held_out").join(unadapted, "doc_id")
     gains = rows_of(both, result["score"] - unadapted["score"])
     assert sum(gain > 0 for (gain,) in gains) > 0.95 * len(gains) > 100

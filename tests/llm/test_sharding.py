@@ -1,4 +1,4 @@
-"""Shards: their balance, the walk round the ring, and how little moves."""
+"""Shards: their balance, the walk along the ring, and how little moves."""
 
 import zlib
 from bisect import bisect_right
