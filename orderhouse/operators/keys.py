@@ -23,6 +23,16 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], count: str = "n") -> Data
     return rows.groupBy(*key).agg(F.count("*").alias(count)).where(F.col(count) > 1)
 
 
+def changed_keys(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of the incoming rows that are new or differ from the stored ones.
+
+    Rows are compared by a 64-bit hash, so that little more than their keys is shuffled.
+    """
+    digest = F.xxhash64(*incoming.columns, *map(F.isnull, incoming.columns)).alias("_digest")
+    before, after = stored.select(*key, digest), incoming.select(*key, digest)
+    return without_match(after, before, after.columns).select(*key)
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """``stored`` with the incoming rows inserted or written over it; nothing is deleted.
 

@@ -16,7 +16,7 @@ class Partitioning(NamedTuple):
 
     Ids and dates rise with time, so a batch of recent rows touches few partitions. Choose their
     number so that one holds about a gigabyte of the fact. A prime spreads ids that are handed out
-    in round blocks.
+    in regular blocks.
     """
 
     partitions: int = 251

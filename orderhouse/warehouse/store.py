@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.filesystem import Location
 from orderhouse.operators.joins import lookup, without_match
-from orderhouse.operators.keys import upsert
+from orderhouse.operators.keys import changed_keys, upsert
 from orderhouse.schemas import Table
 from orderhouse.scratch import scratch_path
 from orderhouse.warehouse.partitioning import Partitioning
@@ -159,9 +159,8 @@ class Draft(Snapshot):
         removed = rows.select(key).limit(0) if removed is None else removed.select(key)
         touched = self._partitions_of(table, rows.select(key).union(removed))
         if touched and None not in self._listed(table).values():
-            same = [rows[name].eqNullSafe(F.col(f"stored.{name}")) for name in rows.columns]
-            changed = rows.join(self._scan(table, touched).alias("stored"), same, "left_anti")
-            touched = self._partitions_of(table, changed.select(key).union(removed))
+            changed = changed_keys(self._scan(table, touched), rows, key)
+            touched = self._partitions_of(table, changed.union(removed))
         if touched:
             merged = upsert(without_match(self._scan(table, touched), removed, key), rows, key)
             self._swap(table, self._listed(table, touched), self._write(table, merged))

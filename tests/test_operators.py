@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.steps import step_value
 from orderhouse.operators.components import connected_components
+from orderhouse.operators.joins import screen
 from orderhouse.operators.running import with_preceding
 from orderhouse.plans.inputs import Inputs
 from orderhouse.quality.outliers import amount_limits
@@ -144,3 +145,15 @@ def test_amount_limits(spark, data_root):
 def test_an_amount_exactly_on_the_limit_stays(spark):
     fact = frame(spark, FCT_ORDERS, [order(n, usd=50.0 if n else 7.3) for n in range(10)])
     assert rows_of(amount_limits(fact), "kept_orders", "outlier_orders") == [(10, 0)]
+
+
+@pytest.mark.parametrize(("filter_words", "most_hits"), [(2**20, 1_010), (4, 20_000)])
+def test_screening_loses_no_row_however_full_the_filter(
+    spark, monkeypatch, filter_words, most_hits
+):
+    monkeypatch.setattr("orderhouse.operators.joins.FILTER_WORDS", filter_words)
+    rows = spark.range(20_000).select(F.nullif("id", F.lit(0)).alias("id"))
+    sought = rows.where("id IS NULL OR id % 20 = 0")
+    hits, misses = screen(rows, sought, "id")
+    assert rows_of(hits.union(misses)) == rows_of(rows)
+    assert set(rows_of(sought)) <= set(rows_of(hits)) and hits.count() <= most_hits
