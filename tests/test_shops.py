@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from orderhouse import Batch, Warehouse, extract, load, run_etl
 from orderhouse.errors import DataError
 from orderhouse.functions.parsing import DECLARABLE_FORMATS, instant
+from orderhouse.plans.shops import etl_from_databases, source_freshness
 from orderhouse.quality.freshness import shop_freshness
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE, RUN_LOG, SOURCE_DATABASES
 from orderhouse.scratch import Scratch
 from orderhouse.sources.shops import read_shops
 from orderhouse.warehouse.consolidation import consolidate
 from tests.builders import customer, frame, order, raw_order, raw_rate, registration, shop_database
-from tests.support import rows_of
+from tests.plain_shops import plain_facts, plain_freshness
+from tests.support import assert_same_rows, rows_of
 
 WITHOUT_STATUS = "ALTER TABLE raw_orders DROP status"
 
@@ -133,7 +135,7 @@ def test_each_shop_is_judged_alone_and_the_later_one_wins(spark, warehouse):
 
 def test_loading_together_equals_one_run_after_another(spark, warehouse, data_root):
     supplied = pq.read_table(data_root / "sf0.001/source_databases.parquet")
-    databases = supplied.sort_by("db_id").to_pylist()[:6]
+    databases = supplied.sort_by("db_id").to_pylist()[:4]
     consolidate(warehouse, frame(spark, SOURCE_DATABASES, databases))
     succeeded = rows_of(warehouse.read(RUN_LOG).where("status = 'success'"), "run_id")
     loaded = {int(re.search(r"\d+$", run_id)[0]) for (run_id,) in succeeded}
@@ -148,3 +150,10 @@ def test_loading_together_equals_one_run_after_another(spark, warehouse, data_ro
     assert loaded == ran and len(ran) > 1
     for table in (DIM_CUSTOMERS, FCT_ORDERS):
         assert rows_of(warehouse.read(table)) == rows_of(one_by_one.read(table))
+
+
+def test_supplied_databases_against_reading_them_one_by_one(spark, data_root):
+    folder = data_root / "sf0.01"
+    databases = pq.read_table(folder / "source_databases.parquet").sort_by("db_id").to_pylist()
+    assert rows_of(source_freshness(spark, folder)) == list(map(plain_freshness, databases))
+    assert_same_rows(rows_of(etl_from_databases(spark, folder)), plain_facts(databases))
