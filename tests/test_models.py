@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from orderhouse.errors import NotConvergedError
 from orderhouse.models.buyers import (
     buyer_histories,
     buyer_outlook,
@@ -14,6 +15,7 @@ from orderhouse.models.buyers import (
     spending_forecasts,
 )
 from orderhouse.models.cancellation import cancellation_risks
+from orderhouse.models.linear import fit_probability
 from orderhouse.models.segments import MEASURES, buyer_segments
 from orderhouse.plans.inputs import Inputs
 from orderhouse.schemas import FCT_ORDERS
@@ -134,3 +136,17 @@ def test_tiny_and_one_sided_histories_still_get_scores(spark):
     assert all(0 <= row[-1] <= 1 for row in rows_of(cancellation_risks(fact)))
     segments = dict(rows_of(buyer_segments(fact), "customer_id", "segment"))
     assert segments[5] == segments[6] != segments[2]
+
+
+def test_features_are_fitted_as_they_are_however_small(spark):
+    rows = spark.range(200).select((F.col("id") / 10_000).alias("x"), (F.col("id") > 99).alias("y"))
+    chance = fit_probability(rows, [F.col("x")], F.col("y"))
+    assert rows.where((chance > 0.5) != F.col("y")).isEmpty()
+
+
+def test_a_fit_that_has_not_converged_raises(spark, data_root):
+    fact = Inputs(spark, data_root / "sf0.01").read(FCT_ORDERS)
+    with pytest.raises(NotConvergedError):
+        buyer_segments(fact, max_iterations=1)
+    with pytest.raises(NotConvergedError):
+        fit_probability(fact, [F.col("usd_amount")], F.col("usd_amount") > 50, max_iterations=1)
