@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from orderhouse.llm import documents
 from orderhouse.llm.graphs import smallest_linked
-from orderhouse.llm.minhash import Similarity, similar_lines
+from orderhouse.llm.minhash import Similarity, band_buckets, verified_links, with_centres
 from orderhouse.llm.workspace import workspace
 from orderhouse.operators.joins import lookup, screen
-from orderhouse.operators.keys import repeated_keys
 from orderhouse.scratch import materialize
 
 
@@ -26,14 +25,17 @@ def find_repeated_lines(docs: DataFrame, similarity: Similarity = Similarity())
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line_no", "version")
 
     with workspace(docs.sparkSession) as store:
-        links = store(similar_lines(lines.select("line_id", "line"), similarity, store))
+        signatures = store(band_buckets(lines, similarity))
+        members = store(with_centres(signatures, store))
+        classed = signatures.where("copies > 1").select("line_id").union(members.select("line_id"))
         # A second hash keeps apart the rare lines of a very large corpus that share the first.
-        places = store(lines.withColumn("check", F.crc32("line")).drop("line"))
-        copied = repeated_keys(places, ["line_id"]).select("line_id")
-        classed = store(copied.union(links.select(F.explode(F.array("a", "b")))))
-        places = screen(places, classed, "line_id").hits
-        places = store(places.select(F.col("line_id").alias("node"), "check", place.alias("place")))
+        lines = store(screen(lines, classed, "line_id").hits.withColumn("check", F.crc32("line")))
 
+        suspects = screen(lines, members, "line_id").hits
+        texts = store(suspects.groupBy("line_id").agg(F.min("line").alias("line")))
+        links = verified_links(members, texts, similarity, store)
+
+        places = lines.select(F.col("line_id").alias("node"), "check", place.alias("place"))
         firsts = store(places.groupBy("node", "check").agg(F.min("place").alias("value")))
         linked = smallest_linked(firsts.drop("check"), links, store)
         keepers = firsts.join(linked, "node", "left").select(

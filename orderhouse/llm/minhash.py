@@ -12,12 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.operators.joins import lookup, screen
+from orderhouse.operators.joins import lookup, screen, sparse_lookup
 from orderhouse.operators.keys import repeated_keys
 from orderhouse.scratch import Store
 
 _SHINGLES_PER_ROW = 8
-_GOLDEN_RATIO = 0x9E3779B9
 
 
 @dataclass(frozen=True)
@@ -42,113 +41,126 @@ class Similarity:
     def bands(self) -> int:
         return math.ceil(math.log1p(-self.recall) / math.log1p(-(self.threshold**self.band_hashes)))
 
-    def holds(self, a: Column, b: Column) -> Column:
-        """Whether two arrays of distinct shingles are similar."""
-        size_a, size_b = F.size(a), F.size(b)
-        needed = (size_a + size_b) * (self.threshold / (1 + self.threshold)) - 1e-9
-        return (F.least(size_a, size_b) >= needed) & (F.size(F.array_intersect(a, b)) >= needed)
+    def allowance(self, size_a: Column, size_b: Column) -> Column:
+        """In how many shingles two similar sets of these sizes may differ."""
+        return (size_a + size_b) * ((1 - self.threshold) / (1 + self.threshold)) + 1e-9
 
 
-def similar_lines(lines: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Links ``(a, b)`` that connect all similar lines of ``line_id, line`` that share a band.
+def band_buckets(lines: DataFrame, similarity: Similarity) -> DataFrame:
+    """``line_id, copies, bucket`` for each band of each distinct line: a hash of its minima.
 
-    Each line is first compared with the most central line of its buckets, which joins a group of
-    near copies into a star in linear time. Only lines of different stars are left to compare.
+    The minima are those of one permutation cut into bins (Li, Owen and Zhang, 2012). A band takes
+    one bin from each of several rows, and an empty bin borrows from the next in its row.
     """
-    suspects = store(_suspects(lines, store(band_buckets(lines, similarity)), store))
-    stars = store(_star_links(suspects, similarity))
-    return stars.union(_links_between_stars(suspects, stars, similarity, store))
+    rows, (hashes,) = _shingle_rows(lines, ["line_id"], ["line"], similarity, F.hash)
+    bands, bins = similarity.bands, similarity.bands * similarity.band_hashes
+    width = 2 ** (30 - (bins - 1).bit_length())
+    scaled = {h: F.expr(f"({h} & {2**32 - 1}) * {bins * width} >> 32") for h in hashes}
+
+    def minimum(n: int) -> Column:
+        # Only a hash in bin n comes out below the width, so the comparisons are easy to predict.
+        offsets = ", ".join(f"{name} ^ {n * width}" for name in hashes)
+        return F.expr(f"nullif(min(least({width}, {offsets})), {width})")
+
+    def first_filled(row: int) -> Column:
+        turns = ((F.col("band") + step) % bands for step in range(bands))
+        return F.coalesce(*(F.get("minima", row + turn) for turn in turns))
+
+    copies = F.count_if(F.col("start") == 1).alias("copies")
+    minima = F.array(*map(minimum, range(bins))).alias("minima")
+    bucket = F.xxhash64("band", *map(first_filled, range(0, bins, bands)))
+    return (
+        rows.withColumns(scaled)
+        .groupBy("line_id")
+        .agg(copies, minima)
+        .withColumn("band", F.explode(F.lit(list(range(bands)))))
+        .select("line_id", "copies", bucket.alias("bucket"))
+    )
 
 
-def band_buckets(lines: DataFrame, similarity: Similarity) -> DataFrame:
-    """``line_id, buckets``: for each band, a hash of its part of the line's signature.
+def with_centres(signatures: DataFrame, store: Store) -> DataFrame:
+    """Distinct ``line_id, centre``, such that any two lines that share a bucket share a centre.
 
-    Each minimum is taken after flipping some bits of the shingles' hashes. The masks are spread
-    evenly, so the minima of a band come from different shingles.
+    The most typical of some near copies is the one whose buckets are fullest. Each line votes for
+    the most typical line that it shares a bucket with, and each bucket's lines elect its centre.
     """
-    rows, (hashes,) = _shingle_rows(lines, ["line_id"], ["line"], similarity, F.hash)
-    buckets = []
-    for band in range(similarity.bands):
-        numbers = range(band * similarity.band_hashes, (band + 1) * similarity.band_hashes)
-        masks = (n * _GOLDEN_RATIO % 2**32 - 2**31 for n in numbers)
-        flipped = (", ".join(f"{name} ^ {mask}" for name in hashes) for mask in masks)
-        buckets.append(F.xxhash64(*(F.expr(f"min(least({terms}))") for terms in flipped)))
-    return rows.groupBy("line_id").agg(F.array(*buckets).alias("buckets"))
-
-
-def _suspects(lines: DataFrame, signatures: DataFrame, store: Store) -> DataFrame:
-    """``line_id, line, buckets, company`` of the lines that are not alone in all their buckets."""
-    members = signatures.select("line_id", F.explode("buckets").alias("bucket"))
-    shared = store(repeated_keys(members, ["bucket"], "size"))
-    members = lookup(screen(members, shared, "bucket").hits, shared, ["bucket"], "inner")
-    company = [F.collect_list("bucket").alias("buckets"), F.sum("size").alias("company")]
-    ids = store(members.groupBy("line_id").agg(*company))
-    texts = screen(lines, ids, "line_id").hits.groupBy("line_id").agg(F.min("line").alias("line"))
-    return texts.join(ids, "line_id")
-
-
-def _star_links(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Link line ``a`` to ``b``, the one with most company in its buckets, if they are similar."""
-    rank = F.struct("company", "line_id").alias("rank")
-    members = suspects.select("line_id", rank, F.explode("buckets").alias("bucket"))
-    centres = members.groupBy("bucket").agg(F.max("rank").alias("centre"))
-    offers = lookup(members.drop("rank"), centres, ["bucket"], "inner")
-    pairs = offers.groupBy(F.col("line_id").alias("a")).agg(F.max("centre")["line_id"].alias("b"))
-    pairs = pairs.where(F.col("a") != F.col("b"))
-    for end in ("a", "b"):
-        texts = suspects.select(F.col("line_id").alias(end), F.col("line").alias(f"line_{end}"))
-        pairs = lookup(pairs, texts, [end], "inner")
-    sets = _shingle_sets(pairs.repartition("a"), ["a", "b"], ["line_a", "line_b"], similarity)
-    return sets.where(similarity.holds(F.col("line_a"), F.col("line_b"))).select("a", "b")
-
-
-def _links_between_stars(
-    suspects: DataFrame, stars: DataFrame, similarity: Similarity, store: Store
+    shared = store(repeated_keys(signatures, ["bucket"], "size"))
+    members = lookup(screen(signatures, shared, "bucket").hits, shared, ["bucket"], "inner")
+
+    def elect(members: DataFrame, vote: Column, winner: Column) -> DataFrame:
+        buckets = F.collect_list("bucket").alias("buckets")
+        lines = store(members.groupBy("line_id").agg(buckets, vote.alias("vote")))
+        votes = lines.withColumn("bucket", F.explode("buckets"))
+        winners = votes.groupBy("bucket").agg(winner.alias("centre"))
+        return lookup(votes.select("line_id", "bucket"), winners, ["bucket"], "inner")
+
+    typicality = F.struct(F.sum("size").alias("company"), F.max("copies").alias("n"), "line_id")
+    nominated = elect(members, typicality, F.max("vote"))
+    elected = elect(nominated, F.max("centre")["line_id"], F.mode("vote", deterministic=True))
+    return elected.select("line_id", "centre").distinct()
+
+
+def verified_links(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
-    """Compare the lines outside a bucket's largest star with its lines of other stars.
+    """Links ``(a, b)`` that connect all similar lines that share a centre.
 
-    Both sides of a crowded bucket are split into blocks, and each two blocks form a tile.
+    ``members`` comes from ``with_centres``, and ``texts`` has their ``line_id, line``. A line is
+    first compared with its centre, which joins a group of near copies in linear time. Only the
+    strays, which are not similar to it, are then compared with the rest of their group.
     """
-    star = F.coalesce("b", "line_id").alias("star")
-    members = suspects.join(stars, F.col("line_id") == F.col("a"), "left")
-    members = store(members.select("line_id", star, F.explode("buckets").alias("bucket")))
-    sizes = members.groupBy("bucket", "star").agg(F.count("*").alias("n"))
-    buckets = sizes.groupBy("bucket").agg(
-        F.max(F.struct("n", "star"))["star"].alias("main"),
-        F.ceil((F.sum("n") - F.max("n")) / similarity.tile_lines).alias("stray_blocks"),
-        F.ceil(F.sum("n") / similarity.tile_lines).alias("member_blocks"),
+    differences = store(_differences(members.where("line_id <> centre"), texts, similarity))
+    stars = differences.where("NOT is_stray").select("line_id", "centre").toDF("a", "b")
+    return stars.union(_links_of_strays(differences, similarity, store))
+
+
+def _differences(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each line's ``size`` in shingles, and the ``difference``: those not in both lines."""
+    pairs = lookup(pairs, texts.toDF("centre", "centre_line"), ["centre"], "inner")
+    # Shingles are many times the size of their lines, so they must not be shuffled.
+    pairs = pairs.repartition("line_id").join(texts, "line_id")
+    keys = ["line_id", "centre"]
+    rows, hashes = _shingle_rows(pairs, keys, ["line", "centre_line"], similarity, F.xxhash64)
+    own, central = (F.flatten(F.collect_list(F.array(*names))) for names in hashes)
+    compared = rows.groupBy(keys).agg(
+        F.array_except(own, central).alias("gained"),
+        F.array_except(central, own).alias("lost"),
+        F.size(F.array_distinct(central)).alias("centre_size"),
     )
-    members = lookup(members, buckets.where(F.col("stray_blocks") > 0), ["bucket"], "inner")
-    members = members.withColumn("is_stray", F.col("star") != F.col("main"))
-    members = store(members.join(suspects.select("line_id", "line"), "line_id"))
-
-    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
-        rows = rows.withColumn(own, F.pmod("line_id", f"{own}_blocks"))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-        tiled = rows.withColumn("tile", F.xxhash64("bucket", "stray", "member")).repartition("tile")
-        keys = ["tile", "line_id", "star", "is_stray"]
-        return _shingle_sets(tiled, keys, ["line"], similarity).alias(own)
-
-    strays = side(members.where("is_stray"), "stray", "member")
-    pairs = strays.join(side(members, "member", "stray"), "tile")
-    undecided = ~F.col("member.is_stray") | (F.col("stray.star") < F.col("member.star"))
-    links = pairs.where(undecided & similarity.holds(F.col("stray.line"), F.col("member.line")))
-    return links.select(F.col("stray.star").alias("a"), F.col("member.star").alias("b"))
+    size = F.col("centre_size") + F.size("gained") - F.size("lost")
+    is_stray = F.size("gained") + F.size("lost") > similarity.allowance(size, F.col("centre_size"))
+    difference = F.concat("gained", "lost").alias("difference")
+    return compared.select(*keys, size.alias("size"), is_stray.alias("is_stray"), difference)
 
 
-def _shingle_sets(
-    rows: DataFrame, keys: Sequence[str], texts: Sequence[str], similarity: Similarity
-) -> DataFrame:
-    """The keys, with the distinct 64-bit hashes of each text's shingles in its place.
+def _links_of_strays(differences: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Two lines differ in exactly the shingles in which one, but not both, differ from the centre.
 
-    The sets are many times the size of the texts, so rows should already be partitioned by a key.
+    So their short differences stand in for their sets. Both sides of a large group are split into
+    blocks, and each two blocks form a tile.
     """
-    shingles, hashes = _shingle_rows(rows, keys, texts, similarity, F.xxhash64)
-    sets = (
-        F.array_distinct(F.flatten(F.collect_list(F.array(*names)))).alias(text)
-        for text, names in zip(texts, hashes)
+    blocks = differences.groupBy("centre").agg(
+        F.ceil(F.count_if("is_stray") / similarity.tile_lines).alias("stray_blocks"),
+        F.ceil(F.count("*") / similarity.tile_lines).alias("other_blocks"),
+    )
+    members = sparse_lookup(differences, store(blocks.where("other_blocks > 1")), "centre")
+    members = members.fillna(1, ["stray_blocks", "other_blocks"]).where("stray_blocks > 0")
+
+    def side(rows: DataFrame, own: str, far: str) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod("line_id", f"{own}_blocks"))
+        rows = rows.withColumn(far, F.explode(F.sequence(F.lit(0), F.col(f"{far}_blocks") - 1)))
+        return rows.withColumn("tile", F.xxhash64("stray", "other")).drop(own, far).alias(own)
+
+    strays = side(members.where("is_stray"), "stray", "other")
+    first, second = F.col("stray.difference"), F.col("other.difference")
+    allowance = similarity.allowance(F.col("stray.size"), F.col("other.size"))
+    needed = (F.size(first) + F.size(second) - allowance) / 2
+    links = strays.join(side(members, "other", "stray"), ["centre", "tile"]).where(
+        F.expr("NOT other.is_stray OR stray.line_id < other.line_id")
+        & (F.least(F.size(first), F.size(second)) >= needed)
+        & (F.size(F.array_intersect(first, second)) >= needed)
     )
-    return shingles.groupBy(*keys).agg(*sets)
+    return links.selectExpr("stray.line_id", "IF(other.is_stray, other.line_id, centre)")
 
 
 def _shingle_rows(
@@ -173,4 +185,4 @@ def _shingle_rows(
         for text, last, own_names in zip(texts, lasts, names)
         for n, name in enumerate(own_names)
     )
-    return exploded.select(*keys, *hashes), names
+    return exploded.select(*keys, "start", *hashes), names

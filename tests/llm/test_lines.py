@@ -44,7 +44,8 @@ def test_pairs_at_the_threshold_share_a_band_as_often_as_promised(spark):
         if 0.8 <= jaccard(shingles(line), shingles(other)) < 0.82:
             lines += [line, other]
     rows = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
-    buckets = [set(found) for _, found in rows_of(band_buckets(rows, Similarity()))]
+    by_line = band_buckets(rows, Similarity()).groupBy("line_id").agg(F.collect_list("bucket"))
+    buckets = [set(found) for _, found in rows_of(by_line)]
     assert sum(bool(a & b) for a, b in zip(buckets[::2], buckets[1::2])) >= 980
     assert not any(a & b for a, b in zip(buckets[1::2], buckets[2::2]))
 
