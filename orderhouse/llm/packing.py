@@ -5,8 +5,8 @@ best is better than first", 2001), in many independent streams.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Callable, Iterator
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +24,11 @@ SEQUENCE_LENGTH = 2048
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 _WINDOWS_PER_STREAM = 16
 _SEQUENCES_PER_STREAM = 2**32
-_TEXTS_PER_CALL = 256
+_WORDS_PER_CALL = 256
+_BETWEEN_WORDS = "\n"
+
+# Gives the ids of some texts end to end, and the bounds of each text in them.
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 class OpenBins:
@@ -87,14 +91,9 @@ def cut_pieces(
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        memo = WordMemo(lambda words: _encode_each(tokenizer, words))
+        encode = _word_encoder(tokenizer) if word_by_word else _text_encoder(tokenizer)
         for chunk in chunks(batches):
-            if word_by_word:
-                words = Words.of(chunk["text"])
-                ids, bounds = words.expand(memo(words.distinct))
-            else:
-                lists = _encode_each(tokenizer, chunk["text"].to_pylist())
-                ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
+            ids, bounds = encode(chunk["text"])
             ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             yield _pieces(chunk["doc_id"], ended, bounds + np.arange(len(bounds)), length)
 
@@ -140,13 +139,35 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
-    ids, lengths = [], []
-    for group in batched(texts, _TEXTS_PER_CALL):
-        encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        lengths += np.bincount(np.array(encoding.word_ids, int), minlength=len(group)).tolist()
-    return pa.ListArray.from_arrays(bounds_of(lengths), pa.array(ids, pa.uint32()))
+def _text_encoder(tokenizer: Tokenizer) -> Encoder:
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [np.array(_ids(tokenizer, text.as_py()), np.uint32) for text in texts]
+        return np.concatenate(ids), bounds_of(list(map(len, ids)))
+
+    return encode
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Encoder:
+    # No word holds white space, so a token for it parts the words of one call without offsets.
+    tokenizer.add_special_tokens([_BETWEEN_WORDS])
+    separator = tokenizer.token_to_id(_BETWEEN_WORDS)
+
+    @WordMemo
+    def encode_words(words: list[str]) -> pa.Array:
+        calls = (_BETWEEN_WORDS.join([*group, ""]) for group in batched(words, _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(_ids(tokenizer, call) for call in calls), np.uint32)
+        lengths = np.diff(np.flatnonzero(ids == separator), prepend=-1) - 1
+        return pa.ListArray.from_arrays(bounds_of(lengths), ids[ids != separator])
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(texts)
+        return words.expand(encode_words(words.distinct))
+
+    return encode
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, length: int) -> pa.RecordBatch:
