@@ -110,7 +110,7 @@ def pack_pieces(
     first. Ties go by id, so neither the partitioning nor a repeated task changes the result. Other
     columns pass through, and earlier ones of the two names are replaced.
     """
-    window = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_documents // open_bins + 1))
+    window = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_documents // open_bins + 1))
     first_id = F.floor(window / _WINDOWS_PER_STREAM) * _SEQUENCES_PER_STREAM
     streams = pieces.drop("sequence_id", "offset").withColumn("sequence_id", first_id)
     ordered = streams.repartition("sequence_id").sortWithinPartitions(
