@@ -24,9 +24,9 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, drop the documents that had no others, and recount ``n_chars``."""
-    cleaned = remove_repeated_lines(docs, drop_emptied=True)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    """Remove repeated lines, drop the documents that had no others, and correct ``n_chars``."""
+    length_in = "n_chars" if "n_chars" in docs.columns else None
+    return remove_repeated_lines(docs, drop_emptied=True, length_in=length_in)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

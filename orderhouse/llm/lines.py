@@ -8,6 +8,7 @@ from orderhouse.llm.graphs import smallest_linked
 from orderhouse.llm.minhash import Similarity, band_buckets, verified_links, with_centres
 from orderhouse.llm.workspace import workspace
 from orderhouse.operators.joins import lookup, screen
+from orderhouse.operators.nulls import complete_rows
 from orderhouse.scratch import materialize
 
 
@@ -59,11 +60,13 @@ def remove_repeated_lines(
     *,
     drop_emptied: bool = False,
     count_as: str | None = None,
+    length_in: str | None = None,
 ) -> DataFrame:
     """The documents without the lines that ``find_repeated_lines`` names.
 
     All else is left as it is, null texts included. With ``drop_emptied``, a document that loses
-    every line that is not blank goes too. ``count_as`` names a column for the lines removed.
+    every line that is not blank goes too. ``count_as`` names a column for the lines removed,
+    and ``length_in`` one of text lengths, which is corrected wherever a text changes.
     """
     repeats = find_repeated_lines(docs, similarity).groupBy("doc_id", "version")
     cuts = materialize(repeats.agg(F.collect_set("line_no").alias("lines")))
@@ -76,7 +79,10 @@ def remove_repeated_lines(
         row = F.col("row").withField("text", F.when(F.col("lines").isNotNull(), text))
         if count_as:
             row = row.withField(count_as, F.size(removed))
-        rows = rows.select("note", F.explode_outer(F.array(row)).alias("row"))
+        rows = complete_rows(rows.select("note", row.alias("row")), ["row"])
+        if length_in:
+            length = F.nvl2("note", F.length("row.text"), F.col("row")[length_in])
+            rows = rows.withColumn("row", F.col("row").withField(length_in, length))
         emptied = F.col("note").isNotNull() & _is_blank(F.col("row.text"))
         return rows.where(~emptied) if drop_emptied else rows
 
