@@ -15,13 +15,6 @@ class Route(NamedTuple):
     condition: Column
     values: Mapping[str, Column]
 
-    def taken(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.condition).select([v.alias(n) for n, v in self.values.items()])
-
-
-def as_they_are(*names: str) -> dict[str, Column]:
-    return {name: F.col(f"`{name}`") for name in names}
-
 
 def routed(rows: DataFrame, routes: Mapping[str, Route]) -> DataFrame:
     """Each row once for every route that it takes, with the route's name as ``route``.
@@ -45,6 +38,6 @@ def write_routes(rows: DataFrame, routes: Mapping[str, Route], path: str) -> dic
     combined.write.parquet(path, partitionBy=ROUTE)
     stored = rows.sparkSession.read.schema(combined.schema).parquet(path)
     return {
-        name: Route(F.col(ROUTE) == name, as_they_are(*route.values)).taken(stored)
+        name: stored.where(F.col(ROUTE) == name).select(*route.values)
         for name, route in routes.items()
     }

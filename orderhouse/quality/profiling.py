@@ -12,27 +12,23 @@ from pyspark.sql import functions as F
 from orderhouse.functions.parsing import leading_number
 from orderhouse.operators.joins import lookup
 from orderhouse.operators.keys import repeated_keys
-from orderhouse.operators.routing import Route, as_they_are
-from orderhouse.quality.findings import RowChecks
 from orderhouse.schemas import Table
-from orderhouse.scratch import materialize
+from orderhouse.scratch import Store, materialize
 from orderhouse.sources.raw import Sources
 
 
-def source_findings(sources: Sources) -> dict[str, DataFrame | RowChecks]:
-    """All probes, by name. The three that concern the orders share one pass over them."""
-    faults = {
-        "bad_amounts": _has_bad_amount(),
-        "incomplete_orders": _is_incomplete_order(),
-        "orphan_orders": F.isnull("_registered"),
-    }
-    whole = as_they_are(*sources.orders.columns)
-    order_checks = {name: Route(fault, whole) for name, fault in faults.items()}
+def source_findings(sources: Sources, store: Store = materialize) -> dict[str, DataFrame]:
+    """All probes, by name. One pass over the orders sets aside what any of their three finds."""
     orders = lookup(sources.orders, _registered(sources.customers), ["customer_id"])
+    is_orphan = F.isnull("_registered")
+    flagged = store(orders.where(_has_bad_amount() | _is_incomplete_order() | is_orphan))
+    faulty = flagged.select(sources.orders.columns)
     return {
         "duplicate_customers": duplicate_customers(sources.customers),
         "incomplete_customers": incomplete_customers(sources.customers),
-        "faulty_orders": RowChecks(orders, order_checks),
+        "bad_amounts": bad_amounts(faulty),
+        "incomplete_orders": incomplete_orders(faulty),
+        "orphan_orders": flagged.where(is_orphan).select(faulty.columns),
         "duplicate_rates": duplicate_rates(sources.rates),
         "bad_rates": bad_rates(sources.rates),
     }

@@ -1,6 +1,6 @@
 """Checks of the stored warehouse. They test the rows and trust no declared constraint."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.cleaning.rates import join_rate
@@ -9,31 +9,29 @@ from orderhouse.functions.parsing import currency_code
 from orderhouse.functions.rules import first_match
 from orderhouse.operators.joins import lookup, union_all
 from orderhouse.operators.keys import repeated_keys
-from orderhouse.operators.routing import Route, as_they_are
 from orderhouse.quality.audit import rejects_per_run
-from orderhouse.quality.findings import RowChecks
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS
+from orderhouse.scratch import Store, materialize
 
 USD_TOLERANCE = 0.01
 RELATIVE_RATE_TOLERANCE = 1e-9
 
 
 def warehouse_findings(
-    dimension: DataFrame, fact: DataFrame, quarantine: DataFrame
-) -> dict[str, DataFrame | RowChecks]:
+    dimension: DataFrame, fact: DataFrame, quarantine: DataFrame, store: Store = materialize
+) -> dict[str, DataFrame]:
     """All checks, by name. ``quarantine_runs`` is for information and shows no fault.
 
-    Of the fact, one pass reads the amounts, and the checks that shuffle read only their keys.
+    One pass sets aside the facts with any faulty amount. The other checks read only their keys.
     """
-    amount_checks = {
-        "invalid_order_amounts": _nonpositive_amounts(),
-        "invalid_usd_calculations": _wrong_conversions(),
-    }
+    amounts = fact.select("order_id", "total_amount", "exchange_rate_used", "usd_amount")
+    faulty = store(amounts.where(_is_nonpositive() | _is_wrongly_converted()))
     return {
         "orphan_orders": orphan_orders(fact, dimension),
         "duplicate_customer_ids": repeated_keys(dimension, DIM_CUSTOMERS.key),
         "duplicate_order_ids": repeated_keys(fact, FCT_ORDERS.key),
-        "faulty_amounts": RowChecks(fact, amount_checks),
+        "invalid_order_amounts": nonpositive_amounts(faulty),
+        "invalid_usd_calculations": wrong_conversions(faulty),
         "quarantine_runs": rejects_per_run(quarantine),
     }
 
@@ -53,11 +51,12 @@ def duplicate_keys(dimension: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def nonpositive_amounts(fact: DataFrame) -> DataFrame:
-    return _nonpositive_amounts().taken(fact)
+    return fact.select("order_id", "total_amount", "usd_amount").where(_is_nonpositive())
 
 
 def wrong_conversions(fact: DataFrame) -> DataFrame:
-    return _wrong_conversions().taken(fact)
+    amounts = fact.select("order_id", "total_amount", "exchange_rate_used", "usd_amount")
+    return amounts.where(_is_wrongly_converted())
 
 
 def unbacked_rates(fact: DataFrame, rates: DataFrame) -> DataFrame:
@@ -80,12 +79,10 @@ def unbacked_rates(fact: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def _nonpositive_amounts() -> Route:
-    faulty = (F.col("total_amount") <= 0) | (F.col("usd_amount") <= 0)
-    return Route(faulty, as_they_are("order_id", "total_amount", "usd_amount"))
+def _is_nonpositive() -> Column:
+    return (F.col("total_amount") <= 0) | (F.col("usd_amount") <= 0)
 
 
-def _wrong_conversions() -> Route:
+def _is_wrongly_converted() -> Column:
     error = F.col("total_amount") * F.col("exchange_rate_used") - F.col("usd_amount")
-    amounts = as_they_are("order_id", "total_amount", "exchange_rate_used", "usd_amount")
-    return Route(F.abs(error) > USD_TOLERANCE, amounts)
+    return F.abs(error) > USD_TOLERANCE

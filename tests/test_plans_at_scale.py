@@ -1,6 +1,7 @@
 """Properties of physical plans that small tables do not need, but large ones do."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +12,12 @@ from orderhouse.cleaning.snapshot import classify_snapshot
 from orderhouse.operators.routing import routed
 from orderhouse.plans import cleaning, diagnostics, reporting
 from orderhouse.plans.inputs import Inputs
-from orderhouse.quality.findings import RowChecks
 from orderhouse.quality.profiling import source_findings
 from orderhouse.quality.validation import orphan_orders, warehouse_findings
 from orderhouse.reports.lifetime_value import buyer_totals, customer_orders
 from orderhouse.reports.linked_accounts import contact_links
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE, RAW_ORDERS
+from orderhouse.scratch import materialize
 from orderhouse.session import with_settings
 from orderhouse.streaming.late_rates import WAITING_ORDERS
 from orderhouse.warehouse.etl import order_routes
@@ -132,15 +133,16 @@ def test_after_three_runs_the_report_scans_the_fact_once(spark, warehouse, plan_
 def test_checks_of_single_rows_share_one_scan(spark, data_root, plan_of):
     inputs = Inputs(spark, data_root / "sf0.01")
 
-    def columns_read(findings: dict, table: str) -> list[int]:
-        results = (routed(*f) if isinstance(f, RowChecks) else f for f in findings.values())
+    def columns_per_scan(table: str, find, *tables) -> list[int]:
+        store = Mock(wraps=materialize)
+        results = [*find(*tables, store).values(), *store.call_args.args]
         plans = "".join(plan_of(result, "formatted") for result in results)
         schemas = re.findall(rf"{table}\.parquet\]\n(?:Pushed.*\n)?ReadSchema: (.*)", plans)
         return sorted(schema.count(":") for schema in schemas)
 
-    assert columns_read(source_findings(inputs.sources()), "raw_orders") == [7]
+    assert columns_per_scan("raw_orders", source_findings, inputs.sources()) == [7]
     stored = inputs.read_all(DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE)
-    assert columns_read(warehouse_findings(*stored), "fct_orders") == [1, 2, 4]
+    assert columns_per_scan("fct_orders", warehouse_findings, *stored) == [1, 2, 4]
 
 
 def test_the_cube_expands_sums_and_not_orders(spark, data_root, plan_of):
