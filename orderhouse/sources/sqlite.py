@@ -62,8 +62,8 @@ def read_view(databases: DataFrame, view: str, table: Table) -> DataFrame:
     """Read a view from all databases as one table. Raises, naming one, if it lacks a column.
 
     SQLite lets a column mix types, so all values come as text. An optional or extra column is null
-    for the databases without it. A view without ``row_no`` gets one that follows ``db_id``, which must
-    then be below 2^27, and the order of the rows.
+    for the databases without it. A view without ``row_no`` gets one that follows ``db_id``, which
+    must then be below 2^27, and the order of the rows.
     """
     columns = {ROW_NO: "bigint"}
     for name, header in view_headers(databases, view).items():

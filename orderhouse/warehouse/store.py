@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderhouse.filesystem import Location
 from orderhouse.operators.joins import lookup, without_match
