@@ -17,6 +17,8 @@ from orderhouse.operators.keys import repeated_keys
 from orderhouse.scratch import Store
 
 _SHINGLES_PER_ROW = 8
+# So that a pair exactly at the threshold is not lost to floating-point error.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class Similarity:
 
     def allowance(self, size_a: Column, size_b: Column) -> Column:
         """In how many shingles two similar sets of these sizes may differ."""
-        return (size_a + size_b) * ((1 - self.threshold) / (1 + self.threshold)) + 1e-9
+        return (size_a + size_b) * ((1 - self.threshold) / (1 + self.threshold)) + _ROUNDING
 
 
 def band_buckets(lines: DataFrame, similarity: Similarity) -> DataFrame:
@@ -55,7 +57,7 @@ def band_buckets(lines: DataFrame, similarity: Similarity) -> DataFrame:
     rows, (hashes,) = _shingle_rows(lines, ["line_id"], ["line"], similarity, F.hash)
     bands, bins = similarity.bands, similarity.bands * similarity.band_hashes
     width = 2 ** (30 - (bins - 1).bit_length())
-    scaled = {h: F.expr(f"({h} & {2**32 - 1}) * {bins * width} >> 32") for h in hashes}
+    scaled = {h: F.expr(f"int(({h} & {2**32 - 1}) * {bins * width} >> 32)") for h in hashes}
 
     def minimum(n: int) -> Column:
         # Only a hash in bin n comes out below the width, so the comparisons are easy to predict.
@@ -122,15 +124,16 @@ def _differences(pairs: DataFrame, texts: DataFrame, similarity: Similarity) ->
     keys = ["line_id", "centre"]
     rows, hashes = _shingle_rows(pairs, keys, ["line", "centre_line"], similarity, F.xxhash64)
     own, central = (F.flatten(F.collect_list(F.array(*names))) for names in hashes)
+    # With a zero between them, one pass both counts the own shingles and leaves the lost ones.
     compared = rows.groupBy(keys).agg(
         F.array_except(own, central).alias("gained"),
-        F.array_except(central, own).alias("lost"),
-        F.size(F.array_distinct(central)).alias("centre_size"),
+        F.array_distinct(F.concat(own, F.lit([0]), central)).alias("all"),
     )
-    size = F.col("centre_size") + F.size("gained") - F.size("lost")
-    is_stray = F.size("gained") + F.size("lost") > similarity.allowance(size, F.col("centre_size"))
-    difference = F.concat("gained", "lost").alias("difference")
-    return compared.select(*keys, size.alias("size"), is_stray.alias("is_stray"), difference)
+    size, union = F.array_position("all", 0).cast("int") - 1, F.size("all") - 1
+    difference = F.concat("gained", F.slice("all", size + 2, union))
+    is_stray = size - F.size("gained") < similarity.threshold * union - _ROUNDING
+    values = {"size": size, "is_stray": is_stray, "difference": difference}
+    return compared.withColumns(values).select(*keys, *values)
 
 
 def _links_of_strays(differences: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
@@ -149,7 +152,9 @@ def _links_of_strays(differences: DataFrame, similarity: Similarity, store: Stor
     def side(rows: DataFrame, own: str, far: str) -> DataFrame:
         rows = rows.withColumn(own, F.pmod("line_id", f"{own}_blocks"))
         rows = rows.withColumn(far, F.explode(F.sequence(F.lit(0), F.col(f"{far}_blocks") - 1)))
-        return rows.withColumn("tile", F.xxhash64("stray", "other")).drop(own, far).alias(own)
+        tiles = rows.withColumn("tile", F.xxhash64("stray", "other")).drop(own, far)
+        # Tiles are small already. Left to itself, Spark would split them on both sides again.
+        return tiles.repartition("centre", "tile").alias(own)
 
     strays = side(members.where("is_stray"), "stray", "other")
     first, second = F.col("stray.difference"), F.col("other.difference")
@@ -176,9 +181,9 @@ def _shingle_rows(
     """
     width = 2 * similarity.shingle_chars
     lasts = {f"{text}_last": F.greatest(F.length(text) - width + 1, F.lit(1)) for text in texts}
-    encoded = rows.select(*keys, *(F.encode(text, "UTF-16LE").alias(text) for text in texts))
+    units = (F.coalesce(F.encode(text, "UTF-16LE"), F.lit(b"")).alias(text) for text in texts)
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), *lasts), F.lit(2 * _SHINGLES_PER_ROW))
-    exploded = encoded.withColumns(lasts).withColumn("start", F.explode_outer(starts))
+    exploded = rows.select(*keys, *units).withColumns(lasts).withColumn("start", F.explode(starts))
     names = [[f"{text}_{n}" for n in range(_SHINGLES_PER_ROW)] for text in texts]
     hashes = (
         hash_function(F.substring(text, F.least(F.col("start") + 2 * n, last), width)).alias(name)

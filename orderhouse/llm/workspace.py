@@ -1,9 +1,10 @@
 """Stored steps of an operator."""
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse.scratch import Scratch, Store
 
@@ -12,6 +13,22 @@ _SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_SECONDS_BETWEEN_COLLECTIONS = 5
+
+
+class _Steps(Scratch):
+    """Spark frees a step's broadcasts only after a garbage collection, so this asks for some."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark)
+        self._collected_at = time.monotonic()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        stored = super().store(rows)
+        if time.monotonic() - self._collected_at > _SECONDS_BETWEEN_COLLECTIONS:
+            rows.sparkSession._jvm.System.gc()
+            self._collected_at = time.monotonic()
+        return stored
 
 
 @contextmanager
@@ -24,8 +41,8 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     try:
         for key, value in _SETTINGS.items():
             spark.conf.set(key, value)
-        with Scratch(spark) as scratch:
-            yield scratch.store
+        with _Steps(spark) as steps:
+            yield steps.store
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
