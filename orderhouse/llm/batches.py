@@ -1,13 +1,35 @@
 """Cutting up the Arrow batches that a task receives."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
 CHUNK_BYTES = 4 * 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand tasks two chunks of text at a time, unless it has its own setting."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * CHUNK_BYTES)
+
+
+def map_texts(texts: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` in small batches. Workers outlive a task, so it hands back its memory."""
+
+    def task(batches: Batches) -> Batches:
+        yield from function(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    use_small_batches(texts.sparkSession)
+    return texts.mapInArrow(task, schema)
 
 
 def chunks(

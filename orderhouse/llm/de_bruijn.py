@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from orderhouse.llm.batches import chunks, run_bounds
+from orderhouse.llm.batches import chunks, map_texts, run_bounds
 from orderhouse.llm.words import Words
 from orderhouse.scratch import Store
 
@@ -65,7 +65,7 @@ def repeated_paths(
         return pa.table({name: np.ascontiguousarray(ends[name]) for name in _END.names})
 
     # In sorted order, a task that is run again forms the same chunks and settles the same repeats.
-    parcels = texts.sortWithinPartitions("doc_id", "text").mapInArrow(walk, _PARCEL_SCHEMA)
+    parcels = map_texts(texts.sortWithinPartitions("doc_id", "text"), walk, _PARCEL_SCHEMA)
     for sorted_bits in later:
         parcels = parcels.groupBy("part").applyInArrow(deal_again(sorted_bits), _PARCEL_SCHEMA)
     return _compacted(store(parcels.groupBy("part").applyInArrow(finish, _END_SCHEMA)), k)

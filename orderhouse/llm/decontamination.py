@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from orderhouse.llm import documents
 from orderhouse.llm.alignment import MATCH, align
-from orderhouse.llm.batches import bounds_of, chunks, run_bounds
+from orderhouse.llm.batches import bounds_of, chunks, map_texts, run_bounds
 from orderhouse.llm.words import WordMemo, Words
 from orderhouse.llm.workspace import workspace
 from orderhouse.operators.joins import FILTER_WORDS, lookup
@@ -162,7 +162,7 @@ def _item_parts(benchmark: DataFrame, seed_tokens: int) -> DataFrame:
             )
 
     items = benchmark.select(F.col("item_id").cast("long"), documents.text())
-    parts = items.mapInArrow(cut, "item_id long, tokens array<long>, ngrams array<long>")
+    parts = map_texts(items, cut, "item_id long, tokens array<long>, ngrams array<long>")
     return parts.withColumn("part", F.xxhash64("tokens"))
 
 
@@ -182,7 +182,7 @@ def _rare_seeds(
             distinct, counts = np.unique_counts(np.where(wanted.passes(tokens), tokens, -1))
             yield pa.record_batch({"token": distinct, "n": counts})
 
-    partial = texts.select("text").mapInArrow(count, "token long, n long")
+    partial = map_texts(texts.select("text"), count, "token long, n long")
     counts = store(partial.groupBy("token").agg(F.sum("n").alias("n")))
     (total,) = counts.agg(F.sum("n")).first()
 
@@ -227,7 +227,7 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, seed_tokens: int) -> Da
             )
 
     schema = "doc_id long, version long, offset long, tokens array<long>, seeds array<long>"
-    return texts.mapInArrow(find, schema).withColumn("passage", F.monotonically_increasing_id())
+    return map_texts(texts, find, schema).withColumn("passage", F.monotonically_increasing_id())
 
 
 def _aligned(pairs: DataFrame) -> DataFrame:

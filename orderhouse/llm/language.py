@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.llm import documents
+from orderhouse.llm.batches import map_texts, use_small_batches
 
 UNDETERMINED = "und"
 LANDMARK_CHARACTERS = 1000
@@ -152,7 +153,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     wins. A text that is null or has no letter is ``und`` with score 0. Rows with a null or
     repeated id are classified like others.
     """
-    predicted = docs.select(documents.doc_id(), _prediction(model).alias("p"))
+    predicted = docs.select(documents.doc_id(), _prediction(docs, model).alias("p"))
     return predicted.select("doc_id", "p.*")
 
 
@@ -163,12 +164,13 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """
     if not model.languages:
         return docs.where(_has_letter())
-    score = _prediction(model)["score"]
+    score = _prediction(docs, model)["score"]
     return docs.where(_has_letter() & (score >= min_score))
 
 
-def _prediction(model: LanguageModel) -> Column:
+def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     """The model goes to every task. The number and length of its landmarks bound its size."""
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
@@ -227,7 +229,7 @@ def _normal_equations(
         yield pa.record_batch({"cell": cells, "value": sums.flat[cells]})
 
     distinct = sample.select("lang", "text").distinct()
-    partial = distinct.mapInArrow(sum_products, "cell long, value double")
+    partial = map_texts(distinct, sum_products, "cell long, value double")
     totals = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     equations = np.zeros((height, width))
     equations.flat[totals["cell"].to_numpy()] = totals["value"].to_numpy()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.llm import documents
-from orderhouse.llm.batches import bounds_of, chunks
+from orderhouse.llm.batches import bounds_of, chunks, map_texts
 from orderhouse.llm.lattice import Lattices, PieceTrie
 from orderhouse.llm.words import Words
 from orderhouse.llm.workspace import workspace
@@ -90,7 +90,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
             counts = pa.record_batch({"word": words.distinct, "total": total, "trained": trained})
             yield counts.filter(total > 0)
 
-    partial = texts.drop("doc_id").mapInArrow(count, "word string, total long, trained long")
+    partial = map_texts(texts.drop("doc_id"), count, "word string, total long, trained long")
     return partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("total", "trained")))
 
 
@@ -157,7 +157,7 @@ def _sums_by_document(
 
     schema = "doc_id long, n_words long, rest array<string>, "
     schema += ", ".join(f"{name} double" for name in _TERMS)
-    partial = texts.drop("training").mapInArrow(sum_frequent, schema)
+    partial = map_texts(texts.drop("training"), sum_frequent, schema)
     partial = store(partial.withColumn("row", F.monotonically_increasing_id()))
     rare = lookup(partial.select("row", F.explode("rest").alias("word")), terms, ["word"], "inner")
     more = rare.groupBy("row").agg(F.struct(*(F.sum(n).alias(n) for n in _TERMS)).alias("more"))

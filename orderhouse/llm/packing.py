@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from orderhouse.llm import documents
-from orderhouse.llm.batches import bounds_of, chunks, sorted_groups
+from orderhouse.llm.batches import bounds_of, chunks, map_texts, sorted_groups
 from orderhouse.llm.words import WordMemo, Words
 
 SEQUENCE_LENGTH = 2048
@@ -97,7 +97,7 @@ def cut_pieces(
             ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             yield _pieces(chunk["doc_id"], ended, bounds + np.arange(len(bounds)), length)
 
-    return docs.select(documents.doc_id(), documents.text()).mapInArrow(cut, PIECE_SCHEMA)
+    return map_texts(docs.select(documents.doc_id(), documents.text()), cut, PIECE_SCHEMA)
 
 
 def pack_pieces(

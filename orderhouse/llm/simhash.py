@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from orderhouse.llm import documents
+from orderhouse.llm.batches import map_texts
 from orderhouse.llm.graphs import smallest_linked
 from orderhouse.llm.vantage_points import hamming_pairs
 from orderhouse.llm.workspace import workspace
@@ -59,7 +60,7 @@ def simhash_classes(
     texts = docs.select(documents.doc_id(), documents.version(), documents.text())
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")
     with workspace(docs.sparkSession) as store:
-        signed = store(texts.mapInArrow(sign, "doc_id long, version long, fingerprint long"))
+        signed = store(map_texts(texts, sign, "doc_id long, version long, fingerprint long"))
         distinct = store(signed.groupBy("fingerprint").agg(F.min(rank).alias("value")))
         links = hamming_pairs(distinct, max_distance, spanning=True)
         nodes = distinct.withColumnRenamed("fingerprint", "node")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from orderhouse.llm import documents
-from orderhouse.llm.batches import chunks
+from orderhouse.llm.batches import chunks, map_texts
 from orderhouse.llm.de_bruijn import repeated_paths
 from orderhouse.llm.workspace import workspace
 from orderhouse.operators.joins import lookup, screen
@@ -50,7 +50,7 @@ def remove_repeated_passages(
 
     hits, misses = screen(texts, claims, "doc_id")
     claimed = hits.join(claims, "doc_id", "left").unionByName(misses, allowMissingColumns=True)
-    return claimed.mapInArrow(_remove_verified, _RESULT_SCHEMA)
+    return map_texts(claimed, _remove_verified, _RESULT_SCHEMA)
 
 
 def single_spaced(text: str) -> Column:
@@ -79,7 +79,7 @@ def _with_source_digests(paths: DataFrame, texts: DataFrame, store: Store) -> Da
 
     sources = screen(texts, requests, "doc_id").hits.join(requests, "doc_id")
     schema = "source_id long, source_start int, words int, digest binary"
-    digests = sources.select("text", "spans").mapInArrow(read, schema).distinct()
+    digests = map_texts(sources.select("text", "spans"), read, schema).distinct()
     return lookup(paths.distinct(), digests, source, "inner")
 
 

@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from orderhouse.llm import documents
-from orderhouse.llm.batches import chunks
+from orderhouse.llm.batches import chunks, map_texts
 from orderhouse.llm.vocabularies import WordPieces
 from orderhouse.llm.words import WordMemo, Words
 
@@ -102,4 +102,4 @@ def count_tokens(docs: DataFrame, pieces: WordPieces, *, lowercase: bool = False
             yield pa.record_batch({"doc_id": chunk["doc_id"]} | totals)
 
     schema = ", ".join(f"{name} long" for name in ("doc_id", *COUNTS))
-    return docs.select(documents.doc_id(), documents.text()).mapInArrow(count_texts, schema)
+    return map_texts(docs.select(documents.doc_id(), documents.text()), count_texts, schema)

@@ -8,11 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse.scratch import Scratch, Store
 
-_SETTINGS = {
-    # A stored step is never computed again, so its shuffle files can go as soon as it is written.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+# A stored step is never computed again, so its shuffle files can go as soon as it is written.
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SECONDS_BETWEEN_COLLECTIONS = 5
 
 
@@ -37,12 +34,10 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
     The steps are removed at the end of the block, so its result must be materialized.
     """
-    before = {key: spark.conf.get(key) for key in _SETTINGS}
+    before = spark.conf.get(_CLEAN_SHUFFLES)
+    spark.conf.set(_CLEAN_SHUFFLES, True)
     try:
-        for key, value in _SETTINGS.items():
-            spark.conf.set(key, value)
         with _Steps(spark) as steps:
             yield steps.store
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        spark.conf.set(_CLEAN_SHUFFLES, before)

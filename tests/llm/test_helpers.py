@@ -32,10 +32,9 @@ def test_thinned_links_connect_the_same_nodes(monkeypatch):
 
 
 def test_a_failed_operator_leaves_no_steps_and_no_settings_behind(spark):
-    batch_bytes = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
     with pytest.raises(KeyError), workspace(spark) as store:
         files = [Path(urlparse(uri).path) for uri in store(spark.range(3)).inputFiles()]
         assert files and all(map(Path.exists, files))
         raise KeyError
     assert not any(map(Path.exists, files))
-    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == batch_bytes
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
