@@ -11,6 +11,14 @@ from orderhouse.operators.joins import lookup, screen
 from orderhouse.operators.nulls import complete_rows
 from orderhouse.scratch import materialize
 
+# The steps consist of very many narrow rows of hashes. Those do not compress, are mostly distinct,
+# and are joined faster by hashing than by sorting wherever a partition is measured to be small.
+_STEP_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "none",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def find_repeated_lines(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Give ``doc_id, version, line_no, kept_doc_id, kept_line_no`` for each line to remove.
@@ -25,7 +33,7 @@ def find_repeated_lines(docs: DataFrame, similarity: Similarity = Similarity())
     lines = lines.where(~_is_blank(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line_no", "version")
 
-    with workspace(docs.sparkSession) as store:
+    with workspace(docs.sparkSession, _STEP_SETTINGS) as store:
         signatures = store(band_buckets(lines, similarity))
         members = store(with_centres(signatures, store))
         classed = signatures.where("copies > 1").select("line_id").union(members.select("line_id"))

@@ -93,12 +93,13 @@ def with_centres(signatures: DataFrame, store: Store) -> DataFrame:
         buckets = F.collect_list("bucket").alias("buckets")
         lines = store(members.groupBy("line_id").agg(buckets, vote.alias("vote")))
         votes = lines.withColumn("bucket", F.explode("buckets"))
-        winners = votes.groupBy("bucket").agg(winner.alias("centre"))
+        winners = votes.groupBy("bucket").agg(winner.alias("centre"), F.max("vote").alias("best"))
         return lookup(votes.select("line_id", "bucket"), winners, ["bucket"], "inner")
 
-    typicality = F.struct(F.sum("size").alias("company"), F.max("copies").alias("n"), "line_id")
-    nominated = elect(members, typicality, F.max("vote"))
-    elected = elect(nominated, F.max("centre")["line_id"], F.mode("vote", deterministic=True))
+    # Copies and then the line's hash break ties. A number aggregates faster than a struct would.
+    typicality = F.sum("size") - 1 / (F.max("copies") + 1 + F.col("line_id") / 2.0**64)
+    nominated = elect(members, typicality, F.max_by("line_id", "vote"))
+    elected = elect(nominated, F.max_by("centre", "best"), F.mode("vote", deterministic=True))
     return elected.select("line_id", "centre").distinct()
 
 

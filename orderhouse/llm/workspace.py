@@ -1,7 +1,7 @@
 """Stored steps of an operator."""
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,15 +29,22 @@ class _Steps(Scratch):
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Store]:
+def workspace(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[Store]:
     """A function that stores a step in the shared folder, where no lost executor can harm it.
 
-    The steps are removed at the end of the block, so its result must be materialized.
+    The steps are removed at the end of the block, so its result must be materialized. The
+    session has the given ``settings`` until then.
     """
-    before = spark.conf.get(_CLEAN_SHUFFLES)
-    spark.conf.set(_CLEAN_SHUFFLES, True)
+    settings = {_CLEAN_SHUFFLES: "true", **(settings or {})}
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        _configure(spark, settings)
         with _Steps(spark) as steps:
             yield steps.store
     finally:
-        spark.conf.set(_CLEAN_SHUFFLES, before)
+        _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
