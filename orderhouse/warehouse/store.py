@@ -91,7 +91,7 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self._pointer["tables"]
 
-    def folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
+    def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         """The table's folders, or those that may hold rows of the given partitions."""
         return [self._uri(folder) for folder in self._listed(table, partitions)]
 
@@ -105,17 +105,17 @@ class Snapshot:
         rows = self._scan(table, self._partitions_of(table, matching))
         return lookup(rows, matching, matching.columns, "left_semi").select(*table.columns)
 
-    def _listed(self, table: Table, partitions: Collection[str] | None = None) -> dict:
+    def _listed(self, table: Table, partitions: Collection[int] | None = None) -> dict:
         """Folders with their partition, which is ``None`` for one that may hold any key."""
         listed = self._pointer["tables"][table.name]["folders"] if self.has(table) else {}
         if partitions is None:
             return dict(listed)
         return {folder: n for folder, n in listed.items() if n is None or n in partitions}
 
-    def _partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
-        return {str(n) for (n,) in rows.select(self._partitioning.of(table)).distinct().collect()}
+    def _partitions_of(self, table: Table, rows: DataFrame) -> set[int]:
+        return {n for (n,) in rows.select(self._partitioning.of(table)).distinct().collect()}
 
-    def _scan(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+    def _scan(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         if folders := self.folders(table, partitions):
             return self.spark.read.schema(table.ddl).parquet(*folders)
         return table.empty(self.spark)
@@ -161,6 +161,7 @@ class Draft(Snapshot):
             changed = changed_keys(self._scan(table, touched), rows, key)
             touched = self._partitions_of(table, changed.union(removed))
         if touched:
+            rows = rows.where(self._partitioning.of(table).isin(touched))
             merged = upsert(without_match(self._scan(table, touched), removed, key), rows, key)
             self._swap(table, self._listed(table, touched), self._write(table, merged))
 
@@ -185,7 +186,7 @@ class Draft(Snapshot):
         placed = rows.withColumn(PARTITION, self._partitioning.of(table))
         ordered = placed.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *table.order)
         ordered.write.parquet(target.uri, partitionBy=PARTITION)
-        return {f"{folder}/{name}": name.partition("=")[2] for name in _partition_names(target)}
+        return {f"{folder}/{name}": int(name.split("=")[1]) for name in _partition_names(target)}
 
 
 def _partition_names(write: Location) -> list[str]:

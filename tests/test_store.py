@@ -61,6 +61,7 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, by_tens):
     publish(by_tens, expected)
     for step in range(7):
         changes = {chance.randint(-15, 19): chance.choice(["gone", str(step)]) for _ in range(6)}
+        changes |= {key: expected[key] for key in chance.sample(range(20, 2_000), 3)}
         draft, rows = by_tens.draft(), items(spark, changes)
         draft.upsert(ITEMS, rows.where("label <> 'gone'"), removed=rows.where("label = 'gone'"))
         draft.append(EVENTS, rows)
@@ -86,6 +87,7 @@ def test_only_partitions_with_a_changed_row_are_written_again(by_tens):
     publish(by_tens, labels | {42: None})
     replaced = sorted(set(before) - set(by_tens.snapshot().folders(ITEMS)))
     assert by_tens.unused_folders() == replaced == [before[4]]
+    assert rows_of(by_tens.read(ITEMS)) == sorted((labels | {42: None}).items())
 
 
 def test_a_warehouse_keeps_its_partitioning(spark, by_tens):
