@@ -1,9 +1,13 @@
 """Exact search for 64-bit fingerprints within a Hamming distance, with vantage-point trees.
 
 After Yianilos, "Data structures and algorithms for nearest neighbor search in general metric
-spaces" (SODA 1993). The top of the tree is built from a sample and its leaves are shards. Each
+spaces" (SODA 1993). The top of a tree is built from a sample and its leaves are shards. Each
 shard builds the rest of the tree over its own fingerprints, and answers the queries of all
 fingerprints near enough to its boundary.
+
+Distances between unrelated fingerprints crowd around their mean, so a wide query straddles most
+boundaries. There are therefore two trees, each measuring by one half of the bits. A near pair is at
+most half as far apart in one of them, and the triangle bound prunes far more for such a query.
 """
 
 from collections.abc import Iterator
@@ -24,6 +28,25 @@ _LEAF_SIZE = 256
 _CANDIDATES = 16
 _TRIAL_POINTS = 512
 _QUERIES_PER_BLOCK = 256
+_ALL_BITS = np.uint64(2**64 - 1)
+_LOW_BITS = np.uint64(2**32 - 1)
+
+
+class Metric(NamedTuple):
+    """The Hamming distance in some ``bits``, and how far apart by it a sought pair can be."""
+
+    bits: np.uint64
+    reach: int
+
+    def distances(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((a ^ b) & self.bits)
+
+
+class Search(NamedTuple):
+    """One tree's task: the pairs that are near in the ``whole`` and also in its ``half``."""
+
+    half: Metric
+    whole: Metric
 
 
 class Leaf(NamedTuple):
@@ -34,36 +57,49 @@ class Leaf(NamedTuple):
 class Ball(NamedTuple):
     """Points within ``radius`` of ``vantage`` are ``inside``; the others are ``outside``."""
 
+    metric: Metric
     vantage: np.uint64
     radius: int
     inside: "Ball | Leaf"
     outside: "Ball | Leaf"
 
 
-def build_tree(points: np.ndarray, leaf_size: int) -> Ball | Leaf:
-    """A tree over distinct points. Each vantage point is the candidate that spreads them most."""
+def searches(max_distance: int) -> list[Search]:
+    """A pair with over half the allowed differences in its low bits has fewer in its high ones."""
+    halves = Metric(_LOW_BITS, max_distance // 2), Metric(~_LOW_BITS, (max_distance - 1) // 2)
+    return [Search(half, Metric(_ALL_BITS, max_distance)) for half in halves if half.reach >= 0]
+
+
+def build_tree(points: np.ndarray, leaf_size: int, search: Search) -> Ball | Leaf:
+    """A tree over distinct points. Each vantage point is the candidate that spreads them most.
+
+    Points that agree in the tree's half are split by all their bits, so no leaf outgrows its size.
+    """
     numbers = count()
 
     def build(points: np.ndarray) -> Ball | Leaf:
         if len(points) <= leaf_size:
             return Leaf(next(numbers), points)
+        metric = search.half if search.half.distances(points, points[0]).any() else search.whole
         candidates = points[:: len(points) // _CANDIDATES + 1]
         trial = points[:: len(points) // _TRIAL_POINTS + 1]
-        vantage = candidates[np.bitwise_count(candidates[:, None] ^ trial).var(axis=1).argmax()]
-        distances = np.bitwise_count(points ^ vantage)
+        vantage = candidates[metric.distances(candidates[:, None], trial).var(axis=1).argmax()]
+        distances = metric.distances(points, vantage)
         within = np.cumsum(np.bincount(distances))[:-1]
         radius = int(np.abs(within - len(points) / 2).argmin())
         inside = distances <= radius
-        return Ball(vantage, radius, build(points[inside]), build(points[~inside]))
+        return Ball(metric, vantage, radius, build(points[inside]), build(points[~inside]))
 
     return build(np.sort(points))
 
 
-def visits(tree: Ball | Leaf, queries: np.ndarray, reach: int) -> Iterator[tuple[Leaf, np.ndarray]]:
-    """Each leaf with the positions of the queries that may have a point of it within ``reach``.
+def visits(
+    tree: Ball | Leaf, queries: np.ndarray, *, home_only: bool = False
+) -> Iterator[tuple[Leaf, np.ndarray]]:
+    """Each leaf with the positions of the queries that may have a point of it within reach.
 
     By the triangle inequality, the distances of two such points from a vantage point differ by no
-    more than that.
+    more than the reach. With ``home_only``, a query visits just the leaf that it would lie in.
     """
     pending = [(tree, np.arange(len(queries)))]
     while pending:
@@ -73,7 +109,8 @@ def visits(tree: Ball | Leaf, queries: np.ndarray, reach: int) -> Iterator[tuple
         if isinstance(node, Leaf):
             yield node, asking
             continue
-        distances = np.bitwise_count(queries[asking] ^ node.vantage)
+        distances = node.metric.distances(queries[asking], node.vantage)
+        reach = 0 if home_only else node.metric.reach
         pending.append((node.inside, asking.compress(distances <= node.radius + reach)))
         pending.append((node.outside, asking.compress(distances > node.radius - reach)))
 
@@ -84,61 +121,82 @@ def hamming_pairs(
     """Each pair ``(a, b)`` of a stored table's distinct ``fingerprint`` values within the distance.
 
     With ``spanning``, tasks return only enough links to connect the same fingerprints. Shards hold
-    up to about ``shard_rows`` fingerprints, or more once there are ``MAX_SHARDS``. The sample that
+    up to about ``shard_rows`` fingerprints, or more once a tree has ``MAX_SHARDS``. The sample that
     lays them out decides only their balance, never the result.
     """
     fingerprints = fingerprints.select("fingerprint")
     shard_rows = max(shard_rows, fingerprints.count() // MAX_SHARDS)
     drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(shard_rows)) < SAMPLE_PER_SHARD
-    sample = fingerprints.where(drawn).limit(MAX_SHARDS * SAMPLE_PER_SHARD)
-    top = build_tree(_unsigned(sample.toArrow()), SAMPLE_PER_SHARD)
+    sample = _unsigned(fingerprints.where(drawn).limit(MAX_SHARDS * SAMPLE_PER_SHARD).toArrow())
+    tasks = searches(max_distance)
+    tops = [build_tree(sample, SAMPLE_PER_SHARD, search) for search in tasks]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points, homes = _unsigned(batch), np.empty(len(batch), int)
-            for shard, residents in visits(top, points, 0):
-                homes[residents] = shard.number
-            for shard, near in visits(top, points, max_distance):
-                # A pair across a boundary needs to be sought from one side only.
-                near = near[homes[near] <= shard.number]
-                yield pa.record_batch(
-                    {
-                        "shard": np.full(len(near), shard.number),
-                        "visitor": (homes[near] != shard.number).astype(np.int8),
-                        "fingerprint": points[near].view(np.int64),
-                    }
-                )
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in sorted_groups(batches, "shard"):
-            pairs = _pairs_in_shard(rows, max_distance)
+        for points in map(_unsigned, batches):
+            for tree, top in enumerate(tops):
+                for leaf, asking, visitor in _shards_to_ask(top, points):
+                    yield pa.record_batch(
+                        {
+                            "shard": np.full(len(asking), leaf * len(tops) + tree),
+                            "visitor": visitor.astype(np.int8),
+                            "fingerprint": asking.view(np.int64),
+                        }
+                    )
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, rows in sorted_groups(batches, "shard"):
+            tree = shard % len(tasks)
+            pairs = _left_over(_pairs_in_shard(rows, tasks[tree]), tasks[:tree])
             for a, b in [spanning_links(pairs)] if spanning else pairs:
                 yield pa.record_batch({"a": a, "b": b})
 
     routed = fingerprints.mapInArrow(route, "shard long, visitor byte, fingerprint long")
     by_shard = routed.repartition("shard").sortWithinPartitions("shard", "visitor")
-    return by_shard.mapInArrow(search, "a long, b long")
+    return by_shard.mapInArrow(answer, "a long, b long")
 
 
-def _pairs_in_shard(rows: Iterator[pa.RecordBatch], reach: int) -> Iterator[np.ndarray]:
+def _shards_to_ask(
+    top: Ball | Leaf, points: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each shard's number, the points that go to it, and which of those only visit."""
+    homes = np.empty(len(points), int)
+    for shard, residents in visits(top, points, home_only=True):
+        homes[residents] = shard.number
+    for shard, near in visits(top, points):
+        # A pair across a boundary needs to be sought from one side only.
+        near = near[homes[near] <= shard.number]
+        yield shard.number, points[near], homes[near] != shard.number
+
+
+def _pairs_in_shard(rows: Iterator[pa.RecordBatch], search: Search) -> Iterator[np.ndarray]:
     """Index the residents, which come first, then let them and the stream of visitors ask."""
     groups = (batches for _, batches in sorted_groups(rows, "visitor"))
     residents = np.concatenate([_unsigned(batch) for batch in next(groups)])
-    tree = build_tree(residents, _LEAF_SIZE)
-    for pairs in _matches(tree, residents, reach):
+    tree = build_tree(residents, _LEAF_SIZE, search)
+    for pairs in _matches(tree, residents, search):
         yield pairs[:, pairs[0] < pairs[1]]
     for visitors in chain.from_iterable(groups):
-        yield from _matches(tree, _unsigned(visitors), reach)
+        yield from _matches(tree, _unsigned(visitors), search)
 
 
-def _matches(tree: Ball | Leaf, queries: np.ndarray, reach: int) -> Iterator[np.ndarray]:
-    for leaf, asking in visits(tree, queries, reach):
+def _matches(tree: Ball | Leaf, queries: np.ndarray, search: Search) -> Iterator[np.ndarray]:
+    half, whole = search
+    for leaf, asking in visits(tree, queries):
         for start in range(0, len(asking), _QUERIES_PER_BLOCK):
             block = queries[asking[start : start + _QUERIES_PER_BLOCK]]
-            near = np.flatnonzero(np.bitwise_count(block[:, None] ^ leaf.points) <= reach)
+            near = np.flatnonzero(whole.distances(block[:, None], leaf.points) <= whole.reach)
             if len(near):
                 query, point = np.divmod(near, len(leaf.points))
-                yield np.stack([block[query], leaf.points[point]]).view(np.int64)
+                pairs = np.stack([block[query], leaf.points[point]])
+                yield pairs[:, half.distances(*pairs) <= half.reach]
+
+
+def _left_over(found: Iterator[np.ndarray], earlier: list[Search]) -> Iterator[np.ndarray]:
+    """The pairs that no earlier search finds, as signed numbers."""
+    for pairs in found:
+        for half, _ in earlier:
+            pairs = pairs[:, half.distances(*pairs) > half.reach]
+        yield pairs.astype(np.int64)
 
 
 def _unsigned(rows: pa.RecordBatch | pa.Table) -> np.ndarray:

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from orderhouse.llm import queries
 from orderhouse.llm.simhash import drop_near_duplicates, simhash_classes
-from orderhouse.llm.vantage_points import build_tree, hamming_pairs, visits
+from orderhouse.llm.vantage_points import build_tree, hamming_pairs, searches, visits
 from tests.llm.corpora import Writer, corpus, odd_rows, smallest_reachable, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -35,7 +35,7 @@ def test_supplied_documents_and_a_chain_of_edits(spark, supplied, tmp_path):
     assert rows_of(queries.near_duplicate_documents(spark, str(tmp_path))) == expected
 
 
-@pytest.mark.parametrize("distance", [1, 3, 5])
+@pytest.mark.parametrize("distance", [0, 1, 3, 4, 5])
 def test_every_pair_is_found_once_across_shards(spark, distance):
     chance = np.random.default_rng(distance)
     centres = np.append(chance.integers(0, 2**64, 500, np.uint64), np.zeros(250, np.uint64))
@@ -48,10 +48,24 @@ def test_every_pair_is_found_once_across_shards(spark, distance):
     assert sorted(map(sorted, rows_of(hamming_pairs(table, distance, shard_rows=400)))) == expected
 
 
-def test_the_triangle_bound_spares_most_leaves():
-    points = np.unique(np.random.default_rng(0).integers(0, 2**64, 2**14, np.uint64))
-    found = visits(build_tree(points, 16), points[:100], 3)
-    assert sum(len(leaf.points) * len(asking) for leaf, asking in found) < 0.15 * 100 * len(points)
+def test_the_triangle_bound_spares_ever_more_of_the_leaves():
+    def comparisons_per_query(size: int) -> float:
+        points = np.random.default_rng(0).integers(0, 2**64, size, np.uint64)
+        trees = [build_tree(points, 16, search) for search in searches(3)]
+        found = (visit for tree in trees for visit in visits(tree, points[:100]))
+        return sum(len(leaf.points) * len(asking) for leaf, asking in found) / 100
+
+    few, many = comparisons_per_query(2**14), comparisons_per_query(2**17)
+    assert few < 0.03 * 2**14
+    assert many < 2.5 * few
+
+
+def test_points_that_agree_in_one_half_still_get_small_leaves():
+    high_bits = np.unique(np.random.default_rng(0).integers(0, 2**32, 5_000, np.uint64)) << 32
+    for search in searches(3):
+        homes = list(visits(build_tree(high_bits, 16, search), high_bits, home_only=True))
+        assert max(len(residents) for _, residents in homes) <= 16
+        assert sum(len(residents) for _, residents in homes) == len(high_bits)
 
 
 def test_odd_rows_and_a_large_group_of_copies(spark):
