@@ -9,11 +9,10 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 
-from orderhouse.llm.batches import bounds_of
-
 # This byte never occurs in UTF-8, so no piece reaches across it.
 _BARRIER = b"\xff"
 _NONE = -1
+_NODES_AT_ONCE = 2**12
 
 
 class PieceTrie:
@@ -56,45 +55,69 @@ class PieceTrie:
 class Lattices:
     """The lattices of some words, each with a space before it, side by side.
 
-    Node ``p`` lies before byte ``p``. All words advance together, one byte in each step.
+    Node ``p`` lies before byte ``p``. Every path crosses a node that no piece spans, so a word's
+    sum is the product of the sums over the stretches between such nodes. All stretches advance
+    together, one byte in each step, which keeps a long text without spaces from taking many steps.
     """
 
     def __init__(self, trie: PieceTrie, words: pa.Array, probabilities: np.ndarray):
         spelled = [b" " + word + _BARRIER for word in np.asarray(words.cast(pa.large_binary()))]
-        bounds = bounds_of([len(word) for word in spelled])
-        self._firsts, self._lasts = bounds[:-1], bounds[1:] - 1
         self._pieces = trie.matches(np.frombuffer(b"".join(spelled), np.uint8))
         self._spans = np.arange(1, self._pieces.shape[1] + 1)
         self._weights = np.append(np.log(probabilities), -np.inf)
+        self._firsts, self._lasts = _stretches(self._pieces)
+        word_ends = np.cumsum([len(word) for word in spelled])
+        self._owners = np.searchsorted(word_ends, self._firsts, "right")
 
+        # Sums run from the first node of a stretch, which must keep its 0.
         self._forward = np.zeros(len(self._pieces))
-        for nodes in self._steps(self._firsts, +1):
-            sources = nodes[:, None] - self._spans
-            arriving = self._pieces[sources, self._spans - 1]
-            self._forward[nodes] = _log_sum(self._forward[sources] + self._weights[arriving])
+        for nodes in self._inner_nodes(self._firsts, +1):
+            self._forward[nodes] = self._arriving(nodes)
+        self._totals = np.concatenate([self._arriving(nodes) for nodes in _blocks(self._lasts)])
 
     def log_likelihoods(self) -> np.ndarray:
-        return self._forward[self._lasts]
+        return np.bincount(self._owners, self._totals)
 
     def expected_uses(self, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used if the words occur ``counts`` times."""
         backward = np.zeros(len(self._pieces) + len(self._spans))
-        for nodes in self._steps(self._lasts, -1):
+        for nodes in self._inner_nodes(self._lasts, -1):
             leaving = backward[nodes[:, None] + self._spans] + self._weights[self._pieces[nodes]]
             backward[nodes] = _log_sum(leaving)
 
-        scale = np.repeat(np.log(counts) - self.log_likelihoods(), self._lasts - self._firsts + 1)
+        nodes_each = np.diff(self._firsts, append=len(self._pieces))
+        scale = np.repeat(np.log(counts)[self._owners] - self._totals, nodes_each)
         starts, spans = np.nonzero(self._pieces != _NONE)
         pieces = self._pieces[starts, spans]
         paths = self._forward[starts] + self._weights[pieces] + backward[starts + spans + 1]
         return np.bincount(pieces, np.exp(paths + scale[starts]), len(self._weights) - 1)
 
-    def _steps(self, origins: np.ndarray, direction: int) -> Iterator[np.ndarray]:
+    def _arriving(self, nodes: np.ndarray) -> np.ndarray:
+        sources = nodes[:, None] - self._spans
+        pieces = self._pieces[sources, self._spans - 1]
+        return _log_sum(self._forward[sources] + self._weights[pieces])
+
+    def _inner_nodes(self, origins: np.ndarray, direction: int) -> Iterator[np.ndarray]:
         nodes, left = origins, self._lasts - self._firsts
-        while len(nodes):
-            nodes = nodes + direction
-            yield nodes
-            nodes, left = nodes[left > 1], left[left > 1] - 1
+        while (going := left > 1).any():
+            nodes, left = nodes[going] + direction, left[going] - 1
+            yield from _blocks(nodes)
+
+
+def _stretches(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last nodes of the shortest stretches that no piece reaches out of."""
+    longest = np.zeros(len(pieces), np.int64)
+    for span, column in enumerate(pieces.T, 1):
+        longest[column != _NONE] = span
+    nodes = np.arange(len(pieces))
+    reached = np.maximum.accumulate(nodes + longest)
+    cuts = np.flatnonzero(np.append(0, reached[:-1]) <= nodes)
+    in_word = longest[cuts[:-1]] > 0
+    return cuts[:-1][in_word], cuts[1:][in_word]
+
+
+def _blocks(nodes: np.ndarray) -> Iterator[np.ndarray]:
+    return (nodes[at : at + _NODES_AT_ONCE] for at in range(0, len(nodes), _NODES_AT_ONCE))
 
 
 def _log_sum(terms: np.ndarray) -> np.ndarray:

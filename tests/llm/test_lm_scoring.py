@@ -60,6 +60,18 @@ def test_forward_and_backward_sums_equal_an_enumeration():
     assert lattices.expected_uses(counts) == pytest.approx(uses)
 
 
+def test_a_very_long_word_scores_as_the_product_of_its_stretches():
+    # No piece reaches across "é", so each repetition multiplies the likelihood by the same factor.
+    repeats, trie = 200_000, PieceTrie(PIECES)
+    once, twice = plain_log_likelihood("ababé"), plain_log_likelihood("ababé" * 2)
+    lattices = Lattices(trie, pa.array(["ababé" * repeats, "b"]), trie.probabilities)
+    expected = [once + (repeats - 1) * (twice - once), plain_log_likelihood("b")]
+    assert lattices.log_likelihoods() == pytest.approx(expected, rel=1e-9)
+    uses = lattices.expected_uses(np.array([2, 1]))
+    as_piece, as_bytes = uses[SPELLINGS.index("é".encode())], uses["é".encode()[0]]
+    assert as_piece + as_bytes == pytest.approx(2 * repeats)
+
+
 def test_without_training_rows_the_given_scores_stand(spark):
     rows = [(1, "Abab\n b b é"), (2, None)]
     result = score_documents(corpus(spark, rows), PIECES, F.lit(None), broadcast_words=0)
