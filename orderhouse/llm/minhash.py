@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.operators.joins import lookup, screen, sparse_lookup
+from orderhouse.llm.strays import comparison_groups, links_in_groups
+from orderhouse.operators.joins import lookup, screen
 from orderhouse.operators.keys import repeated_keys
 from orderhouse.scratch import Store
 
@@ -43,9 +44,9 @@ class Similarity:
     def bands(self) -> int:
         return math.ceil(math.log1p(-self.recall) / math.log1p(-(self.threshold**self.band_hashes)))
 
-    def allowance(self, size_a: Column, size_b: Column) -> Column:
-        """In how many shingles two similar sets of these sizes may differ."""
-        return (size_a + size_b) * ((1 - self.threshold) / (1 + self.threshold)) + _ROUNDING
+    def slack(self, size: Column) -> Column:
+        """Two sets are similar if they differ in no more shingles than the sum of their slacks."""
+        return size * ((1 - self.threshold) / (1 + self.threshold)) + _ROUNDING
 
 
 def band_buckets(lines: DataFrame, similarity: Similarity) -> DataFrame:
@@ -110,11 +111,13 @@ def verified_links(
 
     ``members`` comes from ``with_centres``, and ``texts`` has their ``line_id, line``. A line is
     first compared with its centre, which joins a group of near copies in linear time. Only the
-    strays, which are not similar to it, are then compared with the rest of their group.
+    strays, which are not similar to it, are then compared with others of their group.
     """
     differences = store(_differences(members.where("line_id <> centre"), texts, similarity))
     stars = differences.where("NOT is_stray").select("line_id", "centre").toDF("a", "b")
-    return stars.union(_links_of_strays(differences, similarity, store))
+    lines = differences.withColumn("slack", similarity.slack(F.col("size"))).drop("size")
+    groups = comparison_groups(lines, similarity.threshold, similarity.tile_lines, store)
+    return stars.union(links_in_groups(groups, similarity.tile_lines, store))
 
 
 def _differences(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -137,38 +140,6 @@ def _differences(pairs: DataFrame, texts: DataFrame, similarity: Similarity) ->
     return compared.withColumns(values).select(*keys, *values)
 
 
-def _links_of_strays(differences: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Two lines differ in exactly the shingles in which one, but not both, differ from the centre.
-
-    So their short differences stand in for their sets. Both sides of a large group are split into
-    blocks, and each two blocks form a tile.
-    """
-    blocks = differences.groupBy("centre").agg(
-        F.ceil(F.count_if("is_stray") / similarity.tile_lines).alias("stray_blocks"),
-        F.ceil(F.count("*") / similarity.tile_lines).alias("other_blocks"),
-    )
-    members = sparse_lookup(differences, store(blocks.where("other_blocks > 1")), "centre")
-    members = members.fillna(1, ["stray_blocks", "other_blocks"]).where("stray_blocks > 0")
-
-    def side(rows: DataFrame, own: str, far: str) -> DataFrame:
-        rows = rows.withColumn(own, F.pmod("line_id", f"{own}_blocks"))
-        rows = rows.withColumn(far, F.explode(F.sequence(F.lit(0), F.col(f"{far}_blocks") - 1)))
-        tiles = rows.withColumn("tile", F.xxhash64("stray", "other")).drop(own, far)
-        # Tiles are small already. Left to itself, Spark would split them on both sides again.
-        return tiles.repartition("centre", "tile").alias(own)
-
-    strays = side(members.where("is_stray"), "stray", "other")
-    first, second = F.col("stray.difference"), F.col("other.difference")
-    allowance = similarity.allowance(F.col("stray.size"), F.col("other.size"))
-    needed = (F.size(first) + F.size(second) - allowance) / 2
-    links = strays.join(side(members, "other", "stray"), ["centre", "tile"]).where(
-        F.expr("NOT other.is_stray OR stray.line_id < other.line_id")
-        & (F.least(F.size(first), F.size(second)) >= needed)
-        & (F.size(F.array_intersect(first, second)) >= needed)
-    )
-    return links.selectExpr("stray.line_id", "IF(other.is_stray, other.line_id, centre)")
-
-
 def _shingle_rows(
     rows: DataFrame,
     keys: Sequence[str],
