@@ -21,7 +21,7 @@ from orderhouse.llm.batches import chunks, map_texts, run_bounds
 from orderhouse.llm.words import Words
 from orderhouse.scratch import Store
 
-# A walk's visit to a node. Its edges are named by a hash of the word that they add to the node.
+# A walk's visit to a node. Its edges are named by a hash of all their k words.
 _VISIT = np.dtype(
     [("doc_id", "<i8"), ("position", "<i4"), ("node", "<u8"), ("came", "<u4"), ("went", "<u4")]
 )
@@ -55,10 +55,16 @@ def repeated_paths(
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, size=part_bytes):
-            yield _deal(*_settle(_visits(chunk, k, bits)), bits, first)
+            visits, ends = _settle(_visits(chunk, k, bits))
+            salt = xxh3_64_intdigest(visits[:1].tobytes() + ends[:1].tobytes()) % 2**bits
+            yield _deal(visits, ends, salt, bits, first)
 
     def deal_again(sorted_bits: int) -> Callable[[pa.Table], pa.Table]:
-        return lambda parcels: pa.table(_deal(*_settle_parcels(parcels), bits, sorted_bits))
+        # A chunk keeps its salt, the low bits of its parts, so that it meets the same chunks at
+        # every node. Otherwise a path could start with one source and stop with another.
+        return lambda parcels: pa.table(
+            _deal(*_settle_parcels(parcels), parcels["part"][0].as_py(), bits, sorted_bits)
+        )
 
     def finish(parcels: pa.Table) -> pa.Table:
         _, ends = _settle_parcels(parcels)
@@ -93,7 +99,7 @@ def _visits(chunk: pa.RecordBatch, k: int, bits: int) -> np.ndarray:
     for offset in range(k - 1):
         nodes += padded[offset : offset + len(nodes)]
         nodes *= _MIX
-    edges = np.maximum(padded.astype(np.uint32), _NO_EDGE + 1)
+    edges = _edge_names(nodes + padded[k - 1 : -1])
 
     owners = words.owners()
     positions = np.arange(len(nodes)) - words.bounds[owners]
@@ -104,10 +110,21 @@ def _visits(chunk: pa.RecordBatch, k: int, bits: int) -> np.ndarray:
     visits["position"] = positions[at]
     visits["node"] = nodes[at] >> (64 - bits - _NODE_BITS)
     visits["came"] = np.where(positions[at] > 0, edges[at - 1], _NO_EDGE)
-    visits["went"] = np.where(remaining[at] >= k, edges[at + k - 1], _NO_EDGE)
+    visits["went"] = np.where(remaining[at] >= k, edges[at], _NO_EDGE)
     return visits
 
 
+def _edge_names(windows: np.ndarray) -> np.ndarray:
+    """32 bits that depend on all 64 of each window's hash.
+
+    Unrelated nodes often share their leading bits and a neighbouring word. Only the other bits tell
+    their edges apart, and a product alone would not spread these over the whole name.
+    """
+    for _ in range(2):
+        windows = (windows ^ (windows >> 32)) * _MIX
+    return np.maximum((windows >> 32).astype(np.uint32), _NO_EDGE + 1)
+
+
 def _settle(visits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The visits that are the first here to take an edge, and the ends of the others' paths."""
     visits = visits.take(np.lexsort((visits["position"], visits["doc_id"])))
@@ -144,9 +161,10 @@ def _settle_parcels(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return unsettled, np.concatenate([ends, _unpack(parcels["ends"], _END)])
 
 
-def _deal(visits: np.ndarray, ends: np.ndarray, bits: int, sorted_bits: int) -> pa.RecordBatch:
+def _deal(
+    visits: np.ndarray, ends: np.ndarray, salt: int, bits: int, sorted_bits: int
+) -> pa.RecordBatch:
     """Address visits by the leading ``sorted_bits`` of their node, and fill up with salt."""
-    salt = xxh3_64_intdigest(visits[:1].tobytes() + ends[:1].tobytes()) % 2**bits
     salt_bits = bits - sorted_bits
     leading = (visits["node"] >> (_NODE_BITS + salt_bits)).astype(np.int64)
     order = np.sort(leading << 32 | np.arange(len(visits))) & 0xFFFFFFFF

@@ -66,6 +66,20 @@ def test_a_long_copy_is_one_path(spark):
     assert rows_of(paths) == [(2, 0, 5_000, 1, 1)]
 
 
+def test_long_copies_in_a_small_vocabulary_are_removed_whole(spark):
+    # Among so many made-up words, unrelated nodes share a short hash and a neighbouring word.
+    writer = Writer(3)
+    text = " ".join(writer.choices("abcd", k=200_000))
+    assert_like_plain_removal(spark, [(1, text), (2, text), (3, writer.edited(text, 50))], 20)
+
+
+def test_copies_that_meet_between_shuffles_are_removed_whole(spark):
+    writer = Writer(4)
+    passages = [writer.text(30) for _ in range(10)]
+    rows = list(enumerate(passages * 6))
+    assert_like_plain_removal(spark, rows, 20, part_bytes=300, bits_per_shuffle=2)
+
+
 def test_layout_is_kept_and_a_false_path_removes_nothing(spark, monkeypatch):
     # The second path is made up, as a collision of hashes might propose it.
     schema = "doc_id long, start int, end int, source_id long, source_start int"
