@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderhouse.scratch import Store
+
 MAX_BROADCAST_BYTES = 32 * 2**20
 # Words of 64 bits in a Bloom filter: enough to tell ten million keys from most others.
 FILTER_WORDS = 2**20
@@ -20,6 +22,19 @@ class Screened(NamedTuple):
     misses: DataFrame
 
 
+class Remainder(NamedTuple):
+    """Rows that are still in the tasks that read them, and rows that have been shuffled."""
+
+    in_place: DataFrame
+    moved: DataFrame
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark would broadcast the table of its own accord."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(table: DataFrame, measured_bytes: int | None) -> DataFrame:
     """Ask for a broadcast if the size allows it. A larger table is joined by shuffle."""
     return F.broadcast(table) if (measured_bytes or 0) <= MAX_BROADCAST_BYTES else table
@@ -68,8 +83,7 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
     If the table is too large for Spark to broadcast, only the rows that pass ``screen`` are
     shuffled, at the price of reading all rows twice.
     """
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if is_small(table):
         return rows.join(table, list(key), "left")
     hits, misses = screen(rows, table, *key)
     return union_all([hits.join(ungrouped(table), list(key), "left"), misses], pad=True)
@@ -83,6 +97,20 @@ def without_match(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Dat
     return rows.join(others.select(*key), list(key), "left_anti").select(rows.columns)
 
 
+def remainder(stored: DataFrame, keys: DataFrame, store: Store) -> Remainder:
+    """``without_match`` for stored tables that shuffles all keys, but few whole rows.
+
+    The matches are found among the keys alone. Only rows that ``screen`` cannot tell from them
+    go through the exact join.
+    """
+    key = keys.columns
+    if is_small(keys):
+        return Remainder(without_match(stored, keys, key), stored.limit(0))
+    matched = store(stored.select(key).join(keys, key, "left_semi"))
+    hits, misses = screen(stored, matched, *key)
+    return Remainder(misses, without_match(hits, matched, key))
+
+
 def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
     """All rows, matched by column name. With ``pad``, a frame's missing columns are null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=pad), frames)

@@ -68,10 +68,11 @@ def _winners(draft: Draft, increment: DataFrame, store: Store) -> DataFrame:
 
 
 def _apply(draft: Draft, winners: DataFrame) -> None:
+    versions = ORDER_VERSIONS.known_columns(winners)
     concurrently(
         draft.spark,
         lambda: draft.upsert(FCT_ORDERS, FCT_ORDERS.known_columns(winners)),
-        lambda: draft.upsert(ORDER_VERSIONS, ORDER_VERSIONS.known_columns(winners)),
+        lambda: draft.upsert(ORDER_VERSIONS, versions, all_changed=True),
     )
 
 

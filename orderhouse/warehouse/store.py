@@ -10,18 +10,21 @@ all of a job's output or none of it. Each table is a plain scan of its folders::
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderhouse.filesystem import Location
-from orderhouse.operators.joins import lookup, without_match
+from orderhouse.operators.joins import is_small, lookup, remainder, union_all, without_match
 from orderhouse.operators.keys import changed_keys, upsert
 from orderhouse.schemas import Table
-from orderhouse.scratch import scratch_path
+from orderhouse.scratch import Scratch, scratch_path
 from orderhouse.warehouse.partitioning import Partitioning
 
 PARTITION = "key_partition"
+# Rows are written without a shuffle if that makes at most this many times as many files.
+_MAX_FILE_RATIO = 4
 
 
 class Warehouse:
@@ -138,18 +141,27 @@ class Draft(Snapshot):
         self._swap(table, self._listed(table), {Location(self.spark, path).uri: None})
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        self._swap(table, self._listed(table), self._write(table, rows))
+        self._swap(table, self._listed(table), self._write(table, [rows]))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows whose keys, if the table has any, are known to be new."""
-        self._swap(table, {}, self._write(table, rows))
-
-    def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Add rows whose keys, if the table has any, are known to be new. Keys are read twice."""
+        scattered, grouped = ([], [rows]) if self._is_grouped(table, rows) else ([rows], [])
+        self._swap(table, {}, self._write(table, scattered, grouped))
+
+    def upsert(
+        self,
+        table: Table,
+        rows: DataFrame,
+        removed: DataFrame | None = None,
+        *,
+        all_changed: bool = False,
+    ) -> None:
         """Insert or overwrite rows by key, and delete the ``removed`` keys.
 
         Only partitions in which that changes a row are written again. Keys must be neither null
         nor repeated. Optional columns that the rows lack keep their stored values. Both arguments
-        are read several times, so they should come from stored tables.
+        are read several times, so they should come from stored tables. ``all_changed`` spares
+        the comparison with the stored rows, for a caller who knows that none is equal.
         """
         rows, key = table.conform(rows).select(rows.columns), list(table.key)
         if not self._listed(table):
@@ -157,13 +169,13 @@ class Draft(Snapshot):
             return
         removed = rows.select(key).limit(0) if removed is None else removed.select(key)
         touched = self._partitions_of(table, rows.select(key).union(removed))
-        if touched and None not in self._listed(table).values():
+        if touched and not all_changed and None not in self._listed(table).values():
             changed = changed_keys(self._scan(table, touched), rows, key)
             touched = self._partitions_of(table, changed.union(removed))
         if touched:
             rows = rows.where(self._partitioning.of(table).isin(touched))
-            merged = upsert(without_match(self._scan(table, touched), removed, key), rows, key)
-            self._swap(table, self._listed(table, touched), self._write(table, merged))
+            written = self._write_merged(table, self._scan(table, touched), rows, removed)
+            self._swap(table, self._listed(table, touched), written)
 
     def publish(self) -> None:
         """Make all changes visible at once. A pointer is never replaced, so a rival job fails."""
@@ -176,15 +188,49 @@ class Draft(Snapshot):
         kept = {folder: n for folder, n in self._listed(table).items() if folder not in old}
         self._pointer["tables"][table.name]["folders"] = kept | new
 
-    def _write(self, table: Table, rows: DataFrame) -> dict:
+    def _write_merged(
+        self, table: Table, stored: DataFrame, rows: DataFrame, removed: DataFrame
+    ) -> dict:
+        key = list(table.key)
+        if len(rows.columns) < len(table.columns) or is_small(stored.unionByName(rows)):
+            return self._write(table, [upsert(without_match(stored, removed, key), rows, key)])
+        with Scratch(self.spark) as scratch:
+            kept = remainder(stored, rows.select(key).union(removed), scratch.store)
+            scattered, grouped = [kept.moved], []
+            (grouped if self._is_grouped(table, stored) else scattered).append(kept.in_place)
+            (grouped if self._is_grouped(table, rows) else scattered).append(rows)
+            return self._write(table, scattered, grouped)
+
+    def _is_grouped(self, table: Table, rows: DataFrame) -> bool:
+        """Whether the rows are many, and the tasks that read them meet few partitions each."""
+        if not table.key or is_small(rows):
+            return False
+        places = table.conform(rows).select(
+            self._partitioning.of(table).alias(PARTITION), F.spark_partition_id().alias("task")
+        )
+        measures = F.count("*").alias("files"), F.max("task").alias("last")
+        sizes = places.distinct().groupBy(PARTITION).agg(*measures).collect()
+        tasks = max((size.last + 1 for size in sizes), default=0)
+        return sum(size.files for size in sizes) <= _MAX_FILE_RATIO * (tasks + len(sizes))
+
+    def _write(
+        self, table: Table, scattered: Sequence[DataFrame], grouped: Sequence[DataFrame] = ()
+    ) -> dict:
+        """Write rows to a new folder. Only the scattered ones are shuffled by partition first."""
         folder = f"{table.name}/{self._pointer['number'] + 1:012d}-{uuid.uuid4().hex[:12]}"
-        rows, target = table.conform(rows), self._warehouse.root / folder
+        target = self._warehouse.root / folder
         if not table.key:
-            rows.write.parquet(target.uri)
+            union_all(map(table.conform, [*scattered, *grouped])).write.parquet(target.uri)
             return {folder: None}
-        # A rebalance gives each partition few files, and splits one that is too large for a task.
-        placed = rows.withColumn(PARTITION, self._partitioning.of(table))
-        ordered = placed.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *table.order)
+
+        def placed(rows: DataFrame) -> DataFrame:
+            return table.conform(rows).withColumn(PARTITION, self._partitioning.of(table))
+
+        parts = list(map(placed, grouped))
+        if scattered:
+            # A rebalance gives each partition few files, and splits one too large for a task.
+            parts.append(union_all(map(placed, scattered)).hint("rebalance", PARTITION))
+        ordered = union_all(parts).sortWithinPartitions(PARTITION, *table.order)
         ordered.write.parquet(target.uri, partitionBy=PARTITION)
         return {f"{folder}/{name}": int(name.split("=")[1]) for name in _partition_names(target)}
 
