@@ -89,6 +89,12 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
     return union_all([hits.join(ungrouped(table), list(key), "left"), misses], pad=True)
 
 
+def sparse_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The few rows that have one of the stored ``keys``. Hardly any others are shuffled."""
+    candidates = rows if is_small(keys) else screen(rows, keys, *keys.columns).hits
+    return candidates.join(keys, keys.columns, "left_semi").select(rows.columns)
+
+
 def without_match(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``others``. A null key matches nothing.
 

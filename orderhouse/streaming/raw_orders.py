@@ -11,6 +11,7 @@ from orderhouse.cleaning.orders import DUPLICATE_ORDER_ID, REASON, classify_orde
 from orderhouse.cleaning.rates import rate_lookup
 from orderhouse.concurrency import concurrently
 from orderhouse.functions.parsing import exact_id
+from orderhouse.operators.joins import sparse_matches, without_match
 from orderhouse.operators.keys import repeated_keys
 from orderhouse.schemas import FCT_ORDERS, QUARANTINE, RAW_ORDERS, ROW_NO, Table
 from orderhouse.scratch import Store, materialize
@@ -52,8 +53,9 @@ def keep_fact_and_quarantine(
         run_id = micro_batch_run_id()
         arrived = increment.withColumn(_ID, exact_id(F.col("order_id")))
         ids = store(arrived.select(_ID)).dropna()
-        earlier = store(draft.read(RECEIVED_ORDERS, matching=ids.distinct()))
-        repeated = store(repeated_keys(ids.union(earlier.select(_ID)), [_ID]).select(_ID))
+        received = draft.read_partitions(RECEIVED_ORDERS, ids)
+        repeated = store(repeated_keys(ids.union(received.select(_ID)), [_ID]).select(_ID))
+        earlier = store(sparse_matches(received, repeated))
         orders = classify_orders(
             arrived, rates, customers, repeated.toDF("order_id"), date_formats=date_formats
         ).stored(store)
@@ -75,8 +77,10 @@ def keep_fact_and_quarantine(
             singles = orders.labelled().where(~F.col(REASON).eqNullSafe(DUPLICATE_ORDER_ID))
             state = {"repeated": F.lit(False), "run_id": F.when(is_rejected, run_id)}
             seen = singles.dropna(subset=_ID).withColumns(state).drop(REASON)
-            repeats = repeated.withColumn("repeated", F.lit(True))
-            draft.upsert(RECEIVED_ORDERS, seen.unionByName(repeats, allowMissingColumns=True))
+            repeats = without_match(repeated, earlier.where("repeated"), [_ID])
+            repeats = store(repeats).withColumn("repeated", F.lit(True))
+            news = seen.unionByName(repeats, allowMissingColumns=True)
+            draft.upsert(RECEIVED_ORDERS, news, all_changed=True)
 
         concurrently(draft.spark, keep_fact, keep_quarantine, remember)
 
@@ -101,9 +105,9 @@ def _change_reasons(draft: Draft, revoked: DataFrame, store: Store) -> None:
     """Give rows that earlier micro-batches quarantined their new reason, under the same ids."""
     if revoked.isEmpty():
         return
-    entries = streamed_rejects(draft.read(QUARANTINE, matching=revoked.select("run_id").distinct()))
+    entries = streamed_rejects(draft.read_partitions(QUARANTINE, revoked))
     kept = entries.select("run_id", ROW_NO, "quarantine_id", "created_at")
     values = entry_values(list(RAW_ORDERS.columns), F.col("run_id"))
     del values["created_at"]
     changed = revoked.join(kept, ["run_id", ROW_NO]).withColumns(values)
-    draft.upsert(QUARANTINE, store(QUARANTINE.known_columns(changed)))
+    draft.upsert(QUARANTINE, store(QUARANTINE.known_columns(changed)), all_changed=True)

@@ -105,9 +105,13 @@ class Snapshot:
         """
         if matching is None or not self._listed(table):
             return self._scan(table)
-        rows = self._scan(table, self._partitions_of(table, matching))
+        rows = self.read_partitions(table, matching)
         return lookup(rows, matching, matching.columns, "left_semi").select(*table.columns)
 
+    def read_partitions(self, table: Table, keys: DataFrame) -> DataFrame:
+        """All rows of the partitions that the stored ``keys`` belong to."""
+        return self._scan(table, self._partitions_of(table, keys) if self._listed(table) else None)
+
     def _listed(self, table: Table, partitions: Collection[int] | None = None) -> dict:
         """Folders with their partition, which is ``None`` for one that may hold any key."""
         listed = self._pointer["tables"][table.name]["folders"] if self.has(table) else {}

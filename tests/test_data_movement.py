@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderhouse import Warehouse
-from orderhouse.schemas import Table
+from orderhouse.schemas import FCT_ORDERS, QUARANTINE, RAW_ORDERS, Table
 from orderhouse.scratch import materialize
 from orderhouse.session import with_settings
+from orderhouse.streaming.feeds import read_feed
+from orderhouse.streaming.raw_orders import keep_fact_and_quarantine
 from orderhouse.warehouse.partitioning import Partitioning
+from tests.builders import raw_order, registration, sources, write_parquet
 from tests.support import rows_of
 
 ITEMS = Table("items", {"id": "bigint", "label": "string"}, key=("id",))
@@ -52,6 +55,14 @@ def items(spark, start: int, end: int, version: str):
     return materialize(ids.withColumn("label", long_text(version)))
 
 
+def long_orders(spark):
+    """Valid raw orders of customer 1, whose bytes are nearly all in their status."""
+    values = {name: F.lit(value) for name, value in raw_order("").items()}
+    own = {"row_no": F.col("id"), "order_id": F.col("id").cast("string"), "status": long_text("")}
+    rows = spark.range(ROWS, numPartitions=spark.sparkContext.defaultParallelism)
+    return materialize(RAW_ORDERS.project(rows.withColumns(values | own)))
+
+
 def test_an_upsert_leaves_the_rows_that_stay_unshuffled(large, tmp_path):
     draft = Warehouse(large, str(tmp_path), Partitioning(5, 1_000)).draft()
     stored, changes = items(large, 0, ROWS, "old"), items(large, 0, ROWS + 200, "new")
@@ -68,3 +79,18 @@ def test_rows_in_no_order_are_still_gathered_into_few_files(large, tmp_path):
     draft = Warehouse(large, str(tmp_path), Partitioning(13, 1)).draft()
     draft.upsert(ITEMS, large.range(260, numPartitions=20).withColumn("label", F.lit("a")))
     assert len(draft.read(ITEMS).inputFiles()) == 13
+
+
+def test_a_micro_batch_shuffles_only_the_ids_of_earlier_orders(large, tmp_path):
+    warehouse, inbox = Warehouse.temporary(large), tmp_path / "inbox"
+    static = sources(large, [registration("1")])
+    long_orders(large).write.parquet(str(inbox / "first"))
+    feed = read_feed(large, str(inbox), RAW_ORDERS)
+    job = keep_fact_and_quarantine(warehouse, feed, static.customers, static.rates)
+    job.trigger(availableNow=True).start().awaitTermination()
+    write_parquet(inbox / "second.parquet", RAW_ORDERS, [raw_order("7", row_no=ROWS)])
+    with measured(large) as cost:
+        job.trigger(availableNow=True).start().awaitTermination()
+    assert warehouse.read(FCT_ORDERS).count() == ROWS - 1
+    assert rows_of(warehouse.read(QUARANTINE), "record_key") == [("7",), ("7",)]
+    assert cost.shuffled < TEXT_BYTES / 5
