@@ -20,7 +20,8 @@ from orderhouse.functions.parsing import (
     positive_number,
 )
 from orderhouse.functions.rules import first_match
-from orderhouse.operators.joins import sparse_lookup, ungrouped
+from orderhouse.operators.joins import is_small, sparse_lookup, ungrouped, without_match
+from orderhouse.operators.nulls import all_present, complete_rows
 from orderhouse.schemas import RAW_ORDERS, ROW_NO
 from orderhouse.scratch import Store, materialize
 from orderhouse.sources.raw import as_raw
@@ -116,6 +117,7 @@ def classify_orders(
     *,
     date_formats: DateFormats = (),
     within: Sequence[str] = (),
+    store: Store | None = None,
 ) -> ClassifiedOrders:
     """Give each raw order the first rule that it breaks.
 
@@ -126,6 +128,9 @@ def classify_orders(
 
     The lookups are best passed as stored tables. Spark then knows their size in advance, and does
     not shuffle the orders for a lookup that turns out to be small enough to broadcast.
+
+    Pass ``store`` if the orders are cheap to read again. Where the customers are too many to
+    broadcast, the unknown ones are then found first, and only their orders are shuffled.
     """
     raw = as_raw(raw_orders, RAW_ORDERS)
     if repeated_ids is None:
@@ -139,14 +144,14 @@ def classify_orders(
             "_currency": currency_code(F.col("currency")),
         }
     )
+    buyers = rows.select(*within, "_customer_id")
     rows = join_rate(rows, rates, "_day", "_currency", "_rate", within=within)
     repeats = _flags(repeated_ids, within, "order_id", "_repeated")
     rows = sparse_lookup(rows, repeats, *within, "_order_id")
     if customers is None:
         rows = rows.withColumn("_known", F.lit(True))
     else:
-        known = ungrouped(_flags(customers, within, "customer_id", "_known"))
-        rows = rows.join(known, [*within, "_customer_id"], "left")
+        rows = _with_known(rows, buyers, _flags(customers, within, "customer_id", "_known"), store)
     return ClassifiedOrders(rows.withColumn(REASON, first_match(order_rules())), raw.columns)
 
 
@@ -185,5 +190,19 @@ def _log_rejections(counts: Mapping[str, int]) -> None:
         log.warning("%d order rows rejected: %s", sum(counts.values()), sorted(counts.items()))
 
 
+def _with_known(
+    rows: DataFrame, buyers: DataFrame, known: DataFrame, store: Store | None
+) -> DataFrame:
+    """Add ``_known`` by way of the shorter list: the known customers, or the unknown buyers."""
+    key = buyers.columns
+    if store and not is_small(known):
+        unknown = store(without_match(complete_rows(buyers, key).distinct(), known, key))
+        if unknown.count() < known.count():
+            marked = sparse_lookup(rows, unknown.withColumn("_unknown", F.lit(True)), *key)
+            is_known = all_present(key) & F.col("_unknown").isNull()
+            return marked.withColumn("_known", F.when(is_known, True)).drop("_unknown")
+    return rows.join(ungrouped(known), key, "left")
+
+
 def _flags(members: DataFrame, within: Sequence[str], id_column: str, flag: str) -> DataFrame:
     return members.select(*within, F.col(id_column).alias(f"_{id_column}"), F.lit(True).alias(flag))

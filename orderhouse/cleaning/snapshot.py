@@ -44,6 +44,7 @@ def _classify(
         lambda: materialize(prepare_customers(sources.customers, date_formats)),
         lambda: materialize(repeated_order_ids(sources.orders)),
     )
+    orders = spread(sources.orders)
     return customers, classify_orders(
-        spread(sources.orders), rates, customers, repeated_ids, date_formats=date_formats
+        orders, rates, customers, repeated_ids, date_formats=date_formats, store=materialize
     )

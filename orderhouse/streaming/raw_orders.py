@@ -56,8 +56,9 @@ def keep_fact_and_quarantine(
         received = draft.read_partitions(RECEIVED_ORDERS, ids)
         repeated = store(repeated_keys(ids.union(received.select(_ID)), [_ID]).select(_ID))
         earlier = store(sparse_matches(received, repeated))
+        repeated_ids = repeated.toDF("order_id")
         orders = classify_orders(
-            arrived, rates, customers, repeated.toDF("order_id"), date_formats=date_formats
+            arrived, rates, customers, repeated_ids, date_formats=date_formats, store=store
         ).stored(store)
 
         revoked = earlier.where("NOT repeated").withColumn(REASON, F.lit(DUPLICATE_ORDER_ID))

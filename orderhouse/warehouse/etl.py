@@ -74,7 +74,12 @@ def run_etl(
 
         def load_orders() -> list:
             orders = classify_orders(
-                spread(source.orders), rates, customers, repeated_ids, date_formats=date_formats
+                spread(source.orders),
+                rates,
+                customers,
+                repeated_ids,
+                date_formats=date_formats,
+                store=scratch.store,
             )
             routes = order_routes(orders, run.run_id)
             facts, rejects = write_routes(orders.rows, routes, (scratch / "orders").uri).values()

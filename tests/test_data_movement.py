@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from orderhouse import Warehouse
+from orderhouse import Warehouse, run_etl
 from orderhouse.schemas import FCT_ORDERS, QUARANTINE, RAW_ORDERS, Table
 from orderhouse.scratch import materialize
 from orderhouse.session import with_settings
@@ -94,3 +94,18 @@ def test_a_micro_batch_shuffles_only_the_ids_of_earlier_orders(large, tmp_path):
     assert warehouse.read(FCT_ORDERS).count() == ROWS - 1
     assert rows_of(warehouse.read(QUARANTINE), "record_key") == [("7",), ("7",)]
     assert cost.shuffled < TEXT_BYTES / 5
+
+
+def test_a_run_does_not_gather_the_orders_of_a_known_customer(large):
+    buyer = F.expr("CASE row_no WHEN 5 THEN '404' WHEN 6 THEN NULL ELSE customer_id END")
+    orders = long_orders(large).withColumn("customer_id", buyer)
+    snapshot = sources(large, map(registration, "12"))._replace(orders=orders)
+    warehouse = Warehouse.temporary(large)
+    with measured(large) as cost:
+        run_etl(large, snapshot, warehouse.root.uri)
+    assert warehouse.read(FCT_ORDERS).count() == ROWS - 2
+    assert rows_of(warehouse.read(QUARANTINE), "record_key", "rejection_reason") == [
+        ("5", "customer_not_found"),
+        ("6", "missing_or_invalid_customer_id"),
+    ]
+    assert cost.shuffled < TEXT_BYTES / 10
