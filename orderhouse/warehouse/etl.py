@@ -72,7 +72,7 @@ def run_etl(
             on_written(table)
             return count
 
-        def load_orders() -> list:
+        def route_orders() -> list[DataFrame]:
             orders = classify_orders(
                 spread(source.orders),
                 rates,
@@ -82,16 +82,17 @@ def run_etl(
                 store=scratch.store,
             )
             routes = order_routes(orders, run.run_id)
-            facts, rejects = write_routes(orders.rows, routes, (scratch / "orders").uri).values()
-            return concurrently(
-                spark,
-                lambda: write(FCT_ORDERS, facts),
-                lambda: append_entries(draft, rejects),
-                lambda: report_rejections(rejects),
-            )
+            return list(write_routes(orders.rows, routes, (scratch / "orders").uri).values())
 
-        run.customers_upserted, (run.orders_upserted, run.rejected_orders, _) = concurrently(
-            spark, lambda: write(DIM_CUSTOMERS, customers), load_orders
+        run.customers_upserted, (facts, rejects) = concurrently(
+            spark, lambda: write(DIM_CUSTOMERS, customers), route_orders
+        )
+        # The large tables wait for the dimension, so a run that has failed does not rewrite them.
+        run.orders_upserted, run.rejected_orders, _ = concurrently(
+            spark,
+            lambda: write(FCT_ORDERS, facts),
+            lambda: append_entries(draft, rejects),
+            lambda: report_rejections(rejects),
         )
     return run
 

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderhouse import Warehouse, run_etl
-from orderhouse.schemas import FCT_ORDERS, QUARANTINE, RAW_ORDERS, Table
+from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE, RAW_ORDERS, Table
 from orderhouse.scratch import materialize
 from orderhouse.session import with_settings
 from orderhouse.streaming.feeds import read_feed
 from orderhouse.streaming.raw_orders import keep_fact_and_quarantine
 from orderhouse.warehouse.partitioning import Partitioning
+from orderhouse.warehouse.runs import RunStopped, stop_run
 from tests.builders import raw_order, registration, sources, write_parquet
 from tests.support import rows_of
 
@@ -109,3 +110,11 @@ def test_a_run_does_not_gather_the_orders_of_a_known_customer(large):
         ("6", "missing_or_invalid_customer_id"),
     ]
     assert cost.shuffled < TEXT_BYTES / 10
+
+
+def test_a_run_that_is_stopped_after_the_dimension_writes_no_further_table(spark, warehouse):
+    snapshot = sources(spark, [registration("1")], map(raw_order, ["1", None]))
+    with pytest.raises(RunStopped, match=DIM_CUSTOMERS.name):
+        run_etl(spark, snapshot, warehouse.root.uri, on_written=stop_run)
+    (left_behind,) = warehouse.unused_folders()
+    assert f"/{DIM_CUSTOMERS.name}/" in left_behind
