@@ -106,14 +106,18 @@ def without_match(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Dat
 def remainder(stored: DataFrame, keys: DataFrame, store: Store) -> Remainder:
     """``without_match`` for stored tables that shuffles all keys, but few whole rows.
 
-    The matches are found among the keys alone. Only rows that ``screen`` cannot tell from them
-    go through the exact join.
+    The matches are found among the keys alone. ``screen`` then seeks either them or the other
+    keys, whichever are fewer, and only its hits go through the exact join.
     """
     key = keys.columns
     if is_small(keys):
         return Remainder(without_match(stored, keys, key), stored.limit(0))
     matched = store(stored.select(key).join(keys, key, "left_semi"))
-    hits, misses = screen(stored, matched, *key)
+    if 2 * matched.count() <= stored.count():
+        hits, misses = screen(stored, matched, *key)
+    else:
+        unmatched = store(without_match(stored.select(key), matched, key))
+        hits, misses = screen(stored, unmatched, *key).hits, stored.limit(0)
     return Remainder(misses, without_match(hits, matched, key))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderhouse import Warehouse, run_etl
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE, RAW_ORDERS, Table
-from orderhouse.scratch import materialize
+from orderhouse.scratch import materialize, scratch_path
 from orderhouse.session import with_settings
 from orderhouse.streaming.feeds import read_feed
 from orderhouse.streaming.raw_orders import keep_fact_and_quarantine
@@ -118,3 +118,16 @@ def test_a_run_that_is_stopped_after_the_dimension_writes_no_further_table(spark
         run_etl(spark, snapshot, warehouse.root.uri, on_written=stop_run)
     (left_behind,) = warehouse.unused_folders()
     assert f"/{DIM_CUSTOMERS.name}/" in left_behind
+
+
+def test_an_upsert_of_nearly_all_rows_leaves_the_replaced_ones_unshuffled(large):
+    stored, resent = items(large, 0, ROWS, "old"), items(large, 10, ROWS + 10, "old")
+    odd = large.createDataFrame([(3, "twice"), (20, "twice")], ITEMS.ddl)
+    given, draft = scratch_path(large), Warehouse.temporary(large).draft()
+    stored.union(odd).write.parquet(given, mode="append")
+    draft.adopt(ITEMS, given)
+    with measured(large) as cost:
+        draft.upsert(ITEMS, resent)
+    expected = stored.union(odd).where("id < 10").union(resent)
+    assert rows_of(draft.read(ITEMS)) == rows_of(expected)
+    assert cost.shuffled < TEXT_BYTES / 10
