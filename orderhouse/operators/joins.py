@@ -57,6 +57,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return ungrouped(rows.join(ungrouped(table), list(key), how))
 
 
+def hash_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` in a much smaller table that does not sort the rows.
+
+    A task holds its share of the table in memory and none of the rows, however hot their key.
+    """
+    return lookup(rows, table if is_small(table) else table.hint("shuffle_hash"), key)
+
+
 def screen(rows: DataFrame, sought: DataFrame, *key: str) -> Screened:
     """Split ``rows``, without a shuffle, by whether their key may occur in ``sought``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.cleaning.rates import fill_rate_gaps
-from orderhouse.operators.joins import lookup, union_all, without_match
+from orderhouse.operators.joins import hash_lookup, union_all, without_match
 from orderhouse.plans.inputs import DataDir, Inputs
 from orderhouse.quality.inspection import warehouse_totals
 from orderhouse.schemas import (
@@ -39,7 +39,7 @@ def etl_incremental_run(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     loaded = _run(inputs.writable_copy(*WAREHOUSE_TABLES), inputs)
     details = loaded.read(DIM_CUSTOMERS).select("customer_id", "email", "signup_date")
-    joined = lookup(loaded.read(FCT_ORDERS), details, ["customer_id"])
+    joined = hash_lookup(loaded.read(FCT_ORDERS), details, ["customer_id"])
     return joined.select(*FCT_ORDERS.columns, "email", "signup_date")
 
 

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderhouse import Warehouse, run_etl
+from orderhouse.plans.etl import etl_incremental_run
+from orderhouse.plans.etl_sql import ETL_INCREMENTAL_RUN
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE, RAW_ORDERS, Table
 from orderhouse.scratch import materialize, scratch_path
 from orderhouse.session import with_settings
@@ -16,7 +18,7 @@ from orderhouse.streaming.raw_orders import keep_fact_and_quarantine
 from orderhouse.warehouse.partitioning import Partitioning
 from orderhouse.warehouse.runs import RunStopped, stop_run
 from tests.builders import raw_order, registration, sources, write_parquet
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 ITEMS = Table("items", {"id": "bigint", "label": "string"}, key=("id",))
 ROWS = 4_000
@@ -131,3 +133,11 @@ def test_an_upsert_of_nearly_all_rows_leaves_the_replaced_ones_unshuffled(large)
     expected = stored.union(odd).where("id < 10").union(resent)
     assert rows_of(draft.read(ITEMS)) == rows_of(expected)
     assert cost.shuffled < TEXT_BYTES / 10
+
+
+def test_facts_meet_their_customers_details_unsorted(large, data_root, capsys):
+    result = etl_incremental_run(large, data_root / "sf0.001")
+    assert_matches_sql(result, ETL_INCREMENTAL_RUN, data_root / "sf0.001")
+    result.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
