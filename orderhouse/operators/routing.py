@@ -33,9 +33,12 @@ def routed(rows: DataFrame, routes: Mapping[str, Route]) -> DataFrame:
 
 
 def write_routes(rows: DataFrame, routes: Mapping[str, Route], path: str) -> dict[str, DataFrame]:
-    """Write each route's rows to ``<path>/route=<name>`` in one pass, and return them as stored."""
+    """Write the rows of all routes to ``path`` in one pass, and return each route's as stored.
+
+    The routes share their files, since a task would have to sort all its rows to keep them apart.
+    """
     combined = routed(rows, routes)
-    combined.write.parquet(path, partitionBy=ROUTE)
+    combined.write.parquet(path)
     stored = rows.sparkSession.read.schema(combined.schema).parquet(path)
     return {
         name: stored.where(F.col(ROUTE) == name).select(*route.values)

@@ -64,7 +64,7 @@ def consolidate(warehouse: Warehouse, databases: DataFrame) -> None:
             spark,
             lambda: draft.upsert(DIM_CUSTOMERS, store(latest)),
             lambda: _upsert_facts(draft, facts, store),
-            lambda: append_entries(draft, rejects),
+            lambda: append_entries(draft, store(rejects)),
         )
         times = {"run_id": run_id, "started_at": F.lit(started_at), "finished_at": F.lit(now())}
         log_rows = _with_counts(verdicts, customers, facts).withColumns(times)

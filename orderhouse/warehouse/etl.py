@@ -91,7 +91,7 @@ def run_etl(
         run.orders_upserted, run.rejected_orders, _ = concurrently(
             spark,
             lambda: write(FCT_ORDERS, facts),
-            lambda: append_entries(draft, rejects),
+            lambda: append_entries(draft, scratch.store(rejects)),
             lambda: report_rejections(rejects),
         )
     return run

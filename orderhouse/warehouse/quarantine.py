@@ -52,7 +52,7 @@ def append_rejects(
 
 
 def append_entries(draft: Draft, entries: DataFrame) -> int:
-    """Add stored rows of ``entry_values`` under the next unused ids, and return their number."""
+    """Add whole files of ``entry_values`` under the next unused ids; return the row count."""
     rows, count = numbered(entries, _ID, first=last_quarantine_id(draft) + 1)
     if count:
         draft.append(QUARANTINE, rows)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderhouse import Warehouse, run_etl
+from orderhouse.operators.routing import Route, write_routes
 from orderhouse.plans.etl import etl_incremental_run
 from orderhouse.plans.etl_sql import ETL_INCREMENTAL_RUN
 from orderhouse.schemas import DIM_CUSTOMERS, FCT_ORDERS, QUARANTINE, RAW_ORDERS, Table
@@ -141,3 +142,15 @@ def test_facts_meet_their_customers_details_unsorted(large, data_root, capsys):
     result.explain()
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_routing_holds_no_rows_in_memory(spark, tmp_path):
+    number = F.col("id")
+    routes = {
+        "even": Route(number % 2 == 0, {"same": number}),
+        "low": Route(number < 3, {"negated": -number}),
+    }
+    with measured(spark) as cost:
+        even, low = write_routes(spark.range(6), routes, str(tmp_path / "routes")).values()
+    assert rows_of(even) == [(0,), (2,), (4,)] and rows_of(low) == [(-2,), (-1,), (0,)]
+    assert cost.memory == 0
