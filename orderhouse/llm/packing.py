@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from orderhouse.llm import documents
 from orderhouse.llm.batches import bounds_of, chunks, map_texts, sorted_groups
+from orderhouse.llm.plain_words import splits_plainly, with_short_cut
 from orderhouse.llm.words import WordMemo, Words
 
 SEQUENCE_LENGTH = 2048
@@ -85,13 +86,14 @@ def cut_pieces(
     ``word_by_word`` tokenizes each distinct word once, which is several times faster. It is right
     only for a tokenizer that splits at white space and drops it.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    content = Path(tokenizer_path).read_text("utf-8")
+    definition, plain = docs.sparkSession.sparkContext.broadcast(content), splits_plainly(content)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = _word_encoder(tokenizer) if word_by_word else _text_encoder(tokenizer)
+        encode = _word_encoder(tokenizer, plain) if word_by_word else _text_encoder(tokenizer)
         for chunk in chunks(batches):
             ids, bounds = encode(chunk["text"])
             ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
@@ -147,21 +149,22 @@ def _text_encoder(tokenizer: Tokenizer) -> Encoder:
     return encode
 
 
-def _word_encoder(tokenizer: Tokenizer) -> Encoder:
+def _word_encoder(tokenizer: Tokenizer, plain: bool) -> Encoder:
     # No word holds white space, so a token for it parts the words of one call without offsets.
     tokenizer.add_special_tokens([_BETWEEN_WORDS])
     separator = tokenizer.token_to_id(_BETWEEN_WORDS)
 
-    @WordMemo
     def encode_words(words: list[str]) -> pa.Array:
         calls = (_BETWEEN_WORDS.join([*group, ""]) for group in batched(words, _WORDS_PER_CALL))
         ids = np.fromiter(chain.from_iterable(_ids(tokenizer, call) for call in calls), np.uint32)
         lengths = np.diff(np.flatnonzero(ids == separator), prepend=-1) - 1
         return pa.ListArray.from_arrays(bounds_of(lengths), ids[ids != separator])
 
+    remembered = WordMemo(with_short_cut(tokenizer, encode_words) if plain else encode_words)
+
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
-        return words.expand(encode_words(words.distinct))
+        return words.expand(remembered(words.distinct))
 
     return encode
 
